@@ -1,0 +1,149 @@
+"""What each job returns, in DuckDB SQL."""
+
+from tillroll.functions.fragments_sql import MONTH, YEAR, date_of, money, ratio
+from tillroll.plans import buyers_sql, cards_sql, cleanup_sql, forecasts_sql, segments_sql, travel_sql
+from tillroll.plans.repeat_purchases_sql import trend_of
+from tillroll.plans.rule_checks_sql import WELL_FORMED_PHONE
+from tillroll.plans.sales_sql import yearly_kpis_of
+from tillroll.sources.orders_sql import (
+    ARCHIVE_ROWS,
+    COMPLETE,
+    CORRECTED_ARCHIVE,
+    EXPORT_ORDERS,
+    EXPORT_ROWS,
+    LOGGED_ORDERS,
+    LOGGED_ROWS,
+    RETAIL_ORDERS,
+)
+
+
+def _monthly_report(orders: str) -> str:
+    return f"""
+    SELECT {YEAR} AS order_year, CAST(month(order_date) AS INT) AS order_month, count(*) AS orders,
+        count(DISTINCT order_id) AS distinct_ids, {ratio("sum(price)", "count(*)", 0)} AS mean_order,
+        CAST(round(sum(price)) AS BIGINT) AS revenue
+    FROM {orders} GROUP BY 1, 2"""
+
+
+EXPORT_FILE_ROUNDTRIP = """
+SELECT id_o, user_id, nullif(price, '') AS price, nullif(o_date, '') AS o_date FROM order_export"""
+
+ARCHIVE_FILE_ROUNDTRIP = "SELECT id_o, user_id, price, nullif(o_date, '') AS o_date FROM order_archive"
+
+EXPORT_MONTHLY_REPORT = _monthly_report(LOGGED_ORDERS)
+
+EXPORT_INGEST_JOB = f"SELECT * FROM {EXPORT_ORDERS}"
+
+EXPORT_TOLERANT_INSERT = f"SELECT * FROM {EXPORT_ROWS}"
+
+EXPORT_KPI_REPORT_JOB = yearly_kpis_of(EXPORT_ORDERS)
+
+SECOND_ORDER_GAP_JOB = f"""
+SELECT user_id, CAST(list(order_date ORDER BY order_date)[2] - min(order_date) AS INT) AS gap_days
+FROM {EXPORT_ORDERS} GROUP BY 1 HAVING count(*) BETWEEN 2 AND 49"""
+
+ORDER_LOG_CLEANUP_JOB = _monthly_report(RETAIL_ORDERS)
+
+PUBLISH_ORDERS_BY_MONTH = f"SELECT *, {MONTH} AS month_start FROM {LOGGED_ORDERS}"
+
+ORDER_LOG_UPSERT = f"""
+SELECT * FROM {LOGGED_ROWS} WHERE {COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC, price DESC, user_id DESC) = 1"""
+
+INCREMENTAL_USER_TOTALS = buyers_sql.BUYER_TOTALS_VIEW
+
+ITERATIVE_PRICE_TRIMMING = f"""
+WITH RECURSIVE remaining AS (
+    SELECT 0 AS round_no, price, NULL::BIGINT AS rows_before FROM {LOGGED_ROWS} WHERE {COMPLETE} AND price > 0
+    UNION ALL
+    SELECT round_no + 1, price, count(*) OVER () FROM remaining
+    QUALIFY count(*) OVER () IS DISTINCT FROM rows_before AND (min(price) OVER () = max(price) OVER ()
+        OR abs(ln(price) - avg(ln(price)) OVER ()) <= 3 * stddev_pop(ln(price)) OVER ()))
+SELECT round_no, rows_before, rows_before - count(*) AS rows_removed, min(price) AS min_price, max(price) AS max_price
+FROM remaining WHERE round_no > 0 GROUP BY 1, 2"""
+
+RFM_REPORT_JOB = segments_sql.RFM_SUMMARY
+
+COHORT_REVENUE_JOB = segments_sql.COHORT_REVENUE
+
+LIFECYCLE_MAP_JOB = segments_sql.LIFECYCLE_TREND
+
+WIN_BACK_LIST = f"""
+SELECT DATE '2017-06-30' AS as_of, user_id, orders, spend, last_date
+FROM ({segments_sql.LIFECYCLE_SEGMENTS}) WHERE segment = 'lost'"""
+
+ARCHIVE_REPAIR_JOB = cleanup_sql.ARCHIVE_WITH_GAP_FILLED
+
+RETYPE_ARCHIVE_DATES = f"SELECT id_o, user_id, price, {date_of('o_date')} AS o_date FROM order_archive"
+
+COMPACT_ARCHIVE = f"""
+SELECT TRY_CAST(order_id AS INT) AS order_id, TRY_CAST(user_id AS INT) AS user_id,
+    TRY_CAST(price AS DECIMAL(10,2)) AS price, order_date
+FROM {ARCHIVE_ROWS}"""
+
+NEW_BUYER_REPORT_JOB = trend_of(CORRECTED_ARCHIVE)
+
+NEXT_MONTH_FORECAST_JOB = forecasts_sql.NEXT_MONTH_FORECAST
+
+ANNUAL_FORECAST_JOB = forecasts_sql.FORECAST_VS_PRIOR_YEAR
+
+CARD_REPORT_JOB = cards_sql.ACCOUNT_SUMMARY
+
+REPORTING_RUN_JOB = f"""
+WITH o AS (SELECT *, {MONTH} AS month_start, min({MONTH}) OVER (PARTITION BY user_id) AS cohort FROM {RETAIL_ORDERS})
+SELECT 'clean_orders' AS table_name, count(*) AS row_count, {money("sum(price)")} AS revenue FROM o
+UNION ALL SELECT 'monthly_revenue', count(DISTINCT month_start), {money("sum(price)")} FROM o
+UNION ALL SELECT 'forecast_history', count(*), {money("sum(price)")} FROM o
+    WHERE order_date BETWEEN DATE '2016-04-01' AND DATE '2017-04-30'
+UNION ALL SELECT 'user_totals', count(DISTINCT user_id), {money("sum(price)")} FROM o WHERE {YEAR} <= 2017
+UNION ALL SELECT 'cohort_revenue', count(DISTINCT (cohort, month_start)), {money("sum(price)")} FROM o"""
+
+TRAVEL_LOAD_JOB = f"""
+WITH by_phone AS (
+    SELECT * FROM travellers WHERE firstname IS NOT NULL AND {WELL_FORMED_PHONE}
+    QUALIFY traveller_id = min(traveller_id) OVER (PARTITION BY phone)),
+people AS (
+    SELECT traveller_id FROM by_phone
+    QUALIFY email IS NULL OR traveller_id = min(traveller_id) OVER (PARTITION BY lower(email))),
+stays AS (
+    SELECT hotel_id FROM hotels WHERE food_type IS NOT NULL AND room_types IS NOT NULL
+        AND regexp_full_match(coalesce(hotel_category, '*'), 'not category|[*]{{1,5}}')),
+trips AS (
+    SELECT DISTINCT ticket_id FROM tickets JOIN people ON client_id = traveller_id JOIN stays ON hotel = hotel_id
+    WHERE date_and_time_of_flight IS NOT NULL AND id_countries IS NOT NULL AND id_airport_name IS NOT NULL
+        AND price IS NOT NULL AND payment_methods IS NOT NULL AND coalesce(need_for_a_visa, 'no') IN ('yes', 'no')),
+states AS (
+    SELECT id_ticket FROM ticket_statuses JOIN trips ON id_ticket = ticket_id
+    WHERE status_name IS NULL OR status_name IN ('новый', 'в работе', 'завершён', 'отменён'))
+SELECT *, offered - accepted AS rejected FROM (
+    SELECT 'travellers' AS table_name, count(*) AS offered, (SELECT count(*) FROM people) AS accepted FROM travellers
+    UNION ALL SELECT 'hotels', count(*), (SELECT count(*) FROM stays) FROM hotels
+    UNION ALL SELECT 'tickets', count(*), (SELECT count(*) FROM trips) FROM tickets
+    UNION ALL SELECT 'ticket_statuses', count(*), (SELECT count(*) FROM states) FROM ticket_statuses)"""
+
+DELETE_CHANNEL_TRAVELLERS = """
+WITH asked AS (SELECT traveller_id FROM travellers WHERE user_acquisition_channel = 7),
+trips AS (
+    SELECT DISTINCT ticket_id, traveller_id, EXISTS (SELECT 1 FROM ticket_statuses WHERE id_ticket = ticket_id) AS held
+    FROM tickets JOIN asked ON client_id = traveller_id)
+SELECT 'travellers' AS table_name, traveller_id AS row_id, if(bool_or(held), 'blocked', 'deleted') AS outcome
+FROM asked LEFT JOIN trips USING (traveller_id) GROUP BY 2
+UNION ALL
+SELECT 'tickets', ticket_id, if(held, 'blocking', if(bool_or(held) OVER (PARTITION BY traveller_id), 'kept', 'deleted'))
+FROM trips"""
+
+TRAVELLER_REGISTRATION = f"""
+SELECT traveller_id, edit_id, firstname, phone, email, created_at, updated_at
+FROM ({travel_sql.SIGN_UP_IDS}) JOIN ({travel_sql.SIGN_UPS_WITH_DEFAULTS}) USING (edit_id)"""
+
+TRAVELLER_EDIT_MERGE = f"""
+WITH states AS (
+    SELECT traveller_id, NULL::TIMESTAMP AS edited_at, NULL::BIGINT AS edit_id, {travel_sql.DETAILS} FROM travellers
+    UNION SELECT traveller_id, edited_at, edit_id, {travel_sql.DETAILS} FROM traveller_edits),
+walked AS (
+    SELECT *, ({travel_sql.DETAILS}) IS DISTINCT FROM lag(({travel_sql.DETAILS})) OVER w AS changes,
+        lead(edit_id) OVER w IS NULL AS is_last
+    FROM states WINDOW w AS (PARTITION BY traveller_id ORDER BY edited_at NULLS FIRST, edit_id)),
+stamped AS (SELECT *, max(edited_at) FILTER (changes) OVER (PARTITION BY traveller_id) AS stamp FROM walked)
+SELECT traveller_id, {travel_sql.DETAILS}, created_at, coalesce(stamp, updated_at) AS updated_at
+FROM stamped JOIN (SELECT traveller_id, created_at, updated_at FROM travellers) USING (traveller_id) WHERE is_last"""
