@@ -13,8 +13,7 @@ from tillroll.sources.tables import SCHEMAS
 
 def sql_of(function: Callable) -> str | None:
     """The SQL that stands beside a job or report, under its name in capitals."""
-    is_job = function.__module__.startswith("tillroll.jobs.")
-    name = "tillroll.jobs.results_sql" if is_job else f"{function.__module__}_sql"
+    name = f"{function.__module__}_sql"
     if importlib.util.find_spec(name) is None:
         return None
     return getattr(importlib.import_module(name), function.__name__.upper(), None)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("tillroll.jobs", "tillroll.plans", "tillroll.models", "tillroll.streaming")
+PACKAGES = ("tillroll.jobs", "tillroll.plans", "tillroll.streaming")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,7 @@
 
 With ``g`` the latest year-on-year growth and ``h`` the growth a year earlier, the next value is
 ``latest * (1 + g * (1 - g / h))``. It falls when growth has sped up, and is null when ``h`` is zero or a
-year is missing. Every function takes the period's revenue one, two and three years back.
+year is missing. ``latest``, ``earlier`` and ``earliest`` are the revenues one, two and three years back.
 """
 
 from pyspark.sql import Column
@@ -40,3 +40,14 @@ def unrounded_damped_forecast(latest: Column, earlier: Column, earliest: Column)
     growth = fraction(latest - earlier, earlier)
     prior_growth = fraction(earlier - earliest, earliest)
     return latest.cast("double") * (1 + growth * (1 - F.try_divide(growth, prior_growth)))
+
+
+def fading_growth(growth: Column, prior_growth: Column) -> Column:
+    """A cautious growth rate for next year, from the last two rates.
+
+    Growth loses as many points as it last lost, but neither speeds up nor changes sign. Without an earlier
+    rate it stays as it is, and without any it is zero.
+    """
+    continued = 2 * growth - F.coalesce(prior_growth, growth)
+    lowest, highest = F.least(growth, F.lit(0.0)), F.greatest(growth, F.lit(0.0))
+    return F.greatest(F.least(continued, highest), lowest)

@@ -102,13 +102,12 @@ def id_collisions(schema: Schema, tables: Tables, parent: str, id_map: DataFrame
     return counts.where((F.col("count") > 1) | F.col("id").isNull()).select("id")
 
 
-def movable_ids(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> DataFrame:
-    """The entries of an id map whose old id no foreign key without cascade points at."""
-    for table, key in children_of(schema, parent):
-        if not key.cascade:
-            held = tables[table.name].select(F.col(key.column).alias("old_id")).distinct()
-            id_map = id_map.join(held, "old_id", "left_anti")
-    return id_map
+def judge_id_map(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> DataFrame:
+    """Add an ``outcome`` to an id map: 'blocked' if a foreign key without cascade holds the old id."""
+    holding = ((table.name, key.column) for table, key in children_of(schema, parent) if not key.cascade)
+    held = [tables[name].select(F.col(column).alias("old_id")) for name, column in holding]
+    blocked = stack([id_map.select("old_id").limit(0), *held]).distinct().withColumn("outcome", F.lit("blocked"))
+    return id_map.join(blocked, "old_id", "left").fillna("changed", "outcome")
 
 
 def change_ids(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> dict[str, DataFrame]:

@@ -85,12 +85,12 @@ class Database(Mapping[str, DataFrame]):
         return judged
 
     def change_ids(self, name: str, id_map: DataFrame) -> DataFrame:
-        """Renumber rows by a map of ``old_id`` to ``new_id``. Returns the entries that no child forbade."""
+        """Renumber rows by a map of ``old_id`` to ``new_id``. Returns the map with each ``outcome``."""
         expect_none(f"ids that {name} cannot take", cascades.id_collisions(self.schema, self, name, id_map))
-        allowed = materialize(cascades.movable_ids(self.schema, self, name, id_map))
-        changed = cascades.change_ids(self.schema, self, name, allowed)
+        judged = materialize(cascades.judge_id_map(self.schema, self, name, id_map))
+        changed = cascades.change_ids(self.schema, self, name, judged.where(F.col("outcome") == "changed"))
         concurrently(self.warehouse.spark, *(partial(self._replace, *change) for change in changed.items()))
-        return allowed
+        return judged
 
     def delete(self, name: str, condition: Column) -> cascades.Deletion:
         """Delete the matching rows that nothing blocks. Children go first, so a stop leaves no orphan."""

@@ -1,16 +1,18 @@
 """Jobs that load and change the travel agency's tables."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import milestones
 from tillroll.integrity import cascades, checks, generated
+from tillroll.integrity.admission import VERDICT
 from tillroll.integrity.database import Database
 from tillroll.integrity.schema import Field, Rule, schema_of
-from tillroll.integrity.travel_schema import BOOKINGS_SCHEMA, PERSONAL_COLUMNS, TRAVELLERS
+from tillroll.integrity.travel_schema import BOOKINGS_SCHEMA, PERSONAL_COLUMNS, TRAVEL_SCHEMA, TRAVELLERS
 from tillroll.operators import profiling, travel
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.sources.warehouse import Warehouse
@@ -39,6 +41,42 @@ def travel_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return profiling.for_each_table(counts)
 
 
+def enforce_travel_schema(
+    warehouse: Warehouse,
+    initial: Mapping[str, DataFrame],
+    edits: DataFrame,
+    id_maps: Mapping[str, DataFrame],
+    deletes: Mapping[str, Column],
+    now: datetime | None = None,
+) -> DataFrame:
+    """Create all 22 travel tables and put batches of changes through every one of their rules.
+
+    In turn: the ``initial`` rows are loaded, the sign-ups among the ``edits`` inserted and the other edits
+    applied, ids changed by ``id_maps`` and rows deleted by the conditions in ``deletes``, each given by table.
+    The stored tables are then audited. Returns ``row_count`` per operation, table and outcome.
+    """
+    database = Database(warehouse, TRAVEL_SCHEMA, now)
+    journal = []
+
+    def record(operation: str, table: str, rows: DataFrame, outcome: Column) -> None:
+        entry = {"operation": F.lit(operation), "table_name": F.lit(table), "outcome": outcome}
+        journal.append(rows.withColumns(entry).select(*entry))
+
+    verdict = F.coalesce(VERDICT, F.lit("accepted"))
+    database.create()
+    for table, judged in database.load(initial).items():
+        record("load", table, judged, verdict)
+    record("insert", "travellers", database.insert("travellers", travel.sign_ups(edits), travel.EDIT_ORDER), verdict)
+    record("update", "travellers", database.update("travellers", travel.latest_details(edits)), verdict)
+    for table, id_map in id_maps.items():
+        record("change_ids", table, database.change_ids(table, id_map), F.col("outcome"))
+    for root, condition in deletes.items():
+        for table, outcomes in database.delete(root, condition).outcomes.items():
+            record(f"delete_{root}", table, outcomes, F.col("outcome"))
+    expect_none("broken rules in the stored tables", database.audit())
+    return profiling.stack(journal).groupBy("operation", "table_name", "outcome").agg(F.count("*").alias("row_count"))
+
+
 def delete_channel_travellers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, channel: int = 7
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import milestones
-from tillroll.functions.dates import month_key
+from tillroll.functions.dates import month_key, month_of
 from tillroll.functions.money import percent
 from tillroll.operators import buyers, cleaning, repeat
 from tillroll.sources.orders import RETAIL_MAX_ORDERS, archived_orders, logged_orders, retail_priced_orders
@@ -17,6 +17,11 @@ def known_buyers(spark: SparkSession, data_dir: str, before: date = milestones.F
     return logged_orders(spark, data_dir).where(F.col("order_date") < before).select("user_id").distinct()
 
 
+def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's distinct buyers exactly."""
+    return logged_orders(spark, data_dir).groupBy(month_of("order_date")).agg(F.count_distinct("user_id").alias("users"))
+
+
 def buyer_totals_view(spark: SparkSession, data_dir: str, view: str = "buyer_totals") -> DataFrame:
     """Offer each buyer's orders, spend, first and last date to SQL as a view of the session."""
     buyers.buyer_totals(logged_orders(spark, data_dir)).createOrReplaceTempView(view)

@@ -1,10 +1,12 @@
 """The reports on buyers in DuckDB SQL."""
 
-from tillroll.functions.fragments_sql import YEAR, money, ratio
+from tillroll.functions.fragments_sql import MONTH, YEAR, money, ratio
 from tillroll.sources.orders_sql import ARCHIVED_ORDERS, LOGGED_ORDERS, RETAIL_PRICED_ORDERS
 
 KNOWN_BUYERS = f"SELECT user_id FROM {LOGGED_ORDERS} GROUP BY 1 HAVING min(order_date) < DATE '2017-05-01'"
 
+MONTHLY_BUYERS = f"SELECT {MONTH} AS month_start, count(DISTINCT user_id) AS users FROM {LOGGED_ORDERS} GROUP BY 1"
+
 BUYER_TOTALS_VIEW = f"""
 SELECT user_id, count(*) AS orders, {money("sum(price)")} AS spend,
     min(order_date) AS first_date, max(order_date) AS last_date

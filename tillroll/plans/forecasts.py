@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import milestones
 from tillroll.functions.dates import month_of, shift_month
-from tillroll.operators import annual, next_month, sales, trend
+from tillroll.operators import annual, annual_plan, next_month, sales, trend
 from tillroll.operators.buyers import buyer_months
 from tillroll.sources.orders import (
     ARCHIVE_GAP,
@@ -76,3 +76,8 @@ def annual_forecast_backtest(
 ) -> DataFrame:
     """Compare damped growth, a linear trend and last year's value on the complete months of a known year."""
     return annual.compare_methods(sales.monthly_sales(archived_orders(spark, data_dir)), year, months)
+
+
+def adjusted_annual_plan(spark: SparkSession, data_dir: str, year: int = milestones.PLAN_YEAR) -> DataFrame:
+    """Plan next year's monthly revenue, corrected for data holes, new buyers, repeat orders and prices."""
+    return annual_plan.adjusted_plan(corrected_archive(spark, data_dir), year)
