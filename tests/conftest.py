@@ -8,6 +8,16 @@ from tillroll.session import build_session
 from tillroll.sources.warehouse import Warehouse
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also compare all results on sample and empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.integrity.checks import Tables, ids_of
 from tillroll.integrity.schema import Table, Unique
-from tillroll.operators.skew import hot_keys, lookup_join
+from tillroll.operators.skew import lookup_join
 
 VERDICT = "broken_rule"
 
@@ -28,15 +28,15 @@ def judge(
 
     for key in table.foreign_keys:
         known = ids_of(parents[key.parent], key.column).withColumn("_known", F.lit(True))
-        joined = lookup_join(judged, known, key.column, "left", hot_keys(rows, key.column))
+        joined = lookup_join(judged, known, key.column, "left", sample_from=rows)
         is_orphan = F.col(key.column).isNotNull() & F.col("_known").isNull()
         judged = _reject(joined, is_orphan, f"{key.column}:foreign_key").drop("_known")
 
     for key in table.keys:
         if stored is not None:
             owners = stored.select(key.value().alias("_value"), F.col(table.id).alias("_owner"))
-            hot = hot_keys(rows.select(key.value().alias("_value")), "_value")
-            joined = lookup_join(judged.withColumn("_value", key.value()), owners, "_value", "left", hot)
+            claims, offered = (batch.withColumn("_value", key.value()) for batch in (judged, rows))
+            joined = lookup_join(claims, owners, "_value", "left", sample_from=offered)
             is_taken = F.col("_owner") != F.col(table.id) if updating else F.col("_owner").isNotNull()
             judged = _reject(joined, is_taken, f"{key.column}:unique").drop("_value", "_owner")
         judged = _reject_repeats(judged, table, key)

@@ -39,10 +39,7 @@ class Database(Mapping[str, DataFrame]):
 
     def create(self) -> None:
         """Declare every table and its quarantine empty, in place of any earlier ones."""
-        for name, table in self.schema.items():
-            self.warehouse.declare(name, table.struct(), table.comment)
-            with_verdict = table.struct().add(VERDICT, StringType())
-            self.warehouse.declare(f"{name}_rejected", with_verdict, f"Rows refused by {name}")
+        concurrently(self.warehouse.spark, *(partial(self._declare, table) for table in self.schema.values()))
 
     def rejected(self, name: str) -> DataFrame:
         """The rows that a table has refused, each with its ``broken_rule``."""
@@ -103,6 +100,11 @@ class Database(Mapping[str, DataFrame]):
         """Every rule that the stored rows break: none, unless they were written some other way."""
         return checks.audit(self.schema, dict(self))
 
+    def _declare(self, table: Table) -> None:
+        self.warehouse.declare(table.name, table.struct(), table.comment)
+        with_verdict = table.struct().add(VERDICT, StringType())
+        self.warehouse.declare(f"{table.name}_rejected", with_verdict, f"Rows refused by {table.name}")
+
     def _judge(self, table: Table, rows: DataFrame, updating: bool = False) -> DataFrame:
         stored = self[table.name] if self.warehouse.version(table.name).folders else None
         return materialize(judge(rows, table, self, stored, updating))

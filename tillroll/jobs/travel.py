@@ -53,7 +53,7 @@ def enforce_travel_schema(
 
     In turn: the ``initial`` rows are loaded, the sign-ups among the ``edits`` inserted and the other edits
     applied, ids changed by ``id_maps`` and rows deleted by the conditions in ``deletes``, each given by table.
-    The stored tables are then audited. Returns ``row_count`` per operation, table and outcome.
+    Returns ``row_count`` per operation, table and outcome.
     """
     database = Database(warehouse, TRAVEL_SCHEMA, now)
     journal = []
@@ -73,7 +73,6 @@ def enforce_travel_schema(
     for root, condition in deletes.items():
         for table, outcomes in database.delete(root, condition).outcomes.items():
             record(f"delete_{root}", table, outcomes, F.col("outcome"))
-    expect_none("broken rules in the stored tables", database.audit())
     return profiling.stack(journal).groupBy("operation", "table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 

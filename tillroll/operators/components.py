@@ -9,7 +9,7 @@ work shrinks geometrically and the number of passes is logarithmic. See Bögehol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import hot_keys, lookup_join
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 
 
@@ -27,9 +27,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(F.min_by(first, F.least(own, others)).alias("leader"))
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot: list | None = None) -> DataFrame:
+def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.toDF(column, "_leader"), column, "left", hot)
+    joined = lookup_join(rows, leaders.toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -41,9 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = materialize(_both_ways(links.toDF("node", "other")))
     levels = []
     while not remaining.isEmpty():
-        leaders, hubs = _leaders(remaining, seed=len(levels)), hot_keys(remaining, "node")
+        leaders = _leaders(remaining, seed=len(levels))
         levels.append(leaders)
-        renamed = _rename(_rename(remaining, "node", leaders, hubs), "other", leaders, hubs)
+        renamed = _rename(_rename(remaining, "node", leaders), "other", leaders)
         remaining = materialize(_both_ways(renamed))
 
     components = levels.pop() if levels else remaining.toDF("node", "leader")

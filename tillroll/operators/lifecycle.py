@@ -1,6 +1,6 @@
 """Lifecycle segments: on any date, each buyer is in exactly one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY, PERCENT, count_sum, money_sum, or_zero
+from tillroll.functions.money import MONEY, PERCENT, money_sum, or_zero
 from tillroll.operators.buyers import (
     buyer_snapshots,
     history_so_far,
@@ -141,31 +141,27 @@ def project_segments(moves: DataFrame, steps: int = 12) -> DataFrame:
 
     Members of a segment that was empty at the start of that period stay where they are.
     """
-    source, target = F.col("from_segment"), F.col("to_segment")
+    segments = F.lit(list(SEGMENTS))
 
-    def share(origin: str, destination: str) -> Column:
-        moved = count_sum("users", (source == origin) & (target == destination))
-        observed = F.try_divide(moved, count_sum("users", source == origin))
-        return F.coalesce(observed, F.lit(float(origin == destination)))
+    def moved(origin: Column, destination: Column) -> Column:
+        return or_zero(F.try_element_at("moves", F.array(origin, destination)))
 
-    def inflow(destination: str) -> Column:
-        return F.struct(
-            F.array([share(origin, destination) for origin in SEGMENTS]).alias("shares"),
-            count_sum("users", (source == NOT_YET) & (target == destination)).cast("double").alias("arrivals"),
-        )
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(segments, F.lit(0.0), lambda so_far, segment: so_far + term(segment))
 
-    def advance(sizes: Column, _: Column) -> Column:
-        def new_size(flow: Column) -> Column:
-            moved = F.zip_with(flow["shares"], sizes, lambda rate, size: rate * size)
-            return F.aggregate(moved, flow["arrivals"], lambda total, users: total + users)
+    def share(origin: Column, destination: Column) -> Column:
+        observed = F.try_divide(moved(origin, destination), total(lambda anywhere: moved(origin, anywhere)))
+        return F.coalesce(observed, (origin == destination).cast("double"))
 
-        return F.transform("inflows", new_size)
+    def sizes_after(flow: Callable[[Column, Column], Column]) -> Column:
+        sizes = F.transform(segments, lambda to: moved(F.lit(NOT_YET), to) + total(lambda origin: flow(origin, to)))
+        return F.map_from_arrays(segments, sizes)
 
-    chain = moves.agg(
-        F.array([count_sum("users", target == segment).cast("double") for segment in SEGMENTS]).alias("sizes"),
-        F.array([inflow(segment) for segment in SEGMENTS]).alias("inflows"),
-    )
-    ahead = chain.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-    expected = F.aggregate(F.sequence(F.lit(1), "step"), "sizes", advance)
-    by_segment = F.explode(F.map_from_arrays(F.lit(list(SEGMENTS)), expected))
-    return ahead.select("step", by_segment.alias("segment", "expected_users"))
+    def advance(sizes: Column, _: Column) -> Column:
+        return sizes_after(lambda origin, destination: sizes[origin] * share(origin, destination))
+
+    entries = F.collect_list(F.struct(F.array("from_segment", "to_segment"), "users"))
+    ahead = moves.agg(F.map_from_entries(entries).alias("moves"))
+    ahead = ahead.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    expected = F.aggregate(F.sequence(F.lit(1), "step"), sizes_after(moved), advance)
+    return ahead.select("step", F.explode(expected).alias("segment", "expected_users"))

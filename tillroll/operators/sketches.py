@@ -89,7 +89,9 @@ def frequent_buyers(rows: DataFrame, one_in: int = 1000) -> DataFrame:
 
     buyers = _in_lanes(rows.select(F.col("user_id").alias("items")).dropna())
     lanes = buyers.groupBy("lane").agg(F.count("*").alias("rows"), sketch_function("accumulate", TRACKED_ITEMS))
-    merged = lanes.agg(F.sum("rows").alias("total_orders"), sketch_function("combine", TRACKED_ITEMS))
+    # Combining no sketches fails, and a constant key makes an empty input yield no group at all.
+    everything = lanes.groupBy(F.lit("all"))
+    merged = everything.agg(F.sum("rows").alias("total_orders"), sketch_function("combine", TRACKED_ITEMS))
     # Estimates may be a little high, so somewhat more than one_in buyers can reach the share.
     found = merged.select(F.inline(sketch_function("estimate", 2 * one_in)), "total_orders")
     frequent = found.where(F.col("count") * one_in >= F.col("total_orders"))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 
 # A key is hot from about this many rows. The sample only steers where rows go, never what is returned.
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 2_000
 SAMPLE_FRACTION = 0.01
 # Any further key holds under half a percent of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 200
 
-# The most numeric keys that are sent to every executor: some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
 _SALT = "_salt"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of a column, null included, judged from a sample. Runs a Spark job."""
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
@@ -25,18 +28,19 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Join rows, which may be skewed, to a lookup of any size that has few rows per key.
 
-    The rows of a hot key are salted with the number of the partition they come from, and the key's lookup
-    rows are copied to every salt. That salt also separates identical rows, and is the same after a retry.
-    Pass ``hot`` when the keys are cheaper to find on an earlier form of ``rows``.
+    A lookup that is small enough is left to Spark to broadcast. Otherwise the rows of each hot key are
+    salted with the number of the partition they come from, and the key's lookup rows are copied to every
+    salt. That salt also separates identical rows, and is the same after a retry. Pass ``sample_from`` when
+    hot keys are cheaper to find on an earlier form of ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would return the copies of lookup rows")
-    hot = hot_keys(rows, key) if hot is None else hot
     added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
+    hot = [] if fits_broadcast(lookup) else hot_keys(rows if sample_from is None else sample_from, key)
     if not hot:
         return rows.join(lookup, key, how).select(*rows.columns, *added)
 
@@ -49,12 +53,9 @@ def lookup_join(
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    """A semi or anti join against a list of numeric keys that is probably short.
+    """A semi or anti join against a list of keys that is probably far shorter than the optimizer can tell.
 
-    The list is stored and counted first. A short one is broadcast, so ``rows`` are not shuffled at all;
-    a long one goes through :func:`lookup_join`.
+    Storing the list reveals its true size. If that allows a broadcast, ``rows`` are not shuffled at all.
     """
-    stored = materialize(keys.select(key).distinct())
-    if stored.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(stored), key, how).select(rows.columns)
-    return lookup_join(rows, stored, key, how)
+    listed = keys.select(key).distinct()
+    return lookup_join(rows, listed if fits_broadcast(listed) else materialize(listed), key, how)

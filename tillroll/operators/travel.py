@@ -9,7 +9,7 @@ from tillroll.integrity.travel_schema import PERSONAL_COLUMNS, TICKET_STATUSES
 from tillroll.operators.components import connected_components
 from tillroll.operators.merging import greatest_per_key
 from tillroll.operators.profiling import stack
-from tillroll.operators.skew import hot_keys, lookup_join
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 
 # Edits take effect by their time, and within one second by their number.
@@ -50,7 +50,7 @@ def manifest(tickets: DataFrame, travellers: DataFrame, hotels: DataFrame, statu
     trips = tickets.select("ticket_id", "client_id", "date_and_time_of_flight", "id_countries", "hotel", "price")
     trips = trips.dropDuplicates(["ticket_id"]).join(furthest_statuses(statuses), "ticket_id", "left")
     for key, lookup in (("hotel", stays), ("client_id", people)):
-        trips = lookup_join(trips, lookup, key, "left", hot_keys(tickets, key))
+        trips = lookup_join(trips, lookup, key, "left", sample_from=tickets)
     return trips.select(
         "ticket_id",
         "client_id",

@@ -7,7 +7,7 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.money import PRICE
 from tillroll.functions.parsing import parse_measure
 from tillroll.operators import baskets
-from tillroll.operators.skew import hot_keys, lookup_join
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.literals import literal_table
 from tillroll.sources.orders import logged_orders, logged_rows
 from tillroll.sources.tables import read_table
@@ -52,7 +52,7 @@ def property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = logged_orders(spark, data_dir).groupBy(F.col("order_id").alias("id_o")).agg(month_of(F.min("order_date")))
     named = read_table(spark, data_dir, "product_values").join(_property_names(spark), "id_prop")
     recorded = named.select("id_prod", "property").distinct()
-    sold = lookup_join(lookup_join(lines, placed, "id_o"), recorded, "id_prod", hot=hot_keys(lines, "id_prod"))
+    sold = lookup_join(lookup_join(lines, placed, "id_o"), recorded, "id_prod", sample_from=lines)
     return sold.groupBy("month_start", "property").agg(F.count("*").alias("lines"))
 
 

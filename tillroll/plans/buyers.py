@@ -19,7 +19,8 @@ def known_buyers(spark: SparkSession, data_dir: str, before: date = milestones.F
 
 def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's distinct buyers exactly."""
-    return logged_orders(spark, data_dir).groupBy(month_of("order_date")).agg(F.count_distinct("user_id").alias("users"))
+    orders = logged_orders(spark, data_dir)
+    return orders.groupBy(month_of("order_date")).agg(F.count_distinct("user_id").alias("users"))
 
 
 def buyer_totals_view(spark: SparkSession, data_dir: str, view: str = "buyer_totals") -> DataFrame:
@@ -73,7 +74,9 @@ def first_order_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_follow_up_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dates for writing to each buyer: three months after the last order, a year after the first."""
     return buyers.buyer_totals(logged_orders(spark, data_dir)).select(
-        "user_id", F.add_months("last_date", 3).alias("reminder_date"), F.add_months("first_date", 12).alias("anniversary")
+        "user_id",
+        F.add_months("last_date", 3).alias("reminder_date"),
+        F.add_months("first_date", 12).alias("anniversary"),
     )
 
 

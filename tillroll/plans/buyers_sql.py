@@ -60,6 +60,7 @@ counts AS (
     SELECT 2016 AS base_year, count(DISTINCT user_id) AS all_users,
         count(DISTINCT user_id) FILTER ({YEAR} = 2016) AS base_users,
         (SELECT count(*) FROM (
-            SELECT user_id FROM o WHERE {YEAR} = 2016 EXCEPT SELECT user_id FROM o WHERE {YEAR} = 2017)) AS churned_users
+            SELECT user_id FROM o WHERE {YEAR} = 2016
+            EXCEPT SELECT user_id FROM o WHERE {YEAR} = 2017)) AS churned_users
     FROM o)
 SELECT *, CAST({ratio("100 * churned_users", "all_users", 0)} AS INT) AS churned_pct FROM counts"""

@@ -12,9 +12,8 @@ from tillroll.sources.tables import read_table, read_tables
 
 
 def _violations(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return stack(
-        checks.rule_violations(read_table(spark, data_dir, name), table, kinds) for name, table in BOOKINGS_SCHEMA.items()
-    )
+    tables = read_tables(spark, data_dir, *BOOKINGS_SCHEMA)
+    return stack(checks.rule_violations(rows, BOOKINGS_SCHEMA[name], kinds) for name, rows in tables.items())
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:

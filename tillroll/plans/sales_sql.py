@@ -94,7 +94,8 @@ SELECT *, {ratio("100 * revenue", "year_revenue", 2)} AS year_pct FROM (
 
 QUARTERS_BESIDE_YEARLY_MEAN = f"""
 SELECT *, {ratio("sum(revenue) OVER y", "count(*) OVER y", 0)} AS mean_quarter
-FROM (SELECT CAST(date_trunc('quarter', order_date) AS DATE) AS quarter_start, {SALES} FROM {ARCHIVED_ORDERS} GROUP BY 1)
+FROM (SELECT CAST(date_trunc('quarter', order_date) AS DATE) AS quarter_start, {SALES}
+    FROM {ARCHIVED_ORDERS} GROUP BY 1)
 WINDOW y AS (PARTITION BY year(quarter_start))"""
 
 MONTH_ON_MONTH = f"""

@@ -102,7 +102,8 @@ def travellers_with_latest_contacts(spark: SparkSession, data_dir: str) -> DataF
     """Overwrite each traveller's phone and email from their last edit, even with a null."""
     edits, travellers = _edits_and_travellers(spark, data_dir)
     contacts = ("traveller_id", "phone", "email")
-    return changes.update_from(travellers.select(*contacts), travel.latest_details(edits).select(*contacts), "traveller_id")
+    latest = travel.latest_details(edits).select(*contacts)
+    return changes.update_from(travellers.select(*contacts), latest, "traveller_id")
 
 
 def changed_travellers(spark: SparkSession, data_dir: str, now: datetime = milestones.TRAVEL_CLOCK) -> DataFrame:

@@ -14,8 +14,7 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty. Column comments are kept."""
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in as_struct(schema)]
-    return spark.range(1, numPartitions=1).select(nulls).where(F.lit(False))
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.delimited import write_delimited
 from tillroll.sources.files import Files
-from tillroll.sources.literals import empty_table
+from tillroll.sources.literals import as_struct, empty_table
 from tillroll.sources.scratch import new_folder
 from tillroll.steps import concurrently
 
@@ -67,9 +67,8 @@ class Warehouse:
 
     def declare(self, name: str, schema: StructType | str, comment: str = "") -> None:
         """Publish an empty typed table in place of any earlier one."""
-        empty = empty_table(self.spark, schema)
         before = self.version(name)
-        declared = Version(before.number + 1, empty.schema.jsonValue(), comment)
+        declared = Version(before.number + 1, as_struct(schema).jsonValue(), comment)
         self._publish(name, before.next_folder(), declared)
 
     def ensure(self, name: str, schema: StructType | str, comment: str = "") -> None:

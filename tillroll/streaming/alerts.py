@@ -17,7 +17,10 @@ class LimitAlerts(Upkeep):
     Each batch stores a verdict for the accounts it touches, so a refund withdraws an alert.
     """
 
-    name, inputs, stateful = "limit_alerts", ("card_transactions",), True
+    name = "limit_alerts"
+    inputs = ("card_transactions",)
+    lookups = ("card_accounts",)
+    stateful = True
 
     def __init__(self, warehouse: Warehouse, accounts: DataFrame, above_pct: int = cards.ALERT_PCT):
         super().__init__(warehouse)
@@ -43,12 +46,16 @@ class HeavyOrders(Upkeep):
     order and each order's owners, and matches those.
     """
 
-    name, inputs = "heavy_orders", ("order_log", "basket_lines")
+    name = "heavy_orders"
+    inputs = ("order_log", "basket_lines")
+    lookups = ("product_values",)
 
     def __init__(self, warehouse: Warehouse, product_values: DataFrame, from_kg: int = baskets.HEAVY_KG):
         super().__init__(warehouse)
         self._product_weights, self._from_kg = materialize(baskets.product_weights(product_values)), from_kg
-        self._owners = self.merged_table("order_owners", "order_id bigint, user_id bigint", lambda rows: rows.distinct())
+        self._owners = self.merged_table(
+            "order_owners", "order_id bigint, user_id bigint", lambda rows: rows.distinct()
+        )
         self._weights = self.merged_table(
             "order_weights", f"order_id bigint, weight_kg {baskets.WEIGHT}", sum_per_key("order_id")
         )

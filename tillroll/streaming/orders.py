@@ -24,7 +24,8 @@ def _orders(log: DataFrame) -> DataFrame:
 class ExportIngest(Upkeep):
     """Types arriving export rows, appending good ones to ``accepted_orders`` and quarantining the rest."""
 
-    name, inputs = "export_ingest", ("order_export",)
+    name = "export_ingest"
+    inputs = ("order_export",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -52,7 +53,9 @@ class DailyRevenue(Upkeep):
     A copy may come at any time, so the state has one entry per distinct order.
     """
 
-    name, inputs, stateful = "daily_revenue", ("order_log",), True
+    name = "daily_revenue"
+    inputs = ("order_log",)
+    stateful = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -76,7 +79,9 @@ class DailyRevenue(Upkeep):
 class RfmScores(Upkeep):
     """Keeps every buyer's RFM code and status as of a date. The state is one row of totals per buyer."""
 
-    name, inputs, stateful = "rfm_scores", ("order_log",), True
+    name = "rfm_scores"
+    inputs = ("order_log",)
+    stateful = True
 
     def __init__(
         self, warehouse: Warehouse, as_of: date = milestones.LOG_END, bands: rfm.RfmBands = rfm.STANDARD_BANDS
@@ -103,7 +108,8 @@ class NewBuyerMonths(Upkeep):
     A batch replaces what its own buyers contribute, so other buyers are never aggregated again.
     """
 
-    name, inputs = "new_buyer_months", ("order_log",)
+    name = "new_buyer_months"
+    inputs = ("order_log",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -145,7 +151,8 @@ class BuyingSpells(Upkeep):
     A buyer's spells are stored in one row. They lie months apart, so there are few however much is bought.
     """
 
-    name, inputs = "buying_spells", ("order_log",)
+    name = "buying_spells"
+    inputs = ("order_log",)
 
     def __init__(self, warehouse: Warehouse, max_silence_days: int = 90):
         super().__init__(warehouse)

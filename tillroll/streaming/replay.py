@@ -1,4 +1,4 @@
-"""Run a streaming job over stored tables, to backfill its result or to rehearse it before going live.
+"""Run a streaming job over stored tables, to rehearse it on real history before it goes live.
 
 The tables are dealt into deliveries that arrive one at a time. The job is stopped after each and resumed
 from its checkpoint, as under a scheduler.
@@ -16,9 +16,9 @@ from tillroll.streaming.orders import BuyingSpells, DailyRevenue, ExportIngest,
 from tillroll.streaming.upkeep import Upkeep
 
 
-def replay(job: Upkeep, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a job all rows of its input tables, and return its final result."""
-    spark = job.warehouse.spark
+def replay(spark: SparkSession, kind: type[Upkeep], data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Feed a fresh job all rows of its input tables, and return its final result."""
+    job = kind.on_tables(Warehouse(spark), data_dir)
     files, inbox = Files(spark), new_folder(spark, "inbox")
     waiting = {name: write_deliveries(read_table(spark, data_dir, name), deliveries) for name in job.inputs}
     for number in range(deliveries):
@@ -32,34 +32,34 @@ def replay(job: Upkeep, data_dir: str, deliveries: int = DELIVERIES) -> DataFram
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and validate export rows as they arrive, storing each accepted or quarantined row once."""
-    return replay(ExportIngest(Warehouse(spark)), data_dir)
+    return replay(spark, ExportIngest, data_dir)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily orders and revenue current from a stream with late and resent orders."""
-    return replay(DailyRevenue(Warehouse(spark)), data_dir)
+    return replay(spark, DailyRevenue, data_dir)
 
 
 def stream_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every buyer's RFM code and status current as orders arrive."""
-    return replay(RfmScores(Warehouse(spark)), data_dir)
+    return replay(spark, RfmScores, data_dir)
 
 
 def stream_new_buyer_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly new-buyer figures current, though a late order can move a buyer's first month."""
-    return replay(NewBuyerMonths(Warehouse(spark)), data_dir)
+    return replay(spark, NewBuyerMonths, data_dir)
 
 
 def stream_buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each buyer's spells of activity current, each ending after more than 90 days of silence."""
-    return replay(BuyingSpells(Warehouse(spark)), data_dir)
+    return replay(spark, BuyingSpells, data_dir)
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of card holders above 70 percent of their limit current as transactions arrive."""
-    return replay(LimitAlerts(Warehouse(spark), read_table(spark, data_dir, "card_accounts")), data_dir)
+    return replay(spark, LimitAlerts, data_dir)
 
 
 def stream_heavy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of orders with a stream of basket lines, and flag orders of 10 kg or more."""
-    return replay(HeavyOrders(Warehouse(spark), read_table(spark, data_dir, "product_values")), data_dir)
+    return replay(spark, HeavyOrders, data_dir)

@@ -6,7 +6,7 @@ however late it comes.
 """
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.merging import Fold, MergedTable, greatest_per_key
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import stream_table
+from tillroll.sources.tables import read_tables, stream_table
 from tillroll.sources.warehouse import Warehouse
 
 # A stored table takes this many batches as appended changes before it is rewritten.
@@ -47,12 +47,19 @@ class Upkeep(ABC):
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]]
+    # The tables that stand still, which the constructor takes after the warehouse.
+    lookups: ClassVar[tuple[str, ...]] = ()
     # Whether :meth:`transform` aggregates in Spark's state store and emits the groups that changed.
     stateful: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @classmethod
+    def on_tables(cls, warehouse: Warehouse, data_dir: str) -> Self:
+        """The job with its standard settings, and with its lookup tables read from a data folder."""
+        return cls(warehouse, *read_tables(warehouse.spark, data_dir, *cls.lookups).values())
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work, on one stream per input."""
