@@ -22,7 +22,7 @@ def test_the_first_fault_is_the_reason(spark):
     # Corrupted for the test.
     rows = [(None, None, "", ""), (1, 0, " ", "x"), (2, 0, "0,70", "00.00.0000"), (3, 0, "0,x", "x"), (4, 0, "x", "x")]
     accepted, rejected = cleaning.split_export(frame(spark, "order_export", [*rows, (0, 0, "-5", "1.1.2016")]))
-    assert tuples(accepted, "id_o") == [(0,)]
+    assert tuples(accepted) == [(0, 0, -5, day("2016-01-01"))]
     reasons = ["missing_id", "missing_price", "zero_date", "price_below_one", "bad_price"]
     assert list(mapping(rejected, "id_o", "reason").values()) == reasons
 

@@ -9,7 +9,7 @@ from tests.rows import day, frame, mapping, orders_of, tuples
 from tillroll.operators import annual, next_month, sales, trend
 from tillroll.operators.annual_plan import adjusted_plan
 from tillroll.operators.buyers import buyer_months
-from tillroll.sources.orders import ARCHIVE_GAP, corrected_archive
+from tillroll.sources.orders import ARCHIVE_GAP, corrected_archive, logged_orders
 
 MAY = day("2017-05-01")
 
@@ -46,13 +46,21 @@ def test_light_buyer_boundaries(spark):
         7: ["2017-04-01"] * 3,
     }
     orders = orders_of(spark, *((user, 100, placed) for user, dates in histories.items() for placed in dates))
-    assert mapping(next_month.light_buyers(buyer_months(orders), [MAY]), "user_id", "orders") == {1: 1, 3: 2, 6: 1}
+    assert mapping(next_month.light_buyers(orders, MAY), "user_id", "orders") == {1: 1, 3: 2, 6: 1}
+
+
+def test_marking_all_months_finds_the_light_buyers_of_each(spark, data_dir):
+    orders = logged_orders(spark, data_dir)
+    in_april = F.col("last_date").between("2017-04-01", "2017-04-30")
+    marked = next_month.mark_light_buyers(buyer_months(orders)).where(in_april).dropna()
+    listed = next_month.light_buyers(orders, MAY).where(in_april)
+    assert mapping(marked, "user_id", "avg_price") == mapping(listed, "user_id", "avg_price") != {}
 
 
 def test_next_month_forecast_from_known_parts(spark):
     sums = {"light_sum": 3228581.11, "frequent_revenue": 36632136.8, "actual": 215094052.6}
     sums |= {"new_revenue_13": 66, "revenue_13": 100, "new_revenue_12": 61, "revenue_12": 100}
-    schema = ", ".join(["target date", "light_days bigint", *(f"{name} decimal(28,2)" for name in sums)])
+    schema = ", ".join(["month_start date", "light_days bigint", *(f"{name} decimal(28,2)" for name in sums)])
     forecast = next_month.rounded_forecast(frame(spark, schema, [(MAY, 1, *sums.values())]))
     expected = tuple(map(Decimal, ("0.635", "218255447.11", "101.47")))
     assert tuples(forecast, "uplift", "forecast", "forecast_pct") == [expected]

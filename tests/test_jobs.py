@@ -116,7 +116,7 @@ def test_next_month_job_publishes_history_and_light_buyers(run, warehouse, odd_d
     run(forecasts.next_month_forecast_job)
     history = f"{cleanup_sql.LOG_WITHOUT_BULK_ACCOUNTS} WHERE order_date BETWEEN '2016-04-01' AND '2017-04-30'"
     assert_matches_sql(warehouse.read("forecast_history"), history, odd_data_dir)
-    assert_matches_sql(warehouse.read("light_buyers").drop("target"), forecasts_sql.ACTIVE_LIGHT_BUYERS, odd_data_dir)
+    assert_matches_sql(warehouse.read("light_buyers"), forecasts_sql.ACTIVE_LIGHT_BUYERS, odd_data_dir)
 
 
 def test_annual_job_exports_the_forecast_after_the_history(run, warehouse):

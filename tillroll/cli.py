@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -57,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.function)}
     result = options.function(build_session(options.master), **arguments)
     if options.to_parquet:

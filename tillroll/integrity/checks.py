@@ -16,7 +16,7 @@ _VIOLATIONS = "table_name string, row_id bigint, column_name string, rule string
 
 
 def rule_violations(rows: DataFrame, table: Table, kinds: Collection[str] | None = None) -> DataFrame:
-    """One row for each row of a table and each value rule, of the given kinds, that it breaks. One scan."""
+    """Each breach of a table's value rules of the given kinds, from one scan. ``row_id`` is the first column."""
     findings = [
         F.when(
             rule.broken_by(F.col(field.name)),
@@ -32,7 +32,8 @@ def rule_violations(rows: DataFrame, table: Table, kinds: Collection[str] | None
     ]
     if not findings:
         return empty_table(rows.sparkSession, _VIOLATIONS)
-    found = rows.select(F.col(table.id).cast("bigint").alias("row_id"), F.explode(F.array(findings)).alias("found"))
+    row_id = F.col(rows.columns[0]).cast("bigint").alias("row_id")
+    found = rows.select(row_id, F.explode(F.array(findings)).alias("found"))
     return found.where(F.col("found").isNotNull()).select(F.lit(table.name).alias("table_name"), "row_id", "found.*")
 
 

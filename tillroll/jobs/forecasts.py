@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import milestones
-from tillroll.functions.dates import month_of, shift_month
+from tillroll.functions.dates import month_end, month_of
 from tillroll.functions.money import whole
 from tillroll.operators import annual, changes, next_month, sales
 from tillroll.operators.buyers import buyer_months
@@ -25,12 +25,12 @@ def next_month_forecast_job(
     Publishes the orders of the 13 months before as ``forecast_history``, and their ``light_buyers``.
     """
     warehouse = Warehouse(spark, output_dir)
-    day, targets = F.col("order_date"), [shift_month(month, 0)]
-    orders = retail_orders(spark, data_dir).where(day < shift_month(month, 1))
-    recent = orders.where((day >= shift_month(month, -next_month.HISTORY_MONTHS)) & (day < targets[0]))
+    orders = retail_orders(spark, data_dir).where(F.col("order_date") <= month_end(month))
+    recent = orders.where(F.col("order_date").between(*next_month.history_span(month)))
     history = warehouse.replace("forecast_history", recent)
-    light = warehouse.replace("light_buyers", next_month.light_buyers(buyer_months(history), targets))
-    return next_month.rounded_forecast(next_month.forecast_inputs(buyer_months(orders), light, targets)).drop("target")
+    light = warehouse.replace("light_buyers", next_month.light_buyers(history, month))
+    marked = next_month.mark_listed_light_buyers(buyer_months(orders), light)
+    return next_month.rounded_forecast(next_month.forecast_inputs(marked, month)).drop("month_start")
 
 
 def annual_forecast_job(

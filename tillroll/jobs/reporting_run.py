@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import milestones
-from tillroll.functions.dates import shift_month
 from tillroll.functions.money import money_sum
 from tillroll.operators import buyers, cleaning, cohorts, next_month, profiling, sales
 from tillroll.sources.orders import RETAIL_MAX_ORDERS, RETAIL_PRICES, logged_rows
@@ -35,11 +34,11 @@ def _builders(warehouse: Warehouse, data_dir: str, settings: RunSettings) -> dic
     def orders() -> DataFrame:
         return warehouse.read("clean_orders")
 
-    start, end = (shift_month(settings.forecast_month, -back) for back in (next_month.HISTORY_MONTHS, 0))
+    in_history = F.col("order_date").between(*next_month.history_span(settings.forecast_month))
     return {
         "clean_orders": clean_orders,
         "monthly_revenue": lambda: sales.monthly_sales(orders()),
-        "forecast_history": lambda: orders().where((F.col("order_date") >= start) & (F.col("order_date") < end)),
+        "forecast_history": lambda: orders().where(in_history),
         "user_totals": lambda: buyers.buyer_totals(orders(), settings.totals_as_of),
         "cohort_revenue": lambda: cohorts.cohort_revenue(cohorts.cohort_cells(orders())),
     }

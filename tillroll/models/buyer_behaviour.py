@@ -25,8 +25,9 @@ def _profiles(orders: DataFrame, dates: Sequence[date], horizon_days: int, max_o
     """
     days = buyer_days(orders, max_orders).withColumn("as_of", F.explode(F.lit(list(dates))))
     age = F.datediff("as_of", "order_date")
-    past, future = age >= 0, age.between(-horizon_days, -1)
-    profiles = days.groupBy("user_id", "as_of").agg(
+    past, future = age >= 0, age < 0
+    in_reach = days.where(age >= -horizon_days)
+    profiles = in_reach.groupBy("user_id", "as_of").agg(
         F.count_if(past).alias("visits"),
         F.count_if(age.between(0, RECENT_DAYS - 1)).alias("recent_visits"),
         count_sum("orders", past).alias("orders"),

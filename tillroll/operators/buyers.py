@@ -67,9 +67,11 @@ def buyer_months(orders: DataFrame, max_orders: int | None = None) -> DataFrame:
     return with_first_month(months)
 
 
-def total_measures(as_of: date | None = None, prefix: str = "") -> list[Column]:
-    """Aggregates: ``orders``, ``spend``, ``first_date`` and ``last_date`` over orders up to ``as_of``."""
+def total_measures(as_of: date | None = None, prefix: str = "", since: date | None = None) -> list[Column]:
+    """Aggregates: ``orders``, ``spend``, ``first_date`` and ``last_date``, from ``since`` up to ``as_of``."""
     counts = F.lit(True) if as_of is None else F.col("order_date") <= as_of
+    if since is not None:
+        counts &= F.col("order_date") >= since
     day = F.when(counts, F.col("order_date"))
     return [
         F.count(day).alias(f"{prefix}orders"),

@@ -43,6 +43,10 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     return raw.select(F.inline(F.array(F.struct(*columns))))
 
 
+def _is_below_one() -> Column:
+    return F.trim("price").startswith("0,")
+
+
 def export_fault() -> Column:
     """The first reason why a row of a text export cannot be loaded; null if it can."""
     return (
@@ -51,19 +55,19 @@ def export_fault() -> Column:
         .when(is_blank("price"), "missing_price")
         .when(is_blank("o_date"), "missing_date")
         .when(F.trim("o_date") == ZERO_DATE, "zero_date")
-        .when(F.trim("price").startswith("0,"), "price_below_one")
+        .when(_is_below_one(), "price_below_one")
         .when(parse_price("price").isNull(), "bad_price")
         .when(parse_date("o_date").isNull(), "bad_date")
     )
 
 
 def split_export(raw: DataFrame, band: PriceBand | None = None) -> tuple[DataFrame, DataFrame]:
-    """A text export's loadable rows, and the others with a ``reason``. Both are still text."""
-    fault = export_fault()
+    """A text export's loadable rows as typed orders, and the others, unchanged, with a ``reason``."""
+    fault, loadable = export_fault(), is_complete()
     if band is not None:
-        fault = fault.when(~band.holds(parse_price("price")), "price_out_of_band")
-    judged = raw.withColumn("reason", fault)
-    return raw.where(fault.isNull()), judged.where(F.col("reason").isNotNull())
+        fault, loadable = fault.when(~band.holds(parse_price("price")), "price_out_of_band"), is_order(band)
+    accepted = typed_orders(raw.where(~_is_below_one())).where(loadable)
+    return accepted, raw.withColumn("reason", fault).where(F.col("reason").isNotNull())
 
 
 def has_blank(rows: DataFrame) -> Column:

@@ -3,23 +3,24 @@
 The forecast is ``(light + frequent) * (1 + uplift)``: the run rate of active buyers with one or two orders,
 the revenue of frequent buyers, and the share that new buyers brought at the same time last year.
 
-``months`` stands for the result of :func:`tillroll.operators.buyers.buyer_months`, and ``targets`` for the
-first days of the months to forecast. All targets are served by the same scan and shuffles.
+``months`` stands for the result of :func:`tillroll.operators.buyers.buyer_months`. One pass over it serves
+any number of months to forecast.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import months_since
+from tillroll.functions.dates import month_of, shift_month
 from tillroll.functions.money import MONEY, PERCENT, fraction, money_sum, or_zero, percent, rounded_ratio
-from tillroll.sources.literals import literal_table
+from tillroll.operators.buyers import history_so_far, per_buyer, total_measures
+from tillroll.operators.periods import every_month
 
 HISTORY_MONTHS = 13
 DAYS_PER_MONTH = 30
+MEAN_PRICE = "decimal(22,6)"
 
 
 @dataclass(frozen=True)
@@ -31,89 +32,90 @@ class ActivityRules:
     gap_under_days: int = 60
     frequent_orders: int = 3
 
+    def is_light(self, month: Column, orders: Column, first_date: Column, last_date: Column) -> Column:
+        """Whether the history before a month holds one recent order, or two in quick succession."""
+        single = (orders == 1) & (first_date >= F.add_months(month, -self.single_order_months))
+        pair = (orders == 2) & (first_date >= F.add_months(month, -self.two_order_months))
+        return single | (pair & (F.datediff(last_date, first_date) < self.gap_under_days))
+
 
 STANDARD_ACTIVITY = ActivityRules()
 
 
-def _for_each_target(rows: DataFrame, targets: Sequence[date]) -> DataFrame:
-    """Repeat monthly rows for every ``target`` within reach, with ``months_before`` it: 0 for its own."""
-    repeated = rows.withColumn("target", F.explode(F.lit(list(targets))))
-    dated = repeated.withColumn("months_before", months_since("target", "month_start"))
-    return dated.where(F.col("months_before").between(0, HISTORY_MONTHS))
+def history_span(month: date) -> tuple[date, date]:
+    """The first and last day of the history from which a month is forecast."""
+    return shift_month(month, -HISTORY_MONTHS), month.replace(day=1) - timedelta(days=1)
 
 
 def light_buyers(
-    months: DataFrame, targets: Sequence[date], rules: ActivityRules = STANDARD_ACTIVITY
+    orders: DataFrame, month: date, rules: ActivityRules = STANDARD_ACTIVITY, max_orders: int | None = None
 ) -> DataFrame:
-    """Per target: the buyers with one recent order, or two in quick succession, in the history before it."""
-    history = _for_each_target(months, targets).where(F.col("months_before") > 0)
-    buyers = history.groupBy("user_id", "target").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("spend"),
-        F.max("months_before").alias("began_months_before"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-    orders, began = F.col("orders"), F.col("began_months_before")
-    single = (orders == 1) & (began <= rules.single_order_months)
-    quick = F.datediff("last_date", "first_date") < rules.gap_under_days
-    pair = (orders == 2) & (began <= rules.two_order_months) & quick
-    return buyers.where(single | pair).select(
-        "target",
-        "user_id",
-        orders.cast("int"),
-        (F.col("spend") / orders).cast("decimal(22,6)").alias("avg_price"),
-        "last_date",
-    )
+    """The active light buyers before one month, with their orders, mean price and last date."""
+    since, until = history_span(month)
+    buyers = per_buyer(orders, *total_measures(until, since=since), max_orders=max_orders)
+    active = rules.is_light(F.lit(month.replace(day=1)), F.col("orders"), F.col("first_date"), F.col("last_date"))
+    mean_price = (F.col("spend") / F.col("orders")).cast(MEAN_PRICE).alias("avg_price")
+    return buyers.where(active).select("user_id", F.col("orders").cast("int"), mean_price, "last_date")
+
+
+def mark_listed_light_buyers(months: DataFrame, light: DataFrame) -> DataFrame:
+    """Add ``avg_price`` to the month of each last order in a table of :func:`light_buyers`."""
+    last_months = light.select("user_id", month_of("last_date"), "avg_price")
+    return months.join(last_months, ["user_id", "month_start"], "left")
+
+
+def mark_light_buyers(months: DataFrame, rules: ActivityRules = STANDARD_ACTIVITY) -> DataFrame:
+    """Add ``avg_price`` to every month at whose end the buyer is an active light buyer.
+
+    Two earlier rows are enough to tell: a third month with orders already makes more than two orders.
+    """
+    next_month, in_turn = F.add_months("month_start", 1), history_so_far("month_start")
+
+    def in_history(name: str, rows_back: int) -> Column:
+        is_recent = F.lag("month_start", rows_back).over(in_turn) >= F.add_months(next_month, -HISTORY_MONTHS)
+        return F.when(is_recent, F.lag(name, rows_back).over(in_turn))
+
+    history = {
+        "_orders": F.col("orders") + or_zero(in_history("orders", 1)) + or_zero(in_history("orders", 2)),
+        "_spend": F.col("revenue") + or_zero(in_history("revenue", 1)),
+        "_since": F.coalesce(in_history("first_date", 1), "first_date"),
+    }
+    active = rules.is_light(next_month, F.col("_orders"), F.col("_since"), F.col("last_date"))
+    mean_price = F.when(active, (F.col("_spend") / F.col("_orders")).cast(MEAN_PRICE))
+    return months.withColumns(history).withColumn("avg_price", mean_price).drop(*history)
 
 
 def forecast_inputs(
-    months: DataFrame, light: DataFrame, targets: Sequence[date], rules: ActivityRules = STANDARD_ACTIVITY
+    marked: DataFrame, start: date, count: int = 1, rules: ActivityRules = STANDARD_ACTIVITY
 ) -> DataFrame:
-    """One row of exact sums per target, from which the rounded and the unrounded forecast both follow."""
-    monthly = months.groupBy("month_start").agg(
+    """From buyer months with light buyers marked: the exact sums behind the forecast of ``count`` months."""
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("last_date") - 1)
+    monthly = marked.groupBy("month_start").agg(
         money_sum("revenue").alias("revenue"),
         money_sum("revenue", F.col("month_start") == F.col("first_month")).alias("new_revenue"),
         money_sum("revenue", F.col("orders") >= rules.frequent_orders).alias("frequent_revenue"),
+        F.sum("avg_price").alias("light_sum"),
+        # A month's distinct days fit in the bits of one integer, which spares a shuffle.
+        F.bit_count(F.bit_or(F.when(F.col("avg_price").isNotNull(), day_bit))).alias("light_days"),
     )
-
-    def before(count: int, measure: str) -> Column:
-        return money_sum(measure, F.col("months_before") == count)
-
-    revenues = (
-        _for_each_target(monthly, targets)
-        .groupBy("target")
-        .agg(
-            before(0, "revenue").alias("actual"),
-            before(1, "frequent_revenue").alias("frequent_revenue"),
-            *(before(n, measure).alias(f"{measure}_{n}") for n in (12, 13) for measure in ("revenue", "new_revenue")),
-        )
-    )
-    last_month = (
-        light.where(months_since("target", "last_date") == 1)
-        .groupBy("target")
-        .agg(F.sum("avg_price").alias("light_sum"), F.count_distinct("last_date").alias("light_days"))
+    by_month = Window.orderBy("month_start")
+    inputs = every_month(monthly, shift_month(start, -HISTORY_MONTHS), HISTORY_MONTHS + count).select(
+        "month_start",
+        F.col("revenue").alias("actual"),
+        *(F.lag(name).over(by_month).alias(name) for name in ("light_sum", "light_days", "frequent_revenue")),
+        *(F.lag(name, n).over(by_month).alias(f"{name}_{n}") for name in ("revenue", "new_revenue") for n in (12, 13)),
     )
-    inputs = literal_table(months.sparkSession, [(target,) for target in targets], "target date")
-    for one_row_per_target in (revenues, last_month):
-        inputs = inputs.join(F.broadcast(one_row_per_target), "target", "left")
-    return inputs.withColumns({name: or_zero(name) for name in inputs.columns if name != "target"})
+    return inputs.where(F.col("month_start") >= start.replace(day=1))
 
 
 def rounded_forecast(inputs: DataFrame) -> DataFrame:
     """The forecast as it is reported, with each part rounded before the next is worked out."""
     shares = [rounded_ratio(f"new_revenue_{n}", f"revenue_{n}", 2) for n in (12, 13)]
     light = or_zero(rounded_ratio("light_sum", "light_days", 2)) * DAYS_PER_MONTH
-    parts = inputs.select(
-        "target",
-        light.cast(MONEY).alias("light_revenue"),
-        "frequent_revenue",
-        ((shares[0] + shares[1]) / 2).cast("decimal(4,3)").alias("uplift"),
-        "actual",
-    )
+    parts = {"light_revenue": light.cast(MONEY), "uplift": ((shares[0] + shares[1]) / 2).cast("decimal(4,3)")}
     forecast = ((F.col("light_revenue") + F.col("frequent_revenue")) * (1 + F.col("uplift"))).cast(MONEY)
-    return parts.select(
-        "target",
+    return inputs.withColumns(parts).select(
+        "month_start",
         "light_revenue",
         "frequent_revenue",
         "uplift",
@@ -128,9 +130,5 @@ def unrounded_forecast(inputs: DataFrame) -> DataFrame:
     uplift = (fraction("new_revenue_12", "revenue_12") + fraction("new_revenue_13", "revenue_13")) / 2
     light = or_zero(fraction("light_sum", "light_days")) * DAYS_PER_MONTH
     forecast = (light + F.col("frequent_revenue")) * (1 + uplift)
-    return inputs.select(
-        F.col("target").alias("month_start"),
-        forecast.alias("forecast"),
-        "actual",
-        (100 * fraction(forecast, "actual")).alias("forecast_pct"),
-    )
+    forecast_pct = (100 * fraction(forecast, "actual")).alias("forecast_pct")
+    return inputs.select("month_start", forecast.alias("forecast"), "actual", forecast_pct)

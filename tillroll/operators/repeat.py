@@ -18,16 +18,13 @@ def _days_since_previous() -> Column:
 
 def purchase_history(orders: DataFrame, min_orders: int = 2, max_orders: int = 10) -> DataFrame:
     """For buyers with that many orders: their count and all their dates, ascending, as one text."""
-    days = F.sort_array(F.flatten(F.collect_list(F.array_repeat("order_date", F.col("orders").cast("int")))))
-    histories = (
-        buyer_days(orders, max_orders)
+    days = buyer_days(orders).withColumn("all_orders", F.sum("orders").over(whole_history("order_date")))
+    dates = F.sort_array(F.flatten(F.collect_list(F.array_repeat("order_date", F.col("orders").cast("int")))))
+    return (
+        days.where(F.col("all_orders").between(min_orders, max_orders))
         .groupBy("user_id")
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.array_join(days.cast("array<string>"), ", ").alias("order_dates"),
-        )
+        .agg(F.sum("orders").alias("orders"), F.array_join(dates.cast("array<string>"), ", ").alias("order_dates"))
     )
-    return histories.where(F.col("orders") >= min_orders)
 
 
 def _first_gaps(orders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.sources.tables import read_table, row_address
 def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the export's loadable rows: decimal-comma prices to cents, and day-first texts to dates."""
     accepted, _ = cleaning.split_export(read_table(spark, data_dir, "order_export"))
-    return cleaning.typed_orders(accepted)
+    return accepted
 
 
 def archive_without_zero_dates(spark: SparkSession, data_dir: str) -> DataFrame:

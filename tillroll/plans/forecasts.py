@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import milestones
-from tillroll.functions.dates import month_of, shift_month
+from tillroll.functions.dates import month_of
 from tillroll.operators import annual, annual_plan, next_month, sales, trend
 from tillroll.operators.buyers import buyer_months
 from tillroll.sources.orders import (
@@ -19,20 +19,18 @@ from tillroll.sources.scratch import materialize
 
 
 def _next_month_inputs(spark: SparkSession, data_dir: str, first: date, count: int = 1) -> DataFrame:
-    targets = [shift_month(first, offset) for offset in range(count)]
     months = buyer_months(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
-    return next_month.forecast_inputs(months, next_month.light_buyers(months, targets), targets)
+    return next_month.forecast_inputs(next_month.mark_light_buyers(months), first, count)
 
 
 def active_light_buyers(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
     """Select the buyers with one or two orders who still count as active before the forecast month."""
-    months = buyer_months(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
-    return next_month.light_buyers(months, [shift_month(month, 0)]).drop("target")
+    return next_month.light_buyers(retail_priced_orders(spark, data_dir), month, max_orders=RETAIL_MAX_ORDERS)
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
     """Forecast a month's revenue from the buyers of the month before, beside its actual revenue."""
-    return next_month.rounded_forecast(_next_month_inputs(spark, data_dir, month)).drop("target")
+    return next_month.rounded_forecast(_next_month_inputs(spark, data_dir, month)).drop("month_start")
 
 
 def segment_run_rate(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:

@@ -36,8 +36,7 @@ def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edits_with_malformed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edits that would give a traveller a malformed phone or email."""
-    as_travellers = read_table(spark, data_dir, "traveller_edits").withColumn("traveller_id", F.col("edit_id"))
-    found = checks.rule_violations(as_travellers, TRAVELLERS, ["pattern"])
+    found = checks.rule_violations(read_table(spark, data_dir, "traveller_edits"), TRAVELLERS, ["pattern"])
     return found.select(F.col("row_id").alias("edit_id"), "column_name", "bad_value").distinct()
 
 

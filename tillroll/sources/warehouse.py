@@ -11,6 +11,7 @@ does not list may be expired by whoever runs the storage. A table has one writer
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ from tillroll.steps import concurrently
 
 MARKER = "_published.json"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -144,6 +147,7 @@ class Warehouse:
 
     def _publish(self, name: str, folder: str, version: Version) -> None:
         self._files.write_text(f"{self._path(name, folder)}/{MARKER}", json.dumps(asdict(version)))
+        log.info("published %s", self._path(name, folder))
 
     def _scan(self, name: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)

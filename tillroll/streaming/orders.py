@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.functions.money import MONEY, whole_ratio
 from tillroll.operators import buyers, cleaning, new_buyers, repeat, rfm, sales
-from tillroll.operators.merging import sum_per_key
+from tillroll.operators.merging import MergedTable, sum_per_key
 from tillroll.sources.orders import REAL_PRICES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import SCHEMAS
@@ -39,7 +39,7 @@ class ExportIngest(Upkeep):
         accepted, rejected = cleaning.split_export(rows, REAL_PRICES)
         concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.append("accepted_orders", cleaning.typed_orders(accepted), str(batch_no)),
+            lambda: self.warehouse.append("accepted_orders", accepted, str(batch_no)),
             lambda: self.warehouse.append("quarantined_rows", rejected, str(batch_no)),
         )
 
@@ -60,7 +60,7 @@ class DailyRevenue(Upkeep):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = f"order_date date, orders bigint, revenue {MONEY}"
-        self._days = self.merged_table("daily_revenue", schema, sum_per_key("order_date"))
+        self._days = MergedTable(warehouse, "daily_revenue", schema, sum_per_key("order_date"))
 
     def transform(self, log: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregate folds copies before the shuffle. The current timestamp is that
@@ -118,7 +118,8 @@ class NewBuyerMonths(Upkeep):
             f"user_id bigint, month_start date, orders bigint, revenue {MONEY}",
             sum_per_key("user_id", "month_start"),
         )
-        self._months = self.merged_table(
+        self._months = MergedTable(
+            warehouse,
             "new_buyer_months",
             f"month_start date, all_orders bigint, all_revenue {MONEY}, "
             f"new_orders bigint, new_revenue {MONEY}, new_users bigint",

@@ -88,7 +88,7 @@ class Upkeep(ABC):
         self.start(data_dir, availableNow=True).awaitTermination()
 
     def merged_table(self, name: str, schema: str, fold: Fold) -> MergedTable:
-        """A table of this job's warehouse that is cheap to merge small batches into."""
+        """A table of this job's warehouse that is too large to rewrite for every batch."""
         return MergedTable(self.warehouse, name, schema, fold, PENDING_BATCHES)
 
     def _take(self, rows: DataFrame, batch_no: int) -> None:
