@@ -9,7 +9,8 @@ from tests.rows import day, frame, mapping, orders_of, tuples
 from tillroll.operators import annual, next_month, sales, trend
 from tillroll.operators.annual_plan import adjusted_plan
 from tillroll.operators.buyers import buyer_months
-from tillroll.sources.orders import ARCHIVE_GAP, corrected_archive, logged_orders
+from tillroll.plans.forecasts import annual_plan_backtest
+from tillroll.sources.orders import ARCHIVE_GAP, logged_orders
 
 MAY = day("2017-05-01")
 
@@ -91,8 +92,7 @@ def test_rising_prices_are_planned_to_keep_rising(spark):
 
 
 def test_the_plan_for_a_known_year_beats_repeating_last_year(spark, large_data_dir):
-    orders = corrected_archive(spark, large_data_dir)
-    judged = adjusted_plan(orders, 2018).join(sales.monthly_sales(orders), "month_start")
-    errors = (F.avg(F.abs(F.col(name) / F.col("revenue") - 1)) for name in ("planned_revenue", "last_year_revenue"))
+    judged = annual_plan_backtest(spark, large_data_dir)
+    errors = (F.avg(F.abs(name)) for name in ("plan_error_pct", "last_year_error_pct"))
     planned, repeated = judged.where(F.month("month_start") < 12).agg(*errors).first()
     assert planned < repeated

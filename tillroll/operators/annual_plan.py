@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.growth import fading_growth
-from tillroll.functions.money import fraction, or_zero, whole
+from tillroll.functions.money import fraction, or_zero, percent_change, whole
 from tillroll.operators.buyers import buyer_months
 from tillroll.operators.new_buyers import new_buyer_months
 from tillroll.operators.outliers import missing_days
@@ -77,3 +77,14 @@ def adjusted_plan(orders: DataFrame, year: int) -> DataFrame:
         whole(planned_orders).alias("planned_orders"),
         F.round(fraction(new + F.col("more_new"), planned_orders), 4).alias("new_order_share"),
     )
+
+
+def plan_against_actual(plan: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each planned month that has sales, with the percent error of the plan and of repeating last year."""
+    return plan.join(F.broadcast(monthly), "month_start").select(
+        "month_start",
+        "planned_revenue",
+        whole("revenue").alias("actual_revenue"),
+        percent_change("planned_revenue", "revenue").alias("plan_error_pct"),
+        percent_change("last_year_revenue", "revenue").alias("last_year_error_pct"),
+    )

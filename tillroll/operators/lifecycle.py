@@ -129,14 +129,19 @@ def _add_keeping_places(total: Column, term: Column) -> Column:
     return (total + term).cast("decimal(38,22)")
 
 
-def transitions(snapshots: DataFrame, first_date: date) -> DataFrame:
-    """Buyers by their segment on each date after ``first_date`` and on the date before; 'none' if new."""
+def buyer_moves(snapshots: DataFrame, first_date: date) -> DataFrame:
+    """Each buyer's segment on every date after ``first_date``, and on the date before; 'none' if new."""
     before = F.lag("segment", 1, NOT_YET).over(history_so_far("as_of")).alias("from_segment")
-    moves = snapshots.select("as_of", before, F.col("segment").alias("to_segment"))
-    return moves.where(F.col("as_of") > first_date).groupBy(moves.columns).agg(F.count("*").alias("users"))
+    moves = snapshots.select("as_of", "user_id", before, F.col("segment").alias("to_segment"))
+    return moves.where(F.col("as_of") > first_date)
 
 
-def project_segments(moves: DataFrame, steps: int = 12) -> DataFrame:
+def transitions(moves: DataFrame) -> DataFrame:
+    """From buyer moves: the ``users`` per date and pair of segments, those who stayed included."""
+    return moves.groupBy("as_of", "from_segment", "to_segment").agg(F.count("*").alias("users"))
+
+
+def project_segments(observed: DataFrame, steps: int = 12) -> DataFrame:
     """Expected segment sizes if one period's transitions, first-time buyers included, keep repeating.
 
     Members of a segment that was empty at the start of that period stay where they are.
@@ -150,8 +155,8 @@ def project_segments(moves: DataFrame, steps: int = 12) -> DataFrame:
         return F.aggregate(segments, F.lit(0.0), lambda so_far, segment: so_far + term(segment))
 
     def share(origin: Column, destination: Column) -> Column:
-        observed = F.try_divide(moved(origin, destination), total(lambda anywhere: moved(origin, anywhere)))
-        return F.coalesce(observed, (origin == destination).cast("double"))
+        rate = F.try_divide(moved(origin, destination), total(lambda anywhere: moved(origin, anywhere)))
+        return F.coalesce(rate, (origin == destination).cast("double"))
 
     def sizes_after(flow: Callable[[Column, Column], Column]) -> Column:
         sizes = F.transform(segments, lambda to: moved(F.lit(NOT_YET), to) + total(lambda origin: flow(origin, to)))
@@ -161,7 +166,7 @@ def project_segments(moves: DataFrame, steps: int = 12) -> DataFrame:
         return sizes_after(lambda origin, destination: sizes[origin] * share(origin, destination))
 
     entries = F.collect_list(F.struct(F.array("from_segment", "to_segment"), "users"))
-    ahead = moves.agg(F.map_from_entries(entries).alias("moves"))
+    ahead = observed.agg(F.map_from_entries(entries).alias("moves"))
     ahead = ahead.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     expected = F.aggregate(F.sequence(F.lit(1), "step"), sizes_after(moved), advance)
     return ahead.select("step", F.explode(expected).alias("segment", "expected_users"))

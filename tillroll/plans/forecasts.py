@@ -79,3 +79,9 @@ def annual_forecast_backtest(
 def adjusted_annual_plan(spark: SparkSession, data_dir: str, year: int = milestones.PLAN_YEAR) -> DataFrame:
     """Plan next year's monthly revenue, corrected for data holes, new buyers, repeat orders and prices."""
     return annual_plan.adjusted_plan(corrected_archive(spark, data_dir), year)
+
+
+def annual_plan_backtest(spark: SparkSession, data_dir: str, year: int = milestones.ARCHIVE_END.year) -> DataFrame:
+    """Make the adjusted plan for a known year from the years before it, and measure its monthly error."""
+    orders = corrected_archive(spark, data_dir)
+    return annual_plan.plan_against_actual(annual_plan.adjusted_plan(orders, year), sales.monthly_sales(orders))

@@ -46,6 +46,11 @@ def order_number_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat.order_number_funnel(logged_orders(spark, data_dir))
 
 
+def buying_spells(spark: SparkSession, data_dir: str, max_silence_days: int = 90) -> DataFrame:
+    """Group each buyer's orders into spells that end after more than 90 days of silence."""
+    return repeat.buying_spells(logged_orders(spark, data_dir), max_silence_days)
+
+
 def returning_orders(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
     """Split one month's retail orders into those of returning and of new buyers."""
     return new_buyers.mark_returning(retail_priced_orders(spark, data_dir), month, RETAIL_MAX_ORDERS)

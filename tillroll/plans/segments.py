@@ -95,12 +95,23 @@ def lifecycle_reconciliation(
     )
 
 
+def _monthly_moves(spark: SparkSession, data_dir: str, start: date, months: int) -> DataFrame:
+    dates = [shift_month(start, offset) for offset in range(months + 1)]
+    return lifecycle.buyer_moves(_snapshots(spark, data_dir, dates), dates[0])
+
+
+def lifecycle_movers(
+    spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 2
+) -> DataFrame:
+    """Name the buyers who changed lifecycle segment from the first of one month to the next."""
+    return _monthly_moves(spark, data_dir, start, months).where(F.col("from_segment") != F.col("to_segment"))
+
+
 def lifecycle_transitions(
     spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 2
 ) -> DataFrame:
     """Count who leaves and who enters each lifecycle segment from the first of one month to the next."""
-    dates = [shift_month(start, offset) for offset in range(months + 1)]
-    return lifecycle.transitions(_snapshots(spark, data_dir, dates), dates[0])
+    return lifecycle.transitions(_monthly_moves(spark, data_dir, start, months))
 
 
 def lifecycle_projection(
@@ -108,4 +119,5 @@ def lifecycle_projection(
 ) -> DataFrame:
     """Project segment sizes months ahead by repeating one month's moves between segments."""
     dates = month_ends(shift_month(month, -1), 2)
-    return lifecycle.project_segments(lifecycle.transitions(_snapshots(spark, data_dir, dates), dates[0]), steps)
+    moves = lifecycle.buyer_moves(_snapshots(spark, data_dir, dates), dates[0])
+    return lifecycle.project_segments(lifecycle.transitions(moves), steps)

@@ -120,11 +120,15 @@ SELECT as_of, count(user_id) AS source_users, count(user_id) FILTER (segment <>
     source_revenue = segmented_revenue AS revenue_match
 FROM {_month_ends("2016-01-01", 24)} LEFT JOIN {_snapshots(_month_ends("2016-01-01", 24))} USING (as_of) GROUP BY 1"""
 
-LIFECYCLE_TRANSITIONS = f"""
+_MOVES = f"""
 WITH s AS {_snapshots(f"(SELECT month_start AS as_of FROM {months('2017-01-01', 3)})")}
-SELECT b.as_of, coalesce(a.segment, 'none') AS from_segment, b.segment AS to_segment, count(*) AS users
+SELECT b.as_of, b.user_id, coalesce(a.segment, 'none') AS from_segment, b.segment AS to_segment
 FROM s b LEFT JOIN s a ON a.user_id = b.user_id AND a.as_of + INTERVAL 1 MONTH = b.as_of
-WHERE b.as_of > DATE '2017-01-01' GROUP BY 1, 2, 3"""
+WHERE b.as_of > DATE '2017-01-01'"""
+
+LIFECYCLE_MOVERS = f"SELECT * FROM ({_MOVES}) WHERE from_segment <> to_segment"
+
+LIFECYCLE_TRANSITIONS = f"SELECT as_of, from_segment, to_segment, count(*) AS users FROM ({_MOVES}) GROUP BY 1, 2, 3"
 
 LIFECYCLE_PROJECTION = f"""
 WITH RECURSIVE s AS {_snapshots(_month_ends("2017-05-01", 2))},

@@ -3,7 +3,7 @@
 from tillroll.functions.fragments_sql import MONTH, money, ratio
 from tillroll.plans.baskets_sql import HEAVY_ORDERS
 from tillroll.plans.cards_sql import LIMIT_UTILIZATION
-from tillroll.plans.repeat_purchases_sql import with_returning_flag
+from tillroll.plans.repeat_purchases_sql import BUYING_SPELLS, with_returning_flag
 from tillroll.plans.sales_sql import SALES
 from tillroll.plans.segments_sql import scores_on
 from tillroll.sources.orders_sql import EXPORT_PRICED_ORDERS, LOGGED_ORDERS
@@ -24,13 +24,7 @@ SELECT {MONTH} AS month_start, count(*) AS all_orders, {money("sum(price)")} AS
     count(DISTINCT user_id) FILTER (NOT is_returning) AS new_users
 FROM {with_returning_flag(LOGGED_ORDERS)} GROUP BY 1"""
 
-STREAM_BUYING_SPELLS = f"""
-WITH waits AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY user_id ORDER BY order_date) AS wait
-    FROM {LOGGED_ORDERS}),
-numbered AS (SELECT *, count(*) FILTER (wait > 90) OVER (PARTITION BY user_id ORDER BY order_date) AS spell FROM waits)
-SELECT user_id, min(order_date) AS first_date, max(order_date) AS last_date, {SALES}
-FROM numbered GROUP BY user_id, spell"""
+STREAM_BUYING_SPELLS = BUYING_SPELLS
 
 STREAM_LIMIT_ALERTS = f"SELECT id_client, spent, used_pct FROM ({LIMIT_UTILIZATION})"
 
