@@ -87,7 +87,8 @@ def test_trend_rounds_an_exact_half_made_of_repeating_fractions(spark):
 
 def test_projection_repeats_moves_and_arrivals(spark):
     moves = [("new", "new", 3), ("new", "lost", 1), ("none", "new", 5)]
-    projected = lifecycle.project_segments(frame(spark, "from_segment string, to_segment string, users bigint", moves), 2)
+    observed = frame(spark, "from_segment string, to_segment string, users bigint", moves)
+    projected = lifecycle.project_segments(observed, steps=2)
     assert projected.count() == 2 * len(lifecycle.SEGMENTS)
     expected = [(1, "lost", 3), (1, "new", 11), (2, "lost", 5.75), (2, "new", 13.25)]
     assert tuples(projected.where("expected_users > 0")) == expected

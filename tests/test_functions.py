@@ -68,6 +68,15 @@ def test_month_ends_do_not_drift_after_february():
     assert dates.shift_month(date(2017, 5, 20), -13) == date(2016, 4, 1)
 
 
+@pytest.mark.parametrize(
+    "latest, prior, expected",
+    [(0.3, 0.6, 0.15), (0.3, 0.1, 0.3), (-0.2, 0.3, 0), (0.2, 0, 0), (0.2, None, 0), (None, None, 0)],
+)
+def test_growth_slows_by_the_same_factor(spark, latest, prior, expected):
+    rate = growth.slowing_growth(F.lit(latest).cast("double"), F.lit(prior).cast("double"))
+    assert spark.range(1).select(rate).first()[0] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "latest, prior, expected",
     [(0.3, 0.5, 0.1), (0.1, 0.5, 0), (0.3, 0.1, 0.3), (-0.2, -0.3, -0.1), (0.2, None, 0.2), (None, None, 0)],

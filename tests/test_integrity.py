@@ -11,6 +11,7 @@ from tillroll.integrity.admission import VERDICT
 from tillroll.integrity.database import Database
 from tillroll.integrity.schema import Field, ForeignKey, Table, generations, schema_of
 from tillroll.integrity.travel_schema import PERSONAL_COLUMNS, TRAVEL_SCHEMA, TRAVELLERS
+from tillroll.jobs.travel import enforce_travel_schema
 from tillroll.steps import CheckFailed
 
 NOW = datetime(2018, 4, 1)
@@ -145,6 +146,44 @@ def test_changed_ids_reach_children_or_are_blocked_by_them(spark, warehouse, cha
         database.change_ids("hotels", frame(spark, "old_id int, new_id int", [(21, 40)]))
 
 
+def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, warehouse):
+    def table(columns: str, *rows: tuple):
+        return frame(spark, ", ".join(f"{name} int" for name in columns.split()), list(rows))
+
+    trip = {"date_and_time_of_flight": NOW, "id_countries": 1, "id_airport_name": 1, "price": 9, "payment_methods": 1}
+    trips = [trip | {"ticket_id": n, "client_id": 1, "hotel": n} for n in (1, 2, 3)]
+    initial = {
+        **{name: table("id", (1,)) for name in ("countries", "airports", "food_types")},
+        "room_counts": table("number_of_rooms", (1,), (2,)),
+        "room_types": table("id number_of_rooms", (1, 1), (2, 2), (-3, 2)),
+        "hotels": table("hotel_id food_type room_types", (1, 1, 1), (2, 1, 2)),
+        "travellers": frame(spark, CONTACTS, [(1, "A", PHONE, None)]),
+        "tickets": frame(spark, "tickets", trips).drop("ticket_issue_date"),
+        "ticket_bonuses": table("id_ticket", (2,)),
+    }
+    edit = {"edited_at": NOW, "firstname": "B", "phone": PHONE}
+    edits = frame(spark, "traveller_edits", [edit | {"edit_id": 1}, edit | {"edit_id": 2, "traveller_id": 1}])
+    id_maps, deletes = {"countries": table("old_id new_id", (1, 7))}, {"room_counts": F.lit(True)}
+
+    journal = enforce_travel_schema(warehouse, initial, edits, id_maps, deletes, NOW)
+    assert tuples(journal.where("operation != 'load' OR outcome != 'accepted'")) == [
+        ("change_ids", "countries", "changed", 1),
+        ("delete_room_counts", "hotels", "deleted", 1),
+        ("delete_room_counts", "hotels", "kept", 1),
+        ("delete_room_counts", "room_counts", "blocked", 1),
+        ("delete_room_counts", "room_counts", "deleted", 1),
+        ("delete_room_counts", "room_types", "deleted", 1),
+        ("delete_room_counts", "room_types", "kept", 1),
+        ("delete_room_counts", "tickets", "blocking", 1),
+        ("delete_room_counts", "tickets", "deleted", 1),
+        ("insert", "travellers", "phone:unique", 1),
+        ("load", "room_types", "id:range", 1),
+        ("load", "tickets", "hotel:foreign_key", 1),
+        ("update", "travellers", "accepted", 1),
+    ]
+    assert tuples(warehouse.read("tickets"), "ticket_id", "id_countries", "ticket_issue_date") == [(2, 7, NOW)]
+
+
 @pytest.mark.parametrize(
     "entries, colliding",
     [([(10, 20)], 20), ([(10, 90)], 90), ([(10, 5), (20, 5)], 5), ([(10, 5), (10, 6)], 10), ([(10, None)], None)],

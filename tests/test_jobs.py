@@ -68,15 +68,20 @@ def test_an_order_stands_once_however_often_and_late_it_is_delivered(spark, ware
     assert tuples(warehouse.read("incomplete_orders"), "order_id") == [(2,)]
 
 
-def test_each_increment_is_recorded_once(run, warehouse):
-    run(order_log.incremental_user_totals)
-    spans = ["..2017-10-01", "2017-10-01..2017-11-01", "2017-11-01..2017-12-01", "2017-12-01.."]
-    assert warehouse.version("user_totals").batches == spans
+def test_each_increment_is_recorded_once_and_overlaps_are_refused(run, warehouse):
+    totals = run(order_log.incremental_user_totals)
+    version = warehouse.version("user_totals")
+    assert len(version.batches) == 4 and version.batches[1:3] == ["2017-10-01..2017-10-31", "2017-11-01..2017-11-30"]
+    assert run(order_log.add_to_user_totals, start=date(2017, 11, 1), end=date(2017, 11, 30)) == totals
+    with pytest.raises(CheckFailed):
+        run(order_log.add_to_user_totals, start=date(2017, 11, 30), end=date(2017, 11, 30))
+    assert warehouse.version("user_totals") == version
 
 
 def test_rfm_export_is_sorted_by_status_share_then_user_share(run, warehouse):
     codes = run(segments.rfm_report_job)
-    keys = [(Decimal(row["status_revenue_pct"]), Decimal(row["users_pct"])) for row in exported(warehouse, "rfm_report")]
+    report = exported(warehouse, "rfm_report")
+    keys = [(Decimal(row["status_revenue_pct"]), Decimal(row["users_pct"])) for row in report]
     assert len(keys) == len(codes) and keys == sorted(keys, reverse=True)
 
 

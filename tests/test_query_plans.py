@@ -35,6 +35,8 @@ def nodes(plan: str, name: str) -> int:
         (repeat_purchases.purchase_history, 1, 2),
         (repeat_purchases.second_purchase_curve, 1, 2),
         (repeat_purchases.new_buyer_quarterly, 1, 2),
+        (forecasts.active_light_buyers, 1, 1),
+        (forecasts.next_month_forecast_backtest, 1, 2),
         (forecasts.annual_forecast_backtest, 1, 0),
         (quality.approx_bulk_accounts, 1, 0),
     ],
@@ -47,7 +49,8 @@ def test_scans_and_shuffles_by_buyer(spark, data_dir, report, scans, buyer_shuff
 
 
 @pytest.mark.parametrize(
-    "report", [segments.lifecycle_reconciliation, forecasts.next_month_forecast_backtest, sales.monthly_and_running_sales]
+    "report",
+    [segments.lifecycle_reconciliation, forecasts.next_month_forecast_backtest, sales.monthly_and_running_sales],
 )
 def test_more_months_add_no_scans_or_shuffles(spark, data_dir, report):
     few, many = (plan_of(report(spark, data_dir, months=months)) for months in (2, 12))

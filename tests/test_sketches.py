@@ -58,7 +58,8 @@ def test_price_quantiles(spark, folder):
 def test_quantiles_keep_every_digit_of_an_enormous_amount(spark):
     amount = Decimal("9999999999999999.99")
     rows = frame(spark, "year int, price decimal(18,2)", [(1, amount), (1, -amount), (1, None), (None, 1)])
-    assert tuples(sketches.quantiles(rows, "year", "price", {1: 0.1, 9: 0.9})) == [(1, 1, 2, -amount), (1, 9, 2, amount)]
+    found = sketches.quantiles(rows, "year", "price", {1: 0.1, 9: 0.9})
+    assert tuples(found) == [(1, 1, 2, -amount), (1, 9, 2, amount)]
 
 
 def test_rfm_thresholds(spark, folder):

@@ -48,6 +48,15 @@ def test_a_named_batch_is_appended_once_until_the_table_starts_afresh(spark, war
     assert warehouse.append("numbers", spark.range(2), "a").count() == 3
 
 
+def test_a_table_does_not_need_its_superseded_folders(spark, warehouse):
+    old = warehouse.replace("numbers", spark.range(3))
+    warehouse.replace("numbers", spark.range(2))
+    current = warehouse.append("numbers", spark.range(2))
+    (folder,) = warehouse.superseded("numbers")
+    assert all(folder in file for file in old.inputFiles())
+    assert not any(folder in file for file in current.inputFiles())
+
+
 def test_replacing_some_rows_keeps_the_others(spark, warehouse):
     warehouse.replace("history", frame(spark, "month int, n int", [(1, 1), (2, 2), (None, 3)]))
     stored = warehouse.replace_where("history", frame(spark, "month int, n int", [(2, 9)]), F.col("month") == 2)

@@ -108,7 +108,7 @@ def test_following_a_folder_resumes_from_the_last_run(spark, warehouse, inbox):
 
 
 def test_appended_changes_are_folded_into_the_table_in_time(spark, warehouse):
-    table = LatestRows(warehouse, "latest", "key", "key int, n int")
+    table = LatestRows(warehouse, "latest", "key int, n int", "key")
     for batch_no in range(PENDING_BATCHES + 2):
         table.upsert(frame(spark, "key int, n int", [(batch_no % 2, batch_no)]), batch_no)
     table.upsert(frame(spark, "key int, n int", [(5, 5)]), 3)

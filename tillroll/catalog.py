@@ -18,7 +18,8 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
             for name, member in vars(importlib.import_module(info.name)).items():
                 defined_here = inspect.isfunction(member) and member.__module__ == info.name
                 if defined_here and not name.startswith("_") and _runs_on_data_folder(member):
-                    found[name] = member
+                    if found.setdefault(name, member) is not member:
+                        raise ValueError(f"{info.name} and {found[name].__module__} both define {name}")
     return found
 
 

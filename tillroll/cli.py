@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.catalog import entry_points
 from tillroll.jobs.archive import repair_archive_files
 from tillroll.jobs.order_export import ingest_export_files
+from tillroll.jobs.order_log import add_to_user_totals, upsert_delivery
 from tillroll.session import build_session
 from tillroll.sources.delimited import write_delimited
 from tillroll.streaming.live import follow
@@ -21,8 +22,8 @@ _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datet
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Everything that the command line can run, by name."""
-    on_other_input = (ingest_export_files, repair_archive_files, follow)
-    return entry_points() | {function.__name__: function for function in on_other_input}
+    needing_more_paths = (ingest_export_files, repair_archive_files, upsert_delivery, add_to_user_totals, follow)
+    return entry_points() | {function.__name__: function for function in needing_more_paths}
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:

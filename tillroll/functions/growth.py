@@ -8,7 +8,7 @@ year is missing. ``latest``, ``earlier`` and ``earliest`` are the revenues one,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import fraction, percent_change, rounded_ratio
+from tillroll.functions.money import fraction, or_zero, percent_change, rounded_ratio
 
 
 def growth_percents(latest: Column, earlier: Column, earliest: Column, places: int) -> dict[str, Column]:
@@ -42,8 +42,17 @@ def unrounded_damped_forecast(latest: Column, earlier: Column, earliest: Column)
     return latest.cast("double") * (1 + growth * (1 - F.try_divide(growth, prior_growth)))
 
 
+def slowing_growth(growth: Column, prior_growth: Column) -> Column:
+    """Next year's growth rate, if growth shrinks by the same factor as it last did.
+
+    It never speeds up, and is zero if it has just changed sign or a rate is unknown.
+    """
+    factor = F.least(F.greatest(F.try_divide(growth, prior_growth), F.lit(0.0)), F.lit(1.0))
+    return or_zero(growth * factor)
+
+
 def fading_growth(growth: Column, prior_growth: Column) -> Column:
-    """A cautious growth rate for next year, from the last two rates.
+    """A more cautious rate than :func:`slowing_growth`, which can reach zero.
 
     Growth loses as many points as it last lost, but neither speeds up nor changes sign. Without an earlier
     rate it stays as it is, and without any it is zero.

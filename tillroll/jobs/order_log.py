@@ -1,7 +1,6 @@
 """Jobs that clean the order log and keep tables derived from it."""
 
-from datetime import date
-from itertools import pairwise
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tillroll.operators.merging import MergedTable, greatest_per_key
 from tillroll.sources.deliveries import write_deliveries
 from tillroll.sources.orders import logged_orders, logged_rows, retail_orders
 from tillroll.sources.warehouse import Warehouse
-from tillroll.steps import concurrently, expect_equal
+from tillroll.steps import CheckFailed, concurrently
 
 TOTALS_SCHEMA = f"user_id bigint, orders bigint, spend {MONEY}, first_date date, last_date date"
 
@@ -48,7 +47,7 @@ def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -
     The latest date wins, then the highest price and buyer, so deliveries may come in any order and any
     number of times. Rows with a null go to ``incomplete_orders``.
     """
-    latest = greatest_per_key("order_id", "order_date", "price", "user_id")
+    latest = greatest_per_key("order_id", by=["order_date", "price", "user_id"])
     table = MergedTable(warehouse, "current_orders", cleaning.ORDER_SCHEMA, latest)
     warehouse.ensure("incomplete_orders", cleaning.ORDER_SCHEMA, "Delivered rows that hold a null")
     concurrently(
@@ -59,6 +58,11 @@ def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -
     return table.read()
 
 
+def upsert_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
+    """Merge the order log of one delivered data folder into the stored table keyed by order id."""
+    return merge_order_delivery(Warehouse(spark, output_dir), logged_rows(spark, delivery_dir), delivery_dir)
+
+
 def order_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table keyed by order id from the log, delivery by delivery, sending the first one twice."""
     warehouse = Warehouse(spark, output_dir)
@@ -70,17 +74,22 @@ def order_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.read("current_orders")
 
 
-def add_to_user_totals(warehouse: Warehouse, orders: DataFrame, start: date | None, end: date | None) -> bool:
-    """Add the orders from ``start`` to before ``end`` to ``user_totals``; None leaves a side open.
+def add_to_user_totals(
+    spark: SparkSession, data_dir: str, output_dir: str, start: date = date.min, end: date = date.max
+) -> DataFrame:
+    """Add the orders from ``start`` to ``end`` to the stored per-buyer totals, and return those.
 
-    Returns False, reading nothing, if that span was added before.
+    A span that was added before is skipped without reading it. One that overlaps another is refused.
     """
-    if start:
-        orders = orders.where(F.col("order_date") >= start)
-    if end:
-        orders = orders.where(F.col("order_date") < end)
+    warehouse, span = Warehouse(spark, output_dir), f"{start}..{end}"
+    for applied in warehouse.version("user_totals").batches:
+        first, last = map(date.fromisoformat, applied.split(".."))
+        if applied != span and first <= end and start <= last:
+            raise CheckFailed(f"adding {span} would count orders of {applied} twice")
+    orders = logged_orders(spark, data_dir).where(F.col("order_date").between(str(start), str(end)))
     table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals)
-    return table.merge(buyers.buyer_totals(orders), batch=f"{start or ''}..{end or ''}")
+    table.merge(buyers.buyer_totals(orders), span)
+    return table.read()
 
 
 def incremental_user_totals(
@@ -92,19 +101,17 @@ def incremental_user_totals(
 ) -> DataFrame:
     """Build per-buyer totals from a base and monthly increments, restarting once after the first increment.
 
-    The last increment takes in everything later.
+    The restarted run is offered that increment again and skips it. The last one takes in everything later.
     """
-    orders = logged_orders(spark, data_dir)
-    base, first, *later = pairwise([None, *(shift_month(first_increment, n) for n in range(increments)), None])
+    starts = [shift_month(first_increment, n) for n in range(increments)]
+    ends = [start - timedelta(days=1) for start in starts]
+    base, first, *later = zip([date.min, *starts], [*ends, date.max], strict=True)
     warehouse = Warehouse(spark, output_dir)
     warehouse.declare("user_totals", TOTALS_SCHEMA, "Each buyer's orders and spend so far")
-    for span in (base, first):
-        add_to_user_totals(warehouse, orders, *span)
-
-    restarted = Warehouse(spark, warehouse.root)
-    applied = [span for span in (first, *later) if add_to_user_totals(restarted, orders, *span)]
-    expect_equal("increments applied after the restart", applied, later)
-    return restarted.read("user_totals")
+    for run in ([base, first], [first, *later]):
+        for span in run:
+            add_to_user_totals(spark, data_dir, warehouse.root, *span)
+    return warehouse.read("user_totals")
 
 
 def iterative_price_trimming(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.growth import fading_growth
+from tillroll.functions.growth import slowing_growth
 from tillroll.functions.money import fraction, or_zero, percent_change, whole
 from tillroll.operators.buyers import buyer_months
 from tillroll.operators.new_buyers import new_buyer_months
@@ -40,7 +40,7 @@ def adjusted_plan(orders: DataFrame, year: int) -> DataFrame:
     """Plan each month of ``year`` from the same month of the year before. Later orders are ignored.
 
     Days without orders are taken for holes in the data and filled at the rate just before them. Orders of
-    new buyers, repeat orders and the mean order value then each grow at their own fading yearly rate.
+    new buyers, repeat orders and the mean order value then each grow at their own slowing yearly rate.
     ``planned_revenue`` is last year's revenue plus the four corrections, all in whole units.
     """
     first, last = date(year - 3, 1, 1), date(year - 1, 12, 31)
@@ -52,7 +52,7 @@ def adjusted_plan(orders: DataFrame, year: int) -> DataFrame:
         return [F.sum(F.when(counts, measure)).over(whole_series()) for counts in in_year]
 
     def growth(latest: Column, earlier: Column, earliest: Column) -> Column:
-        return fading_growth(fraction(latest, earlier) - 1, fraction(earlier, earliest) - 1)
+        return slowing_growth(fraction(latest, earlier) - 1, fraction(earlier, earliest) - 1)
 
     rates = {
         "more_new": new * growth(*yearly(new)),

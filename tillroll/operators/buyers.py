@@ -60,11 +60,15 @@ def with_first_month(months: DataFrame) -> DataFrame:
     return months.withColumn("first_month", F.min("month_start").over(whole_history("month_start")))
 
 
+def date_range_measures() -> list[Column]:
+    """Aggregates: the ``first_date`` and ``last_date`` of the orders."""
+    return [F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")]
+
+
 def buyer_months(orders: DataFrame, max_orders: int | None = None) -> DataFrame:
     """Per buyer and ``month_start``: orders, revenue, first and last date, and the buyer's first month."""
-    dates = (F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
-    months = per_buyer_period(orders, "month_start", month_of("order_date"), *dates, max_orders=max_orders)
-    return with_first_month(months)
+    month, dates = month_of("order_date"), date_range_measures()
+    return with_first_month(per_buyer_period(orders, "month_start", month, *dates, max_orders=max_orders))
 
 
 def total_measures(as_of: date | None = None, prefix: str = "", since: date | None = None) -> list[Column]:

@@ -1,9 +1,9 @@
 """Stored tables with one row per key, kept current by merging batches into them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import filter_by_keys
@@ -13,13 +13,13 @@ from tillroll.sources.warehouse import Warehouse
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def greatest_per_key(key: str, *order: Column | str) -> Fold:
-    """A fold that keeps, for each key, the row that is greatest in the given columns."""
+def greatest_per_key(*keys: str, by: Sequence[str]) -> Fold:
+    """A fold that keeps, for each key, the row that is greatest in the columns ``by``."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name != key]
-        winners = rows.groupBy(key).agg(F.max_by(F.struct(values), F.struct(*order)).alias("winner"))
-        return winners.select(key, "winner.*").select(rows.columns)
+        others = [name for name in rows.columns if name not in (*keys, *by)]
+        winners = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("winner"))
+        return winners.select(*keys, "winner.*").select(rows.columns)
 
     return fold
 
@@ -49,20 +49,15 @@ class MergedTable:
     fold: Fold
     max_pending: int = 0
 
-    def has(self, batch: str) -> bool:
-        """Whether the batch is already in the table."""
-        return batch in self.warehouse.version(self.name).batches
-
-    def merge(self, rows: DataFrame, batch: str) -> bool:
-        """Take in a batch and record it in one step. Returns False, changing nothing, if it is known."""
+    def merge(self, rows: DataFrame, batch: str) -> None:
+        """Take in a batch and record it in one step, unless it is recorded already."""
         version = self.warehouse.version(self.name)
         if batch in version.batches:
-            return False
+            return
         if 0 < len(version.folders) <= self.max_pending:
             self.warehouse.append(self.name, rows, batch)
         else:
             self.warehouse.replace(self.name, self.fold(self._stored().unionByName(rows)), batch)
-        return True
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""

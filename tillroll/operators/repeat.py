@@ -1,13 +1,20 @@
 """Repeat purchases: how many buyers come back, and how soon.
 
-Everything starts from one row per buyer and day, so the calendar bounds what is held for any buyer.
+Everything starts from at most one row per buyer and day, so the calendar bounds what is held for any buyer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import fraction, or_zero
-from tillroll.operators.buyers import buyer_days, history_so_far, order_counts, whole_history
+from tillroll.operators.buyers import (
+    buyer_days,
+    date_range_measures,
+    history_so_far,
+    order_counts,
+    per_buyer_period,
+    whole_history,
+)
 from tillroll.operators.periods import whole_series
 from tillroll.operators.ranking import expand_ranges
 
@@ -122,14 +129,13 @@ def join_spells(spells: DataFrame, max_silence_days: int) -> DataFrame:
     return merged.drop("spell")
 
 
-def one_day_spells(orders: DataFrame) -> DataFrame:
-    """Each day on which a buyer ordered, as a spell of its own."""
-    day = F.col("order_date")
-    return buyer_days(orders).select(
-        "user_id", day.alias("first_date"), day.alias("last_date"), "orders", "revenue"
-    )
+def spell_pieces(orders: DataFrame, max_silence_days: int) -> DataFrame:
+    """Each buyer's orders as one spell per stretch of the calendar that is too short to hold a break."""
+    stretch = F.floor(F.unix_date("order_date") / (max_silence_days + 1))
+    pieces = per_buyer_period(orders, "stretch", stretch, *date_range_measures())
+    return pieces.select("user_id", "first_date", "last_date", "orders", "revenue")
 
 
 def buying_spells(orders: DataFrame, max_silence_days: int = 90) -> DataFrame:
     """Each buyer's runs of orders in which none follows the last by more than ``max_silence_days``."""
-    return join_spells(one_day_spells(orders), max_silence_days)
+    return join_spells(spell_pieces(orders, max_silence_days), max_silence_days)

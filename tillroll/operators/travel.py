@@ -28,7 +28,7 @@ def numbered_sign_ups(edits: DataFrame, travellers: DataFrame) -> DataFrame:
 
 def latest_details(edits: DataFrame) -> DataFrame:
     """The personal details from each traveller's last edit."""
-    latest = greatest_per_key("traveller_id", *EDIT_ORDER)(edits.where(F.col("traveller_id").isNotNull()))
+    latest = greatest_per_key("traveller_id", by=EDIT_ORDER)(edits.where(F.col("traveller_id").isNotNull()))
     return latest.select("traveller_id", *PERSONAL_COLUMNS)
 
 

@@ -83,7 +83,8 @@ WITH s AS (
     SELECT month_start, month_no, {money("m.revenue")} AS revenue
     FROM {months("2015-01-01", 47)} LEFT JOIN {ARCHIVE_MONTHS} m USING (month_start)),
 line AS (
-    SELECT regr_intercept(revenue, month_no) AS base, regr_slope(revenue, month_no) AS slope FROM s WHERE month_no <= 36),
+    SELECT regr_intercept(revenue, month_no) AS base, regr_slope(revenue, month_no) AS slope
+    FROM s WHERE month_no <= 36),
 known AS (
     SELECT t.month_start, t.month_no, t.revenue AS actual, CAST(a.revenue AS DOUBLE) AS a,
         a.revenue / nullif(b.revenue, 0) - 1 AS g, b.revenue / nullif(c.revenue, 0) - 1 AS h

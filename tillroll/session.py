@@ -15,6 +15,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and iterations repeat the same plans, and can then reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,8 +6,8 @@ Every write goes to a new numbered subfolder of the table, and a marker file in
     <root>/clean_orders/00000002-b07d44a0/part-*.parquet            (stopped early, so ignored)
 
 Readers follow the last marker. A table can therefore be replaced by a query over itself, and a stop at any
-point leaves the earlier table in place. Nothing is overwritten or deleted: subfolders that the last marker
-does not list may be expired by whoever runs the storage. A table has one writer at a time.
+point leaves the earlier table in place. Nothing is overwritten or deleted: whoever runs the storage may
+expire the folders that :meth:`Warehouse.superseded` lists. A table has one writer at a time.
 """
 
 import json
@@ -136,6 +136,12 @@ class Warehouse:
         location = f"exports/{name}"
         return self._path(location, self._published(location).folders[0])
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table's earlier versions and failed writes, which it no longer needs."""
+        version = self._published(name)
+        earlier = (f for f in self._files.names(self._path(name, "*-*")) if f < f"{version.number:08d}")
+        return [self._path(name, folder) for folder in earlier if folder not in version.folders]
+
     def _path(self, name: str, folder: str) -> str:
         return f"{self.root}/{name}/{folder}"
 

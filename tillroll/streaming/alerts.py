@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, cards, cleaning
 from tillroll.operators.merging import sum_per_key
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import concurrently
@@ -26,7 +27,7 @@ class LimitAlerts(Upkeep):
         super().__init__(warehouse)
         self._accounts, self._above_pct = accounts, above_pct
         schema = "id_client bigint, spent bigint, used_pct bigint, alerting boolean"
-        self._verdicts = LatestRows(warehouse, "limit_alerts", "id_client", schema)
+        self._verdicts = LatestRows(warehouse, "limit_alerts", schema, "id_client")
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         return cards.spending(transactions)
@@ -43,7 +44,8 @@ class HeavyOrders(Upkeep):
     """Matches arriving orders with arriving basket lines, whichever comes first, to find heavy orders.
 
     A join of the two streams would have to keep every line for ever. This keeps one running weight per
-    order and each order's owners, and matches those.
+    order and each order's owners, and matches them anew for the orders that a batch touches. A later line
+    with a negative quantity can therefore take a flag back.
     """
 
     name = "heavy_orders"
@@ -59,6 +61,8 @@ class HeavyOrders(Upkeep):
         self._weights = self.merged_table(
             "order_weights", f"order_id bigint, weight_kg {baskets.WEIGHT}", sum_per_key("order_id")
         )
+        schema = f"order_id bigint, user_id bigint, weight_kg {baskets.WEIGHT}"
+        self._matched = LatestRows(warehouse, "weighed_orders", schema, "order_id", "user_id")
 
     def transform(self, log: DataFrame, lines: DataFrame) -> DataFrame:
         owners = baskets.order_owners(cleaning.typed_orders(log))
@@ -70,6 +74,9 @@ class HeavyOrders(Upkeep):
             lambda: self._owners.merge(baskets.order_owners(rows), str(batch_no)),
             lambda: self._weights.merge(baskets.known_weights(rows, self._product_weights), str(batch_no)),
         )
+        touched = rows.select(F.coalesce("order_id", "id_o").alias("order_id"))
+        owners, weights = (table.read_keys(touched, "order_id") for table in (self._owners, self._weights))
+        self._matched.upsert(lookup_join(owners, weights, "order_id"), batch_no)
 
     def result(self) -> DataFrame:
-        return baskets.heavy_orders(self._owners.read(), self._weights.read(), self._from_kg)
+        return self._matched.read().where(F.col("weight_kg") >= self._from_kg)

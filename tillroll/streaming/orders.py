@@ -89,7 +89,7 @@ class RfmScores(Upkeep):
         super().__init__(warehouse)
         self._as_of, self._bands = as_of, bands
         schema = f"user_id bigint, last_date date, orders bigint, spend {MONEY}, rfm_code string, status string"
-        self._scores = LatestRows(warehouse, "rfm_scores", "user_id", schema)
+        self._scores = LatestRows(warehouse, "rfm_scores", schema, "user_id")
 
     def transform(self, log: DataFrame) -> DataFrame:
         totals = buyers.buyer_totals(_orders(log).where(F.col("order_date") <= self._as_of))
@@ -159,14 +159,15 @@ class BuyingSpells(Upkeep):
         super().__init__(warehouse)
         self._max_silence_days = max_silence_days
         spell = f"struct<first_date date, last_date date, orders bigint, revenue {MONEY}>"
-        self._buyers = LatestRows(warehouse, "buying_spells", "user_id", f"user_id bigint, spells array<{spell}>")
+        self._buyers = LatestRows(warehouse, "buying_spells", f"user_id bigint, spells array<{spell}>", "user_id")
 
     def transform(self, log: DataFrame) -> DataFrame:
         return _orders(log)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        known = self._buyers.read_keys(rows).select("user_id", F.inline("spells"))
-        spells = repeat.join_spells(known.unionByName(repeat.one_day_spells(rows)), self._max_silence_days)
+        known = self._buyers.read_keys(rows, "user_id").select("user_id", F.inline("spells"))
+        arrived = repeat.spell_pieces(rows, self._max_silence_days)
+        spells = repeat.join_spells(known.unionByName(arrived), self._max_silence_days)
         spell = F.struct("first_date", "last_date", "orders", "revenue")
         self._buyers.upsert(spells.groupBy("user_id").agg(F.collect_list(spell).alias("spells")), batch_no)
 

@@ -24,9 +24,8 @@ PENDING_BATCHES = 16
 class LatestRows:
     """A stored table in which a batch's row for a key replaces the earlier one."""
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, schema: str):
-        self._key = key
-        fold = greatest_per_key(key, "batch_no")
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, *keys: str):
+        fold = greatest_per_key(*keys, by=["batch_no"])
         self._table = MergedTable(warehouse, name, f"{schema}, batch_no bigint", fold, PENDING_BATCHES)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
@@ -37,9 +36,9 @@ class LatestRows:
         """Every key's current row."""
         return self._table.read().drop("batch_no")
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._table.read_keys(keys, self._key).drop("batch_no")
+    def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
+        """The current rows for the values of a key column that occur in ``keys``."""
+        return self._table.read_keys(keys, key).drop("batch_no")
 
 
 class Upkeep(ABC):
