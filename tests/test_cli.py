@@ -24,6 +24,16 @@ def test_options_reach_the_report(folder, capsys):
     assert "REGULAR" in capsys.readouterr().out
 
 
+def test_delivered_text_files_are_ingested(spark, warehouse, tmp_path):
+    # The third line's price is corrupted for the test.
+    lines = ["id_o;user_id;price;o_date", "1;7;120,5;01.02.2016", "2;7;9000;01.02.2016", '3;7;"1\n2";01.02.2016']
+    file = tmp_path / "orders.csv"
+    file.write_text("\r\n".join(lines))
+    cli.main(["ingest_export_files", "--text-path", str(file), "--output-dir", warehouse.root, "--multiline"])
+    assert tuples(warehouse.read("export_orders"), "order_id", "price") == [(1, 120.5)]
+    assert tuples(warehouse.read("export_rejected"), "id_o", "reason") == [(3, "bad_price")]
+
+
 def test_a_job_writes_to_the_given_folders(spark, folder, warehouse, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["cohort_revenue_job", "--data-dir", folder, "--output-dir", warehouse.root, "--to-parquet", result])

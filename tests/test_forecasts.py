@@ -92,7 +92,7 @@ def test_rising_prices_are_planned_to_keep_rising(spark):
 
 
 def test_the_plan_for_a_known_year_beats_repeating_last_year(spark, large_data_dir):
-    judged = annual_plan_backtest(spark, large_data_dir)
+    backtest = annual_plan_backtest(spark, large_data_dir)
     errors = (F.avg(F.abs(name)) for name in ("plan_error_pct", "last_year_error_pct"))
-    planned, repeated = judged.where(F.month("month_start") < 12).agg(*errors).first()
+    planned, repeated = backtest.where(F.month("month_start") < 12).agg(*errors).first()
     assert planned < repeated

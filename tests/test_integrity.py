@@ -137,8 +137,8 @@ def test_changed_ids_reach_children_or_are_blocked_by_them(spark, warehouse, cha
     assert mapping(database.rejected("tickets"), "id", VERDICT) == {900: "parent:foreign_key"}
 
     database.change_ids("hotels", frame(spark, "old_id int, new_id int", [(20, 21)]))
-    judged = database.change_ids("tickets", frame(spark, "old_id int, new_id int", [(200, 7), (201, 8)]))
-    assert mapping(judged, "old_id", "outcome") == {200: "blocked", 201: "changed"}
+    screened = database.change_ids("tickets", frame(spark, "old_id int, new_id int", [(200, 7), (201, 8)]))
+    assert mapping(screened, "old_id", "outcome") == {200: "blocked", 201: "changed"}
     database.delete("cities", F.col("id") != 2)
     assert tuples(database["tickets"]) == [(8, 21), (200, 21)]
     assert database.audit().isEmpty()

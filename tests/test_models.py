@@ -1,4 +1,4 @@
-"""Models are judged on a held-out period against simple rules, and must not see that period."""
+"""Models are screened on a held-out period against simple rules, and must not see that period."""
 
 from datetime import date
 

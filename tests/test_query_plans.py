@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tillroll.jobs.order_log import publish_orders_by_month
+from tillroll.jobs.order_log import publish_orders_by_buyer, publish_orders_by_month
+from tillroll.milestones import LIFECYCLE_END, LOG_END
+from tillroll.operators import cohorts, lifecycle, repeat, rfm
 from tillroll.plans import buyers, cards, cleanup, forecasts, inspection, quality, repeat_purchases, sales, segments
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -79,3 +81,14 @@ def test_dropping_the_dearest_order_shuffles_nothing(spark, data_dir):
 def test_a_table_stored_by_month_is_pruned(spark, odd_data_dir):
     may = publish_orders_by_month(spark, odd_data_dir).where("month_start = DATE '2017-05-01'")
     assert re.search(r"PartitionFilters: .*month_start#\d+ = 2017-05-01", plan_of(may))
+
+
+def test_a_table_bucketed_by_buyer_needs_no_shuffle_by_buyer(spark, odd_data_dir):
+    orders = publish_orders_by_buyer(spark, odd_data_dir)
+    analyses = (
+        rfm.rfm_scores(orders, LOG_END),
+        cohorts.cohort_cells(orders),
+        lifecycle.segment_snapshots(orders, [LIFECYCLE_END, LOG_END]),
+        repeat.days_to_second_order(orders),
+    )
+    assert not any("hashpartitioning(user_id" in plan_of(analysis) for analysis in analyses)

@@ -75,12 +75,12 @@ def test_exports_have_a_header_semicolons_and_crlf(spark, warehouse):
     assert file.read_bytes().decode() == 'n;text\r\n1; я \r\n2;"a;""b"""\r\n'
 
 
-@pytest.mark.parametrize("line_breaks_in_values", [True, False])
-def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path, line_breaks_in_values):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path, multiline):
     # The last three lines are corrupted for the test.
     lines = ["id_o;user_id;price;o_date", '1;2;"3,5";01.02.2016', ";;;", "x;2;3;4", "1;2", "1;2;3;4;5"]
     (tmp_path / "orders.csv").write_text("\r\n".join(lines) + "\r\n")
-    rows, unfit = delimited.load_delimited(spark, str(tmp_path), SCHEMAS["order_export"], line_breaks_in_values)
+    rows, unfit = delimited.load_delimited(spark, str(tmp_path), SCHEMAS["order_export"], multiline)
     assert tuples(rows) == [(None, None, None, None), (1, 2, "3,5", "01.02.2016")]
     assert [line.strip() for (line,) in tuples(unfit)] == sorted(lines[3:])
 

@@ -30,6 +30,17 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(function).parameters.values() if p.annotation is not SparkSession]
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=_CONVERTERS[kind], required=True)
+    else:
+        command.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function, with an option for each of its parameters."""
     common = argparse.ArgumentParser(add_help=False)
@@ -48,11 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(function=function)
         for parameter in _parameters(function):
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-            required = parameter.default is parameter.empty
-            default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, type=_CONVERTERS[kind], required=required, **default)
+            _add_option(command, parameter)
     return parser
 
 

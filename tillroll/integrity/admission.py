@@ -10,7 +10,7 @@ from tillroll.operators.skew import lookup_join
 VERDICT = "broken_rule"
 
 
-def judge(
+def screen(
     rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None, updating: bool = False
 ) -> DataFrame:
     """Add ``broken_rule`` to every row: the first rule that keeps it out, such as 'phone:unique', or null.
@@ -24,23 +24,23 @@ def judge(
         for field in table.fields
         for rule in field.rules
     ]
-    judged = rows.withColumn(VERDICT, F.coalesce(*broken, F.lit(None).cast("string")))
+    screened = rows.withColumn(VERDICT, F.coalesce(*broken, F.lit(None).cast("string")))
 
     for key in table.foreign_keys:
         known = ids_of(parents[key.parent], key.column).withColumn("_known", F.lit(True))
-        joined = lookup_join(judged, known, key.column, "left", sample_from=rows)
+        joined = lookup_join(screened, known, key.column, "left", sample_from=rows)
         is_orphan = F.col(key.column).isNotNull() & F.col("_known").isNull()
-        judged = _reject(joined, is_orphan, f"{key.column}:foreign_key").drop("_known")
+        screened = _reject(joined, is_orphan, f"{key.column}:foreign_key").drop("_known")
 
     for key in table.keys:
         if stored is not None:
             owners = stored.select(key.value().alias("_value"), F.col(table.id).alias("_owner"))
-            claims, offered = (batch.withColumn("_value", key.value()) for batch in (judged, rows))
+            claims, offered = (batch.withColumn("_value", key.value()) for batch in (screened, rows))
             joined = lookup_join(claims, owners, "_value", "left", sample_from=offered)
             is_taken = F.col("_owner") != F.col(table.id) if updating else F.col("_owner").isNotNull()
-            judged = _reject(joined, is_taken, f"{key.column}:unique").drop("_value", "_owner")
-        judged = _reject_repeats(judged, table, key)
-    return judged
+            screened = _reject(joined, is_taken, f"{key.column}:unique").drop("_value", "_owner")
+        screened = _reject_repeats(screened, table, key)
+    return screened
 
 
 def _reject(rows: DataFrame, condition: Column, rule: str) -> DataFrame:

@@ -102,7 +102,7 @@ def id_collisions(schema: Schema, tables: Tables, parent: str, id_map: DataFrame
     return counts.where((F.col("count") > 1) | F.col("id").isNull()).select("id")
 
 
-def judge_id_map(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> DataFrame:
+def screen_id_map(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> DataFrame:
     """Add an ``outcome`` to an id map: 'blocked' if a foreign key without cascade holds the old id."""
     holding = ((table.name, key.column) for table, key in children_of(schema, parent) if not key.cascade)
     held = [tables[name].select(F.col(column).alias("old_id")) for name, column in holding]

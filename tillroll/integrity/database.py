@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.integrity import cascades, checks
-from tillroll.integrity.admission import VERDICT, judge
+from tillroll.integrity.admission import VERDICT, screen
 from tillroll.integrity.generated import apply_defaults, assign_ids, changed_rows
 from tillroll.integrity.schema import Schema, Table, generations
 from tillroll.operators.ranking import Ordering
@@ -53,41 +53,41 @@ class Database(Mapping[str, DataFrame]):
         table = self.schema[name]
         if table.numbered and table.id not in rows.columns:
             rows = assign_ids(rows, order or rows.columns, table.id, self[name].select(table.id))
-        judged = self._judge(table, apply_defaults(rows, table, self.now).select(table.columns))
+        screened = self._screen(table, apply_defaults(rows, table, self.now).select(table.columns))
         concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.append(name, judged.where(F.col(VERDICT).isNull())),
-            lambda: self._quarantine(name, judged),
+            lambda: self.warehouse.append(name, screened.where(F.col(VERDICT).isNull())),
+            lambda: self._quarantine(name, screened),
         )
-        return judged
+        return screened
 
     def load(self, batches: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`insert` into several tables, parents first and unrelated tables side by side."""
-        judged = {}
+        screened = {}
         for generation in generations(self.schema):
             names = [table.name for table in generation if table.name in batches]
             inserts = (partial(self.insert, name, batches[name]) for name in names)
-            judged.update(zip(names, concurrently(self.warehouse.spark, *inserts), strict=True))
-        return judged
+            screened.update(zip(names, concurrently(self.warehouse.spark, *inserts), strict=True))
+        return screened
 
     def update(self, name: str, updates: DataFrame) -> DataFrame:
         """Overwrite columns from one row per primary key. Returns the rows that differed, with verdicts."""
         table, stored = self.schema[name], self[name]
         if not table.primary:
             raise ValueError(f"{name} has no primary key to update by")
-        judged = self._judge(table, materialize(changed_rows(stored, updates, table, self.now)), updating=True)
-        accepted = judged.where(F.col(VERDICT).isNull()).drop(VERDICT)
-        self._quarantine(name, judged)
+        screened = self._screen(table, materialize(changed_rows(stored, updates, table, self.now)), updating=True)
+        accepted = screened.where(F.col(VERDICT).isNull()).drop(VERDICT)
+        self._quarantine(name, screened)
         self._replace(name, stored.join(accepted, table.id, "left_anti").unionByName(accepted))
-        return judged
+        return screened
 
     def change_ids(self, name: str, id_map: DataFrame) -> DataFrame:
         """Renumber rows by a map of ``old_id`` to ``new_id``. Returns the map with each ``outcome``."""
         expect_none(f"ids that {name} cannot take", cascades.id_collisions(self.schema, self, name, id_map))
-        judged = materialize(cascades.judge_id_map(self.schema, self, name, id_map))
-        changed = cascades.change_ids(self.schema, self, name, judged.where(F.col("outcome") == "changed"))
+        screened = materialize(cascades.screen_id_map(self.schema, self, name, id_map))
+        changed = cascades.change_ids(self.schema, self, name, screened.where(F.col("outcome") == "changed"))
         concurrently(self.warehouse.spark, *(partial(self._replace, *change) for change in changed.items()))
-        return judged
+        return screened
 
     def delete(self, name: str, condition: Column) -> cascades.Deletion:
         """Delete the matching rows that nothing blocks. Children go first, so a stop leaves no orphan."""
@@ -105,12 +105,12 @@ class Database(Mapping[str, DataFrame]):
         with_verdict = table.struct().add(VERDICT, StringType())
         self.warehouse.declare(f"{table.name}_rejected", with_verdict, f"Rows refused by {table.name}")
 
-    def _judge(self, table: Table, rows: DataFrame, updating: bool = False) -> DataFrame:
+    def _screen(self, table: Table, rows: DataFrame, updating: bool = False) -> DataFrame:
         stored = self[table.name] if self.warehouse.version(table.name).folders else None
-        return materialize(judge(rows, table, self, stored, updating))
+        return materialize(screen(rows, table, self, stored, updating))
 
-    def _quarantine(self, name: str, judged: DataFrame) -> None:
-        self.warehouse.append(f"{name}_rejected", judged.where(F.col(VERDICT).isNotNull()))
+    def _quarantine(self, name: str, screened: DataFrame) -> None:
+        self.warehouse.append(f"{name}_rejected", screened.where(F.col(VERDICT).isNotNull()))
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         self.warehouse.replace(name, rows.to(self.schema[name].struct()))

@@ -23,10 +23,12 @@ def _repaired(loaded: DataFrame) -> DataFrame:
     return annual.marked(orders, is_imputed=False)
 
 
-def repair_archive_files(spark: SparkSession, text_path: str, output_dir: str | None = None) -> DataFrame:
+def repair_archive_files(
+    spark: SparkSession, text_path: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load delimited archive files into ``archive``, repair it under that name and fill its missing days."""
     warehouse = Warehouse(spark, output_dir)
-    loaded = warehouse.replace("archive", load_text(warehouse, text_path, "order_archive"))
+    loaded = warehouse.replace("archive", load_text(warehouse, text_path, "order_archive", multiline))
     repaired, _ = concurrently(
         spark,
         lambda: warehouse.rewrite("archive", _repaired),
@@ -43,7 +45,8 @@ def repair_archive_files(spark: SparkSession, text_path: str, output_dir: str |
 def archive_repair_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the staged archive out as text files, then load, repair and complete it."""
     warehouse = Warehouse(spark, output_dir)
-    return repair_archive_files(spark, lay_out_as_text(warehouse, data_dir, "order_archive"), warehouse.root)
+    text_path = lay_out_as_text(warehouse, data_dir, "order_archive")
+    return repair_archive_files(spark, text_path, warehouse.root, multiline=True)
 
 
 def retype_archive_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,13 +25,15 @@ def _export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _without_outliers(materialize(cleaning.typed_orders(read_table(spark, data_dir, "order_export"))))
 
 
-def ingest_export_files(spark: SparkSession, text_path: str, output_dir: str | None = None) -> DataFrame:
+def ingest_export_files(
+    spark: SparkSession, text_path: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load delimited export files, reject bad rows, type the rest, drop outliers and publish the orders.
 
     Writes ``export_rejected``, ``export_typed`` and ``export_orders``, and returns the last.
     """
     warehouse = Warehouse(spark, output_dir)
-    loaded = load_text(warehouse, text_path, "order_export")
+    loaded = load_text(warehouse, text_path, "order_export", multiline)
     accepted, rejected = cleaning.split_export(loaded)
     typed, rejected_rows, loaded_rows = concurrently(
         spark,
@@ -46,7 +48,8 @@ def ingest_export_files(spark: SparkSession, text_path: str, output_dir: str | N
 def export_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the staged export out as text files, ingest them and publish the clean orders."""
     warehouse = Warehouse(spark, output_dir)
-    return ingest_export_files(spark, lay_out_as_text(warehouse, data_dir, "order_export"), warehouse.root)
+    text_path = lay_out_as_text(warehouse, data_dir, "order_export")
+    return ingest_export_files(spark, text_path, warehouse.root, multiline=True)
 
 
 def export_tolerant_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that clean the order log and keep tables derived from it."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tillroll.functions.dates import month_of, shift_month
 from tillroll.functions.money import MONEY
 from tillroll.operators import buyers, cleaning, outliers, profiling, sales, sketches
 from tillroll.operators.merging import MergedTable, greatest_per_key
+from tillroll.sources.bucketed import save_bucketed
 from tillroll.sources.deliveries import write_deliveries
 from tillroll.sources.orders import logged_orders, logged_rows, retail_orders
 from tillroll.sources.warehouse import Warehouse
@@ -41,6 +43,18 @@ def publish_orders_by_month(spark: SparkSession, data_dir: str, output_dir: str
     return Warehouse(spark, output_dir).replace("orders_by_month", balanced, partition_by=["month_start"])
 
 
+def publish_orders_by_buyer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Store the retail orders as a new catalog table bucketed by buyer, and return it.
+
+    One shuffle here saves every later one: RFM, cohorts, segments and repeat purchases on this table move
+    no buyer between tasks. With the bulk accounts gone, no bucket is much larger than another.
+    """
+    table = table or f"orders_by_buyer_{uuid.uuid4().hex[:8]}"
+    return save_bucketed(retail_orders(spark, data_dir), "user_id", table, Warehouse(spark, output_dir).root)
+
+
 def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -> DataFrame:
     """Merge typed rows into ``current_orders``, one row per order id, and return that table.
 

@@ -18,6 +18,8 @@ ORDER_LOG_CLEANUP_JOB = monthly_report_of(RETAIL_ORDERS)
 
 PUBLISH_ORDERS_BY_MONTH = f"SELECT *, {MONTH} AS month_start FROM {LOGGED_ORDERS}"
 
+PUBLISH_ORDERS_BY_BUYER = f"SELECT * FROM {RETAIL_ORDERS}"
+
 ORDER_LOG_UPSERT = f"""
 SELECT * FROM {LOGGED_ROWS} WHERE {COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC, price DESC, user_id DESC) = 1"""

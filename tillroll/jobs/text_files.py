@@ -14,23 +14,25 @@ def lay_out_as_text(warehouse: Warehouse, data_dir: str, name: str) -> str:
     return warehouse.export(name, read_table(warehouse.spark, data_dir, name))
 
 
-def load_text(warehouse: Warehouse, text_path: str, name: str) -> DataFrame:
+def load_text(warehouse: Warehouse, text_path: str, name: str, multiline: bool) -> DataFrame:
     """Load text files under a table's schema. Lines that don't fit go to ``<name>_unfit_lines``."""
-    rows, unfit = load_delimited(warehouse.spark, text_path, SCHEMAS[name])
+    rows, unfit = load_delimited(warehouse.spark, text_path, SCHEMAS[name], multiline)
     warehouse.replace(f"{name}_unfit_lines", unfit)
     return rows
 
 
+def _through_text(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    return load_text(warehouse, lay_out_as_text(warehouse, data_dir, name), name, multiline=True)
+
+
 def export_file_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the order export as delimited text and load it back; only empty text changes, to null."""
-    warehouse = Warehouse(spark, output_dir)
-    return load_text(warehouse, lay_out_as_text(warehouse, data_dir, "order_export"), "order_export")
+    return _through_text(Warehouse(spark, output_dir), data_dir, "order_export")
 
 
 def archive_file_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the order archive as delimited text and bulk-load it back with numeric prices."""
-    warehouse = Warehouse(spark, output_dir)
-    return load_text(warehouse, lay_out_as_text(warehouse, data_dir, "order_archive"), "order_archive")
+    return _through_text(Warehouse(spark, output_dir), data_dir, "order_archive")
 
 
 def export_monthly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

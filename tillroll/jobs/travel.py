@@ -64,8 +64,8 @@ def enforce_travel_schema(
 
     verdict = F.coalesce(VERDICT, F.lit("accepted"))
     database.create()
-    for table, judged in database.load(initial).items():
-        record("load", table, judged, verdict)
+    for table, screened in database.load(initial).items():
+        record("load", table, screened, verdict)
     record("insert", "travellers", database.insert("travellers", travel.sign_ups(edits), travel.EDIT_ORDER), verdict)
     record("update", "travellers", database.update("travellers", travel.latest_details(edits)), verdict)
     for table, id_map in id_maps.items():

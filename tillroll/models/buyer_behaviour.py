@@ -1,7 +1,7 @@
 """What each buyer will do next: stop buying, come back after a first day, or spend.
 
 Each model learns from an earlier period whose outcome is known, and scores buyers from their past alone.
-The true outcome is returned beside the score, as far as the orders show it, so that scores can be judged.
+The true outcome is returned beside the score, as far as the orders show it, so that scores can be checked.
 """
 
 from collections.abc import Sequence

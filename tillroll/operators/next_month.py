@@ -126,7 +126,7 @@ def rounded_forecast(inputs: DataFrame) -> DataFrame:
 
 
 def unrounded_forecast(inputs: DataFrame) -> DataFrame:
-    """The forecast without any rounding, beside actual revenue, for judging the method."""
+    """The forecast without any rounding, beside actual revenue, for testing the method."""
     uplift = (fraction("new_revenue_12", "revenue_12") + fraction("new_revenue_13", "revenue_13")) / 2
     light = or_zero(fraction("light_sum", "light_days")) * DAYS_PER_MONTH
     forecast = (light + F.col("frequent_revenue")) * (1 + uplift)

@@ -102,8 +102,8 @@ def anomalous_days(daily: DataFrame, first: date, last: date, weeks: int = 4, fa
     median = (F.get("around", F.floor(middle).cast("int")) + F.get("around", F.ceil(middle).cast("int"))) / 2
     orders = F.col("orders")
     direction = F.when(orders > median * factor, "high").when(orders * factor < median, "low")
-    judged = days.select("order_date", "orders", median.alias("usual_orders"), direction.alias("direction"))
-    return judged.where((F.col("usual_orders") > 0) & F.col("direction").isNotNull())
+    compared = days.select("order_date", "orders", median.alias("usual_orders"), direction.alias("direction"))
+    return compared.where((F.col("usual_orders") > 0) & F.col("direction").isNotNull())
 
 
 def missing_days(daily: DataFrame, first: date, last: date, lookback_days: int = 28) -> DataFrame:

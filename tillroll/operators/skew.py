@@ -21,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, null included, judged from a sample. Runs a Spark job."""
+    """The most frequent values of a column, null included, estimated from a sample. Runs a Spark job."""
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     frequent = counts.where(F.col("_rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]

@@ -29,16 +29,17 @@ def write_delimited(rows: DataFrame, folder: str) -> None:
 
 
 def load_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks_in_values: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Load text files under a declared schema, as the rows that fit it and the lines that don't.
 
     Empty text loads as null. The files are parsed once, whole: Spark notices an unfit line only in the
-    columns that a query reads. Turn ``line_breaks_in_values`` off to let several tasks share a large file.
+    columns that a query reads. ``multiline`` allows line breaks inside values, at the price that
+    tasks can no longer share a file.
     """
     with_unfit_line = StructType([*as_struct(schema), StructField(UNFIT_LINE, StringType())])
     reader = spark.read.schema(with_unfit_line).options(
-        **FORMAT, multiLine=line_breaks_in_values, mode="PERMISSIVE", columnNameOfCorruptRecord=UNFIT_LINE
+        **FORMAT, multiLine=multiline, mode="PERMISSIVE", columnNameOfCorruptRecord=UNFIT_LINE
     )
     lines = materialize(reader.csv(path))
     fits = F.col(UNFIT_LINE).isNull()
