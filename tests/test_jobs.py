@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, run_sql
-from tests.rows import frame, mapping, tuples
+from tests.rows import frame, mapping, tuples, write_tables
 from tillroll.jobs import archive, cards, forecasts, order_export, order_log, reporting_run, segments, travel
 from tillroll.operators import lifecycle, rfm
 from tillroll.operators.cleaning import ORDER_SCHEMA
@@ -68,6 +68,14 @@ def test_an_order_stands_once_however_often_and_late_it_is_delivered(spark, ware
     assert tuples(warehouse.read("incomplete_orders"), "order_id") == [(2,)]
 
 
+def test_a_reused_delivery_folder_is_merged_again_only_with_new_files(spark, warehouse, tmp_path):
+    for count in (1, 2):
+        folder = write_tables(tmp_path / "inbox", order_log=[(count, 5, 900, "2017-01-31"), (None,) * 4] * count)
+        for _ in range(2):
+            assert order_log.upsert_delivery(spark, folder, warehouse.root).count() == count
+    assert warehouse.read("incomplete_orders").count() == 3
+
+
 def test_each_increment_is_recorded_once_and_overlaps_are_refused(run, warehouse):
     totals = run(order_log.incremental_user_totals)
     version = warehouse.version("user_totals")

@@ -13,6 +13,7 @@ from tillroll.operators.merging import MergedTable, greatest_per_key
 from tillroll.sources.bucketed import save_bucketed
 from tillroll.sources.deliveries import write_deliveries
 from tillroll.sources.orders import logged_orders, logged_rows, retail_orders
+from tillroll.sources.tables import fingerprint
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import CheckFailed, concurrently
 
@@ -74,7 +75,8 @@ def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -
 
 def upsert_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Merge the order log of one delivered data folder into the stored table keyed by order id."""
-    return merge_order_delivery(Warehouse(spark, output_dir), logged_rows(spark, delivery_dir), delivery_dir)
+    rows, delivery = logged_rows(spark, delivery_dir), fingerprint(spark, delivery_dir, "order_log")
+    return merge_order_delivery(Warehouse(spark, output_dir), rows, delivery)
 
 
 def order_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +102,11 @@ def add_to_user_totals(
         first, last = map(date.fromisoformat, applied.split(".."))
         if applied != span and first <= end and start <= last:
             raise CheckFailed(f"adding {span} would count orders of {applied} twice")
-    orders = logged_orders(spark, data_dir).where(F.col("order_date").between(str(start), str(end)))
+    orders = logged_orders(spark, data_dir)
+    if start > date.min:
+        orders = orders.where(F.col("order_date") >= start)
+    if end < date.max:
+        orders = orders.where(F.col("order_date") <= end)
     table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals)
     table.merge(buyers.buyer_totals(orders), span)
     return table.read()

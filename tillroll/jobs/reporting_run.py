@@ -11,6 +11,7 @@ from tillroll import milestones
 from tillroll.functions.money import money_sum
 from tillroll.operators import buyers, cleaning, cohorts, next_month, profiling, sales
 from tillroll.sources.orders import RETAIL_MAX_ORDERS, RETAIL_PRICES, logged_rows
+from tillroll.sources.tables import fingerprint
 from tillroll.sources.warehouse import Warehouse
 
 TABLES = ("clean_orders", "monthly_revenue", "forecast_history", "user_totals", "cohort_revenue")
@@ -49,11 +50,12 @@ def run_reporting(
 ) -> list[str]:
     """Build, in turn, the tables up to ``stop_after`` that are not complete yet. Returns their names.
 
-    A table is complete once it is published for this input folder and these settings, so a half-written
+    A table is complete once it is published for these input files and these settings, so a half-written
     table, or one left by a different run, is built again.
     """
     warehouse = Warehouse(spark, output_dir)
-    builders, run, built = _builders(warehouse, data_dir, settings), f"{data_dir} {settings}", []
+    builders, built = _builders(warehouse, data_dir, settings), []
+    run = f"input {fingerprint(spark, data_dir, 'order_log')}, {settings}"
     for name in TABLES[: TABLES.index(stop_after) + 1]:
         if warehouse.version(name).batches[-1:] != [run]:
             warehouse.replace(name, builders[name](), batch=run)

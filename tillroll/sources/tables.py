@@ -60,6 +60,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes when a table gains, loses or rewrites a file. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def row_address() -> Column:
     """The file and position of a row read from Parquet: a key that tells copies apart and survives retries."""
     return F.struct("_metadata.row_index", "_metadata.file_path")
