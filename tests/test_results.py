@@ -33,6 +33,18 @@ def test_estimate_has_the_same_columns_on_odd_and_empty_tables(spark, odd_data_d
     assert len(odd.collect()) >= max(1, len(empty.collect()))
 
 
+@pytest.mark.parametrize("name", ["monthly_revenue", "yoy_growth", "cohort_revenue", "cohort_matrix", "date_coverage"])
+def test_reports_by_period_come_in_calendar_order(spark, odd_data_dir, name):
+    periods = [row[:2] for row in EXACT[name](spark, odd_data_dir).collect()]
+    assert periods == sorted(periods)
+
+
+def test_sorted_listings_come_in_their_order(spark, odd_data_dir):
+    positions = [row.position for row in EXACT["daily_order_counts"](spark, odd_data_dir).collect()]
+    dates = [row.order_date for row in EXACT["archive_latest_first"](spark, odd_data_dir).collect()]
+    assert positions == sorted(positions) and dates == sorted(dates, reverse=True)
+
+
 @pytest.mark.parametrize(
     "sql",
     [

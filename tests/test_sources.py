@@ -40,18 +40,21 @@ def test_files_without_a_marker_are_no_table(spark, warehouse):
 def test_a_named_batch_is_appended_once_until_the_table_starts_afresh(spark, warehouse):
     warehouse.declare("numbers", "id int comment 'A number'", "Numbers")
     for batch in ("a", "b", "a", None, None):
-        table = warehouse.append("numbers", spark.range(2), batch)
+        warehouse.append("numbers", spark.range(2), batch)
+    table = warehouse.read("numbers")
     assert table.count() == 8
     assert (table.dtypes, table.schema["id"].metadata) == ([("id", "int")], {"comment": "A number"})
     assert warehouse.version("numbers").comment == "Numbers"
     warehouse.replace("numbers", spark.range(1))
-    assert warehouse.append("numbers", spark.range(2), "a").count() == 3
+    warehouse.append("numbers", spark.range(2), "a")
+    assert warehouse.read("numbers").count() == 3
 
 
 def test_a_table_does_not_need_its_superseded_folders(spark, warehouse):
     old = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(2))
-    current = warehouse.append("numbers", spark.range(2))
+    warehouse.append("numbers", spark.range(2))
+    current = warehouse.read("numbers")
     (folder,) = warehouse.superseded("numbers")
     assert all(folder in file for file in old.inputFiles())
     assert not any(folder in file for file in current.inputFiles())
@@ -66,7 +69,8 @@ def test_replacing_some_rows_keeps_the_others(spark, warehouse):
 def test_a_partitioned_table_takes_appends(spark, warehouse):
     rows = frame(spark, "n int, month int", [(1, 1), (2, 2)])
     warehouse.replace("months", rows, partition_by=["month"])
-    assert tuples(warehouse.append("months", rows).where("month = 2")) == [(2, 2), (2, 2)]
+    warehouse.append("months", rows)
+    assert tuples(warehouse.read("months").where("month = 2")) == [(2, 2), (2, 2)]
 
 
 def test_exports_have_a_header_semicolons_and_crlf(spark, warehouse):

@@ -39,7 +39,8 @@ def repair_archive_files(
         ),
     )
     estimate = annual.estimated_order(sales.daily_sales(repaired), ARCHIVE_GAP)
-    return warehouse.append("archive", annual.marked(estimate, is_imputed=True), batch="gap estimate")
+    warehouse.append("archive", annual.marked(estimate, is_imputed=True), batch="gap estimate")
+    return warehouse.read("archive")
 
 
 def archive_repair_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +62,8 @@ def compact_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     warehouse.declare("compact_archive", COMPACT_SCHEMA, "The archive for systems with 32-bit ids")
     rows = cleaning.typed_orders(read_table(spark, data_dir, "order_archive"))
-    return warehouse.append("compact_archive", changes.conform(rows, COMPACT_SCHEMA))
+    warehouse.append("compact_archive", changes.conform(rows, COMPACT_SCHEMA))
+    return warehouse.read("compact_archive")
 
 
 def new_buyer_report_job(

@@ -56,7 +56,8 @@ def export_tolerant_insert(spark: SparkSession, data_dir: str, output_dir: str |
     """Append every export row to an empty typed table; a bad value becomes null and stops nothing."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.declare("export_rows", cleaning.ORDER_SCHEMA, "Every export row, typed as far as possible")
-    return warehouse.append("export_rows", cleaning.typed_orders(read_table(spark, data_dir, "order_export")))
+    warehouse.append("export_rows", cleaning.typed_orders(read_table(spark, data_dir, "order_export")))
+    return warehouse.read("export_rows")
 
 
 def export_kpi_report_job(
@@ -74,7 +75,7 @@ def export_kpi_report_job(
         orders_from_export_day=orders.where(F.col("order_date") >= exported_on),
         overall_figures=sales.headline_figures(orders, F.lit(True)).drop("raw_rows"),
         churn=buyers.churn_summary(orders, churn_year),
-        monthly_report=sales.monthly_revenue_report(sales.monthly_sales(orders)).orderBy("order_year", "order_month"),
+        monthly_report=sales.monthly_revenue_report(sales.monthly_sales(orders)),
     )
     return sales.yearly_kpis(orders)
 

@@ -91,4 +91,5 @@ def win_back_list(
     lost = segments.where(F.col("segment") == "lost")
     entries = lost.select(F.lit(as_of).alias("as_of"), "user_id", "orders", "spend", "last_date")
     warehouse.ensure("win_back_list", entries.schema, "Lost buyers, by the date on which they were listed")
-    return warehouse.append("win_back_list", entries, batch=as_of.isoformat())
+    warehouse.append("win_back_list", entries, batch=as_of.isoformat())
+    return warehouse.read("win_back_list")

@@ -37,6 +37,6 @@ def archive_file_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 def export_monthly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the order log's monthly figures for a spreadsheet, and return what the files hold."""
-    report = monthly_order_report(logged_orders(spark, data_dir)).orderBy("order_year", "order_month")
+    report = monthly_order_report(logged_orders(spark, data_dir))
     rows, _ = load_delimited(spark, Warehouse(spark, output_dir).export("monthly_report", report), report.schema)
     return rows

@@ -28,7 +28,7 @@ def cohort_revenue(cells: DataFrame) -> DataFrame:
     """Revenue by cohort and activity month, both as yyyyMM."""
     return cells.select(
         month_key("first_month").alias("cohort"), month_key("month_start").alias("activity_month"), "revenue"
-    )
+    ).orderBy("cohort", "activity_month")
 
 
 def _every_age(cells: DataFrame, last_month: Column) -> DataFrame:
@@ -67,6 +67,7 @@ def cohort_matrix(cells: DataFrame, last_month: date, ages: int = 12) -> DataFra
         _revenue_ratios(cells, last_month, ages)
         .groupBy(month_key("first_month").alias("cohort"), F.col("cohort_users").alias("users"), "base_revenue")
         .agg(*by_age)
+        .orderBy("cohort")
     )
 
 
@@ -76,6 +77,7 @@ def age_coefficients(cells: DataFrame, last_month: date, ages: int = 12) -> Data
         _revenue_ratios(cells, last_month, ages)
         .groupBy("age_months")
         .agg(F.count("*").cast("int").alias("cohorts"), F.avg("ratio").alias("coefficient"))
+        .orderBy("age_months")
     )
 
 

@@ -96,7 +96,7 @@ def date_coverage(daily: DataFrame, cutoff: date) -> DataFrame:
         F.count("*").cast("int").alias("days_with_orders"),
         (month_length - F.count("*")).cast("int").alias("days_without_orders"),
         count_sum("orders", F.col("order_date") >= cutoff).alias("orders_from_cutoff"),
-    )
+    ).orderBy("month_start")
 
 
 def quietest_days(daily: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def monthly_order_report(orders: DataFrame) -> DataFrame:
         "distinct_ids",
         whole_ratio("revenue", "orders").alias("mean_order"),
         whole("revenue").alias("revenue"),
-    )
+    ).orderBy("order_year", "order_month")
 
 
 def monthly_revenue_report(monthly: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def monthly_revenue_report(monthly: DataFrame) -> DataFrame:
         whole_ratio("revenue", "orders").alias("mean_order"),
         whole("revenue").alias("revenue"),
         rounded_ratio(F.sum("revenue").over(year), F.count("*").over(year), 2).alias("year_monthly_mean"),
-    )
+    ).orderBy("order_year", "order_month")
 
 
 def yearly_kpis(orders: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def yearly_kpis(orders: DataFrame) -> DataFrame:
         whole_ratio("revenue", "ids").alias("mean_order"),
         rounded_ratio("orders", "users", 2).cast(PERCENT).alias("orders_per_user"),
         "top_user_id",
-    )
+    ).orderBy("order_year")
 
 
 def seasonal_coefficients(monthly: DataFrame) -> DataFrame:
@@ -141,6 +141,7 @@ def seasonal_coefficients(monthly: DataFrame) -> DataFrame:
             F.min("ratio").alias("min_ratio"),
             F.max("ratio").alias("max_ratio"),
         )
+        .orderBy("calendar_month")
     )
 
 
@@ -162,4 +163,4 @@ def year_on_year(monthly: DataFrame) -> DataFrame:
         "revenue",
         percent_change(revenue, prior_revenue).cast(PERCENT).alias("revenue_growth_pct"),
         mean_growth.cast(PERCENT).alias("mean_order_growth_pct"),
-    )
+    ).orderBy("grain", "period_start")

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the session can reach: HDFS, an object store or a disk."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,11 +17,15 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The last components of the paths that match a glob pattern, in descending order."""
         system, path = self._resolve(pattern)
-        matches = system.globStatus(path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        return (match.getPath().getName() for match in reversed(system.globStatus(path) or ()))
+
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        system, path = self._resolve(location)
+        return system.exists(path)
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
@@ -51,8 +57,3 @@ class Files:
         """Create a folder and its parents, unless it exists."""
         system, path = self._resolve(location)
         system.mkdirs(path)
-
-    def names(self, pattern: str) -> list[str]:
-        """The last components of the paths that match a glob pattern."""
-        system, path = self._resolve(pattern)
-        return [match.getPath().getName() for match in system.globStatus(path) or ()]

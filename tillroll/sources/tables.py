@@ -63,7 +63,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A short text that changes when a table gains, loses or rewrites a file. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(files.coalesce(spark.sparkContext.defaultParallelism).agg(digest).first()[0])
 
 
 def row_address() -> Column:

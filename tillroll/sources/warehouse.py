@@ -13,7 +13,7 @@ expire the folders that :meth:`Warehouse.superseded` lists. A table has one writ
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -57,8 +57,11 @@ class Warehouse:
 
     def version(self, name: str) -> Version:
         """The table's last published version; number 0 if there is none."""
-        marker = self._files.last_match(f"{self.root}/{name}/*/{MARKER}")
-        return Version(**json.loads(self._files.read_text(marker))) if marker else Version()
+        for folder in self._folders(name):
+            marker = f"{self._path(name, folder)}/{MARKER}"
+            if self._files.exists(marker):
+                return Version(**json.loads(self._files.read_text(marker)))
+        return Version()
 
     def exists(self, name: str) -> bool:
         """Whether a complete table of this name has been published."""
@@ -105,18 +108,17 @@ class Warehouse:
             return self.replace(name, rows)
         return self.rewrite(name, lambda stored: stored.where(~covered.eqNullSafe(True)).unionByName(rows))
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows to a table by column name, and return the table. A named batch is added only once."""
+    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows to a table by column name. A named batch is added only once."""
         before = self._published(name)
         if batch in before.batches:
-            return self._scan(name, before)
+            return
         folder = before.next_folder()
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromJson(before.schema)])
         typed.write.parquet(self._path(name, folder))
         batches = [*before.batches, batch] if batch else before.batches
         after = Version(before.number + 1, before.schema, before.comment, [*before.folders, folder], batches)
         self._publish(name, folder, after)
-        return self._scan(name, after)
 
     def export(self, name: str, rows: DataFrame) -> str:
         """Publish rows as delimited text with a header, and return the folder that holds the files."""
@@ -139,12 +141,16 @@ class Warehouse:
     def superseded(self, name: str) -> list[str]:
         """The folders of a table's earlier versions and failed writes, which it no longer needs."""
         version = self._published(name)
-        earlier = (f for f in self._files.names(self._path(name, "*-*")) if f < f"{version.number:08d}")
+        earlier = (folder for folder in self._folders(name) if int(folder.split("-")[0]) < version.number)
         return [self._path(name, folder) for folder in earlier if folder not in version.folders]
 
     def _path(self, name: str, folder: str) -> str:
         return f"{self.root}/{name}/{folder}"
 
+    def _folders(self, name: str) -> Iterator[str]:
+        """A table's subfolders, latest first."""
+        return self._files.names(self._path(name, "[0-9]*-*"))
+
     def _published(self, name: str) -> Version:
         version = self.version(name)
         if not version.number:
