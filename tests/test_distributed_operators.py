@@ -8,8 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import frame, mapping, tuples
+from tillroll.integrity.admission import VERDICT, screen
+from tillroll.integrity.schema import Field, Table, Unique
 from tillroll.operators import ranking, skew
 from tillroll.operators.components import connected_components
+from tillroll.sources.scratch import materialize
 
 ROWS = 30_000
 
@@ -88,6 +91,14 @@ def test_long_ranges_are_expanded_by_several_tasks(spark, cluster_like):
     assert largest_partition_share(numbers) < 0.3
 
 
+def test_a_value_on_most_rows_has_one_winner_and_gathers_in_no_task(spark, cluster_like):
+    table = Table("people", "", (Field("id", "bigint", ""), Field("phone", "bigint", "")), unique=(Unique("phone"),))
+    rows = spark.range(ROWS, numPartitions=8).withColumn("phone", F.least("id", F.lit(ROWS // 3)))
+    screened = materialize(screen(rows, table, parents={}).withColumn("task", F.spark_partition_id()))
+    assert tuples(screened.where(F.col(VERDICT).isNull()), "id") == [(n,) for n in range(ROWS // 3 + 1)]
+    assert max(size for _, size in tuples(screened.groupBy("task").count())) < ROWS / 2
+
+
 def test_components_match_a_plain_search(spark):
     dice = random.Random(5)
     chain = list(pairwise(dice.sample(range(-200, 200), 400)))

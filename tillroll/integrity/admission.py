@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.integrity.checks import Tables, ids_of
 from tillroll.integrity.schema import Table, Unique
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import fits_broadcast, hot_keys, lookup_join
 
 VERDICT = "broken_rule"
 
@@ -15,9 +15,9 @@ def screen(
 ) -> DataFrame:
     """Add ``broken_rule`` to every row: the first rule that keeps it out, such as 'phone:unique', or null.
 
-    Value rules come first, then foreign keys, then each key in turn. A key's value belongs to the row of
-    ``stored`` that holds it, or else to the lowest id among the rows still in the running. When
-    ``updating``, a row may keep a value that is stored under its own id.
+    Value rules come first, then foreign keys, then clashes with the ``stored`` rows; when ``updating``, a row
+    may keep a value that is stored under its own id. Last, for each key in turn, a value goes to the lowest
+    id among the rows still in the running.
     """
     broken = [
         F.when(rule.broken_by(F.col(field.name)), f"{field.name}:{rule.kind}")
@@ -26,36 +26,48 @@ def screen(
     ]
     screened = rows.withColumn(VERDICT, F.coalesce(*broken, F.lit(None).cast("string")))
 
-    for key in table.foreign_keys:
-        known = ids_of(parents[key.parent], key.column).withColumn("_known", F.lit(True))
-        joined = lookup_join(screened, known, key.column, "left", sample_from=rows)
-        is_orphan = F.col(key.column).isNotNull() & F.col("_known").isNull()
-        screened = _reject(joined, is_orphan, f"{key.column}:foreign_key").drop("_known")
+    for foreign_key in table.foreign_keys:
+        column = foreign_key.column
+        known = ids_of(parents[foreign_key.parent], column).withColumn("_known", F.lit(True))
+        joined = lookup_join(screened, known, column, "left", sample_from=rows)
+        is_orphan = F.col(column).isNotNull() & F.col("_known").isNull()
+        screened = _reject(joined, is_orphan, f"{column}:foreign_key").drop("_known")
 
-    for key in table.keys:
-        if stored is not None:
+    if stored is not None:
+        is_taken = F.col("_owner") != F.col(table.id) if updating else F.col("_owner").isNotNull()
+        for key in table.keys:
             owners = stored.select(key.value().alias("_value"), F.col(table.id).alias("_owner"))
-            claims, offered = (batch.withColumn("_value", key.value()) for batch in (screened, rows))
-            joined = lookup_join(claims, owners, "_value", "left", sample_from=offered)
-            is_taken = F.col("_owner") != F.col(table.id) if updating else F.col("_owner").isNotNull()
+            claims = screened.withColumn("_value", key.value())
+            joined = lookup_join(claims, owners, "_value", "left", sample_from=_values(rows, key))
             screened = _reject(joined, is_taken, f"{key.column}:unique").drop("_value", "_owner")
-        screened = _reject_repeats(screened, table, key)
-    return screened
+
+    screened = screened.withColumn("_lane", F.spark_partition_id())
+    for key in table.keys:
+        if _has_hot_value(rows, key):
+            screened = _reject_repeats(screened, table, key, within_lanes=True)
+        screened = _reject_repeats(screened, table, key, within_lanes=False)
+    return screened.drop("_lane")
+
+
+def _values(rows: DataFrame, key: Unique) -> DataFrame:
+    return rows.select(key.value().alias("_value"))
+
+
+def _has_hot_value(rows: DataFrame, key: Unique) -> bool:
+    return not fits_broadcast(rows) and bool(hot_keys(_values(rows, key).dropna(), "_value"))
 
 
 def _reject(rows: DataFrame, condition: Column, rule: str) -> DataFrame:
     return rows.withColumn(VERDICT, F.coalesce(VERDICT, F.when(condition, rule)))
 
 
-def _reject_repeats(rows: DataFrame, table: Table, key: Unique) -> DataFrame:
-    """Reject all but the first row of each value, in two heats so that no value gathers in one task.
+def _reject_repeats(rows: DataFrame, table: Table, key: Unique, within_lanes: bool) -> DataFrame:
+    """Reject all but the first row of each value.
 
-    Rows first compete with those from their own partition. Only the winners meet the other partitions'.
+    A lane is the partition that a row came from. A pass ``within_lanes`` leaves a hot value one contender
+    per lane, and rows that are out of the contest stay spread by lane, so nothing gathers in one task.
     """
     contested = F.when(F.col(VERDICT).isNull(), key.value())
-    rows = rows.withColumn("_lane", F.spark_partition_id())
-    for lane in (F.col("_lane"), F.when(contested.isNull(), F.col("_lane"))):
-        heat = Window.partitionBy(contested, lane).orderBy(table.id, F.xxhash64(*table.columns), "_lane")
-        lost = contested.isNotNull() & (F.row_number().over(heat) > 1)
-        rows = _reject(rows, lost, f"{key.column}:unique")
-    return rows.drop("_lane")
+    lane = F.when(contested.isNull() | within_lanes, F.col("_lane"))
+    rivals = Window.partitionBy(contested, lane).orderBy(table.id, F.xxhash64(*table.columns), "_lane")
+    return _reject(rows, contested.isNotNull() & (F.row_number().over(rivals) > 1), f"{key.column}:unique")
