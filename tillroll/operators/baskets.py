@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import count_sum, money_sum
 from tillroll.functions.parsing import parse_measure
-from tillroll.operators.buyers import with_first_month
+from tillroll.operators.buyers import per_buyer
 from tillroll.operators.skew import lookup_join
 
 # The catalogue's property codes.
@@ -81,18 +81,18 @@ def heavy_orders_by_buyer_type(orders: DataFrame, weighed: DataFrame, from_kg: i
     """
     heavy = F.col("weight_kg") >= from_kg
     months = (
-        lookup_join(orders, weighed, "order_id", "left")
+        lookup_join(orders, weighed, "order_id")
         .groupBy("user_id", month_of("order_date"))
         .agg(
-            F.count("weight_kg").alias("orders"),
+            F.count("*").alias("orders"),
             F.count_if(heavy).alias("heavy_orders"),
             money_sum("price", heavy).alias("heavy_revenue"),
         )
     )
+    firsts = per_buyer(orders, F.min("order_date").alias("first_date"))
     return (
-        with_first_month(months)
-        .where(F.col("orders") > 0)
-        .groupBy("month_start", (F.col("month_start") == F.col("first_month")).alias("is_new"))
+        months.join(firsts, "user_id")
+        .groupBy("month_start", (F.col("first_date") >= F.col("month_start")).alias("is_new"))
         .agg(
             count_sum("orders").alias("orders"),
             count_sum("heavy_orders").alias("heavy_orders"),

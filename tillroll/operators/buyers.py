@@ -202,8 +202,9 @@ def churn_summary(orders: DataFrame, year: int) -> DataFrame:
 
 def spend_groups(orders: DataFrame, groups: int, name: str) -> DataFrame:
     """Buyers cut into equal groups by falling spend, with each group's revenue and the share so far."""
-    spends = buyer_totals(orders).select("user_id", "spend")
-    grouped = equal_groups(spends, [F.desc("spend"), "user_id"], groups, name)
+    # Wide decimals sort slowly. As doubles they keep their order, and the exact value only settles ties.
+    spends = buyer_totals(orders).select("user_id", "spend", F.col("spend").cast("double").alias("roughly"))
+    grouped = equal_groups(spends, [F.desc("roughly"), F.desc("spend"), "user_id"], groups, name)
     summary = grouped.groupBy(name).agg(
         F.count("*").alias("users"),
         F.min("spend").alias("min_spend"),

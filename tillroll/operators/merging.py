@@ -64,7 +64,7 @@ class MergedTable:
         return self._folded(self._stored())
 
     def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
-        """The rows for some values of a key column. The rest of the table is scanned but not shuffled."""
+        """The rows for some values of a key column. If they are few, the table is scanned but not shuffled."""
         return self._folded(filter_by_keys(self._stored(), keys, key, "left_semi"))
 
     def _stored(self) -> DataFrame:

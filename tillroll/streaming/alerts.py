@@ -44,8 +44,8 @@ class HeavyOrders(Upkeep):
     """Matches arriving orders with arriving basket lines, whichever comes first, to find heavy orders.
 
     A join of the two streams would have to keep every line for ever. This keeps one running weight per
-    order and each order's owners, and matches them anew for the orders that a batch touches. A later line
-    with a negative quantity can therefore take a flag back.
+    order and each order's owners, and matches them anew for those of a batch's orders that are or were
+    heavy. A later line with a negative quantity can therefore take a flag back.
     """
 
     name = "heavy_orders"
@@ -54,7 +54,8 @@ class HeavyOrders(Upkeep):
 
     def __init__(self, warehouse: Warehouse, product_values: DataFrame, from_kg: int = baskets.HEAVY_KG):
         super().__init__(warehouse)
-        self._product_weights, self._from_kg = materialize(baskets.product_weights(product_values)), from_kg
+        self._product_weights = materialize(baskets.product_weights(product_values))
+        self._is_heavy = F.col("weight_kg") >= from_kg
         self._owners = self.merged_table(
             "order_owners", "order_id bigint, user_id bigint", lambda rows: rows.distinct()
         )
@@ -62,7 +63,7 @@ class HeavyOrders(Upkeep):
             "order_weights", f"order_id bigint, weight_kg {baskets.WEIGHT}", sum_per_key("order_id")
         )
         schema = f"order_id bigint, user_id bigint, weight_kg {baskets.WEIGHT}"
-        self._matched = LatestRows(warehouse, "weighed_orders", schema, "order_id", "user_id")
+        self._flags = LatestRows(warehouse, "heavy_orders", schema, "order_id", "user_id")
 
     def transform(self, log: DataFrame, lines: DataFrame) -> DataFrame:
         owners = baskets.order_owners(cleaning.typed_orders(log))
@@ -75,8 +76,11 @@ class HeavyOrders(Upkeep):
             lambda: self._weights.merge(baskets.known_weights(rows, self._product_weights), str(batch_no)),
         )
         touched = rows.select(F.coalesce("order_id", "id_o").alias("order_id"))
-        owners, weights = (table.read_keys(touched, "order_id") for table in (self._owners, self._weights))
-        self._matched.upsert(lookup_join(owners, weights, "order_id"), batch_no)
+        weights = self._weights.read_keys(touched, "order_id")
+        flagged = self.result().select("order_id").distinct().withColumn("was_heavy", F.lit(True))
+        concerned = weights.join(flagged, "order_id", "left").where(self._is_heavy | F.col("was_heavy"))
+        concerned = materialize(concerned.drop("was_heavy"))
+        self._flags.upsert(lookup_join(self._owners.read_keys(concerned, "order_id"), concerned, "order_id"), batch_no)
 
     def result(self) -> DataFrame:
-        return self._matched.read().where(F.col("weight_kg") >= self._from_kg)
+        return self._flags.read().where(self._is_heavy)
