@@ -1,15 +1,15 @@
 """Connected components by repeated contraction.
 
 Each pass renames every node to the neighbour, or itself, that comes first in a fresh pseudo-random order,
-and drops the links that have become loops or copies. A chain halves and a star collapses in one pass, so the
-work shrinks geometrically and the number of passes is logarithmic. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+and drops the links that have become loops or copies. Nodes with far more links than their neighbours come
+before them. A chain halves and a star collapses in one pass, so the work shrinks geometrically and the number
+of passes is logarithmic. See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import fits_broadcast, hot_hashes, lookup_join
 from tillroll.sources.scratch import materialize
 
 
@@ -20,16 +20,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).select(F.inline(F.array(forward, backward))).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in the order that ``seed`` gives."""
-    own, others = F.xxhash64("node", F.lit(seed)), F.xxhash64("other", F.lit(seed))
-    first = F.when(others < own, F.col("other")).otherwise(F.col("node"))
-    return links.groupBy("node").agg(F.min_by(first, F.least(own, others)).alias("leader"))
+def _leaders(links: DataFrame, seed: int, hot: list[int]) -> DataFrame:
+    """For each node, the one with the highest rank among itself and its neighbours."""
+    magnitude, chance = F.floor(F.log2(F.count("*"))), F.shiftrightunsigned(F.xxhash64("other", F.lit(seed)), 8)
+    ranks = links.groupBy("other").agg((F.shiftleft(magnitude, 56) + chance).alias("rank"))
+    choices = lookup_join(links, ranks, "other", hot=hot).unionByName(ranks.withColumn("node", F.col("other")))
+    return choices.groupBy("node").agg(F.max_by("other", "rank").alias("leader"))
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.toDF(column, "_leader"), column, "left")
+    joined = lookup_join(rows, leaders.toDF(column, "_leader"), column, "left", hot=hot)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -41,9 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = materialize(_both_ways(links.toDF("node", "other")))
     levels = []
     while not remaining.isEmpty():
-        leaders = _leaders(remaining, seed=len(levels))
+        # Links stand in both directions, so both columns have the same hot nodes.
+        hot = [] if fits_broadcast(remaining) else hot_hashes(remaining, "node")
+        leaders = materialize(_leaders(remaining, len(levels), hot))
         levels.append(leaders)
-        renamed = _rename(_rename(remaining, "node", leaders), "other", leaders)
+        renamed = _rename(_rename(remaining, "node", leaders, hot), "other", leaders, hot)
         remaining = materialize(_both_ways(renamed))
 
     components = levels.pop() if levels else remaining.toDF("node", "leader")

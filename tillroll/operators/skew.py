@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
@@ -27,26 +27,44 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]
 
 
+def hot_hashes(rows: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of each hot value of a column, which stands for keys of any type and size."""
+    return hot_keys(rows.select(F.xxhash64(key).alias(key)), key)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join rows, which may be skewed, to a lookup of any size that has few rows per key.
 
     A lookup that is small enough is left to Spark to broadcast. Otherwise the rows of each hot key are
     salted with the number of the partition they come from, and the key's lookup rows are copied to every
     salt. That salt also separates identical rows, and is the same after a retry. Pass ``sample_from`` when
-    hot keys are cheaper to find on an earlier form of ``rows``.
+    hot keys are cheaper to find on an earlier form of ``rows``, or ``hot`` when ``hot_hashes`` has run already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would return the copies of lookup rows")
     added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
-    hot = [] if fits_broadcast(lookup) else hot_keys(rows if sample_from is None else sample_from, key)
-    if not hot:
+    # Equal keys of different types, such as int and bigint, hash differently.
+    typed_key = F.col(key).cast(rows.schema[key].dataType.simpleString())
+    if hot is None and not fits_broadcast(lookup):
+        hot = hot_hashes((rows if sample_from is None else sample_from).select(typed_key.alias(key)), key)
+    if not hot or fits_broadcast(lookup):
         return rows.join(lookup, key, how).select(*rows.columns, *added)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    salts = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(typed_key).isin(hot)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     joined = rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, every_salt), [key, _SALT], how)
     return joined.select(*rows.columns, *added)

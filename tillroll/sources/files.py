@@ -17,6 +17,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
+    def qualified(self, location: str) -> str:
+        """A path with its scheme and authority, so that it means the same in every process."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def names(self, pattern: str) -> Iterator[str]:
         """The last components of the paths that match a glob pattern, in descending order."""
         system, path = self._resolve(pattern)
@@ -38,11 +43,15 @@ class Files:
 
     def write_text(self, location: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(location, text.encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         draft = f"{location}.draft"
         system, path = self._resolve(draft)
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, location)

@@ -1,5 +1,6 @@
 """Scratch space in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import gc
 import tempfile
 import uuid
 
@@ -33,3 +34,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now.
+
+    Its cleaner waits for a garbage collection on the driver, and by default asks for one every half hour.
+    Until then, a job that shuffles a large table several times holds every copy on disk.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
