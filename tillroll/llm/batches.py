@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 import tillroll
 from tillroll.llm.corpus import whole_text
-from tillroll.llm.ragged import offsets_of
+from tillroll.llm.ragged import bounded_runs
 from tillroll.sources.files import Files
 from tillroll.sources.scratch import new_folder
 
-# Small enough for the arrays of a batch to stay in the processor's cache. A longer text is a batch of its own.
+# A longer text is a batch of its own.
 BATCH_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,15 +56,6 @@ def map_batches(
     return rows.mapInArrow(as_batches, schema)
 
 
-def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive runs of items whose sizes add up to at most ``limit``, or that hold a single item."""
-    offsets, start = offsets_of(sizes), 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def bounded(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
     """The same rows, in batches with at most ``limit`` bytes of ``text`` or with a single row."""
     for batch in batches:

@@ -8,6 +8,8 @@ import numpy as np
 
 BLOCK_IDS = 4096
 
+_GROUPS_AT_ONCE = 1 << 14
+
 
 def bits_for(vocabulary_size: int) -> int:
     """The fewest bits that hold every id of a vocabulary."""
@@ -29,8 +31,10 @@ def pack(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     groups = np.zeros((-(-len(ids) // 8), 8), np.uint32)
     groups.reshape(-1)[: len(ids)] = ids
     packed = np.zeros((len(groups), bits), np.uint8)
-    for lane, byte, shift in _pieces(bits):
-        packed[:, byte] |= (groups[:, lane] >> shift if shift >= 0 else groups[:, lane] << -shift).astype(np.uint8)
+    for first in range(0, len(groups), _GROUPS_AT_ONCE):
+        lanes, target = groups[first : first + _GROUPS_AT_ONCE].T, packed[first : first + _GROUPS_AT_ONCE].T
+        for lane, byte, shift in _pieces(bits):
+            target[byte] |= (lanes[lane] >> shift if shift >= 0 else lanes[lane] << -shift).astype(np.uint8)
     return packed.reshape(-1), np.append(np.arange(0, packed.size, BLOCK_IDS // 8 * bits), packed.size)
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import array_files, transducer
-from tillroll.llm.batches import Batches, bounded, bounded_runs, ddl, map_batches, map_texts
+from tillroll.llm.batches import Batches, bounded, ddl, map_batches, map_texts
 from tillroll.llm.corpus import whole_text
 from tillroll.llm.merges import LONG_WORD_BYTES, Merges
 from tillroll.llm.pretokens import Splitter
-from tillroll.llm.ragged import Ragged, offsets_of
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
 from tillroll.llm.tokenizer import BATCH_BYTES, TokenizerFile
 
 LEXICON_WORDS = 200_000
@@ -56,8 +56,8 @@ def _word_counts(tokenizer: TokenizerFile, batches: Batches) -> Iterator[Sequenc
     for batch in batches:
         counted = []
         for part in bounded([batch], BATCH_BYTES):
-            words = splitter.split(splitter.normalize(part["text"]))
-            counted.append(pa.table({"word": words.distinct, "uses": np.bincount(words.numbers)}))
+            words = splitter.split(part["text"])
+            counted.append(pa.table({"word": words.distinct, "uses": np.bincount(words.numbers.values)}))
         totals = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("uses", "sum")])
         totals = totals.filter(pc.less_equal(pc.binary_length(totals["word"]), LONG_WORD_BYTES))
         yield totals["word"].combine_chunks(), totals["uses_sum"].combine_chunks()

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import array_files, simhash
 from tillroll.llm.array_files import Arrays
-from tillroll.llm.batches import Batches, bounded_runs, filter_texts, map_batches, map_texts
+from tillroll.llm.batches import Batches, filter_texts, map_batches, map_texts
 from tillroll.llm.corpus import whole_text
-from tillroll.llm.ragged import Ragged, offsets_of, ranges, run_offsets
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, ranges, run_offsets
 from tillroll.llm.words import bare_words, fold_shingles, shingles
 
 # There is a part of the index for so many bytes of benchmark text.
@@ -59,7 +59,7 @@ class BenchmarkIndex:
 
 def _weighted_shingles(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
     hashes, weights = [], []
-    for run in bounded_runs(Ragged.of_bytes(texts).lengths, 1 << 18):
+    for run in bounded_runs(Ragged.of_bytes(texts).lengths):
         words = bare_words(texts[run])
         lengths = np.minimum(words.ends - words.starts, _HEAVIEST_WORD).astype(np.int16)
         hashes.append(shingles(words, width))

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import array_files, packed_rows
-from tillroll.llm.batches import Batches, bounded, bounded_runs, map_batches, map_texts
+from tillroll.llm.batches import Batches, bounded, map_batches, map_texts
 from tillroll.llm.corpus import stored, whole_text
 from tillroll.llm.hash_arrays import HashArrays
-from tillroll.llm.ragged import Ragged, offsets_of, run_offsets
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, run_offsets
 from tillroll.llm.words import hash_rows, spaced_words
 from tillroll.sources.scratch import release_shuffles
 
@@ -59,7 +59,7 @@ class Model:
 
 
 def _tokens(texts: pa.Array) -> Ragged:
-    parts = [spaced_words(texts[run]).hashes() for run in bounded_runs(Ragged.of_bytes(texts).lengths, 1 << 18)]
+    parts = [spaced_words(texts[run]).hashes() for run in bounded_runs(Ragged.of_bytes(texts).lengths)]
     words = Ragged.concatenate(parts)
     return Ragged(np.insert(words.values, words.offsets[1:], _END_HASH), offsets_of(words.lengths + 1))
 

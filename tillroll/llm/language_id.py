@@ -27,7 +27,7 @@ from tillroll.llm import array_files
 from tillroll.llm.batches import Batches, bounded, filter_texts, map_batches, map_texts
 from tillroll.llm.corpus import whole_text
 from tillroll.llm.ragged import Ragged, offsets_of, ranges
-from tillroll.llm.words import GOLDEN, bare_words
+from tillroll.llm.words import GOLDEN, distinct_bare_words, eight_bytes_at
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
@@ -69,18 +69,15 @@ def make_codewords(languages: int) -> np.ndarray:
 
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text's words, as numbers of distinct words, and the n-gram features of each of those, between spaces."""
-    words = bare_words(texts, digits=False)
-    numbers, distinct = pd.factorize(words.hashes().values)
-    examples = np.zeros(len(distinct), np.intp)
-    examples[numbers] = np.arange(len(numbers))
-    lengths = words.ends[examples] - words.starts[examples]
+    spelled, words = distinct_bare_words(texts)
+    lengths = spelled.lengths
     offsets = offsets_of(lengths + max(NGRAM_BYTES))
-    framed = np.zeros(offsets[-1] + 8, np.uint8)
-    framed[ranges(offsets[:-1] + 1, lengths)] = words.content[ranges(words.starts[examples], lengths)]
-    ahead = np.ndarray(offsets[-1], "<u8", framed, strides=(1,))[ranges(offsets[:-1], lengths + 1)]
+    framed = np.zeros(offsets[-1], np.uint8)
+    framed[ranges(offsets[:-1] + 1, lengths)] = spelled.values
+    ahead = eight_bytes_at(framed)[ranges(offsets[:-1], lengths + 1)]
     hashed = [((ahead & (1 << 8 * size) - 1) << 8 | size) * GOLDEN >> 64 - _FEATURE_BITS for size in NGRAM_BYTES]
     features = np.stack(hashed, axis=1).view(np.int64).ravel()
-    return Ragged(numbers, words.offsets), Ragged(features, offsets_of((lengths + 1) * len(NGRAM_BYTES)))
+    return words, Ragged(features, offsets_of((lengths + 1) * len(NGRAM_BYTES)))
 
 
 def _count_features(batches: Batches) -> Iterator[Sequence]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import set_sketch
 from tillroll.llm.batches import Batches, map_batches, map_texts
 from tillroll.llm.corpus import document_key, first_document, keep_documents, per_row, stored, whole_text
-from tillroll.llm.ragged import Ragged, run_offsets
+from tillroll.llm.ragged import CACHED_BYTES, Ragged, run_offsets
 from tillroll.llm.words import shingles, spaced_words
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import lookup_join
@@ -38,7 +38,6 @@ from tillroll.sources.scratch import materialize
 
 # A pair is dropped unverified only if its estimate is over a million times as likely as the threshold.
 _LOG_LIKELIHOOD_MARGIN = 14.0
-_BATCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFra
         return [Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
 
     wanted = texts.join(nodes.select("doc", "node"), "doc")
-    return map_texts(wanted, as_lists, "shingles array<bigint>", key="node", batch_bytes=_BATCH_BYTES)
+    return map_texts(wanted, as_lists, "shingles array<bigint>", key="node", batch_bytes=CACHED_BYTES)
 
 
 def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -183,7 +182,7 @@ def _remaining_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, set
 
 def _verdicts(docs: DataFrame, settings: Settings) -> DataFrame:
     schema = "size bigint, digest binary, registers binary"
-    sketched = materialize(map_texts(docs, partial(_sketches, settings), schema, document_key(), _BATCH_BYTES))
+    sketched = materialize(map_texts(docs, partial(_sketches, settings), schema, document_key(), CACHED_BYTES))
     distinct_sets = sketched.where(F.col("size") > 0).groupBy("digest", "size", "registers")
     nodes = materialize(distinct_sets.agg(first_document().alias("doc")).withColumn("node", F.monotonically_increasing_id()))
     buckets = stored(_shared_buckets(nodes, settings))

@@ -13,14 +13,17 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from tillroll.llm.ragged import Ragged, offsets_of, ranges
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, ranges
 
 SIGN, LETTER, DIGIT, SPACE, _UNSEEN = range(5)
 # What may follow an apostrophe in a token of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The settings of a tokenizer that keeps white space and joins a space to the word after it.
-_SPACE_KEEPING = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}}
+_SPACE_KEEPING = {
+    "normalizer": None,
+    "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+}
 # The settings of a tokenizer that lowers the case and drops white space.
 _SPACE_DROPPING = {
     "normalizer": {
@@ -39,6 +42,7 @@ _SPACE_DROPPING = {
 }
 _PLAIN_SPECIAL = {"single_word": False, "lstrip": False, "rstrip": False, "normalized": False}
 _CODE_POINTS = 0x110000
+_MAY_COMPOSE = re.compile("[^\x00-\u02ff]")
 
 
 def has_settings(found: object, wanted: object) -> bool:
@@ -68,8 +72,9 @@ class Pretokens:
     """The words of a batch. Each distinct word is listed once, so that it is encoded once."""
 
     distinct: pa.Array
-    numbers: np.ndarray
-    starts: np.ndarray
+    numbers: Ragged
+    # The texts as they were normalized, some at a time.
+    portions: list[tuple[slice, Normalized]]
 
 
 class Splitter:
@@ -112,7 +117,15 @@ class Splitter:
             parts[::2] = map(_composed, parts[::2])
         return parts
 
-    def normalize(self, texts: pa.Array) -> Normalized:
+    def split(self, texts: pa.Array, whole_specials: bool = True) -> Pretokens:
+        """The words, as UTF-8. Without ``whole_specials``, a special token is cut like any text that ends there."""
+        portions = [(run, self._normalize(texts[run])) for run in bounded_runs(Ragged.of_bytes(texts).lengths)]
+        words, counts = zip(*(self._words(text, whole_specials) for _, text in portions), strict=True)
+        encoded = pa.concat_arrays(words).dictionary_encode()
+        numbers = Ragged(encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+        return Pretokens(encoded.dictionary, numbers, portions)
+
+    def _normalize(self, texts: pa.Array) -> Normalized:
         """Find the special tokens and normalize the rest. Runs of white space stay as they are."""
         by_text = [self.parts(text) for text in texts.to_pylist()]
         sizes = Ragged.of_lists([list(map(len, parts)) for parts in by_text], np.int64)
@@ -130,8 +143,8 @@ class Splitter:
         special = np.flatnonzero(ranges(0, sizes.lengths) % 2)
         return Normalized(codes, classes, bounds[sizes.offsets], bounds[special], bounds[special + 1], added)
 
-    def split(self, text: Normalized, whole_specials: bool = True) -> Pretokens:
-        """The words, as UTF-8. Without ``whole_specials``, a special token is cut like any text that ends there."""
+    def _words(self, text: Normalized, whole_specials: bool) -> tuple[pa.Array, np.ndarray]:
+        """All words in turn, and how many each text has."""
         codes, classes = text.codes, text.classes
         walls = np.zeros(len(codes) + 1, bool)
         walls[text.text_offsets] = walls[text.special_ends] = True
@@ -154,11 +167,8 @@ class Splitter:
         if self.drops_space:
             kept = np.flatnonzero(~space)
             codes, offsets = codes.take(kept), np.flatnonzero(cuts.take(kept))
-        words = _utf8(codes, np.append(offsets, len(codes))).to_binary().dictionary_encode()
-        return Pretokens(words.dictionary, words.indices.to_numpy().astype(np.intp), starts)
-
-
-_MAY_COMPOSE = re.compile("[^\x00-\u02ff]")
+        words = _utf8(codes, np.append(offsets, len(codes))).to_binary()
+        return words, np.diff(np.searchsorted(starts, text.text_offsets))
 
 
 def _composed(text: str) -> str:

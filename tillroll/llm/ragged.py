@@ -7,6 +7,9 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 
+# The arrays made from so much text stay in the processor's cache.
+CACHED_BYTES = 1 << 18
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Running totals with a leading zero: where each row starts, and where the last one ends."""
@@ -30,6 +33,15 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bounds)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int = CACHED_BYTES) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes add up to at most ``limit``, or that hold a single item."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``. The rows cover all of ``values``."""
@@ -85,10 +97,15 @@ class Ragged:
         """The row of the values at some positions."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
-    def take(self, rows: np.ndarray | slice) -> "Ragged":
-        """The rows picked by numbers, a mask or a slice."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.starts[rows], lengths)], offsets_of(lengths))
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The rows picked by numbers or by a mask."""
+        picked = Ragged.of_bytes(self.to_binary().take(np.flatnonzero(rows) if rows.dtype == bool else rows))
+        return Ragged(picked.values.view(self.values.dtype), picked.offsets // self.values.itemsize)
+
+    def between(self, rows: slice) -> "Ragged":
+        """Consecutive rows, not copied."""
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def joined(self, row_offsets: np.ndarray) -> "Ragged":
         """The same values, with the rows between consecutive ``row_offsets`` run together."""

@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,8 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import guess_cost
 from tillroll.llm.batches import Batches, bounded, map_batches, map_texts
 from tillroll.llm.corpus import whole_text
-from tillroll.llm.ragged import Ragged, offsets_of, ranges
-from tillroll.llm.words import bare_words
+from tillroll.llm.words import distinct_bare_words
 
 # Each fixed form: its pattern, the group that holds the value, and the least length of that value.
 FIXED_FORMS = {
@@ -61,13 +59,8 @@ _SPANS = "spans array<struct<kind:string,start:int,end:int,value_start:int,guess
 
 def _word_counts(batches: Batches) -> Iterator[Sequence]:
     for batch in bounded(batches, 8 << 20):
-        words = bare_words(batch["text"], digits=False)
-        numbers, distinct = pd.factorize(words.hashes().values)
-        examples = np.zeros(len(distinct), np.intp)
-        examples[numbers] = np.arange(len(numbers))
-        lengths = words.ends[examples] - words.starts[examples]
-        spelled = Ragged(words.content[ranges(words.starts[examples], lengths)], offsets_of(lengths))
-        yield spelled.to_binary(), np.bincount(numbers)
+        spelled, words = distinct_bare_words(batch["text"])
+        yield spelled.to_binary(), np.bincount(words.values)
 
 
 def ranked_words(docs: DataFrame, max_words: int = DICTIONARY_WORDS) -> list[str]:

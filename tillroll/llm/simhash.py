@@ -9,8 +9,7 @@ from functools import cache
 
 import numpy as np
 
-from tillroll.llm.batches import bounded_runs
-from tillroll.llm.ragged import Ragged, offsets_of
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
 
 _BLOCKS = 8
 _BLOCK_VALUES = 256

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_texts
 from tillroll.llm.merges import Merges
-from tillroll.llm.pretokens import CONTRACTIONS, SPACE, Splitter
-from tillroll.llm.ragged import Ragged, offsets_of, ranges
+from tillroll.llm.pretokens import CONTRACTIONS, SPACE, Normalized, Splitter
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, ranges
 from tillroll.llm.tokenizer import BATCH_BYTES, TokenizerFile
 from tillroll.llm.words import GOLDEN
 
 # Words are advanced side by side, a pass per byte. The rare longer ones are taken one at a time.
 _SIDE_BY_SIDE_BYTES = 256
+_WORD_BYTES_AT_ONCE = 1 << 18
 _VERDICT_BITS = 21
 
 
@@ -126,7 +127,9 @@ class PrefixCounter:
 def _word_steps(distinct: pa.Array, counter: PrefixCounter) -> Ragged:
     """For each character of each word, the tokens that it adds, which may be fewer than none."""
     words = Ragged.of_bytes(distinct)
-    counts = counter.count(words).values
+    counts = np.zeros(len(words.values), np.int32)
+    for run in bounded_runs(words.lengths, _WORD_BYTES_AT_ONCE):
+        counts[words.offsets[run.start] : words.offsets[run.stop]] = counter.count(words.between(run)).values
     for contraction in (f"'{ending}".encode() for ending in CONTRACTIONS if len(ending) == 2):
         # Cut after its first letter, it is two words of one character.
         if (word := distinct.index(pa.scalar(contraction, distinct.type)).as_py()) >= 0:
@@ -138,13 +141,9 @@ def _word_steps(distinct: pa.Array, counter: PrefixCounter) -> Ragged:
     return Ragged(steps, offsets)
 
 
-def count_prefixes(tokenizer: TokenizerFile, texts: pa.Array) -> Ragged:
-    """For each character of each text, the number of tokens up to and including it."""
-    splitter = tokenizer.part(Splitter)
-    text = splitter.normalize(texts)
-    words = splitter.split(text, whole_specials=False)
+def _running_counts(text: Normalized, word_steps: Ragged) -> Ragged:
     steps = np.zeros(len(text.codes) + 1, np.int32)
-    steps[1:][text.classes != SPACE] = _word_steps(words.distinct, tokenizer.part(PrefixCounter)).take(words.numbers).values
+    steps[1:][text.classes != SPACE] = word_steps.values
 
     # The last character of a special token turns all that its string has added so far into one token.
     lengths = text.special_ends - text.special_starts
@@ -155,6 +154,15 @@ def count_prefixes(tokenizer: TokenizerFile, texts: pa.Array) -> Ragged:
     return Ragged(np.delete(counts, text.added - 1) if len(text.added) else counts, offsets)
 
 
+def count_prefixes(tokenizer: TokenizerFile, texts: pa.Array) -> Ragged:
+    """For each character of each text, the number of tokens up to and including it."""
+    words = tokenizer.part(Splitter).split(texts, whole_specials=False)
+    steps = _word_steps(words.distinct, tokenizer.part(PrefixCounter))
+    return Ragged.concatenate(
+        [_running_counts(text, steps.take(words.numbers.between(run).values)) for run, text in words.portions]
+    )
+
+
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row: ``doc_id``, the ``n_bytes`` of its text, its NFC ``text`` and that text's ``prefix_tokens``.
 

@@ -13,20 +13,21 @@ import codecs
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import array_files, bit_packing
-from tillroll.llm.batches import Batches, bounded, bounded_runs, map_batches
+from tillroll.llm.batches import Batches, bounded, map_batches
 from tillroll.llm.corpus import whole_text
-from tillroll.llm.merges import BYTE_LETTERS, LONG_WORD_BYTES
-from tillroll.llm.ragged import Ragged, offsets_of
+from tillroll.llm.merges import BYTE_LETTERS
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
 from tillroll.llm.tokenizer import BATCH_BYTES, TokenizerFile
 from tillroll.operators.skew import shuffle_partitions
 from tillroll.sources.scratch import release_shuffles
@@ -35,7 +36,7 @@ from tillroll.sources.scratch import release_shuffles
 FILE_IDS = 1 << 22
 MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint"
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 12 << 20
 _BATCH_IDS = 1 << 18
 
 
@@ -46,20 +47,24 @@ class _LibraryModel:
         tokenizer = Tokenizer.from_str(definition)
         self.size = max(tokenizer.get_vocab().values()) + 1
         self._tokenize = tokenizer.model.tokenize
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_binary()), Ragged.of_lists([])
 
     def encode(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False)
-        recalled = pa.array(map(self._remembered.get, words), pa.binary(), size=len(words))
-        known = recalled.is_valid().to_numpy(zero_copy_only=False)
-        unknown = words[~known]
-        spelled = (codecs.charmap_decode(word, "strict", BYTE_LETTERS)[0] for word in unknown)
-        fresh = Ragged.of_lists([[token.id for token in self._tokenize(word)] for word in spelled])
-
-        short = ((word, ids.tobytes()) for word, ids in zip(unknown, fresh, strict=True) if len(word) <= LONG_WORD_BYTES)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-        old = Ragged.of_bytes(recalled.drop_null())
-        return Ragged.merge(known, Ragged(old.values.view(np.int32), old.offsets // 4), fresh)
+        places = pc.index_in(distinct, self._words)
+        known = places.is_valid().to_numpy(zero_copy_only=False)
+        unknown = Ragged.of_bytes(distinct.filter(~known))
+        spelled, _ = codecs.charmap_decode(unknown.values, "strict", BYTE_LETTERS)
+        tokenized = (self._tokenize(spelled[start:stop]) for start, stop in pairwise(unknown.offsets.tolist()))
+        ids, offsets = [], [0]
+        for tokens in tokenized:
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        fresh = Ragged(np.array(ids, np.int32), np.array(offsets))
+
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, unknown.to_binary()])
+            self._ids = Ragged.concatenate([self._ids, fresh])
+        return Ragged.merge(known, self._ids.take(places.drop_null().to_numpy()), fresh)
 
 
 class TokenFile:

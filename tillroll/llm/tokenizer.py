@@ -4,7 +4,6 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -16,7 +15,7 @@ from tillroll.llm.ragged import Ragged
 Part = TypeVar("Part")
 
 # Larger than other batches, because the work that follows is done once per distinct word of a batch.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 6 << 20
 
 _built_parts: dict[tuple[str, Callable], object] = {}
 
@@ -39,13 +38,9 @@ class TokenizerFile:
     def encode(self, texts: pa.Array, encode_words: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of each text, given a way to encode distinct words. Special tokens get their own ids."""
         splitter = self.part(Splitter)
-        normalized = splitter.normalize(texts)
-        words = splitter.split(normalized)
-        if len(normalized.special_starts):
-            found = pc.is_in(words.distinct, pa.array(list(splitter.specials), words.distinct.type))
-            special = found.to_numpy(zero_copy_only=False)
-            own_ids = [[splitter.specials[word.decode()]] for word in words.distinct.filter(special).to_pylist()]
-            ids = Ragged.merge(special, Ragged.of_lists(own_ids), encode_words(words.distinct.filter(~special)))
-        else:
-            ids = encode_words(words.distinct)
-        return ids.take(words.numbers).joined(np.searchsorted(words.starts, normalized.text_offsets))
+        words = splitter.split(texts)
+        found = pc.is_in(words.distinct, pa.array(list(splitter.specials), words.distinct.type))
+        special = found.to_numpy(zero_copy_only=False)
+        own_ids = [[splitter.specials[word.decode()]] for word in words.distinct.filter(special).to_pylist()]
+        ids = Ragged.merge(special, Ragged.of_lists(own_ids), encode_words(words.distinct.filter(~special)))
+        return ids.take(words.numbers.values).joined(words.numbers.offsets)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.ragged import Ragged, offsets_of, ranges
+from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, ranges
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,6 +96,19 @@ def bare_words(texts: pa.Array, digits: bool = True) -> Words:
     return _runs(lowered, in_word)
 
 
+def distinct_bare_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The distinct runs of letters in a batch, as bytes, and each text's words as numbers of those."""
+    spelled, counts = [], []
+    for run in bounded_runs(Ragged.of_bytes(texts).lengths):
+        words = bare_words(texts[run], digits=False)
+        bounds = np.concatenate([[0], np.column_stack([words.starts, words.ends]).ravel(), [len(words.content)]])
+        spelled.append(Ragged(words.content, bounds).to_binary().take(np.arange(1, len(bounds) - 1, 2)))
+        counts.append(np.diff(words.offsets))
+    encoded = pa.concat_arrays(spelled).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    return Ragged.of_bytes(encoded.dictionary), Ragged(numbers, offsets_of(np.concatenate(counts)))
+
+
 def fold_shingles(words: Ragged, width: int, factor: np.integer | int) -> Ragged:
     """For each run of ``width`` words, the polynomial of their values at ``factor``.
 
