@@ -49,6 +49,9 @@ class Settings:
     radius: int = 19
 
 
+STANDARD = Settings()
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The files of an indexed benchmark, and the settings that they were made with."""
@@ -106,7 +109,7 @@ def _write_part(folder: str, settings: Settings, batches: Batches) -> Iterator[S
 
 
 def index_benchmark(
-    benchmark: DataFrame, settings: Settings = Settings(), folder: str | None = None, part_bytes: int = PART_BYTES
+    benchmark: DataFrame, settings: Settings = STANDARD, folder: str | None = None, part_bytes: int = PART_BYTES
 ) -> BenchmarkIndex:
     """Index the ``item_id`` and ``text`` of a benchmark in a new folder, by default in the scratch space."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()

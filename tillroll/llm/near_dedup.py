@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import set_sketch
 from tillroll.llm.batches import Batches, map_batches, map_texts
-from tillroll.llm.corpus import document_key, first_document, keep_documents, per_row, stored, whole_text
+from tillroll.llm.corpus import document_key, first_document, keep_documents, stored, whole_text
 from tillroll.llm.ragged import CACHED_BYTES, Ragged, run_offsets
 from tillroll.llm.words import shingles, spaced_words
 from tillroll.operators.components import connected_components
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import hot_hashes, lookup_join
 from tillroll.sources.scratch import materialize
 
 # A pair is dropped unverified only if its estimate is over a million times as likely as the threshold.
@@ -54,6 +54,9 @@ class Settings:
         return 100 * overlap >= self.percent * (total_size - overlap)
 
 
+STANDARD = Settings()
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The distinct shingle hashes of each text, in ascending order."""
     hashes = shingles(spaced_words(texts), width)
@@ -69,14 +72,19 @@ def _sketches(settings: Settings, texts: pa.Array) -> Sequence:
     return sets.lengths, [xxhash.xxh3_128_digest(row) for row in sets], [row.tobytes() for row in registers]
 
 
-def _shared_buckets(nodes: DataFrame, settings: Settings) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that has several ``members``, and its ``company`` over all its buckets."""
+def _banded(nodes: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``node`` with its ``bucket`` in each band."""
     width = 2 * settings.band_registers
-    bands = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(settings.bands)]
-    banded = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    bands = (F.substring("registers", band * width + 1, width) for band in range(settings.bands))
+    buckets = [F.xxhash64(F.lit(band), registers) for band, registers in enumerate(bands)]
+    return nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
+
+
+def _shared_buckets(banded: DataFrame, hot: list[int]) -> DataFrame:
+    """The rows of buckets that have several ``members``, with each node's ``company`` over all its buckets."""
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     company = F.sum("members").over(Window.partitionBy("node"))
-    return lookup_join(banded, shared, "bucket").withColumn("company", company)
+    return lookup_join(banded, shared, "bucket", hot=hot).withColumn("company", company)
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
@@ -91,10 +99,10 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFra
     return map_texts(wanted, as_lists, "shingles array<bigint>", key="node", batch_bytes=CACHED_BYTES)
 
 
-def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, details: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Add the details of ``node``, and those of ``other`` under names that begin with ``other_``."""
     of_other = details.toDF("other", *(f"other_{name}" for name in details.columns[1:]))
-    return lookup_join(lookup_join(pairs, details, "node"), of_other, "other", sample_from=pairs)
+    return lookup_join(lookup_join(pairs, details, "node", hot=hot), of_other, "other", sample_from=pairs, hot=hot)
 
 
 def _plausible(threshold: float, batches: Batches) -> Iterator[Sequence]:
@@ -112,9 +120,10 @@ def _plausible(threshold: float, batches: Batches) -> Iterator[Sequence]:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     """Those of some stored pairs that the joint estimate does not rule out and the full sets confirm."""
-    sketched = _with_both(pairs, nodes.select("node", "size", "registers"))
+    hubs = hot_hashes(pairs.select(F.explode(F.array("node", "other")).alias("node")), "node")
+    sketched = _with_both(pairs, nodes.select("node", "size", "registers"), hubs)
     screen = partial(_plausible, settings.percent / 100)
-    both_sets = _with_both(materialize(map_batches(sketched, screen, "node bigint, other bigint")), sets)
+    both_sets = _with_both(materialize(map_batches(sketched, screen, "node bigint, other bigint")), sets, hubs)
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     measured = both_sets.select(
         "node", "other", overlap.alias("overlap"), (F.size("shingles") + F.size("other_shingles")).alias("total")
@@ -127,9 +136,9 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
 
 
-def _hub_pairs(buckets: DataFrame) -> DataFrame:
+def _hub_pairs(buckets: DataFrame, hot: list[int]) -> DataFrame:
     hubs = buckets.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("other"))
-    return _distinct_pairs(lookup_join(buckets, hubs, "bucket"))
+    return _distinct_pairs(lookup_join(buckets, hubs, "bucket", hot=hot))
 
 
 def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -156,11 +165,16 @@ def _prefixes(sets: DataFrame, settings: Settings) -> DataFrame:
     return materialize(reaching.select("shingle", "node", "group", "size", "reach"))
 
 
-def _remaining_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    """All pairs from different groups that could be linked, among the members of unsettled buckets."""
+def _unsettled(buckets: DataFrame, groups: DataFrame, hot: list[int]) -> DataFrame:
+    """Each ``node`` and ``group`` in a bucket that spans groups and has pairs that were not compared."""
     members = buckets.where(F.col("members") > 2).join(groups, "node")
-    unsettled = lookup_join(members, _spanning_groups(members, "bucket"), "bucket", "left_semi", sample_from=buckets)
-    prefixes = _prefixes(materialize(unsettled.select("node", "group").distinct().join(sets, "node")), settings)
+    spanning = lookup_join(members, _spanning_groups(members, "bucket"), "bucket", "left_semi", hot=hot)
+    return spanning.groupBy("node").agg(F.min("group").alias("group"))
+
+
+def _remaining_pairs(sets: DataFrame, settings: Settings) -> DataFrame:
+    """All pairs of sets from different groups that could be linked."""
+    prefixes = _prefixes(sets, settings)
 
     # The smaller set of a pair needs a shorter prefix. Its group is judged as a whole before its members are.
     smaller = prefixes.where(settings.reached(F.col("reach"), 2 * F.col("size"))).select(
@@ -180,41 +194,49 @@ def _remaining_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, set
     return _distinct_pairs(lookup_join(materialize(promising), smaller, "entry").where(possible))
 
 
-def _verdicts(docs: DataFrame, settings: Settings) -> DataFrame:
-    schema = "size bigint, digest binary, registers binary"
-    sketched = materialize(map_texts(docs, partial(_sketches, settings), schema, document_key(), CACHED_BYTES))
-    distinct_sets = sketched.where(F.col("size") > 0).groupBy("digest", "size", "registers")
-    nodes = materialize(distinct_sets.agg(first_document().alias("doc")).withColumn("node", F.monotonically_increasing_id()))
-    buckets = stored(_shared_buckets(nodes, settings))
+def _groups(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
+    """The ``group`` of each ``node`` that shares a bucket with another."""
+    banded = _banded(nodes, settings)
+    hot = hot_hashes(banded, "bucket")
+    buckets = stored(_shared_buckets(banded, hot))
     candidates = materialize(nodes.join(buckets, "node", "left_semi"))
     sets = stored(_full_sets(docs, candidates, settings))
 
-    groups = candidates.select("node", F.col("node").alias("group"))
-    groups = _regrouped(groups, _confirmed(_hub_pairs(buckets), candidates, sets, settings))
-    remaining = _remaining_pairs(buckets, groups, sets, settings)
-    if not remaining.isEmpty():
-        links = _with_both(_confirmed(remaining, candidates, sets, settings), groups)
-        groups = _regrouped(groups, links.select("group", "other_group"))
+    alone = candidates.select("node", F.col("node").alias("group"))
+    groups = _regrouped(alone, _confirmed(_hub_pairs(buckets, hot), candidates, sets, settings))
+    remaining = _remaining_pairs(materialize(_unsettled(buckets, groups, hot).join(sets, "node")), settings)
+    if remaining.isEmpty():
+        return groups
+    links = _with_both(_confirmed(remaining, candidates, sets, settings), groups)
+    return _regrouped(groups, links.select("group", "other_group"))
 
-    keepers = candidates.join(groups, "node").groupBy("group").agg(first_document().alias("keeper"))
+
+def _verdicts(docs: DataFrame, settings: Settings) -> DataFrame:
+    """For each row: its ``doc`` key, the ``size`` of its set, and the key of the ``keeper`` of its group."""
+    schema = "size bigint, digest binary, registers binary"
+    sketched = materialize(map_texts(docs, partial(_sketches, settings), schema, document_key(), CACHED_BYTES))
+    equal_sets = sketched.where(F.col("size") > 0).groupBy("digest", "size", "registers")
+    nodes = materialize(equal_sets.agg(first_document().alias("doc")).withColumn("node", F.monotonically_increasing_id()))
+
+    groups = _groups(docs, nodes, settings)
+    keepers = nodes.join(groups, "node").groupBy("group").agg(first_document().alias("keeper"))
     by_digest = nodes.join(lookup_join(groups, keepers, "group"), "node", "left").select(
         "digest", F.coalesce("keeper", "doc").alias("keeper")
     )
-    keeper = F.coalesce("keeper", "doc")
-    documents = sketched.select("doc", "size", "digest").distinct()
-    return lookup_join(documents, by_digest, "digest", "left", sample_from=sketched).select(
-        "doc",
-        F.col("size").alias("n_shingles"),
-        keeper["doc_id"].alias("component_id"),
-        (F.col("doc") == keeper).alias("kept"),
-    )
+    rows = lookup_join(sketched.drop("registers"), by_digest, "digest", "left")
+    return rows.select("doc", "size", F.coalesce("keeper", "doc").alias("keeper"))
 
 
-def find_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def find_near_copies(docs: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id of its group, and ``kept``."""
-    return per_row(docs, _verdicts(docs, settings))
+    return _verdicts(docs, settings).select(
+        "doc.doc_id",
+        F.col("size").alias("n_shingles"),
+        F.col("keeper.doc_id").alias("component_id"),
+        (F.col("doc") == F.col("keeper")).alias("kept"),
+    )
 
 
-def drop_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def drop_near_copies(docs: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Exactly one row, unchanged, of each group: that with the smallest id."""
-    return keep_documents(docs, _verdicts(docs, settings).where("kept"))
+    return keep_documents(docs, stored(_verdicts(docs, settings).where(F.col("doc") == F.col("keeper"))))
