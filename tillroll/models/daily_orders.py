@@ -13,8 +13,6 @@ from tillroll.sources.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
 
-# A day without orders is taken for a hole in the data if the days around it average this many.
-HOLE_FROM_ORDERS = 5
 # A calendar day's effect is pulled towards none as if this many orders had shown none.
 CALENDAR_PRIOR_ORDERS = 25
 
@@ -32,20 +30,19 @@ def daily_predictions(daily: DataFrame, first: date, learn_until: date, last: da
 
     A Poisson regression finds trend, month and weekday. What it misses on the same date every year, such as
     a holiday, becomes that date's own factor. Beyond the known days, growth fades as it has been fading.
+    A day without orders counts as 0.
     """
     known, orders = F.col("order_date") <= learn_until, F.col("orders")
-    nearby = F.avg(F.when(known, orders)).over(Window.orderBy("order_date").rowsBetween(-14, 14))
-    days = every_day(daily.select("order_date", "orders"), first, last)
-    days = materialize(days.withColumn("usable", known & ((orders > 0) | (nearby < HOLE_FROM_ORDERS))))
+    days = materialize(every_day(daily.select("order_date", "orders"), first, last))
 
     years_ahead = F.datediff("order_date", F.lit(learn_until)) / DAYS_PER_YEAR
     features = _features(years_ahead, years=max(2, round((learn_until - first).days / DAYS_PER_YEAR)))
-    model = linear.fit(days.where("usable"), features, orders, "poisson", ridge=1e-4)
+    model = linear.fit(days.where(known), features, orders, "poisson", ridge=1e-4)
     days = days.withColumn("regular", model.predict(features))
 
     same_date = Window.partitionBy(F.month("order_date"), F.dayofmonth("order_date"))
     seen, expected = (
-        or_zero(F.sum(F.when(F.col("usable"), F.col(count))).over(same_date)) + CALENDAR_PRIOR_ORDERS
+        or_zero(F.sum(F.when(known, F.col(count))).over(same_date)) + CALENDAR_PRIOR_ORDERS
         for count in ("orders", "regular")
     )
     growth = fading_growth(F.lit(model.weights["growth_0"]), F.lit(model.weights["growth_1"]))
