@@ -73,6 +73,16 @@ def test_a_partitioned_table_takes_appends(spark, warehouse):
     assert tuples(warehouse.read("months").where("month = 2")) == [(2, 2), (2, 2)]
 
 
+def test_sql_can_name_a_table_with_its_appends_or_without_rows(spark, warehouse):
+    rows = frame(spark, "n int, month bigint", [(1, 1), (2, 2)])
+    warehouse.replace("months", rows.limit(0), partition_by=["month"])
+    assert warehouse.register("months", "named_months").dtypes == rows.dtypes
+    warehouse.replace("months", rows, partition_by=["month"])
+    warehouse.append("months", rows)
+    warehouse.register("months", "named_months")
+    assert tuples(spark.sql("SELECT sum(n) AS n FROM named_months WHERE month = 2")) == [(4,)]
+
+
 def test_exports_have_a_header_semicolons_and_crlf(spark, warehouse):
     warehouse.export("report", frame(spark, "n int, text string", [(2, 'a;"b"'), (1, " я ")]).orderBy("n"))
     (file,) = Path(warehouse.exported("report")).glob("*.csv")

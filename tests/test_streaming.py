@@ -1,17 +1,19 @@
 """Results after each delivery, with late rows, resent rows and stops at awkward moments."""
 
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import arrow_table, day, frame, tuples
+from tillroll.session import STATE_STORE
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.alerts import HeavyOrders, LimitAlerts
 from tillroll.streaming.live import follow
-from tillroll.streaming.orders import BuyingSpells, DailyRevenue, ExportIngest, NewBuyerMonths
+from tillroll.streaming.orders import BuyingSpells, DailyRevenue, ExportIngest, NewBuyerMonths, RfmScores
 from tillroll.streaming.upkeep import PENDING_BATCHES, LatestRows
 
 
@@ -58,18 +60,24 @@ def feed_with_a_stop(inbox, monkeypatch):
     return feed
 
 
-def test_a_repeated_batch_is_ingested_once(warehouse, feed_with_a_stop):
+def test_a_repeated_batch_is_ingested_once(warehouse, inbox):
     # The last two rows are faulty for the test.
     rows = [(1, 1, "100,5", "1.2.2016"), (2, 1, "49,99", "1.2.2016"), (3, 1, "100", "")]
-    accepted = feed_with_a_stop(ExportIngest(warehouse), "accepted_orders", order_export=rows)
-    assert accepted == [(1, 1, 100.5, day("2016-02-01"))]
-    reasons = tuples(warehouse.read("quarantined_rows"), "id_o", "reason")
+    job = ExportIngest(warehouse)
+    assert tuples(job.result()) == [] == inbox.feed(job)
+    inbox.feed(job, order_export=rows)
+    # Without its commit, the batch looks as if the job had been stopped just after writing it.
+    for commit in Path(warehouse.root, "checkpoints", job.name, "commits").iterdir():
+        commit.unlink()
+    assert inbox.feed(job) == [(1, 1, 100.5, day("2016-02-01"))]
+    reasons = tuples(job.quarantined(), "id_o", "reason")
     assert reasons == [(2, "price_out_of_band"), (3, "missing_date")]
 
 
-def test_a_resent_order_counts_once_even_across_a_stop(warehouse, inbox, feed_with_a_stop):
+@pytest.mark.parametrize("stop_after", ["daily_revenue", "seen_orders"])
+def test_a_resent_order_counts_once_even_across_a_stop(warehouse, inbox, feed_with_a_stop, stop_after):
     job, order = DailyRevenue(warehouse), (1, 1, 100, "2017-06-01")
-    assert feed_with_a_stop(job, "daily_revenue", order_log=[order, order]) == [(day("2017-06-01"), 1, 100, 100)]
+    assert feed_with_a_stop(job, stop_after, order_log=[order, order]) == [(day("2017-06-01"), 1, 100, 100)]
     later = [order, (1, 1, 101, "2017-06-01"), (2, 1, 60, "2016-01-01")]
     assert inbox.feed(job, order_log=later) == [(day("2016-01-01"), 1, 60, 60), (day("2017-06-01"), 2, 201, 101)]
 
@@ -82,22 +90,23 @@ def test_a_late_order_moves_the_first_month(warehouse, inbox, feed_with_a_stop,
     assert revised == [(day("2017-01-01"), 1, 70, 1, 70, 1), (day("2017-06-01"), 1, 100, 0, 0, 0)]
 
 
-def test_a_late_order_joins_two_spells(warehouse, inbox):
+def test_a_late_order_joins_two_spells(warehouse, inbox, feed_with_a_stop):
     job, (first, middle, last) = BuyingSpells(warehouse), (day("2017-01-01", n) for n in (0, 90, 180))
     assert len(inbox.feed(job, order_log=[(1, 1, 100, first), (2, 1, 100, last)])) == 2
-    assert inbox.feed(job, order_log=[(3, 1, 100, middle)]) == [(1, first, last, 3, 300)]
+    assert feed_with_a_stop(job, "buying_spells", order_log=[(3, 1, 100, middle)]) == [(1, first, last, 3, 300)]
 
 
-def test_a_refund_withdraws_an_alert(spark, warehouse, inbox):
+def test_a_refund_withdraws_an_alert(spark, warehouse, inbox, feed_with_a_stop):
     job = LimitAlerts(warehouse, frame(spark, "card_accounts", [(1, 1000), (2, 1000)]))
     assert inbox.feed(job, card_transactions=[(1, 1, 0, 0, 705), (2, 2, 0, 0, 700)]) == [(1, 705, 71)]
-    assert inbox.feed(job, card_transactions=[(3, 1, 0, 0, -1), (4, 2, 0, 0, 100)]) == [(2, 800, 80)]
+    later = [(3, 1, 0, 0, -1), (4, 2, 0, 0, 100)]
+    assert feed_with_a_stop(job, "limit_alerts", card_transactions=later) == [(2, 800, 80)]
 
 
-def test_lines_may_come_before_and_after_their_order(spark, warehouse, inbox):
+def test_lines_may_come_before_and_after_their_order(spark, warehouse, inbox, feed_with_a_stop):
     job = HeavyOrders(warehouse, frame(spark, "product_values", [(1, 1, 1, "5")]))
-    assert inbox.feed(job, basket_lines=[(1, 1, 1, 2, 0.0)]) == []
-    assert inbox.feed(job, order_log=[(1, 9, None, None)] * 2) == [(1, 9, 10)]
+    assert feed_with_a_stop(job, "order_weights", basket_lines=[(1, 1, 1, 2, 0.0)]) == []
+    assert feed_with_a_stop(job, "heavy_orders", order_log=[(1, 9, None, None)] * 2) == [(1, 9, 10)]
     assert inbox.feed(job, basket_lines=[(1, 1, 1, -1, 0.0)]) == []
 
 
@@ -107,6 +116,24 @@ def test_following_a_folder_resumes_from_the_last_run(spark, warehouse, inbox):
         assert tuples(follow(spark, "rfm_scores", inbox.path, warehouse.root), "rfm_code") == [(expected,)]
 
 
+def test_scores_survive_a_stop_with_their_state_in_rocksdb_in_any_session(spark, warehouse, feed_with_a_stop):
+    for setting in STATE_STORE:
+        spark.conf.unset(setting)
+    (scores,) = feed_with_a_stop(RfmScores(warehouse), "rfm_scores", order_log=[(1, 1, 15_000, "2017-12-01")])
+    assert scores[2:5] == (1, 15_000, "312")
+    assert "RocksDB" in Path(warehouse.root, "checkpoints/rfm_scores/offsets/0").read_text()
+
+
+def test_a_backlog_is_split_and_leaves_no_growing_record_or_scratch(spark, warehouse, inbox):
+    job, scratch = NewBuyerMonths(warehouse), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    for buyer in range(3):
+        inbox.deliver(order_log=[(buyer, buyer, 100, "2017-06-05")])
+    job.catch_up(inbox.path, batch_bytes=1)
+    assert tuples(job.result()) == [(day("2017-06-01"), 3, 300, 3, 300, 3)]
+    assert warehouse.version("buyer_months").batches == [2] and set(scratch.glob("*/*")) == before
+
+
 def test_appended_changes_are_folded_into_the_table_in_time(spark, warehouse):
     table = LatestRows(warehouse, "latest", "key int, n int", "key")
     for batch_no in range(PENDING_BATCHES + 2):

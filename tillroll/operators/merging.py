@@ -1,14 +1,18 @@
 """Stored tables with one row per key, kept current by merging batches into them."""
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import filter_by_keys
-from tillroll.sources.literals import empty_table
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Batch, Version, Warehouse
+
+# The most rows in a file of a merged table. A batch rewrites the files that it touches, whole.
+FILE_ROWS = 2_000_000
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -34,43 +38,92 @@ def sum_per_key(*keys: str) -> Fold:
     return fold
 
 
+def _bounds_reached(key: Column, bounds: Sequence[int]) -> Column:
+    """How many of some ascending bounds are at most the key, by binary search."""
+    listed = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(listed, reached + step - 1) <= key, reached + step).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class MergedTable:
-    """A warehouse table into which each named batch is merged exactly once.
+    """A warehouse table into which each batch is merged exactly once.
+
+    ``fold`` reduces several rows per key to one, and must give the same result however the rows are grouped.
 
-    ``fold`` reduces several rows per key to one, and must give the same result however the rows are
-    grouped. Up to ``max_pending`` batches are only appended, and folded in on reading; the next one rewrites
-    the table. So 0 keeps the stored rows merged, and a higher number makes small, frequent batches cheap.
+    A table that grows with the data names an integer key column, never null, as ``sorted_by``. Its files then
+    hold separate ranges of that key, and a batch reads and rewrites only those that its keys fall in. Up to
+    ``max_pending`` batches are only appended, and folded in on reading, which makes small, frequent ones cheap.
+    Any other table is rewritten by every batch.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
     fold: Fold
+    sorted_by: str | None = None
     max_pending: int = 0
+    file_rows: int = FILE_ROWS
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
+    def __post_init__(self) -> None:
+        self.warehouse.ensure(self.name, self.schema)
+
+    def merge(self, rows: DataFrame, batch: Batch) -> None:
         """Take in a batch and record it in one step, unless it is recorded already."""
         version = self.warehouse.version(self.name)
-        if batch in version.batches:
+        if version.has(batch):
             return
-        if 0 < len(version.folders) <= self.max_pending:
+        if not self.sorted_by:
+            self.warehouse.replace(self.name, self.fold(self.read().unionByName(rows)), batch)
+        elif len(version.folders) < self.max_pending and version.sorted_files:
             self.warehouse.append(self.name, rows, batch)
         else:
-            self.warehouse.replace(self.name, self.fold(self._stored().unionByName(rows)), batch)
+            pending = self.warehouse.scan(self.name, replace(version, sorted_files={}))
+            touched = self._pruned(version, pending.unionByName(rows))
+            kept = [file for file in version.sorted_files if file not in touched.sorted_files]
+            merged = self.fold(self.warehouse.scan(self.name, touched).unionByName(rows))
+            write = partial(self._write_sorted, merged, sorted(version.sorted_files[file][0] for file in kept))
+            self.warehouse.replace_sorted(self.name, write, kept, batch)
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        return self._folded(self._stored())
-
-    def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
-        """The rows for some values of a key column. If they are few, the table is scanned but not shuffled."""
-        return self._folded(filter_by_keys(self._stored(), keys, key, "left_semi"))
-
-    def _stored(self) -> DataFrame:
-        if self.warehouse.exists(self.name):
-            return self.warehouse.read(self.name)
-        return empty_table(self.warehouse.spark, self.schema)
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return self.fold(rows) if len(self.warehouse.version(self.name).folders) > 1 else rows
+        version = self.warehouse.version(self.name)
+        return self._folded(self.warehouse.scan(self.name, version), version)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows for the values of ``sorted_by`` that occur in ``keys``, from the files that can hold them."""
+        version = self._pruned(self.warehouse.version(self.name), keys)
+        wanted = keys.select(self.sorted_by).distinct()
+        return self._folded(self.warehouse.scan(self.name, version).join(wanted, self.sorted_by, "left_semi"), version)
+
+    def _folded(self, rows: DataFrame, version: Version) -> DataFrame:
+        return self.fold(rows) if self.sorted_by and version.folders else rows
+
+    def _pruned(self, version: Version, keys: DataFrame) -> Version:
+        """A version without the sorted files in whose range none of the keys lies."""
+        if not version.sorted_files:
+            return version
+        # Cut at both ends of every file, the keys fall in stretches that each lie wholly in or out of a file.
+        cuts = sorted({cut for low, high in version.sorted_files.values() for cut in (low, high + 1)} - {1 << 63})
+        stretches = keys.groupBy(_bounds_reached(F.col(self.sorted_by), cuts)).agg(F.min(self.sorted_by).alias("key"))
+        examples = sorted(row.key for row in stretches.dropna().collect())
+        files = {
+            file: (low, high)
+            for file, (low, high) in version.sorted_files.items()
+            if bisect_left(examples, low) < bisect_right(examples, high)
+        }
+        return replace(version, sorted_files=files)
+
+    def _write_sorted(self, rows: DataFrame, kept_from: Sequence[int], folder: str) -> dict[str, tuple[int, int]]:
+        """Write rows in key order, no file reaching across one that is kept, and return each file's range."""
+        key = F.col(self.sorted_by)
+        ordered = rows.repartitionByRange(key).withColumn("gap", _bounds_reached(key, kept_from))
+        writer = ordered.sortWithinPartitions("gap", key).write.option("maxRecordsPerFile", self.file_rows)
+        writer.parquet(folder, partitionBy="gap")
+        written = self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+        ranges = written.groupBy(F.substring_index("_metadata.file_path", "/", -2)).agg(F.min(key), F.max(key))
+        return {file: (low, high) for file, low, high in ranges.collect()}

@@ -56,7 +56,7 @@ def lookup_join(
         raise ValueError(f"a {how!r} join would return the copies of lookup rows")
     added = [name for name in lookup.columns if name != key] if how in ("inner", "left") else []
     # Equal keys of different types, such as int and bigint, hash differently.
-    typed_key = F.col(key).cast(rows.schema[key].dataType.simpleString())
+    typed_key = F.col(key).try_cast(rows.schema[key].dataType.simpleString())
     if hot is None and not fits_broadcast(lookup):
         hot = hot_hashes((rows if sample_from is None else sample_from).select(typed_key.alias(key)), key)
     if not hot or fits_broadcast(lookup):

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system the session can reach: HDFS, an object store or a disk."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,7 @@ class Files:
 
     def write_bytes(self, location: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
-        draft = f"{location}.draft"
+        draft = f"{location}.{uuid.uuid4().hex[:8]}.draft"
         system, path = self._resolve(draft)
         stream = system.create(path, False)
         try:

@@ -3,6 +3,8 @@
 import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,14 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once, whole, and keep them on the executors until the block ends. A lost part is computed again."""
+    cached = rows.persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()

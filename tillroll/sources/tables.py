@@ -35,6 +35,17 @@ SCHEMAS = {
         "payment_methods bigint"
     ),
     "ticket_statuses": "id_ticket bigint, status_name string",
+    "travel_lookups": (
+        "id bigint, name string, title string, description string, special_notes string, photo_link string, "
+        "id_countries bigint, id_airport_name bigint, transfer_in_the_country bigint, transfer_in_the_airport bigint, "
+        "number_of_rooms bigint, a_photo bigint, id_photo_bank bigint, id_tour bigint, table_name string"
+    ),
+    "travel_links": (
+        "id_group bigint, name string, id_client bigint, id_ticket bigint, id_payment_methods bigint, "
+        "id_bonus_program bigint, table_name string"
+    ),
+    "travel_id_changes": "change_id bigint, table_name string, old_id bigint, new_id bigint",
+    "travel_deletes": "change_id bigint, table_name string, row_id bigint",
 }
 
 ORDER_TABLES = ("order_log", "order_export", "order_archive")
@@ -55,9 +66,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table's folder as a stream of the files that arrive in it."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """Follow a table's folder as a stream of the files that arrive in it, about ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -1,11 +1,12 @@
 """A job's output folder: named Parquet tables and text exports that are never seen half-written.
 
-Every write goes to a new numbered subfolder of the table, and a marker file in it then publishes it::
+Every write goes to a new numbered subfolder of the table, and a small file with that number then publishes it::
 
     <root>/clean_orders/00000001-3f2a9c1e/part-*.parquet, _published.json
     <root>/clean_orders/00000002-b07d44a0/part-*.parquet            (stopped early, so ignored)
+    <root>/clean_orders/_versions/1                                 (names the first subfolder)
 
-Readers follow the last marker. A table can therefore be replaced by a query over itself, and a stop at any
+Readers follow the last number. A table can therefore be replaced by a query over itself, and a stop at any
 point leaves the earlier table in place. Nothing is overwritten or deleted: whoever runs the storage may
 expire the folders that :meth:`Warehouse.superseded` lists. A table has one writer at a time.
 """
@@ -13,8 +14,9 @@ expire the folders that :meth:`Warehouse.superseded` lists. A table has one writ
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +33,33 @@ MARKER = "_published.json"
 
 log = logging.getLogger(__name__)
 
+# A batch has a name, or a number that is higher than those of all batches before it.
+Batch = str | int
+
 
 @dataclass(frozen=True)
 class Version:
-    """What a marker records: the subfolders that make up the table, and the batches already in it."""
+    """What a marker records: the subfolders and single files that make up the table, and the batches in it."""
 
     number: int = 0
     schema: dict | None = None
     comment: str = ""
     folders: Sequence[str] = ()
-    batches: Sequence[str] = ()
+    batches: Sequence[Batch] = ()
+    # Files of a table that is kept in key order, each with its lowest and highest key.
+    sorted_files: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether a batch is in the table already."""
+        if isinstance(batch, int):
+            return any(isinstance(taken, int) and taken >= batch for taken in self.batches)
+        return batch in self.batches
+
+    def after(self, batch: Batch | None, **changes: object) -> "Version":
+        """The next version. Of numbered batches only the last is recorded, so a stream's marker does not grow."""
+        earlier = [taken for taken in self.batches if not (isinstance(taken, int) and isinstance(batch, int))]
+        batches = earlier if batch is None else [*earlier, batch]
+        return replace(self, number=self.number + 1, batches=batches, **changes)
 
     def next_folder(self) -> str:
         """A name for the next write, different from that of any attempt that failed."""
@@ -56,12 +75,19 @@ class Warehouse:
         self._files = Files(spark)
 
     def version(self, name: str) -> Version:
-        """The table's last published version; number 0 if there is none."""
-        for folder in self._folders(name):
-            marker = f"{self._path(name, folder)}/{MARKER}"
-            if self._files.exists(marker):
-                return Version(**json.loads(self._files.read_text(marker)))
-        return Version()
+        """The table's last published version; number 0 if there is none. No folder is listed to find it."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._path(name, f"_versions/{number}"))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if not last:
+            return Version()
+        folder = self._files.read_text(self._path(name, f"_versions/{last}"))
+        return Version(**json.loads(self._files.read_text(self._path(name, f"{folder}/{MARKER}"))))
 
     def exists(self, name: str) -> bool:
         """Whether a complete table of this name has been published."""
@@ -69,7 +95,29 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as published now. Later writes do not change the returned DataFrame."""
-        return self._scan(name, self._published(name))
+        return self.scan(name, self._published(name))
+
+    def scan(self, name: str, version: Version) -> DataFrame:
+        """The rows in the folders and files that a version lists."""
+        schema = StructType.fromJson(version.schema)
+        if not version.folders and not version.sorted_files:
+            return empty_table(self.spark, schema)
+        # Only the first folder can be partitioned, and Spark cannot scan both layouts as one source.
+        first, *others = (self._path(name, part) for part in (*version.folders, *version.sorted_files))
+        rows = self.spark.read.schema(schema).parquet(first)
+        return rows.unionByName(self.spark.read.schema(schema).parquet(*others)) if others else rows
+
+    def register(self, name: str, view: str) -> DataFrame:
+        """Offer the table, as published now, to SQL as a view in the catalog, and return that view."""
+        version, columns = self._published(name), self.read(name).dtypes
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
+        queries = [f"SELECT {nulls} WHERE false"]
+        typed = ", ".join(f"CAST(`{column}` AS {kind})" for column, kind in columns)
+        for path in (self._path(name, part) for part in (*version.folders, *version.sorted_files)):
+            if self.spark.read.schema(StructType.fromJson(version.schema)).parquet(path).inputFiles():
+                queries.append(f"SELECT {typed} FROM parquet.`{self._files.qualified(path).replace('`', '``')}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(queries)}")
+        return self.spark.table(view)
 
     def declare(self, name: str, schema: StructType | str, comment: str = "") -> None:
         """Publish an empty typed table in place of any earlier one."""
@@ -83,20 +131,25 @@ class Warehouse:
             self.declare(name, schema, comment)
 
     def replace(
-        self, name: str, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        partition_by: Sequence[str] = (),
+        keep_batches: bool = False,
     ) -> DataFrame:
         """Publish rows as the whole table, and return it as stored.
 
         With ``batch``, the rows are the table after taking in that batch, which joins the record of
-        batches. Without it, the record starts afresh.
+        batches. Without it, the record starts afresh, unless ``keep_batches`` is set.
         """
         before = self.version(name)
         folder = before.next_folder()
         rows.write.parquet(self._path(name, folder), partitionBy=list(partition_by) or None)
-        batches = [*before.batches, batch] if batch else []
-        after = Version(before.number + 1, rows.schema.jsonValue(), before.comment, [folder], batches)
+        before = replace(before, batches=()) if batch is None and not keep_batches else before
+        after = before.after(batch, schema=rows.schema.jsonValue(), folders=[folder], sorted_files={})
         self._publish(name, folder, after)
-        return self._scan(name, after)
+        return self.scan(name, after)
 
     def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a table by a changed form of itself."""
@@ -108,17 +161,25 @@ class Warehouse:
             return self.replace(name, rows)
         return self.rewrite(name, lambda stored: stored.where(~covered.eqNullSafe(True)).unionByName(rows))
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to a table by column name. A named batch is added only once."""
         before = self._published(name)
-        if batch in before.batches:
+        if before.has(batch):
             return
         folder = before.next_folder()
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromJson(before.schema)])
         typed.write.parquet(self._path(name, folder))
-        batches = [*before.batches, batch] if batch else before.batches
-        after = Version(before.number + 1, before.schema, before.comment, [*before.folders, folder], batches)
-        self._publish(name, folder, after)
+        self._publish(name, folder, before.after(batch, folders=[*before.folders, folder]))
+
+    def replace_sorted(
+        self, name: str, write: Callable[[str], Mapping[str, Sequence[int]]], kept: Sequence[str], batch: Batch
+    ) -> None:
+        """Publish the ``kept`` sorted files of a table, and those that ``write`` puts in a folder, as the table."""
+        before = self._published(name)
+        folder = before.next_folder()
+        written = {f"{folder}/{file}": keys for file, keys in write(self._path(name, folder)).items()}
+        files = {file: before.sorted_files[file] for file in kept} | written
+        self._publish(name, folder, before.after(batch, folders=[], sorted_files=files))
 
     def export(self, name: str, rows: DataFrame) -> str:
         """Publish rows as delimited text with a header, and return the folder that holds the files."""
@@ -141,16 +202,14 @@ class Warehouse:
     def superseded(self, name: str) -> list[str]:
         """The folders of a table's earlier versions and failed writes, which it no longer needs."""
         version = self._published(name)
-        earlier = (folder for folder in self._folders(name) if int(folder.split("-")[0]) < version.number)
-        return [self._path(name, folder) for folder in earlier if folder not in version.folders]
+        in_use = {*version.folders, *(file.split("/")[0] for file in version.sorted_files)}
+        folders = self._files.names(self._path(name, "[0-9]*-*"))
+        earlier = (folder for folder in folders if int(folder.split("-")[0]) < version.number)
+        return [self._path(name, folder) for folder in earlier if folder not in in_use]
 
     def _path(self, name: str, folder: str) -> str:
         return f"{self.root}/{name}/{folder}"
 
-    def _folders(self, name: str) -> Iterator[str]:
-        """A table's subfolders, latest first."""
-        return self._files.names(self._path(name, "[0-9]*-*"))
-
     def _published(self, name: str) -> Version:
         version = self.version(name)
         if not version.number:
@@ -159,13 +218,5 @@ class Warehouse:
 
     def _publish(self, name: str, folder: str, version: Version) -> None:
         self._files.write_text(f"{self._path(name, folder)}/{MARKER}", json.dumps(asdict(version)))
+        self._files.write_text(self._path(name, f"_versions/{version.number}"), folder)
         log.info("published %s", self._path(name, folder))
-
-    def _scan(self, name: str, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            return empty_table(self.spark, schema)
-        # Only the first folder can be partitioned, and Spark cannot scan both layouts as one source.
-        first, *appended = (self._path(name, folder) for folder in version.folders)
-        rows = self.spark.read.schema(schema).parquet(first)
-        return rows.unionByName(self.spark.read.schema(schema).parquet(*appended)) if appended else rows

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillroll.operators import baskets, cards, cleaning
 from tillroll.operators.merging import sum_per_key
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import held, materialize
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import concurrently
-from tillroll.streaming.upkeep import LatestRows, Upkeep
+from tillroll.streaming.upkeep import LatestRows, MergingUpkeep
 
 
-class LimitAlerts(Upkeep):
+class LimitAlerts(MergingUpkeep):
     """Keeps the card holders above a percent of their limit. The state is one total per account.
 
     Each batch stores a verdict for the accounts it touches, so a refund withdraws an alert.
@@ -40,7 +40,7 @@ class LimitAlerts(Upkeep):
         return self._verdicts.read().where("alerting").drop("alerting")
 
 
-class HeavyOrders(Upkeep):
+class HeavyOrders(MergingUpkeep):
     """Matches arriving orders with arriving basket lines, whichever comes first, to find heavy orders.
 
     A join of the two streams would have to keep every line for ever. This keeps one running weight per
@@ -57,10 +57,10 @@ class HeavyOrders(Upkeep):
         self._product_weights = materialize(baskets.product_weights(product_values))
         self._is_heavy = F.col("weight_kg") >= from_kg
         self._owners = self.merged_table(
-            "order_owners", "order_id bigint, user_id bigint", lambda rows: rows.distinct()
+            "order_owners", "order_id bigint, user_id bigint", lambda rows: rows.distinct(), sorted_by="order_id"
         )
         self._weights = self.merged_table(
-            "order_weights", f"order_id bigint, weight_kg {baskets.WEIGHT}", sum_per_key("order_id")
+            "order_weights", f"order_id bigint, weight_kg {baskets.WEIGHT}", sum_per_key("order_id"), "order_id"
         )
         schema = f"order_id bigint, user_id bigint, weight_kg {baskets.WEIGHT}"
         self._flags = LatestRows(warehouse, "heavy_orders", schema, "order_id", "user_id")
@@ -72,15 +72,15 @@ class HeavyOrders(Upkeep):
     def store(self, rows: DataFrame, batch_no: int) -> None:
         concurrently(
             self.warehouse.spark,
-            lambda: self._owners.merge(baskets.order_owners(rows), str(batch_no)),
-            lambda: self._weights.merge(baskets.known_weights(rows, self._product_weights), str(batch_no)),
+            lambda: self._owners.merge(baskets.order_owners(rows), batch_no),
+            lambda: self._weights.merge(baskets.known_weights(rows, self._product_weights), batch_no),
         )
         touched = rows.select(F.coalesce("order_id", "id_o").alias("order_id"))
-        weights = self._weights.read_keys(touched, "order_id")
-        flagged = self.result().select("order_id").distinct().withColumn("was_heavy", F.lit(True))
-        concerned = weights.join(flagged, "order_id", "left").where(self._is_heavy | F.col("was_heavy"))
-        concerned = materialize(concerned.drop("was_heavy"))
-        self._flags.upsert(lookup_join(self._owners.read_keys(concerned, "order_id"), concerned, "order_id"), batch_no)
+        flags = self._flags.read_keys(touched).where(self._is_heavy)
+        flagged = flags.groupBy("order_id").agg(F.count("*").alias("flags"))
+        weights = self._weights.read_keys(touched).join(flagged, "order_id", "left")
+        with held(weights.where(self._is_heavy | F.col("flags").isNotNull()).drop("flags")) as concerned:
+            self._flags.upsert(lookup_join(self._owners.read_keys(concerned), concerned, "order_id"), batch_no)
 
     def result(self) -> DataFrame:
         return self._flags.read().where(self._is_heavy)

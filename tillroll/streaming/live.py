@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.alerts import HeavyOrders, LimitAlerts
 from tillroll.streaming.orders import BuyingSpells, DailyRevenue, ExportIngest, NewBuyerMonths, RfmScores
+from tillroll.streaming.upkeep import BATCH_BYTES
 
 JOBS = {
     job.name: job
@@ -12,16 +13,24 @@ JOBS = {
 }
 
 
-def follow(spark: SparkSession, job: str, data_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
+def follow(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Take in the files that have arrived since a streaming job last ran, and return its current result.
 
-    With ``every``, such as '5 minutes', keep doing so until the query is stopped.
+    With ``every``, such as '5 minutes', keep doing so until the query is stopped. A backlog is taken in batches of
+    about ``batch_bytes`` per input.
     """
     if job not in JOBS:
         raise ValueError(f"no streaming job is named {job!r}; there are {', '.join(JOBS)}")
     upkeep = JOBS[job].on_tables(Warehouse(spark, output_dir), data_dir)
     if every:
-        upkeep.start(data_dir, processingTime=every).awaitTermination()
+        upkeep.start(data_dir, batch_bytes, processingTime=every).awaitTermination()
     else:
-        upkeep.catch_up(data_dir)
+        upkeep.catch_up(data_dir, batch_bytes)
     return upkeep.result()

@@ -4,17 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll import milestones
+from tillroll.functions.dates import month_of
 from tillroll.functions.money import MONEY, whole_ratio
 from tillroll.operators import buyers, cleaning, new_buyers, repeat, rfm, sales
 from tillroll.operators.merging import MergedTable, sum_per_key
+from tillroll.sources.files import Files
+from tillroll.sources.literals import empty_table
 from tillroll.sources.orders import REAL_PRICES
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import held
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.warehouse import Warehouse
-from tillroll.steps import concurrently
-from tillroll.streaming.upkeep import LatestRows, Upkeep
+from tillroll.streaming.upkeep import LatestRows, MergingUpkeep, Upkeep
 
 
 def _orders(log: DataFrame) -> DataFrame:
@@ -22,61 +25,69 @@ def _orders(log: DataFrame) -> DataFrame:
 
 
 class ExportIngest(Upkeep):
-    """Types arriving export rows, appending good ones to ``accepted_orders`` and quarantining the rest."""
+    """Types arriving export rows, appending good ones to a stored table and quarantining the rest.
+
+    Both are partitions of ``export_rows``, which Spark's file sink commits together, each batch once.
+    """
 
     name = "export_ingest"
     inputs = ("order_export",)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        warehouse.ensure("accepted_orders", cleaning.ORDER_SCHEMA)
-        warehouse.ensure("quarantined_rows", f"{SCHEMAS['order_export']}, reason string")
-
     def transform(self, export: DataFrame) -> DataFrame:
-        return export
+        accepted, rejected = cleaning.split_export(export, REAL_PRICES)
+        quarantined = rejected.select(F.struct("*").alias("row"), F.lit("quarantined").alias("outcome"))
+        return accepted.withColumn("outcome", F.lit("accepted")).unionByName(quarantined, allowMissingColumns=True)
 
-    def store(self, rows: DataFrame, batch_no: int) -> None:
-        accepted, rejected = cleaning.split_export(rows, REAL_PRICES)
-        concurrently(
-            self.warehouse.spark,
-            lambda: self.warehouse.append("accepted_orders", accepted, str(batch_no)),
-            lambda: self.warehouse.append("quarantined_rows", rejected, str(batch_no)),
-        )
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy("outcome").option("path", self._folder)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read("accepted_orders")
+        return self._stored("accepted").select(*cleaning.ORDER_COLUMNS)
 
+    def quarantined(self) -> DataFrame:
+        """The rows that were refused, unchanged, each with its ``reason``."""
+        return self._stored("quarantined").select("row.*")
 
-class DailyRevenue(Upkeep):
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/export_rows"
+
+    def _stored(self, outcome: str) -> DataFrame:
+        spark = self.warehouse.spark
+        nothing = self.transform(empty_table(spark, SCHEMAS["order_export"]))
+        rows = spark.read.schema(nothing.schema).parquet(self._folder) if Files(spark).exists(self._folder) else nothing
+        return rows.where(F.col("outcome") == outcome)
+
+
+class DailyRevenue(MergingUpkeep):
     """Keeps orders and revenue per day, counting a row that is sent again only once.
 
-    A copy may come at any time, so the state has one entry per distinct order.
+    A copy may come at any time, so every distinct order is stored. A batch looks only at those with its own ids.
     """
 
     name = "daily_revenue"
     inputs = ("order_log",)
-    stateful = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        self._seen = self.merged_table("seen_orders", cleaning.ORDER_SCHEMA, lambda rows: rows, "order_id")
         schema = f"order_date date, orders bigint, revenue {MONEY}"
         self._days = MergedTable(warehouse, "daily_revenue", schema, sum_per_key("order_date"))
 
     def transform(self, log: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate folds copies before the shuffle. The current timestamp is that
-        # of the batch, so a row is new exactly when it has been seen at only one.
-        seen = _orders(log).withColumn("seen_at", F.current_timestamp())
-        sightings = seen.groupBy(*cleaning.ORDER_COLUMNS).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        return sightings.where("is_new").select("order_date", "price")
+        return _orders(log)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        self._days.merge(sales.daily_sales(rows), str(batch_no))
+        with held(rows.distinct().join(self._seen.read_keys(rows), rows.columns, "left_anti")) as unseen:
+            # The orders are stored last: until then, a repeat of the batch finds the same ones unseen.
+            self._days.merge(sales.daily_sales(unseen), batch_no)
+            self._seen.merge(unseen, batch_no)
 
     def result(self) -> DataFrame:
         return self._days.read().withColumn("mean_order", whole_ratio("revenue", "orders"))
 
 
-class RfmScores(Upkeep):
+class RfmScores(MergingUpkeep):
     """Keeps every buyer's RFM code and status as of a date. The state is one row of totals per buyer."""
 
     name = "rfm_scores"
@@ -102,7 +113,7 @@ class RfmScores(Upkeep):
         return self._scores.read()
 
 
-class NewBuyerMonths(Upkeep):
+class NewBuyerMonths(MergingUpkeep):
     """Keeps monthly figures of all and of new buyers, revising them when a late order moves a first month.
 
     A batch replaces what its own buyers contribute, so other buyers are never aggregated again.
@@ -117,6 +128,7 @@ class NewBuyerMonths(Upkeep):
             "buyer_months",
             f"user_id bigint, month_start date, orders bigint, revenue {MONEY}",
             sum_per_key("user_id", "month_start"),
+            sorted_by="user_id",
         )
         self._months = MergedTable(
             warehouse,
@@ -130,23 +142,22 @@ class NewBuyerMonths(Upkeep):
         return _orders(log)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        arrived = buyers.buyer_months(rows).select("user_id", "month_start", "orders", "revenue")
-        arrived = materialize(arrived, self.warehouse.spark)
-        known = self._buyers.read_keys(arrived, "user_id")
-        before, after = (
-            new_buyers.new_buyer_months(buyers.with_first_month(months))
-            for months in (known, self._buyers.fold(known.unionByName(arrived)))
-        )
-        withdrawn = before.withColumns({name: -F.col(name) for name in before.columns[1:]})
-        # The buyers are stored last: until then, a repeat of the batch works out the same change.
-        self._months.merge(after.unionByName(withdrawn), str(batch_no))
-        self._buyers.merge(arrived, str(batch_no))
+        with held(buyers.per_buyer_period(rows, "month_start", month_of("order_date"))) as arrived:
+            known = self._buyers.read_keys(arrived)
+            before, after = (
+                new_buyers.new_buyer_months(buyers.with_first_month(months))
+                for months in (known, self._buyers.fold(known.unionByName(arrived)))
+            )
+            withdrawn = before.withColumns({name: -F.col(name) for name in before.columns[1:]})
+            # The buyers are stored last: until then, a repeat of the batch works out the same change.
+            self._months.merge(after.unionByName(withdrawn), batch_no)
+            self._buyers.merge(arrived, batch_no)
 
     def result(self) -> DataFrame:
         return self._months.read()
 
 
-class BuyingSpells(Upkeep):
+class BuyingSpells(MergingUpkeep):
     """Keeps each buyer's spells of activity. A late order can lengthen a spell or join two.
 
     A buyer's spells are stored in one row. They lie months apart, so there are few however much is bought.
@@ -165,7 +176,7 @@ class BuyingSpells(Upkeep):
         return _orders(log)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        known = self._buyers.read_keys(rows, "user_id").select("user_id", F.inline("spells"))
+        known = self._buyers.read_keys(rows).select("user_id", F.inline("spells"))
         arrived = repeat.spell_pieces(rows, self._max_silence_days)
         spells = repeat.join_spells(known.unionByName(arrived), self._max_silence_days)
         spell = F.struct("first_date", "last_date", "orders", "revenue")

@@ -1,24 +1,28 @@
 """What all streaming jobs share: following input folders, and storing each micro-batch exactly once.
 
 Spark's checkpoint decides which files make up a batch, and repeats a batch that was cut short. Every stored
-table records the batches it has taken in, so a repeat changes nothing. There are no watermarks: a row counts
+table records the last batch it has taken in, so a repeat changes nothing. There are no watermarks: a row counts
 however late it comes.
 """
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.operators.merging import Fold, MergedTable, greatest_per_key
-from tillroll.sources.scratch import materialize
+from tillroll.session import STATE_STORE
+from tillroll.sources.scratch import held
 from tillroll.sources.tables import read_tables, stream_table
 from tillroll.sources.warehouse import Warehouse
 
-# A stored table takes this many batches as appended changes before it is rewritten.
+# A stored table takes this many batches as appended changes before the files that they touch are rewritten.
 PENDING_BATCHES = 16
+# A backlog is worked off in batches of about this much of each input.
+BATCH_BYTES = 64 << 30
 
 
 class LatestRows:
@@ -26,19 +30,19 @@ class LatestRows:
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, *keys: str):
         fold = greatest_per_key(*keys, by=["batch_no"])
-        self._table = MergedTable(warehouse, name, f"{schema}, batch_no bigint", fold, PENDING_BATCHES)
+        self._table = MergedTable(warehouse, name, f"{schema}, batch_no bigint", fold, keys[0], PENDING_BATCHES)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch with one row per key, unless it is stored already."""
-        self._table.merge(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), str(batch_no))
+        self._table.merge(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
 
     def read(self) -> DataFrame:
         """Every key's current row."""
         return self._table.read().drop("batch_no")
 
-    def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
-        """The current rows for the values of a key column that occur in ``keys``."""
-        return self._table.read_keys(keys, key).drop("batch_no")
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows for the values of the first key column that occur in ``keys``."""
+        return self._table.read_keys(keys).drop("batch_no")
 
 
 class Upkeep(ABC):
@@ -48,8 +52,6 @@ class Upkeep(ABC):
     inputs: ClassVar[tuple[str, ...]]
     # The tables that stand still, which the constructor takes after the warehouse.
     lookups: ClassVar[tuple[str, ...]] = ()
-    # Whether :meth:`transform` aggregates in Spark's state store and emits the groups that changed.
-    stateful: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -64,32 +66,46 @@ class Upkeep(ABC):
         """The streaming part of the work, on one stream per input."""
 
     @abstractmethod
-    def store(self, rows: DataFrame, batch_no: int) -> None:
-        """Bring the stored tables up to date with one batch. May be called again for the same batch."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the transformed stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result over everything stored so far."""
 
-    def start(self, data_dir: str, **trigger: object) -> StreamingQuery:
+    def start(self, data_dir: str, batch_bytes: int = BATCH_BYTES, **trigger: object) -> StreamingQuery:
         """Follow the input folders under ``data_dir``, resuming from where an earlier query stopped."""
-        streams = (stream_table(self.warehouse.spark, data_dir, name) for name in self.inputs)
-        writer = (
-            self.transform(*streams)
-            .writeStream.outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-            .foreachBatch(self._take)
-        )
+        spark = self.warehouse.spark
+        for setting, value in STATE_STORE.items():
+            spark.conf.set(setting, spark.conf.get(setting, value))
+        streams = (stream_table(spark, data_dir, name, batch_bytes) for name in self.inputs)
+        writer = self.sink(self.transform(*streams).writeStream)
+        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, data_dir: str) -> None:
+    def catch_up(self, data_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Take in the files that have arrived since the last run, then stop."""
-        self.start(data_dir, availableNow=True).awaitTermination()
+        self.start(data_dir, batch_bytes, availableNow=True).awaitTermination()
+
+
+class MergingUpkeep(Upkeep):
+    """A job that merges each batch into stored tables."""
+
+    # Whether :meth:`transform` aggregates in Spark's state store and emits the groups that changed.
+    stateful: ClassVar[bool] = False
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch_no: int) -> None:
+        """Bring the stored tables up to date with one batch. May be called again for the same batch."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update" if self.stateful else "append").foreachBatch(self._take)
 
-    def merged_table(self, name: str, schema: str, fold: Fold) -> MergedTable:
-        """A table of this job's warehouse that is too large to rewrite for every batch."""
-        return MergedTable(self.warehouse, name, schema, fold, PENDING_BATCHES)
+    def merged_table(self, name: str, schema: str, fold: Fold, sorted_by: str) -> MergedTable:
+        """A table of this job's warehouse that is too large to read or rewrite for every batch."""
+        return MergedTable(self.warehouse, name, schema, fold, sorted_by, PENDING_BATCHES)
 
     def _take(self, rows: DataFrame, batch_no: int) -> None:
         # State is committed by reading a batch, so that must happen once and whole, even for a repeat.
-        self.store(materialize(rows, self.warehouse.spark) if self.stateful else rows, batch_no)
+        with held(rows) if self.stateful else nullcontext(rows) as batch:
+            self.store(batch, batch_no)
