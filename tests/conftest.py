@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -34,16 +35,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables at about 32,000 logged orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
     """The sample tables at about 320,000 logged orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +70,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A block in which the work is stopped once a table has taken in a batch, before that is published."""
+    publish = Warehouse._publish
+
+    @contextmanager
+    def stopping(table: str):
+        def publish_or_stop(self, name, folder, version):
+            if name == table and version.batches:
+                raise InterruptedError
+            publish(self, name, folder, version)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Warehouse, "_publish", publish_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan small inputs as large ones are planned: no automatic broadcast, no merging of partitions."""

@@ -161,8 +161,46 @@ def _travel_tables(dice: _Dice) -> dict[str, list]:
     }
 
 
+def _travel_extras(dice: _Dice) -> dict[str, list]:
+    """The small tables of the travel schema, and requests to change or delete rows."""
+
+    def rows(table: str, count: int, **ranges: int) -> list[dict]:
+        return [
+            {"table_name": table, "id": number, "name": "x"}
+            | {name: dice.pick(dice.randrange(top), [-1, 999], 0.1) for name, top in ranges.items()}
+            for number in range(count)
+        ]
+
+    sizes = {"channels": 8, "countries": 5, "airports": 5, "payment_methods": 3, "bonus_programs": 3, "cities": 8}
+    sizes |= {"food_types": 4, "room_counts": 3, "tours": 4, "photos": 3}
+    lookups = [row for table, count in sizes.items() for row in rows(table, count)]
+    lookups += rows("room_types", 4, number_of_rooms=3) + rows("tour_photos", 5, id_photo_bank=3, id_tour=4)
+    lookups += rows("country_airports", 2, id_countries=5, id_airport_name=5)
+    lookups += rows("transfers", 1, transfer_in_the_country=5, transfer_in_the_airport=5)
+    lookups += [{"table_name": "cities", "id": odd} for odd in (None, 2**31)] + [{"table_name": "Channels", "id": 99}]
+    links = rows("traveller_groups", 6, id_group=4) + rows("group_members", 25, id_group=4, id_client=60)
+    links += rows("ticket_payments", 40, id_ticket=300, id_payment_methods=3)
+    links += rows("ticket_bonuses", 40, id_ticket=300, id_bonus_program=3)
+
+    sizes |= {"travellers": 120, "hotels": 40, "room_types": 4}
+    changes = [
+        (number, dice.pick(table, [f"{table} ", "tickets"], 0.05), dice.pick(dice.randrange(sizes[table]), [-1, 999]),
+         dice.pick(1000 + dice.randrange(80), [1, -5, 2**31 - 1, 2**31, 2**32 - 1, 2**32, -(2**31) - 1], 0.4))
+        for number, table in enumerate(dice.choices([*sizes, *["travellers"] * 6], k=200))
+    ]
+    deletes = [
+        (number, table, dice.pick(dice.randrange(120), [999]))
+        for number, table in enumerate(dice.choices(["travellers", "travellers", "tickets", "Tickets", None], k=60))
+    ]
+    tables = {"travel_lookups": lookups, "travel_links": links, "travel_id_changes": changes, "travel_deletes": deletes}
+    return {name: dice.with_copies(table) for name, table in tables.items()}
+
+
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     """Write all input tables to a folder, the same for the same seed."""
     dice = _Dice(seed)
     tables = _order_tables(dice) | _card_tables(dice) | _basket_tables(dice) | _travel_tables(dice)
+    tables |= _travel_extras(dice)
+    posted_again = [(-number, *row[1:]) for number, row in enumerate(tables["card_transactions"][:40], start=1000)]
+    tables["card_transactions"] += posted_again
     return write_tables(folder, **tables)

@@ -1,5 +1,6 @@
 """Cleaning, row changes and outlier search on hand-made rows."""
 
+import math
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.rows import day, frame, mapping, orders_of, tuples, write_tables
 from tillroll.operators import changes, cleaning, outliers, profiling, sales
 from tillroll.operators.cleaning import PriceBand
-from tillroll.plans.cleanup import log_without_dearest
+from tillroll.plans.cleanup import archive_without_zero_dates, log_without_dearest
+from tillroll.plans.inspection import dearest_archive_rows, placeholder_export_rows
 
 
 def test_price_limits_are_inclusive_and_fixes_come_first(spark):
@@ -37,9 +39,21 @@ def test_exactly_one_copy_of_the_dearest_order_goes(spark, tmp_path):
     assert tuples(log_without_dearest(spark, folder), "order_id") == [(1,), (1,), (2,)]
 
 
-def test_deleting_too_many_top_rows_is_refused(spark):
-    with pytest.raises(ValueError):
-        changes.delete_top(spark.range(1), ["id"], changes.MAX_TOP_ROWS + 1, F.col("id"))
+def test_any_number_of_top_rows_can_be_deleted(spark, cluster_like):
+    assert tuples(changes.delete_top(spark.range(20_003), [F.desc("id")], 20_000)) == [(0,), (1,), (2,)]
+
+
+def test_placeholders_are_recognised_between_spaces(spark, tmp_path):
+    export = [(1, 1, " 0,5", "01.02.2016"), (2, 1, "10,5", "01.02.2016")]
+    folder = write_tables(tmp_path, order_export=export, order_archive=[(1, 1, 0.0, " 00.00.0000 "), (2, 1, 0.0, None)])
+    assert tuples(placeholder_export_rows(spark, folder), "id_o") == [(1,)]
+    assert tuples(archive_without_zero_dates(spark, folder), "id_o") == [(2,)]
+
+
+def test_a_price_too_large_to_be_typed_is_the_dearest(spark, tmp_path):
+    prices = [500.0, None, math.nan, 1e17, -3.0]
+    folder = write_tables(tmp_path, order_archive=[(n, 1, price, "01.02.2016") for n, price in enumerate(prices)])
+    assert [row.order_id for row in dearest_archive_rows(spark, folder).collect()] == [3, 0, 4, 2, 1]
 
 
 def test_a_null_condition_neither_deletes_nor_updates(spark):

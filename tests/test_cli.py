@@ -8,7 +8,7 @@ from tillroll import cli
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return write_tables(tmp_path / "tables", order_log=[(1, 7, 500, "2017-03-01")])
+    return write_tables(tmp_path / "tables", order_log=[(1, 7, 500, "2017-03-01"), (2, 7, 60, "2017-03-01")])
 
 
 def test_help_lists_every_command(capsys):
@@ -38,3 +38,31 @@ def test_a_job_writes_to_the_given_folders(spark, folder, warehouse, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["cohort_revenue_job", "--data-dir", folder, "--output-dir", warehouse.root, "--to-parquet", result])
     assert tuples(spark.read.parquet(result)) == tuples(warehouse.read("cohort_revenue")) == [("201703", "201703", 500)]
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "before", "after"),
+    [
+        ("rfm_report_job", "--fair-recency-days 400", "LOST", "REGULAR"),
+        ("rfm_scores", "--vip-codes 333,111", "LOST", "VIP"),
+        ("lifecycle_segments", "--new-days 200", "lost", "new"),
+        ("cohort_revenue", "--min-price 10", "500.00", "560.00"),
+        ("next_month_forecast --month 2017-04-01", "--uplift 0.5", "NULL", "22500.00"),
+    ],
+)
+def test_thresholds_move_the_result(folder, capsys, command, options, before, after):
+    cli.main([*command.split(), "--data-dir", folder])
+    shown = capsys.readouterr().out
+    assert before in shown and after not in shown
+    cli.main([*command.split(), "--data-dir", folder, *options.split()])
+    assert after in capsys.readouterr().out
+
+
+def test_archive_files_get_only_the_corrections_that_are_asked_for(spark, warehouse, tmp_path):
+    file = tmp_path / "archive.csv"
+    file.write_text("id_o;user_id;price;o_date\r\n1155915;7;-5;01.02.2016\r\n2;7;-5;01.02.2016")
+    command = ["repair_archive_files", "--text-path", str(file), "--output-dir", warehouse.root]
+    cli.main([*command, "--price-fixes", "2=700"])
+    assert tuples(warehouse.read("archive"), "order_id", "price") == [(2, 700)]
+    with pytest.raises(SystemExit, match="all of the --gap options"):
+        cli.main([*command, "--gap-first", "2018-12-28"])

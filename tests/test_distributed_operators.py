@@ -40,6 +40,13 @@ def test_salted_join_equals_the_plain_join(spark, cluster_like, skewed, how):
     assert tuples(skew.lookup_join(skewed, lookup, "key", how)) == tuples(skewed.join(lookup, "key", how))
 
 
+def test_salted_join_takes_keys_of_another_width_and_structs(spark, cluster_like, skewed):
+    lookup = frame(spark, "key bigint, label string", [(7, "a"), (2**40, "b")])
+    assert skew.lookup_join(skewed.select(F.col("key").cast("int")), lookup, "key").count() == ROWS // 3
+    wrapped = (rows.withColumn("key", F.struct("key")) for rows in (skewed, lookup))
+    assert skew.lookup_join(*wrapped, "key").count() == ROWS // 3
+
+
 def test_salted_join_spreads_copies_and_nulls(spark, cluster_like, skewed):
     lookup = spark.range(ROWS).select(F.col("id").alias("key"), "id")
     assert largest_partition_share(skewed.join(lookup, "key", "left")) > 1 / 3
@@ -71,9 +78,10 @@ def test_identical_rows_are_not_sorted_in_one_task(spark, cluster_like):
 
 @pytest.mark.parametrize("count", [3, 10, 27])
 def test_equal_groups_match_ntile(spark, cluster_like, count):
-    rows = spark.range(count)
-    expected = rows.withColumn("group", F.ntile(10).over(Window.orderBy(F.desc("id"))))
-    assert tuples(ranking.equal_groups(rows, [F.desc("id")], 10, "group")) == tuples(expected)
+    rows = spark.range(count).select(F.floor(F.sqrt("id")).alias("n"))
+    tiles = rows.withColumn("group", F.ntile(10).over(Window.orderBy(F.desc("n"))))
+    expected = tiles.groupBy("group").agg(F.count("*"), F.sum("n"), F.min("n"), F.max("n"))
+    assert tuples(ranking.equal_groups(rows, "n", 10, descending=True)) == tuples(expected)
 
 
 def test_running_totals_carry_over_slices(spark, cluster_like):

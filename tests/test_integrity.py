@@ -5,14 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, mapping, tuples
+from tests.rows import frame, mapping, tuples, write_tables
 from tillroll.integrity import cascades, checks, generated
 from tillroll.integrity.admission import VERDICT
 from tillroll.integrity.database import Database
 from tillroll.integrity.schema import Field, ForeignKey, Table, generations, schema_of
 from tillroll.integrity.travel_schema import PERSONAL_COLUMNS, TRAVEL_SCHEMA, TRAVELLERS
 from tillroll.jobs.travel import enforce_travel_schema
-from tillroll.steps import CheckFailed
+from tillroll.plans.travel import departures_so_far
 
 NOW = datetime(2018, 4, 1)
 PHONE = 70000000000
@@ -98,10 +98,24 @@ def test_updates_stamp_real_changes_and_cannot_take_anothers_key(spark, people):
     people.update("travellers", frame(spark, CONTACTS, [(5, "B", PHONE + 1, None), (99, "X", PHONE, None)]))
     stored = tuples(people["travellers"], "traveller_id", "firstname", "phone", "updated_at")
     assert stored == [(1, "a", PHONE + 1, NOW), (5, "B", PHONE + 2, None)]
-    assert mapping(people.rejected("travellers"), "traveller_id", VERDICT) == {5: "phone:unique"}
+    refused = mapping(people.rejected("travellers"), "traveller_id", VERDICT)
+    assert refused == {5: "phone:unique", 99: "traveller_id:unknown"}
     assert people["travellers"].schema["phone"].metadata["comment"] == "Phone number"
 
 
+def test_every_edit_is_judged_and_a_valid_one_survives_a_later_invalid_one(spark, people):
+    log = [(1, "C", PHONE + 3), (1, "C", PHONE + 3), (5, "B", PHONE + 3)]
+    log += [(1, None, PHONE + 3), (1, "D", 7), (9, "E", 1)]
+    schema = "traveller_id bigint, firstname string, phone bigint, turn int"
+    judged = people.update("travellers", frame(spark, schema, [(*edit, n) for n, edit in enumerate(log)] * 2), ["turn"])
+    assert [outcome for _, outcome in tuples(judged, "turn", "outcome")] == [
+        *("applied", "unchanged", "phone:unique"),
+        *("firstname:required", "phone:pattern", "traveller_id:unknown"),
+    ]
+    stored = tuples(people["travellers"], "firstname", "phone", "email", "updated_at")
+    assert stored == [("B", PHONE + 2, None, None), ("C", PHONE + 3, "a@x.org", NOW)]
+
+
 def test_the_stamp_is_that_of_the_last_edit_that_changed_something(spark):
     names_in_turn = {1: "AAA", 2: "BBB", 3: "ABAA", 4: "BCBB", 5: "", 6: "AAB"}
     stored = frame(spark, "travellers", [{"traveller_id": n, "firstname": "A"} for n in names_in_turn])
@@ -136,14 +150,28 @@ def test_changed_ids_reach_children_or_are_blocked_by_them(spark, warehouse, cha
     database.load(chain)
     assert mapping(database.rejected("tickets"), "id", VERDICT) == {900: "parent:foreign_key"}
 
-    database.change_ids("hotels", frame(spark, "old_id int, new_id int", [(20, 21)]))
-    screened = database.change_ids("tickets", frame(spark, "old_id int, new_id int", [(200, 7), (201, 8)]))
-    assert mapping(screened, "old_id", "outcome") == {200: "blocked", 201: "changed"}
+    requests = [(1, "hotels", 20, 21), (2, "tickets", 200, 7), (3, "tickets", 201, 8), (4, "hotels", 10, 40)]
+    judged = database.change_ids(frame(spark, "travel_id_changes", requests), "spring")
+    assert mapping(judged, "old_id", "outcome") == {20: "changed", 200: "blocked", 201: "changed", 10: "taken"}
     database.delete("cities", F.col("id") != 2)
     assert tuples(database["tickets"]) == [(8, 21), (200, 21)]
     assert database.audit().isEmpty()
-    with pytest.raises(CheckFailed):
-        database.change_ids("hotels", frame(spark, "old_id int, new_id int", [(21, 40)]))
+
+
+@pytest.mark.parametrize("table", ["id_changes", "food_types", "hotels"])
+def test_id_changes_keep_every_rule_and_survive_a_stop(spark, warehouse, stop_before, table):
+    database = Database(warehouse, schema_of(TRAVEL_SCHEMA["food_types"], TRAVEL_SCHEMA["hotels"]))
+    hotels = frame(spark, "hotels", [{"hotel_id": n, "food_type": n, "room_types": 1} for n in (1, 2)])
+    meals = frame(spark, "id bigint, name string, description string", [{"id": 1}, {"id": 2}])
+    database.adopt({"food_types": meals, "hotels": hotels})
+    changes = [(1, "food_types", 1, -5), (2, "food_types", 2, 3), (3, "food_types", 3, 4)]
+    requests = frame(spark, "travel_id_changes", changes)
+    with stop_before(table):
+        database.change_ids(requests, "spring")
+    judged = database.change_ids(requests, "spring")
+    assert mapping(judged, "old_id", "outcome") == {1: "range", 2: "changed", 3: "unknown"}
+    assert tuples(database["hotels"], "food_type") == tuples(database["food_types"], "id") == [(1,), (3,)]
+    assert database.audit().isEmpty()
 
 
 def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, warehouse):
@@ -154,7 +182,7 @@ def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, wareh
     trips = [trip | {"ticket_id": n, "client_id": 1, "hotel": n} for n in (1, 2, 3)]
     initial = {
         **{name: table("id", (1,)) for name in ("countries", "airports", "food_types")},
-        "room_counts": table("number_of_rooms", (1,), (2,)),
+        "room_counts": table("id", (1,), (2,)),
         "room_types": table("id number_of_rooms", (1, 1), (2, 2), (-3, 2)),
         "hotels": table("hotel_id food_type room_types", (1, 1, 1), (2, 1, 2)),
         "travellers": frame(spark, CONTACTS, [(1, "A", PHONE, None)]),
@@ -163,15 +191,18 @@ def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, wareh
     }
     edit = {"edited_at": NOW, "firstname": "B", "phone": PHONE}
     edits = frame(spark, "traveller_edits", [edit | {"edit_id": 1}, edit | {"edit_id": 2, "traveller_id": 1}])
-    id_maps, deletes = {"countries": table("old_id new_id", (1, 7))}, {"room_counts": F.lit(True)}
+    id_changes = frame(spark, "travel_id_changes", [(1, "countries", 1, 7)])
+    deletes = frame(spark, "travel_deletes", [(n, "room_counts", n) for n in (1, 2, 3)] + [(4, "Hotels", 1)])
 
-    journal = enforce_travel_schema(warehouse, initial, edits, id_maps, deletes, NOW)
+    journal = enforce_travel_schema(warehouse, initial, edits, id_changes, deletes, NOW)
     assert tuples(journal.where("operation != 'load' OR outcome != 'accepted'")) == [
         ("change_ids", "countries", "changed", 1),
+        ("delete", "Hotels", "unknown", 1),
         ("delete_room_counts", "hotels", "deleted", 1),
         ("delete_room_counts", "hotels", "kept", 1),
         ("delete_room_counts", "room_counts", "blocked", 1),
         ("delete_room_counts", "room_counts", "deleted", 1),
+        ("delete_room_counts", "room_counts", "unknown", 1),
         ("delete_room_counts", "room_types", "deleted", 1),
         ("delete_room_counts", "room_types", "kept", 1),
         ("delete_room_counts", "tickets", "blocking", 1),
@@ -179,7 +210,7 @@ def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, wareh
         ("insert", "travellers", "phone:unique", 1),
         ("load", "room_types", "id:range", 1),
         ("load", "tickets", "hotel:foreign_key", 1),
-        ("update", "travellers", "accepted", 1),
+        ("update", "travellers", "applied", 1),
     ]
     assert tuples(warehouse.read("tickets"), "ticket_id", "id_countries", "ticket_issue_date") == [(2, 7, NOW)]
 
@@ -191,3 +222,9 @@ def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, wareh
 def test_colliding_ids_are_found(spark, chain, entries, colliding):
     id_map = frame(spark, "old_id int, new_id int", entries)
     assert tuples(cascades.id_collisions(CHAIN, chain, "hotels", id_map)) == [(colliding,)]
+
+
+def test_the_clock_tells_departed_flights_from_later_ones(spark, tmp_path):
+    flights = [{"ticket_id": n, "id_countries": 1, "date_and_time_of_flight": datetime(2018, 4, n)} for n in (1, 2, 3)]
+    report = departures_so_far(spark, write_tables(tmp_path, tickets=flights), now=datetime(2018, 4, 2))
+    assert tuples(report) == [(1, False, 1), (1, True, 2)]

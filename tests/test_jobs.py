@@ -1,19 +1,34 @@
 """What jobs leave in their output folder, and what happens when they are stopped or run again."""
 
 import csv
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, run_sql, sql_of
 from tests.rows import frame, mapping, tuples, write_tables
-from tillroll.jobs import archive, cards, forecasts, order_export, order_log, reporting_run, segments, travel
-from tillroll.operators import lifecycle, rfm
+from tillroll.integrity.database import Database
+from tillroll.integrity.travel_schema import TRAVEL_SCHEMA
+from tillroll.jobs import (
+    archive,
+    cards,
+    forecasts,
+    order_export,
+    order_log,
+    published_reports,
+    reporting_run,
+    segments,
+    travel,
+)
+from tillroll.operators import lifecycle, profiling, rfm
 from tillroll.operators.cleaning import ORDER_SCHEMA
-from tillroll.plans import cards_sql, cleanup_sql, forecasts_sql, quality_sql, segments_sql
+from tillroll.plans import cards_sql, cleanup_sql, forecasts_sql, inspection_sql, quality_sql, segments_sql
+from tillroll.sources.orders import Retail
 from tillroll.sources.tables import read_table
+from tillroll.sources.travel import read_travel_tables
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import CheckFailed, concurrently
 
@@ -79,13 +94,73 @@ def test_a_reused_delivery_folder_is_merged_again_only_with_new_files(spark, war
 def test_each_increment_is_recorded_once_and_overlaps_are_refused(run, warehouse):
     totals = run(order_log.incremental_user_totals)
     version = warehouse.version("user_totals")
-    assert len(version.batches) == 4 and version.batches[1:3] == ["2017-10-01..2017-10-31", "2017-11-01..2017-11-30"]
+    spans = [batch.split()[0] for batch in version.batches]
+    assert len(spans) == 4 and spans[1:3] == ["2017-10-01..2017-10-31", "2017-11-01..2017-11-30"]
     assert run(order_log.add_to_user_totals, start=date(2017, 11, 1), end=date(2017, 11, 30)) == totals
     with pytest.raises(CheckFailed):
         run(order_log.add_to_user_totals, start=date(2017, 11, 30), end=date(2017, 11, 30))
     assert warehouse.version("user_totals") == version
 
 
+def test_other_orders_for_an_applied_span_are_refused(spark, warehouse, tmp_path):
+    first, late = (write_tables(tmp_path / str(n), order_log=[(n, 5, 900, "2017-01-31")]) for n in (1, 2))
+    order_log.add_to_user_totals(spark, first, warehouse.root)
+    with pytest.raises(CheckFailed, match="other orders"):
+        order_log.add_to_user_totals(spark, late, warehouse.root)
+
+
+def test_gap_job_exports_the_statistics_of_its_gaps(run, warehouse):
+    gaps = [days for _, days in run(order_export.second_order_gap_job)]
+    (statistics,) = exported(warehouse, "second_order_statistics")
+    expected = [len(gaps), min(gaps), max(gaps), sum(gaps) / len(gaps)]
+    assert list(map(float, statistics.values())) == pytest.approx(expected)
+
+
+def test_cohort_job_exports_its_cells_in_order(run, warehouse):
+    cells = run(segments.cohort_revenue_job)
+    assert [tuple(row.values()) for row in exported(warehouse, "cohort_revenue")] == [tuple(map(str, c)) for c in cells]
+
+
+def test_edits_of_unknown_travellers_are_set_aside(run, warehouse, odd_data_dir):
+    run(travel.traveller_edit_merge)
+    unknown = "SELECT * FROM traveller_edits WHERE traveller_id = 999"
+    assert_matches_sql(warehouse.read("edits_of_unknown_travellers"), unknown, odd_data_dir)
+
+
+def test_trimming_publishes_the_orders_that_remain(spark, warehouse, tmp_path):
+    usual = [(n, 1, 1000 + n, "2017-01-01") for n in range(50)]
+    log = [*usual, (98, 1, 10**9, "2017-01-01"), (99, 1, 0, "2017-01-01")]
+    folder = write_tables(tmp_path / "tables", order_log=log)
+    order_log.iterative_price_trimming(spark, folder, warehouse.root)
+    assert tuples(warehouse.read("trimmed_orders"), "order_id") == [(n,) for n in range(50)]
+
+
+def test_the_win_back_list_grows_by_each_date_once(run):
+    march = run(segments.win_back_list, as_of=date(2017, 3, 31))
+    both = run(segments.win_back_list)
+    assert march and both[: len(march)] == march and {row[0] for row in both[len(march) :]} == {date(2017, 6, 30)}
+    assert run(segments.win_back_list, as_of=date(2017, 3, 31)) == both
+
+
+def test_jobs_give_the_same_rows_from_the_published_clean_table(spark, run, warehouse, odd_data_dir):
+    run(order_log.order_log_cleanup_job)
+    published = Retail(clean_dir=warehouse.root)
+    on_segments = (segments.rfm_report_job, segments.cohort_revenue_job, segments.lifecycle_map_job)
+    for job in (*on_segments, forecasts.next_month_forecast_job):
+        assert_matches_sql(job(spark, "nowhere", retail=published), sql_of(job), odd_data_dir)
+
+
+def test_reports_are_written_from_a_table_that_sql_can_name(spark, run, warehouse, odd_data_dir):
+    buyers = len(run(published_reports.published_reports_job))
+    assert_matches_sql(spark.sql("SELECT * FROM clean_orders"), cleanup_sql.LOG_WITHOUT_BULK_ACCOUNTS, odd_data_dir)
+    assert_matches_sql(warehouse.read("cohort_revenue"), segments_sql.COHORT_REVENUE, odd_data_dir)
+    for name in ("rfm_report", "lifecycle_counts"):
+        assert sum(n for (n,) in tuples(warehouse.read(name), "users")) == buyers
+    (may,) = warehouse.read("next_month_forecast").collect()
+    raised = (may.light_revenue + may.frequent_revenue) * Decimal("1.635")
+    assert may.forecast == pytest.approx(raised, abs=Decimal("0.005"))
+
+
 def test_rfm_export_is_sorted_by_status_share_then_user_share(run, warehouse):
     codes = run(segments.rfm_report_job)
     report = exported(warehouse, "rfm_report")
@@ -112,11 +187,14 @@ def test_overlapping_lifecycle_runs_leave_each_snapshot_once(spark, run, warehou
     assert all(spark.table(f"{name}_users").count() == june.get(name, 0) for name in lifecycle.SEGMENTS)
 
 
-def test_the_estimate_is_appended_once_after_a_rerun(run, warehouse):
+def test_the_estimate_is_appended_once_after_a_rerun(run, warehouse, odd_data_dir):
     first, second = run(archive.archive_repair_job), run(archive.archive_repair_job)
     assert first == second
     assert [row[:2] for row in second if row[-1]] == [(10985369, 9900290)]
     assert {row["o_date"].strip() for row in exported(warehouse, "zero_date_rows")} == {"00.00.0000"}
+    incomplete = run_sql(inspection_sql.INCOMPLETE_ARCHIVE_ROWS, odd_data_dir)
+    assert len(exported(warehouse, "blank_rows")) == incomplete.num_rows
+    assert exported(warehouse, "order_id_audit")[0]["ids_unique"] == "false"
 
 
 def test_new_buyer_statistics_have_two_rows_per_month_after_a_rerun(run, warehouse):
@@ -146,10 +224,74 @@ def test_card_job_exports_alerts_and_reports_unknown_accounts(run, warehouse, od
     assert [row["rule"] for row in exported(warehouse, "key_audit")] == ["foreign_key"]
 
 
-def test_card_tables_are_declared_with_comments_and_refuse_orphans(run, warehouse, odd_data_dir):
+SOUND_TRANSACTIONS = """
+SELECT * FROM card_transactions SEMI JOIN card_accounts USING (id_client)
+WHERE id_client >= 0 AND id_transaction >= 0"""
+
+
+def test_card_tables_are_declared_with_comments_and_refuse_orphans_and_negative_ids(spark, run, odd_data_dir):
     assert all(comment for _, _, _, _, comment, *_ in run(cards.create_card_tables))
-    known = "SELECT * FROM card_transactions SEMI JOIN card_accounts USING (id_client)"
-    assert_matches_sql(warehouse.read("card_transactions"), known, odd_data_dir)
+    assert "loaded_card_accounts" in {table.name for table in spark.catalog.listTables()}
+    assert_matches_sql(spark.sql("SELECT * FROM loaded_card_transactions"), SOUND_TRANSACTIONS, odd_data_dir)
+
+
+def test_feed_audit_publishes_sound_rows_and_quarantines_the_rest(spark, run, warehouse, odd_data_dir):
+    findings = run(cards.card_feed_audit_job)
+    assert_matches_sql(spark.sql("SELECT * FROM audited_card_transactions"), SOUND_TRANSACTIONS, odd_data_dir)
+    for name in ("card_accounts", "card_transactions"):
+        quarantine = warehouse.read(f"{name}_rejected").collect()
+        refused = {(name, row[0], finding, True) for row in quarantine for finding in row.findings}
+        assert refused == {row for row in findings if row[0] == name and row[3]}
+
+
+def test_renumbering_writes_both_card_tables(spark, warehouse):
+    accounts = frame(spark, "card_accounts", [(1, 0), (2, 500)])
+    transactions = frame(spark, "card_transactions", [(10, 1, 0, 0, 5), (11, 2, 0, 0, 6)])
+    id_map = frame(spark, "old_id int, new_id int", [(1, 3)])
+    written = cards.renumber_accounts(warehouse, accounts, transactions, id_map)
+    assert tuples(warehouse.read("card_accounts")) == [(2, 500), (3, 0)]
+    assert tuples(written, "id_transaction", "id_client", "old_id_client") == [(10, 3, 1), (11, 2, 2)]
+
+
+def test_screening_applies_quarantines_and_counts_every_update(run, warehouse):
+    journal = run(travel.traveller_edit_screening_job)
+    counts = {row["outcome"]: int(row["count"]) for row in exported(warehouse, "edit_counts")}
+    assert counts == Counter(row[2] for row in journal)
+    refused = [row[:3] for row in journal if row[2] not in ("applied", "unchanged")]
+    assert tuples(warehouse.read("refused_edits"), "edit_id", "traveller_id", "outcome") == refused
+    assert warehouse.read("travellers").count() == 122
+
+
+def test_id_change_job_finishes_after_a_stop_with_every_row_kept(spark, run, warehouse, odd_data_dir, stop_before):
+    with stop_before("tickets"):
+        run(travel.travel_id_change_job)
+    outcomes = run(travel.travel_id_change_job)
+    assert outcomes == tuples(spark.createDataFrame(run_sql(sql_of(travel.travel_id_change_job), odd_data_dir)))
+    assert sum(int(row["count"]) for row in exported(warehouse, "id_change_counts")) == len(outcomes)
+    changed = warehouse.read("id_changes").where("table_name = 'travellers' AND outcome = 'changed'")
+    new_ids = mapping(changed, "old_id", "new_id")
+    for name, column in [("travellers", "traveller_id"), ("tickets", "client_id")]:
+        expected = Counter(new_ids.get(old, old) for (old,) in tuples(read_table(spark, odd_data_dir, name), column))
+        assert new_ids and Counter(new for (new,) in tuples(warehouse.read(name), column)) == expected
+
+
+def test_enforced_tables_break_no_rule_and_the_journal_accounts_for_every_row(spark, run, warehouse, odd_data_dir):
+    journal, database = run(travel.travel_schema_enforcement_job), Database(warehouse, TRAVEL_SCHEMA)
+    assert database.audit().isEmpty()
+    quarantines = {name: database.rejected(name) for name in database}
+    offered, stored, refused = (
+        profiling.row_counts(**tables).first()
+        for tables in (read_travel_tables(spark, odd_data_dir), database, quarantines)
+    )
+    for name in TRAVEL_SCHEMA:
+        entries = [(operation, outcome, rows) for operation, table, outcome, rows in journal if table == name]
+        assert offered[name] == sum(n for operation, _, n in entries if operation == "load")
+        assert stored[name] == sum({"accepted": n, "deleted": -n}.get(outcome, 0) for _, outcome, n in entries)
+        assert refused[name] == sum(n for _, outcome, n in entries if ":" in outcome)
+    batches = {"update": "traveller_edits WHERE traveller_id NOT NULL", "change_ids": "travel_id_changes"}
+    for step, rows in batches.items():
+        requests = run_sql(f"SELECT DISTINCT * FROM {rows}", odd_data_dir).num_rows
+        assert sum(n for operation, _, _, n in journal if operation == step) == requests
 
 
 def test_colliding_account_ids_are_refused_before_anything_is_written(spark, warehouse):
@@ -177,19 +319,11 @@ def test_registration_leaves_existing_travellers_untouched(spark, run, warehouse
     assert [row[0] for row in stored[len(existing) :]] == new_ids
 
 
-def test_reporting_resumes_at_a_half_written_table(spark, warehouse, odd_data_dir, monkeypatch):
+def test_reporting_resumes_at_a_half_written_table(spark, warehouse, odd_data_dir, stop_before):
     def resume(**settings) -> list[str]:
         return reporting_run.run_reporting(spark, odd_data_dir, warehouse.root, reporting_run.RunSettings(**settings))
 
-    publish = Warehouse._publish
-
-    def stop_before_the_third_marker(self, name, *details):
-        if name == "forecast_history":
-            raise InterruptedError
-        publish(self, name, *details)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "_publish", stop_before_the_third_marker)
+    with stop_before("forecast_history"):
         resume()
     assert resume() == ["forecast_history", "user_totals", "cohort_revenue"]
     assert resume() == []

@@ -6,8 +6,10 @@ import pytest
 
 from tillroll.jobs.order_log import publish_orders_by_buyer, publish_orders_by_month
 from tillroll.milestones import LIFECYCLE_END, LOG_END
-from tillroll.operators import cohorts, lifecycle, repeat, rfm
-from tillroll.plans import buyers, cards, cleanup, forecasts, inspection, quality, repeat_purchases, sales, segments
+from tillroll.operators import cleaning, cohorts, lifecycle, repeat, rfm
+from tillroll.plans import buyers, cards, forecasts, inspection, quality, repeat_purchases, sales, segments
+from tillroll.sources.orders import Retail, logged_orders
+from tillroll.sources.tables import row_address
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -26,18 +28,22 @@ def nodes(plan: str, name: str) -> int:
     [
         (sales.dataset_summary, 1, 1),
         (sales.yoy_growth, 1, 0),
+        (sales.yearly_kpis, 2, 1),
+        (buyers.revenue_bridge, 1, 2),
         (buyers.churned_users, 1, 1),
         (segments.rfm_summary, 1, 1),
         (segments.rfm_migration, 1, 1),
         (segments.lifecycle_segments, 1, 1),
-        (segments.lifecycle_trend, 1, 2),
+        (segments.lifecycle_trend, 1, 1),
         (segments.lifecycle_projection, 1, 2),
         (segments.cohort_matrix, 1, 2),
         (segments.cohort_retention, 1, 2),
-        (repeat_purchases.purchase_history, 1, 2),
+        (repeat_purchases.purchase_history, 1, 1),
+        (repeat_purchases.days_to_second_order, 1, 1),
         (repeat_purchases.second_purchase_curve, 1, 2),
         (repeat_purchases.new_buyer_quarterly, 1, 2),
         (forecasts.active_light_buyers, 1, 1),
+        (forecasts.next_month_forecast, 1, 1),
         (forecasts.next_month_forecast_backtest, 1, 2),
         (forecasts.annual_forecast_backtest, 1, 0),
         (quality.approx_bulk_accounts, 1, 0),
@@ -64,6 +70,15 @@ def test_dates_and_prices_are_filtered_in_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(price,50.00)" in pushed and "LessThanOrEqual(o_date,2017-05-31)" in pushed
 
 
+def test_archive_prices_are_filtered_in_the_scan_before_they_are_typed(spark, data_dir):
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(repeat_purchases.new_buyer_trend(spark, data_dir)))
+    assert "GreaterThanOrEqual(price,49.0)" in pushed and "IsNotNull(user_id)" in pushed
+
+
+def test_a_busy_buyers_orders_are_cut_down_before_the_shuffle(spark, data_dir):
+    assert re.search(r"row_number\(\), 50, Partial", plan_of(repeat_purchases.days_to_second_order(spark, data_dir)))
+
+
 def test_only_the_needed_columns_are_read(spark, data_dir):
     plan = plan_of(cards.limit_utilization(spark, data_dir))
     assert "ReadSchema: struct<id_client:bigint,transaction_sum:bigint>" in plan
@@ -74,7 +89,7 @@ def test_date_texts_are_parsed_once(spark, data_dir):
 
 
 def test_dropping_the_dearest_order_shuffles_nothing(spark, data_dir):
-    plan = plan_of(cleanup.log_without_dearest(spark, data_dir))
+    plan = plan_of(cleaning.drop_dearest(logged_orders(spark, data_dir), row_address()))
     assert (nodes(plan, "TakeOrderedAndProject"), nodes(plan, "Exchange")) == (1, 0)
 
 
@@ -84,8 +99,10 @@ def test_a_table_stored_by_month_is_pruned(spark, odd_data_dir):
 
 
 def test_a_table_bucketed_by_buyer_needs_no_shuffle_by_buyer(spark, odd_data_dir):
-    orders = publish_orders_by_buyer(spark, odd_data_dir)
+    orders = publish_orders_by_buyer(spark, odd_data_dir, table="bucketed_for_plans")
+    reports = (segments.rfm_summary, segments.cohort_revenue, segments.lifecycle_trend, forecasts.next_month_forecast)
     analyses = (
+        *(report(spark, "nowhere", retail=Retail(clean_table="bucketed_for_plans")) for report in reports),
         rfm.rfm_scores(orders, LOG_END),
         cohorts.cohort_cells(orders),
         lifecycle.segment_snapshots(orders, [LIFECYCLE_END, LOG_END]),

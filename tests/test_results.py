@@ -1,17 +1,27 @@
 """Every job and report against the SQL statement of its result, on sample, odd and empty tables."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
 from tillroll.catalog import entry_points
+from tillroll.operators import ranking, skew
 
 EXACT = {name: function for name, function in entry_points().items() if sql_of(function)}
 ESTIMATED = {name: function for name, function in entry_points().items() if name not in EXACT}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_odd_tables(spark, odd_data_dir, name):
+def test_matches_sql_on_odd_tables(spark, odd_data_dir, name, monkeypatch, request):
+    """A result that uses a lookup join or a ranking is also compared as it is planned for large tables."""
+    watched = [Mock(wraps=skew.fits_broadcast), Mock(wraps=ranking._sorted_slices)]
+    monkeypatch.setattr(skew, "fits_broadcast", watched[0])
+    monkeypatch.setattr(ranking, "_sorted_slices", watched[1])
     assert_matches_sql(EXACT[name](spark, odd_data_dir), sql_of(EXACT[name]), odd_data_dir)
+    if any(helper.called for helper in watched):
+        request.getfixturevalue("cluster_like")
+        assert_matches_sql(EXACT[name](spark, odd_data_dir), sql_of(EXACT[name]), odd_data_dir)
 
 
 @pytest.mark.thorough
@@ -42,7 +52,8 @@ def test_reports_by_period_come_in_calendar_order(spark, odd_data_dir, name):
 def test_sorted_listings_come_in_their_order(spark, odd_data_dir):
     positions = [row.position for row in EXACT["daily_order_counts"](spark, odd_data_dir).collect()]
     dates = [row.order_date for row in EXACT["archive_latest_first"](spark, odd_data_dir).collect()]
-    assert positions == sorted(positions) and dates == sorted(dates, reverse=True)
+    history = [row.position for row in EXACT["buyer_order_history"](spark, odd_data_dir).collect()]
+    assert positions == sorted(positions) and history == sorted(history) and dates == sorted(dates, reverse=True)
 
 
 @pytest.mark.parametrize(

@@ -3,8 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
+from decimal import Decimal
+from types import UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,22 @@ from tillroll.session import build_session
 from tillroll.sources.delimited import write_delimited
 from tillroll.streaming.live import follow
 
-_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def _pairs(text: str) -> dict[int, int]:
+    """Numbers such as ``17=250,18=990``."""
+    return dict(map(int, pair.split("=")) for pair in text.split(","))
+
+
+_CONVERTERS = {
+    str: str,
+    int: int,
+    float: float,
+    Decimal: lambda text: Decimal(text) if text else None,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+    Mapping[int, int]: _pairs,
+}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -30,10 +48,36 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(function).parameters.values() if p.annotation is not SparkSession]
 
 
+def _kind(parameter: inspect.Parameter) -> type:
+    return get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
+
+
+def _fields(settings: inspect.Parameter) -> list[inspect.Parameter]:
+    """The fields of a settings object. Those of an optional one carry its name, and are given all or none."""
+    fields = _parameters(_kind(settings))
+    if settings.default is None:
+        return [field.replace(name=f"{settings.name}_{field.name}", default=None) for field in fields]
+    return [field.replace(default=getattr(settings.default, field.name)) for field in fields]
+
+
+def _argument(options: argparse.Namespace, parameter: inspect.Parameter) -> object:
+    if not is_dataclass(_kind(parameter)):
+        return getattr(options, parameter.name)
+    values = [getattr(options, field.name) for field in _fields(parameter)]
+    if parameter.default is not None or None not in values:
+        return _kind(parameter)(*values)
+    if any(value is not None for value in values):
+        raise SystemExit(f"give all of the --{parameter.name} options, or none")
+    return None
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    flag = f"--{parameter.name.replace('_', '-')}"
-    if kind is bool:
+    kind, flag = _kind(parameter), f"--{parameter.name.replace('_', '-')}"
+    if is_dataclass(kind):
+        group = command.add_argument_group(parameter.name, inspect.getdoc(kind))
+        for field in _fields(parameter):
+            _add_option(group, field)
+    elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=_CONVERTERS[kind], required=True)
@@ -68,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.function)}
+    arguments = {parameter.name: _argument(options, parameter) for parameter in _parameters(options.function)}
     result = options.function(build_session(options.master), **arguments)
     if options.to_parquet:
         result.write.parquet(options.to_parquet)

@@ -1,5 +1,7 @@
 """Deciding which rows of a batch may enter a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,31 +12,33 @@ from tillroll.operators.skew import fits_broadcast, hot_keys, lookup_join
 VERDICT = "broken_rule"
 
 
-def screen(
-    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None, updating: bool = False
-) -> DataFrame:
-    """Add ``broken_rule`` to every row: the first rule that keeps it out, such as 'phone:unique', or null.
+def screen_values(rows: DataFrame, table: Table, parents: Tables, kinds: Sequence[str] = ()) -> DataFrame:
+    """Add ``broken_rule``: the first value rule or, after those, foreign key that a row breaks, or null.
 
-    Value rules come first, then foreign keys, then clashes with the ``stored`` rows; when ``updating``, a row
-    may keep a value that is stored under its own id. Last, for each key in turn, a value goes to the lowest
-    id among the rows still in the running.
+    Rules are tried column by column, but those of the given ``kinds`` first and in that order.
     """
-    broken = [
-        F.when(rule.broken_by(F.col(field.name)), f"{field.name}:{rule.kind}")
-        for field in table.fields
-        for rule in field.rules
-    ]
+    rules = [(field.name, rule) for field in table.fields for rule in field.rules]
+    rules.sort(key=lambda entry: [*kinds, entry[1].kind].index(entry[1].kind))
+    broken = [F.when(rule.broken_by(F.col(name)), f"{name}:{rule.kind}") for name, rule in rules]
     screened = rows.withColumn(VERDICT, F.coalesce(*broken, F.lit(None).cast("string")))
-
     for foreign_key in table.foreign_keys:
         column = foreign_key.column
         known = ids_of(parents[foreign_key.parent], column).withColumn("_known", F.lit(True))
         joined = lookup_join(screened, known, column, "left", sample_from=rows)
         is_orphan = F.col(column).isNotNull() & F.col("_known").isNull()
         screened = _reject(joined, is_orphan, f"{column}:foreign_key").drop("_known")
+    return screened
+
 
+def screen(rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None) -> DataFrame:
+    """Add ``broken_rule`` to every row: the first rule that keeps it out, such as 'phone:unique', or null.
+
+    Value rules come first, then foreign keys, then clashes with the ``stored`` rows. Last, for each key in
+    turn, a value goes to the lowest id among the rows still in the running.
+    """
+    screened = screen_values(rows, table, parents)
     if stored is not None:
-        is_taken = F.col("_owner") != F.col(table.id) if updating else F.col("_owner").isNotNull()
+        is_taken = F.col("_owner").isNotNull()
         for key in table.keys:
             owners = stored.select(key.value().alias("_value"), F.col(table.id).alias("_owner"))
             claims = screened.withColumn("_value", key.value())

@@ -1,10 +1,12 @@
 """Carrying deletes and changed ids along foreign keys."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import or_zero
 from tillroll.integrity.checks import Tables
 from tillroll.integrity.schema import ForeignKey, Schema, children_of, generations
 from tillroll.operators.changes import delete_where
@@ -102,21 +104,81 @@ def id_collisions(schema: Schema, tables: Tables, parent: str, id_map: DataFrame
     return counts.where((F.col("count") > 1) | F.col("id").isNull()).select("id")
 
 
-def screen_id_map(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> DataFrame:
-    """Add an ``outcome`` to an id map: 'blocked' if a foreign key without cascade holds the old id."""
-    holding = ((table.name, key.column) for table, key in children_of(schema, parent) if not key.cascade)
-    held = [tables[name].select(F.col(column).alias("old_id")) for name, column in holding]
-    blocked = stack([id_map.select("old_id").limit(0), *held]).distinct().withColumn("outcome", F.lit("blocked"))
-    return id_map.join(blocked, "old_id", "left").fillna("changed", "outcome")
+def _holders(schema: Schema, parent: str, cascade: bool) -> list[tuple[str, str]]:
+    return [(table.name, key.column) for table, key in children_of(schema, parent) if key.cascade == cascade]
+
+
+def _out_of_range(schema: Schema, parent: str, value: Column) -> Column:
+    """Whether a new id is null, or breaks the type or a rule of the parent's id or of a column that it cascades to."""
+    broken = value.isNull()
+    for name, column in [(parent, schema[parent].id), *_holders(schema, parent, cascade=True)]:
+        (field,) = (field for field in schema[name].fields if field.name == column)
+        broken |= value.try_cast(field.type).isNull()
+        for rule in field.rules:
+            broken |= rule.broken_by(value)
+    return broken
+
+
+def _table_and_id(table: Column, column: str) -> Column:
+    return F.struct(table.alias("table_name"), F.col(column).cast("bigint").alias("id"))
+
+
+def _id_uses(schema: Schema, tables: Tables, parents: Sequence[str]) -> DataFrame:
+    """For each ``key`` of table and id: its ``own`` rows, and those ``following`` and ``blocking`` a change of it."""
+    roles, uses = ("own", "following", "blocking"), []
+    for parent in parents:
+        holders = ([(parent, schema[parent].id)], _holders(schema, parent, True), _holders(schema, parent, False))
+        uses += [
+            tables[name].select(_table_and_id(F.lit(parent), column).alias("key"), F.lit(role).alias("role"))
+            for role, columns in zip(roles, holders, strict=True)
+            for name, column in columns
+        ]
+    counts = [F.count_if(F.col("role") == role).alias(role) for role in roles]
+    return stack(uses).where(F.col("key.id").isNotNull()).groupBy("key").agg(*counts)
+
+
+def judge_id_changes(schema: Schema, tables: Tables, requests: DataFrame, changeable: Sequence[str]) -> DataFrame:
+    """Each distinct request ``(change_id, table_name, old_id, new_id)`` with its ``outcome`` and ``child_rows``.
+
+    The outcome is the first that fits: 'unknown' table or old id; a new id out of 'range'; one that is 'taken';
+    a 'conflict' with an earlier request for the same old or new id; 'blocked' by a foreign key without cascade;
+    or 'changed'. All are judged against the tables as they stand, so the accepted ones can be applied together.
+    """
+    ids = materialize(_id_uses(schema, tables, changeable))
+    sides = {side: _table_and_id(F.col("table_name"), f"{side}_id") for side in ("old", "new")}
+    judged = keyed = materialize(requests.distinct().withColumns(sides))
+    for side, uses in {"old": ids, "new": ids.select("key", F.col("own").alias("holding"))}.items():
+        firsts = keyed.groupBy(side).agg(F.min("change_id").alias(f"first_{side}"))
+        known = firsts.join(uses.withColumnRenamed("key", side), side, "left")
+        judged = lookup_join(judged, known, side, sample_from=keyed)
+
+    limits = [F.when(F.col("table_name") == name, _out_of_range(schema, name, F.col("new_id"))) for name in changeable]
+    outcome = (
+        F.when(or_zero("own") == 0, "unknown")
+        .when(F.coalesce(*limits), "range")
+        .when(F.col("holding") > 0, "taken")
+        .when(F.col("change_id") > F.least("first_old", "first_new"), "conflict")
+        .when(F.col("blocking") > 0, "blocked")
+        .otherwise("changed")
+    )
+    child_rows = F.when(outcome == "changed", F.col("following")).otherwise(0)
+    return judged.select(*requests.columns, outcome.alias("outcome"), child_rows.alias("child_rows"))
+
+
+def cascading_parents(schema: Schema) -> list[str]:
+    """The tables whose changed ids carry over to some other table."""
+    return [name for name in schema if _holders(schema, name, cascade=True)]
 
 
 def change_ids(schema: Schema, tables: Tables, parent: str, id_map: DataFrame) -> dict[str, DataFrame]:
     """The parent and its cascading children, with each ``old_id`` of the map replaced by its ``new_id``."""
-    cascading = ((table.name, key.column) for table, key in children_of(schema, parent) if key.cascade)
     changed = {}
-    for name, column in [(parent, schema[parent].id), *cascading]:
-        rows = changed.get(name, tables[name])
-        mapped = lookup_join(rows, id_map.select(F.col("old_id").alias(column), "new_id"), column, "left")
-        new_id = F.coalesce("new_id", column).cast(rows.schema[column].dataType)
-        changed[name] = mapped.withColumn(column, new_id).drop("new_id")
+    for name, column in [(parent, schema[parent].id), *_holders(schema, parent, cascade=True)]:
+        changed[name] = renumbered(changed.get(name, tables[name]), column, id_map)
     return changed
+
+
+def renumbered(rows: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
+    """The rows with each ``old_id`` of a map, where it stands in a column, replaced by its ``new_id``."""
+    mapped = lookup_join(rows, id_map.select(F.col("old_id").alias(column), "new_id"), column, "left")
+    return mapped.withColumn(column, F.coalesce("new_id", column).cast(rows.schema[column].dataType)).drop("new_id")

@@ -1,6 +1,7 @@
 """Declared tables in a warehouse, changed only in ways that keep every rule."""
 
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -8,14 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.integrity import cascades, checks
+from tillroll.functions.dates import clock
+from tillroll.integrity import cascades, checks, edits
 from tillroll.integrity.admission import VERDICT, screen
-from tillroll.integrity.generated import apply_defaults, assign_ids, changed_rows
+from tillroll.integrity.generated import apply_defaults, assign_ids
 from tillroll.integrity.schema import Schema, Table, generations
 from tillroll.operators.ranking import Ordering
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.steps import concurrently, expect_none
+from tillroll.steps import concurrently
+
+ID_CHANGES = "id_changes"
+ID_CHANGES_SCHEMA = (
+    "change_id bigint, table_name string, old_id bigint, new_id bigint, outcome string, child_rows bigint, batch string"
+)
 
 
 class Database(Mapping[str, DataFrame]):
@@ -40,6 +48,12 @@ class Database(Mapping[str, DataFrame]):
     def create(self) -> None:
         """Declare every table and its quarantine empty, in place of any earlier ones."""
         concurrently(self.warehouse.spark, *(partial(self._declare, table) for table in self.schema.values()))
+        self.warehouse.declare(ID_CHANGES, ID_CHANGES_SCHEMA)
+
+    def adopt(self, tables: Mapping[str, DataFrame]) -> None:
+        """Store all tables as they are, unchecked, in place of any earlier ones."""
+        self.warehouse.declare(ID_CHANGES, ID_CHANGES_SCHEMA)
+        concurrently(self.warehouse.spark, *(partial(self.warehouse.replace, name, tables[name]) for name in self))
 
     def rejected(self, name: str) -> DataFrame:
         """The rows that a table has refused, each with its ``broken_rule``."""
@@ -70,31 +84,47 @@ class Database(Mapping[str, DataFrame]):
             screened.update(zip(names, concurrently(self.warehouse.spark, *inserts), strict=True))
         return screened
 
-    def update(self, name: str, updates: DataFrame) -> DataFrame:
-        """Overwrite columns from one row per primary key. Returns the rows that differed, with verdicts."""
+    def update(self, name: str, updates: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Overwrite columns by primary key, and return each distinct update with its ``outcome``.
+
+        Several updates of one row take effect in the ``order`` of some further columns.
+        """
         table, stored = self.schema[name], self[name]
         if not table.primary:
             raise ValueError(f"{name} has no primary key to update by")
-        screened = self._screen(table, materialize(changed_rows(stored, updates, table, self.now)), updating=True)
-        accepted = screened.where(F.col(VERDICT).isNull()).drop(VERDICT)
-        self._quarantine(name, screened)
-        self._replace(name, stored.join(accepted, table.id, "left_anti").unionByName(accepted))
-        return screened
+        judged = materialize(edits.judge_edits(stored, updates, table, self, order))
+        self._quarantine(name, judged.where(edits.is_refused()).withColumnRenamed("outcome", VERDICT))
+        self._replace(name, edits.apply_judged(stored, judged, table, order, clock(self.now)))
+        return judged
 
-    def change_ids(self, name: str, id_map: DataFrame) -> DataFrame:
-        """Renumber rows by a map of ``old_id`` to ``new_id``. Returns the map with each ``outcome``."""
-        expect_none(f"ids that {name} cannot take", cascades.id_collisions(self.schema, self, name, id_map))
-        screened = materialize(cascades.screen_id_map(self.schema, self, name, id_map))
-        changed = cascades.change_ids(self.schema, self, name, screened.where(F.col("outcome") == "changed"))
-        concurrently(self.warehouse.spark, *(partial(self._replace, *change) for change in changed.items()))
-        return screened
+    def change_ids(self, requests: DataFrame, batch: str, changeable: Sequence[str] | None = None) -> DataFrame:
+        """Judge a named batch of requests for new ids, apply the accepted ones, and return the judged requests.
+
+        The verdicts are published first, as ``id_changes``, and each table records the batch as it takes it. After a
+        stop, the same call finishes the work. Make that call before any other change.
+        """
+        if not self.warehouse.version(ID_CHANGES).has(batch):
+            judged = cascades.judge_id_changes(self.schema, self, requests, changeable or list(self.schema))
+            self.warehouse.append(ID_CHANGES, judged.withColumn("batch", F.lit(batch)), batch)
+        judged = self.warehouse.read(ID_CHANGES).where(F.col("batch") == batch).drop("batch")
+
+        accepted, changed = judged.where(F.col("outcome") == "changed"), {}
+        for (parent,) in sorted(accepted.select("table_name").distinct().collect()):
+            id_map = accepted.where(F.col("table_name") == parent)
+            changed |= cascades.change_ids(self.schema, ChainMap(changed, self), parent, id_map)
+        waiting = [name for name in changed if not self.warehouse.version(name).has(batch)]
+        concurrently(self.warehouse.spark, *(partial(self._replace, name, changed[name], batch) for name in waiting))
+        return judged
 
     def delete(self, name: str, condition: Column) -> cascades.Deletion:
         """Delete the matching rows that nothing blocks. Children go first, so a stop leaves no orphan."""
-        deletion = cascades.plan_delete(self.schema, self, name, condition)
-        for table_name, rows in reversed(deletion.remaining.items()):
-            self._replace(table_name, rows)
-        return deletion
+        return self._delete(cascades.plan_delete(self.schema, self, name, condition))
+
+    def delete_ids(self, name: str, ids: DataFrame) -> cascades.Deletion:
+        """:meth:`delete` the rows whose ids stand in the only column of another table."""
+        key = self.schema[name].id
+        marked = lookup_join(self[name], ids.toDF(key).distinct().withColumn("_asked", F.lit(True)), key, "left")
+        return self._delete(cascades.plan_delete(self.schema, ChainMap({name: marked}, self), name, F.col("_asked")))
 
     def audit(self) -> DataFrame:
         """Every rule that the stored rows break: none, unless they were written some other way."""
@@ -105,12 +135,17 @@ class Database(Mapping[str, DataFrame]):
         with_verdict = table.struct().add(VERDICT, StringType())
         self.warehouse.declare(f"{table.name}_rejected", with_verdict, f"Rows refused by {table.name}")
 
-    def _screen(self, table: Table, rows: DataFrame, updating: bool = False) -> DataFrame:
+    def _delete(self, deletion: cascades.Deletion) -> cascades.Deletion:
+        for name, rows in reversed(deletion.remaining.items()):
+            self._replace(name, rows)
+        return deletion
+
+    def _screen(self, table: Table, rows: DataFrame) -> DataFrame:
         stored = self[table.name] if self.warehouse.version(table.name).folders else None
-        return materialize(screen(rows, table, self, stored, updating))
+        return materialize(screen(rows, table, self, stored))
 
     def _quarantine(self, name: str, screened: DataFrame) -> None:
         self.warehouse.append(f"{name}_rejected", screened.where(F.col(VERDICT).isNotNull()))
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        self.warehouse.replace(name, rows.to(self.schema[name].struct()))
+    def _replace(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
+        self.warehouse.replace(name, rows.to(self.schema[name].struct()), batch, keep_batches=True)

@@ -32,12 +32,13 @@ EMAIL_PATTERN = rf"(?:{'|'.join(_LOCAL_PARTS)})@(?:[A-Za-z-]++\.)++[A-Za-z-]{{2,
 _TEXT = (max_bytes(65_535),)
 _CODE = (REQUIRED, NOT_NEGATIVE)
 _SHORT_CODE = (REQUIRED, within(0, 4_294_967_295))
+_SIGNED_CODE = (within(-2_147_483_648, 2_147_483_647),)
 
 _DESCRIPTION = Field("description", "string", "Description", _TEXT)
 
 
-def _name(length: int) -> Field:
-    return Field("name", "string", "Name", (max_characters(length),))
+def _name(length: int, column: str = "name") -> Field:
+    return Field(column, "string", "Name", (max_characters(length),))
 
 
 def _bridge(name: str, comment: str, **parents: Field) -> Table:
@@ -64,7 +65,7 @@ TRAVELLERS = Table(
     primary=True,
     numbered=True,
     unique=(Unique("phone"), Unique("email", ignore_case=True)),
-    foreign_keys=(ForeignKey("user_acquisition_channel", "acquisition_channels", cascade=True),),
+    foreign_keys=(ForeignKey("user_acquisition_channel", "channels", cascade=True),),
 )
 
 HOTELS = Table(
@@ -121,8 +122,9 @@ TICKETS = Table(
 )
 
 _TICKET = Field("id_ticket", "bigint", "Ticket", _CODE)
-_COUNTRY = Field("id_country", "bigint", "Country", _CODE)
-_AIRPORT = Field("id_airport", "bigint", "Airport", _CODE)
+_GROUP = Field("id_group", "bigint", "Group", _CODE)
+_COUNTRY = Field("id_countries", "bigint", "Country", _CODE)
+_AIRPORT = Field("id_airport_name", "bigint", "Airport", _CODE)
 
 STATUSES = Table(
     "ticket_statuses",
@@ -132,41 +134,48 @@ STATUSES = Table(
 )
 
 TRAVEL_SCHEMA = schema_of(
-    Table("acquisition_channels", "Ways to find the agency", (Field("id", "int", "Channel"), _name(1))),
+    Table("channels", "Ways to find the agency", (Field("id", "bigint", "Channel", _SIGNED_CODE), _name(1))),
     TRAVELLERS,
-    Table("groups", "Parties that fly together", (Field("id", "bigint", "Group", _CODE), _name(200)), numbered=True),
+    Table("traveller_groups", "Parties that fly together", (_GROUP, _name(200)), numbered=True),
     _bridge(
         "group_members",
         "Who is in which group",
-        groups=Field("id_group", "bigint", "Group", _CODE),
+        traveller_groups=_GROUP,
         travellers=Field("id_client", "bigint", "Traveller", _CODE),
     ),
     Table("countries", "Countries", (Field("id", "bigint", "Country", _CODE), _name(200)), numbered=True),
     Table("airports", "Airports", (Field("id", "bigint", "Airport", _CODE), _name(200)), numbered=True),
     _bridge("country_airports", "Which airports serve a country", countries=_COUNTRY, airports=_AIRPORT),
-    Table("payment_methods", "Ways to pay", (Field("id", "int", "Payment method"), _name(100))),
+    Table("payment_methods", "Ways to pay", (Field("id", "bigint", "Payment method", _SIGNED_CODE), _name(100))),
     Table(
         "transfers",
         "Places for a stopover",
-        (Field("id", "bigint", "Stopover", _CODE), _COUNTRY, _AIRPORT),
+        (
+            Field("id", "bigint", "Stopover", _CODE),
+            Field("transfer_in_the_country", "bigint", "Country", _CODE),
+            Field("transfer_in_the_airport", "bigint", "Airport", _CODE),
+        ),
         numbered=True,
-        foreign_keys=(ForeignKey("id_country", "countries"), ForeignKey("id_airport", "airports")),
+        foreign_keys=(
+            ForeignKey("transfer_in_the_country", "countries"),
+            ForeignKey("transfer_in_the_airport", "airports"),
+        ),
     ),
-    Table("cities", "Cities with hotels", (Field("id", "int", "City"), _name(200))),
+    Table("cities", "Cities with hotels", (Field("id", "bigint", "City", _SIGNED_CODE), _name(200))),
     Table(
         "food_types",
         "Meal plans",
         (Field("id", "bigint", "Meal plan", _SHORT_CODE), _name(100), _DESCRIPTION),
         numbered=True,
     ),
-    Table("room_counts", "Sizes of suites", (Field("number_of_rooms", "int", "Number of rooms"),)),
+    Table("room_counts", "Sizes of suites", (Field("id", "bigint", "Number of rooms", _SIGNED_CODE),)),
     Table(
         "room_types",
         "Kinds of room",
         (
             Field("id", "bigint", "Kind of room", _SHORT_CODE),
-            _name(100),
-            Field("number_of_rooms", "int", "Number of rooms"),
+            _name(100, "title"),
+            Field("number_of_rooms", "bigint", "Number of rooms", _SIGNED_CODE),
             _DESCRIPTION,
         ),
         numbered=True,
@@ -182,25 +191,27 @@ TRAVEL_SCHEMA = schema_of(
         "tours",
         "Tours on offer",
         (
-            Field("id", "int", "Tour"),
-            _name(350),
+            Field("id", "bigint", "Tour", _SIGNED_CODE),
+            _name(350, "title"),
             _DESCRIPTION,
             Field("special_notes", "string", "Special notes", _TEXT),
-            Field("id_photo", "bigint", "Cover photo"),
+            Field("a_photo", "bigint", "Cover photo"),
         ),
     ),
     _bridge(
         "tour_photos",
         "Which photos show a tour",
-        photos=Field("id_photo", "bigint", "Photo"),
-        tours=Field("id_tour", "int", "Tour"),
+        photos=Field("id_photo_bank", "bigint", "Photo"),
+        tours=Field("id_tour", "bigint", "Tour", _SIGNED_CODE),
+    ),
+    Table(
+        "bonus_programs", "Bonus programmes", (Field("id", "bigint", "Programme"), _name(250, "title"), _DESCRIPTION)
     ),
-    Table("bonus_programs", "Bonus programmes", (Field("id", "bigint", "Programme"), _name(250), _DESCRIPTION)),
     TICKETS,
     _bridge(
         "ticket_payments",
         "The ways in which a ticket was paid",
-        payment_methods=Field("id_payment_method", "int", "Payment method"),
+        payment_methods=Field("id_payment_methods", "bigint", "Payment method", _SIGNED_CODE),
         tickets=_TICKET,
     ),
     STATUSES,
@@ -212,7 +223,7 @@ TRAVEL_SCHEMA = schema_of(
     ),
 )
 
-# The four tables that arrive as data, with the foreign keys among them.
+# The four tables that arrive in files of their own, with the foreign keys among them.
 BOOKINGS_SCHEMA = schema_of(TRAVELLERS, HOTELS, TICKETS, STATUSES)
 
 # The columns that an edit of a traveller overwrites.

@@ -1,5 +1,6 @@
 """Jobs on the six-year order archive."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,35 @@ from tillroll.steps import concurrently
 COMPACT_SCHEMA = "order_id int, user_id int, price decimal(10,2), order_date date"
 
 
-def _repaired(loaded: DataFrame) -> DataFrame:
-    orders = cleaning.clean_prices(cleaning.typed_orders(loaded), ARCHIVE_PRICES, ARCHIVE_PRICE_FIXES)
-    return annual.marked(orders, is_imputed=False)
-
-
 def repair_archive_files(
-    spark: SparkSession, text_path: str, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    text_path: str,
+    output_dir: str | None = None,
+    multiline: bool = False,
+    prices: cleaning.PriceBand = ARCHIVE_PRICES,
+    price_fixes: Mapping[int, int] | None = None,
+    gap: annual.Gap | None = None,
 ) -> DataFrame:
-    """Load delimited archive files into ``archive``, repair it under that name and fill its missing days."""
+    """Load delimited archive files into ``archive``, repair it under that name and fill its missing days.
+
+    ``price_fixes`` gives the true prices of some order ids. The revenue of a ``gap`` is estimated and booked
+    as one order.
+    """
     warehouse = Warehouse(spark, output_dir)
     loaded = warehouse.replace("archive", load_text(warehouse, text_path, "order_archive", multiline))
+    orders = cleaning.clean_prices(cleaning.typed_orders(loaded), prices, price_fixes)
     repaired, _ = concurrently(
         spark,
-        lambda: warehouse.rewrite("archive", _repaired),
+        lambda: warehouse.replace("archive", annual.marked(orders, is_imputed=False)),
         lambda: warehouse.export_all(
             blank_rows=loaded.where(cleaning.has_blank(loaded)),
             zero_date_rows=loaded.where(F.trim("o_date") == ZERO_DATE),
             order_id_audit=profiling.key_uniqueness(loaded, "id_o"),
         ),
     )
-    estimate = annual.estimated_order(sales.daily_sales(repaired), ARCHIVE_GAP)
-    warehouse.append("archive", annual.marked(estimate, is_imputed=True), batch="gap estimate")
+    if gap:
+        estimate = annual.estimated_order(sales.daily_sales(repaired), gap)
+        warehouse.append("archive", annual.marked(estimate, is_imputed=True), batch="gap estimate")
     return warehouse.read("archive")
 
 
@@ -47,7 +55,9 @@ def archive_repair_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Lay the staged archive out as text files, then load, repair and complete it."""
     warehouse = Warehouse(spark, output_dir)
     text_path = lay_out_as_text(warehouse, data_dir, "order_archive")
-    return repair_archive_files(spark, text_path, warehouse.root, multiline=True)
+    return repair_archive_files(
+        spark, text_path, warehouse.root, multiline=True, price_fixes=ARCHIVE_PRICE_FIXES, gap=ARCHIVE_GAP
+    )
 
 
 def retype_archive_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

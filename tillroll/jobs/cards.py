@@ -12,7 +12,7 @@ from tillroll.operators import cards, profiling
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_tables
 from tillroll.sources.warehouse import Warehouse
-from tillroll.steps import concurrently, expect_none
+from tillroll.steps import concurrently, expect_equal, expect_none
 
 
 def card_report_job(
@@ -31,14 +31,47 @@ def card_report_job(
     return summary
 
 
-def create_card_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Declare the two card tables with their comments and keys, load them and describe what they hold."""
+def create_card_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = "loaded_"
+) -> DataFrame:
+    """Declare the two card tables with their comments and keys, load them and describe what they hold.
+
+    SQL finds each table in the catalog, under its name after ``view_prefix``.
+    """
     database = Database(Warehouse(spark, output_dir), CARD_SCHEMA)
     database.create()
     database.load(read_tables(spark, data_dir, *CARD_SCHEMA))
+    for name in CARD_SCHEMA:
+        database.warehouse.register(name, view_prefix + name)
     return profiling.for_each_table(database, profiling.describe)
 
 
+def card_feed_audit_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = "audited_"
+) -> DataFrame:
+    """Audit the card feed, publish it without the rejected rows, quarantine those, and list every finding.
+
+    SQL finds each table in the catalog, under its name after ``view_prefix``.
+    """
+    warehouse, offered = Warehouse(spark, output_dir), read_tables(spark, data_dir, *CARD_SCHEMA)
+    accounts, transactions = offered["card_accounts"], offered["card_transactions"]
+    audits = {
+        "card_accounts": cards.audit_accounts(accounts),
+        "card_transactions": materialize(cards.audit_transactions(transactions, accounts)),
+    }
+
+    def publish(name: str, audited: DataFrame) -> DataFrame:
+        warehouse.replace(name, audited.where(~F.col("rejected")).select(offered[name].columns))
+        refused = warehouse.replace(f"{name}_rejected", audited.where("rejected").drop("rejected"))
+        written = warehouse.register(name, view_prefix + name)
+        counts = profiling.row_counts(written=written, refused=refused, offered=offered[name]).first()
+        expect_equal(f"written and quarantined rows of {name}", counts.written + counts.refused, counts.offered)
+        row_id, finding = F.col(CARD_SCHEMA[name].id).alias("row_id"), F.explode("findings").alias("finding")
+        return audited.select(F.lit(name).alias("table_name"), row_id, finding, "rejected")
+
+    return profiling.stack(concurrently(spark, *(partial(publish, *audit) for audit in audits.items())))
+
+
 def renumber_accounts(
     warehouse: Warehouse, accounts: DataFrame, transactions: DataFrame, id_map: DataFrame
 ) -> DataFrame:

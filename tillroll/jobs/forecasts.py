@@ -1,6 +1,7 @@
 """Jobs that publish revenue forecasts."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,32 @@ from tillroll.functions.money import whole
 from tillroll.operators import annual, changes, next_month, sales
 from tillroll.operators.buyers import buyer_months
 from tillroll.operators.periods import month_spine
-from tillroll.sources.orders import ARCHIVE_GAP, corrected_archive, retail_orders
+from tillroll.sources.orders import ARCHIVE_GAP, RETAIL, Retail, corrected_archive
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import concurrently
 
 
 def next_month_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = milestones.FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = milestones.FORECAST_MONTH,
+    uplift: Decimal | None = None,
+    rules: next_month.ActivityRules = next_month.STANDARD_ACTIVITY,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Forecast a month's revenue from light and frequent buyers, and set it beside the actual revenue.
 
     Publishes the orders of the 13 months before as ``forecast_history``, and their ``light_buyers``.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders = retail_orders(spark, data_dir).where(F.col("order_date") <= month_end(month))
+    orders = retail.orders(spark, data_dir).where(F.col("order_date") <= month_end(month))
     recent = orders.where(F.col("order_date").between(*next_month.history_span(month)))
     history = warehouse.replace("forecast_history", recent)
-    light = warehouse.replace("light_buyers", next_month.light_buyers(history, month))
+    light = warehouse.replace("light_buyers", next_month.light_buyers(history, month, rules))
     marked = next_month.mark_listed_light_buyers(buyer_months(orders), light)
-    return next_month.rounded_forecast(next_month.forecast_inputs(marked, month)).drop("month_start")
+    return next_month.rounded_forecast(next_month.forecast_inputs(marked, month, 1, rules), uplift).drop("month_start")
 
 
 def annual_forecast_job(

@@ -12,7 +12,7 @@ from tillroll.operators import buyers, cleaning, outliers, profiling, sales, ske
 from tillroll.operators.merging import MergedTable, greatest_per_key
 from tillroll.sources.bucketed import save_bucketed
 from tillroll.sources.deliveries import write_deliveries
-from tillroll.sources.orders import logged_orders, logged_rows, retail_orders
+from tillroll.sources.orders import RETAIL, Retail, logged_orders, logged_rows
 from tillroll.sources.tables import fingerprint
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import CheckFailed, concurrently
@@ -20,12 +20,14 @@ from tillroll.steps import CheckFailed, concurrently
 TOTALS_SCHEMA = f"user_id bigint, orders bigint, spend {MONEY}, first_date date, last_date date"
 
 
-def order_log_cleanup_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_log_cleanup_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retail: Retail = RETAIL
+) -> DataFrame:
     """Publish the log without price outliers and bulk accounts, and export its monthly report and audits."""
     warehouse = Warehouse(spark, output_dir)
     orders, _ = concurrently(
         spark,
-        lambda: warehouse.replace("clean_orders", retail_orders(spark, data_dir)),
+        lambda: warehouse.replace("clean_orders", retail.orders(spark, data_dir)),
         lambda: warehouse.export("rows_with_nulls", logged_rows(spark, data_dir).where(~cleaning.is_complete())),
     )
     report = warehouse.replace("monthly_report", sales.monthly_order_report(orders))
@@ -36,16 +38,23 @@ def order_log_cleanup_job(spark: SparkSession, data_dir: str, output_dir: str |
     return report
 
 
-def publish_orders_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log's orders in one folder per month, so that a report on a few months reads only those."""
+def publish_orders_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view: str = "orders_by_month"
+) -> DataFrame:
+    """Store the log's orders in one folder per month, so that a report on a few months reads only those.
+
+    SQL finds the table in the catalog as ``view``.
+    """
     orders = logged_orders(spark, data_dir).select("*", month_of("order_date"))
     # Rebalancing gives each month few files, yet splits a month that is too large for one task.
     balanced = orders.hint("rebalance", "month_start")
-    return Warehouse(spark, output_dir).replace("orders_by_month", balanced, partition_by=["month_start"])
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.replace("orders_by_month", balanced, partition_by=["month_start"])
+    return warehouse.register("orders_by_month", view)
 
 
 def publish_orders_by_buyer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None, retail: Retail = RETAIL
 ) -> DataFrame:
     """Store the retail orders as a new catalog table bucketed by buyer, and return it.
 
@@ -53,7 +62,7 @@ def publish_orders_by_buyer(
     no buyer between tasks. With the bulk accounts gone, no bucket is much larger than another.
     """
     table = table or f"orders_by_buyer_{uuid.uuid4().hex[:8]}"
-    return save_bucketed(retail_orders(spark, data_dir), "user_id", table, Warehouse(spark, output_dir).root)
+    return save_bucketed(retail.orders(spark, data_dir), "user_id", table, Warehouse(spark, output_dir).root)
 
 
 def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -> DataFrame:
@@ -63,7 +72,7 @@ def merge_order_delivery(warehouse: Warehouse, rows: DataFrame, delivery: str) -
     number of times. Rows with a null go to ``incomplete_orders``.
     """
     latest = greatest_per_key("order_id", by=["order_date", "price", "user_id"])
-    table = MergedTable(warehouse, "current_orders", cleaning.ORDER_SCHEMA, latest)
+    table = MergedTable(warehouse, "current_orders", cleaning.ORDER_SCHEMA, latest, sorted_by="order_id")
     warehouse.ensure("incomplete_orders", cleaning.ORDER_SCHEMA, "Delivered rows that hold a null")
     concurrently(
         warehouse.spark,
@@ -95,20 +104,23 @@ def add_to_user_totals(
 ) -> DataFrame:
     """Add the orders from ``start`` to ``end`` to the stored per-buyer totals, and return those.
 
-    A span that was added before is skipped without reading it. One that overlaps another is refused.
+    A span that was added before is skipped if it holds the same orders, and refused if it holds others, as is one
+    that overlaps another. Only the span's orders are read, and only the stored files that hold their buyers.
     """
-    warehouse, span = Warehouse(spark, output_dir), f"{start}..{end}"
-    for applied in warehouse.version("user_totals").batches:
-        first, last = map(date.fromisoformat, applied.split(".."))
-        if applied != span and first <= end and start <= last:
-            raise CheckFailed(f"adding {span} would count orders of {applied} twice")
     orders = logged_orders(spark, data_dir)
     if start > date.min:
         orders = orders.where(F.col("order_date") >= start)
     if end < date.max:
         orders = orders.where(F.col("order_date") <= end)
-    table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals)
-    table.merge(buyers.buyer_totals(orders), span)
+    (checksum,) = orders.agg(F.sum(F.xxhash64(*cleaning.ORDER_COLUMNS).cast("decimal(38,0)"))).first()
+
+    warehouse, increment = Warehouse(spark, output_dir), f"{start}..{end} {checksum}"
+    for applied in warehouse.version("user_totals").batches:
+        first, last = map(date.fromisoformat, applied.split()[0].split(".."))
+        if applied != increment and first <= end and start <= last:
+            raise CheckFailed(f"{start}..{end} meets {first}..{last}, which was added with other orders or dates")
+    table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals, sorted_by="user_id")
+    table.merge(buyers.buyer_totals(orders), increment)
     return table.read()
 
 

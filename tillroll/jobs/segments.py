@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.functions.dates import month_ends
 from tillroll.operators import cohorts, lifecycle, profiling, rfm
-from tillroll.sources.orders import RETAIL_MAX_ORDERS, retail_priced_orders
+from tillroll.sources.orders import RETAIL, Retail
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import concurrently, expect_none
 
 
-def _source_totals(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
-    return materialize(lifecycle.source_totals(orders, dates, RETAIL_MAX_ORDERS))
+def _source_totals(orders: DataFrame, dates: Sequence[date], retail: Retail) -> DataFrame:
+    return materialize(lifecycle.source_totals(orders, dates, retail.order_limit))
 
 
 def _expect_same_totals(what: str, source: DataFrame, derived: DataFrame, *keys: str) -> None:
@@ -25,16 +25,21 @@ def _expect_same_totals(what: str, source: DataFrame, derived: DataFrame, *keys:
 
 
 def rfm_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = milestones.LOG_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = milestones.LOG_END,
+    bands: rfm.RfmBands = rfm.STANDARD_BANDS,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Report buyers and revenue per RFM code and status, checked against the source, and export it."""
     warehouse = Warehouse(spark, output_dir)
-    orders = retail_priced_orders(spark, data_dir)
-    scores = rfm.rfm_scores(orders, as_of, max_orders=RETAIL_MAX_ORDERS)
+    orders = retail.priced_orders(spark, data_dir)
+    scores = rfm.rfm_scores(orders, as_of, bands, retail.order_limit)
     totals, source = concurrently(
         spark,
         lambda: warehouse.replace("rfm_code_totals", rfm.code_totals(scores)),
-        lambda: _source_totals(orders, [as_of]),
+        lambda: _source_totals(orders, [as_of], retail),
     )
     _expect_same_totals("the RFM codes", source, totals)
     report = rfm.rfm_summary(totals)
@@ -42,10 +47,12 @@ def rfm_report_job(
     return report
 
 
-def cohort_revenue_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_revenue_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retail: Retail = RETAIL
+) -> DataFrame:
     """Publish and export the revenue that each monthly cohort brings in each month of its life."""
     warehouse = Warehouse(spark, output_dir)
-    cells = cohorts.cohort_cells(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
+    cells = cohorts.cohort_cells(retail.priced_orders(spark, data_dir), retail.order_limit)
     report = warehouse.replace("cohort_revenue", cohorts.cohort_revenue(cells))
     warehouse.export("cohort_revenue", report.orderBy("cohort", "activity_month"))
     return report
@@ -57,6 +64,8 @@ def lifecycle_map_job(
     output_dir: str | None = None,
     start: date = milestones.LIFECYCLE_START,
     months: int = 6,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Segment buyers at consecutive month ends, keep the counts as history and report each segment's trend.
 
@@ -64,14 +73,16 @@ def lifecycle_map_job(
     session, such as ``vip_users``.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders, dates = retail_priced_orders(spark, data_dir), month_ends(start, months)
-    snapshots = lifecycle.segment_snapshots(orders, dates, max_orders=RETAIL_MAX_ORDERS)
+    orders, dates = retail.priced_orders(spark, data_dir), month_ends(start, months)
+    snapshots = lifecycle.segment_snapshots(orders, dates, rules, retail.order_limit)
     totals, source = concurrently(
-        spark, lambda: materialize(lifecycle.segment_totals(snapshots)), lambda: _source_totals(orders, dates)
+        spark,
+        lambda: materialize(lifecycle.segment_totals(snapshots)),
+        lambda: _source_totals(orders, dates, retail),
     )
     _expect_same_totals("the segments", source, totals, "as_of")
 
-    latest = lifecycle.segments_on(orders, dates[-1], max_orders=RETAIL_MAX_ORDERS)
+    latest = lifecycle.segments_on(orders, dates[-1], rules, retail.order_limit)
     users, history = concurrently(
         spark,
         lambda: warehouse.replace("lifecycle_users", latest),
@@ -83,11 +94,16 @@ def lifecycle_map_job(
 
 
 def win_back_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = milestones.LIFECYCLE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = milestones.LIFECYCLE_END,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Append the buyers who are lost on a date to a standing win-back list, once per date."""
     warehouse = Warehouse(spark, output_dir)
-    segments = lifecycle.segments_on(retail_priced_orders(spark, data_dir), as_of, max_orders=RETAIL_MAX_ORDERS)
+    segments = lifecycle.segments_on(retail.priced_orders(spark, data_dir), as_of, rules, retail.order_limit)
     lost = segments.where(F.col("segment") == "lost")
     entries = lost.select(F.lit(as_of).alias("as_of"), "user_id", "orders", "spend", "last_date")
     warehouse.ensure("win_back_list", entries.schema, "Lost buyers, by the date on which they were listed")

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.integrity import cascades, checks, generated
 from tillroll.integrity.admission import VERDICT
-from tillroll.integrity.database import Database
-from tillroll.integrity.schema import Field, Rule, schema_of
+from tillroll.integrity.database import ID_CHANGES, Database
+from tillroll.integrity.edits import apply_judged, is_refused, judge_edits
+from tillroll.integrity.schema import Field, Rule, children_of, generations, schema_of
 from tillroll.integrity.travel_schema import BOOKINGS_SCHEMA, PERSONAL_COLUMNS, TRAVEL_SCHEMA, TRAVELLERS
-from tillroll.operators import profiling, travel
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.operators import changes, profiling, travel
+from tillroll.operators.skew import lookup_join
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import fingerprint, read_table, read_tables
+from tillroll.sources.travel import read_travel_tables
 from tillroll.sources.warehouse import Warehouse
-from tillroll.steps import concurrently, expect_none
+from tillroll.steps import concurrently, expect_equal, expect_none
 
 
 def _stops_a_load(field: Field, rule: Rule) -> bool:
@@ -26,6 +30,13 @@ def _stops_a_load(field: Field, rule: Rule) -> bool:
 
 LOAD_SCHEMA = schema_of(*(table.keeping_rules(_stops_a_load) for table in BOOKINGS_SCHEMA.values()))
 
+_RENUMBERED = cascades.cascading_parents(TRAVEL_SCHEMA)
+_KEYS_TO_RENUMBERED = [child for parent in _RENUMBERED for child in children_of(TRAVEL_SCHEMA, parent)]
+# The tables whose ids can be changed on request, and those that follow or block such a change.
+RENUMBERING_SCHEMA = schema_of(
+    *(TRAVEL_SCHEMA[name] for name in (*_RENUMBERED, "tickets", "group_members", "country_airports", "transfers"))
+)
+
 
 def travel_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load travellers, hotels, tickets and statuses under their rules, and count what each table took."""
@@ -45,37 +56,109 @@ def enforce_travel_schema(
     warehouse: Warehouse,
     initial: Mapping[str, DataFrame],
     edits: DataFrame,
-    id_maps: Mapping[str, DataFrame],
-    deletes: Mapping[str, Column],
+    id_changes: DataFrame,
+    deletes: DataFrame,
     now: datetime | None = None,
 ) -> DataFrame:
     """Create all 22 travel tables and put batches of changes through every one of their rules.
 
-    In turn: the ``initial`` rows are loaded, the sign-ups among the ``edits`` inserted and the other edits
-    applied, ids changed by ``id_maps`` and rows deleted by the conditions in ``deletes``, each given by table.
-    Returns ``row_count`` per operation, table and outcome.
+    In turn: the ``initial`` rows are loaded, the sign-ups among the ``edits`` inserted and every other edit
+    judged, the requested rows deleted, parents first, and the requested ids changed. Returns ``row_count`` per
+    operation, table and outcome.
     """
     database = Database(warehouse, TRAVEL_SCHEMA, now)
     journal = []
 
-    def record(operation: str, table: str, rows: DataFrame, outcome: Column) -> None:
+    def record(operation: str, table: str | Column, rows: DataFrame, outcome: Column) -> None:
         entry = {"operation": F.lit(operation), "table_name": F.lit(table), "outcome": outcome}
         journal.append(rows.withColumns(entry).select(*entry))
 
-    verdict = F.coalesce(VERDICT, F.lit("accepted"))
+    verdict, outcome = F.coalesce(VERDICT, F.lit("accepted")), F.col("outcome")
     database.create()
     for table, screened in database.load(initial).items():
         record("load", table, screened, verdict)
     record("insert", "travellers", database.insert("travellers", travel.sign_ups(edits), travel.EDIT_ORDER), verdict)
-    record("update", "travellers", database.update("travellers", travel.latest_details(edits)), verdict)
-    for table, id_map in id_maps.items():
-        record("change_ids", table, database.change_ids(table, id_map), F.col("outcome"))
-    for root, condition in deletes.items():
-        for table, outcomes in database.delete(root, condition).outcomes.items():
-            record(f"delete_{root}", table, outcomes, F.col("outcome"))
+    record("update", "travellers", database.update("travellers", travel.updates(edits), travel.EDIT_ORDER), outcome)
+
+    requested = deletes.select("table_name", "row_id").distinct()
+    named = requested.where(F.col("table_name").isin(*TRAVEL_SCHEMA)).select("table_name").distinct().collect()
+    roots = [table.name for tables in generations(TRAVEL_SCHEMA) for table in tables if (table.name,) in named]
+    for root in roots:
+        ids = requested.where(F.col("table_name") == root).select("row_id")
+        absent = ids.join(checks.ids_of(database[root], "row_id"), "row_id", "left_anti")
+        record(f"delete_{root}", root, absent, F.lit("unknown"))
+        for table, outcomes in database.delete_ids(root, ids).outcomes.items():
+            record(f"delete_{root}", table, outcomes, outcome)
+    misnamed = changes.delete_where(requested, F.col("table_name").isin(*TRAVEL_SCHEMA))
+    record("delete", F.col("table_name"), misnamed, F.lit("unknown"))
+
+    record("change_ids", F.col("table_name"), database.change_ids(id_changes, "first"), outcome)
     return profiling.stack(journal).groupBy("operation", "table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
+def travel_schema_enforcement_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = milestones.TRAVEL_CLOCK
+) -> DataFrame:
+    """Load all 22 travel tables under their rules, then apply the delivered edits, deletes and id changes."""
+    batches = read_tables(spark, data_dir, "traveller_edits", "travel_id_changes", "travel_deletes")
+    warehouse = Warehouse(spark, output_dir)
+    journal = enforce_travel_schema(warehouse, read_travel_tables(spark, data_dir), *batches.values(), now)
+    return warehouse.replace("journal", journal)
+
+
+def travel_id_change_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge requests for new ids against the unchecked travel tables, and publish those with the changes cascaded.
+
+    Run again on the same files and output folder, the job finishes what a stop left undone.
+    """
+    warehouse, given = Warehouse(spark, output_dir), read_travel_tables(spark, data_dir)
+    database = Database(warehouse, RENUMBERING_SCHEMA)
+    inputs = ("travel_id_changes", "travel_lookups", "travel_links", "travellers", "hotels", "tickets")
+    batch = " ".join(concurrently(spark, *(partial(fingerprint, spark, data_dir, name) for name in inputs)))
+    if not warehouse.version(ID_CHANGES).has(batch):
+        database.adopt(given)
+    requests = read_table(spark, data_dir, "travel_id_changes")
+    judged = database.change_ids(requests, batch, _RENUMBERED)
+
+    # A tour's photos do not hold its id back. They follow it, so that none is left without its tour.
+    tours = judged.where("table_name = 'tours' AND outcome = 'changed'")
+    photos = warehouse.replace("tour_photos", cascades.renumbered(given["tour_photos"], "id_tour", tours))
+    changed = given | dict(database) | {"tour_photos": photos}
+    before, after = (
+        profiling.stack(checks.missing_keys(tables, table.name, key) for table, key in _KEYS_TO_RENUMBERED)
+        for tables in (given, changed)
+    )
+    expect_none("orphans that the new ids left", after.subtract(before))
+    warehouse.export("id_change_counts", judged.groupBy("table_name", "outcome").count())
+    return judged.select("change_id", "table_name", "outcome", "child_rows")
+
+
+def traveller_edit_screening_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge every update of a traveller by the schema's rules, apply the accepted ones and journal each outcome.
+
+    Publishes ``travellers``, ``refused_edits`` and ``edit_journal``, and exports the counts per outcome.
+    """
+    warehouse, tables = Warehouse(spark, output_dir), read_travel_tables(spark, data_dir)
+    offered = travel.updates(read_table(spark, data_dir, "traveller_edits"))
+    judged = materialize(judge_edits(tables["travellers"], offered, TRAVELLERS, tables, travel.EDIT_ORDER))
+    merged = apply_judged(tables["travellers"], judged, TRAVELLERS, travel.EDIT_ORDER, F.col("edited_at"))
+    kind = F.replace(F.substring_index("outcome", ":", -1), F.lit("foreign_key"), F.lit("reference"))
+    rule = F.col("outcome").alias(VERDICT)
+    refused = judged.where(is_refused()).select(*offered.columns, kind.alias("outcome"), rule)
+    travellers, _, distinct_edits = concurrently(
+        spark,
+        lambda: warehouse.replace("travellers", merged),
+        lambda: warehouse.replace("refused_edits", refused),
+        offered.select("edit_id").distinct().count,
+    )
+    outcomes = judged.select("edit_id", "traveller_id", kind.alias("outcome"))
+    stamps = travellers.select("traveller_id", "updated_at")
+    journal = warehouse.replace("edit_journal", lookup_join(outcomes, stamps, "traveller_id", "left"))
+    expect_equal("journalled against offered edits", journal.count(), distinct_edits)
+    warehouse.export("edit_counts", journal.groupBy("outcome").count())
+    return journal
+
+
 def delete_channel_travellers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, channel: int = 7
 ) -> DataFrame:

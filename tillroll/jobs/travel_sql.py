@@ -52,3 +52,76 @@ walked AS (
 stamped AS (SELECT *, max(edited_at) FILTER (changes) OVER (PARTITION BY traveller_id) AS stamp FROM walked)
 SELECT traveller_id, {DETAILS}, created_at, coalesce(stamp, updated_at) AS updated_at
 FROM stamped JOIN (SELECT traveller_id, created_at, updated_at FROM travellers) USING (traveller_id) WHERE is_last"""
+
+_EMAIL = (
+    "([A-Za-z0-9][A-Za-z0-9.-]{0,30}[A-Za-z0-9]?|[А-я0-9][А-я0-9.-]{0,30}[А-я0-9]?)@([A-Za-z-]+[.])+[A-Za-z-]{2,}"
+)
+
+TRAVELLER_EDIT_SCREENING_JOB = f"""
+WITH checked AS (
+    SELECT *, row({DETAILS}) AS details, CASE
+        WHEN traveller_id NOT IN (SELECT traveller_id FROM travellers) THEN 'unknown'
+        WHEN firstname IS NULL OR phone IS NULL THEN 'required'
+        WHEN greatest(length(firstname), length(lastname), length(email)) > 100
+            OR greatest(strlen(address), strlen(remark)) > 65535 THEN 'length'
+        WHEN phone NOT BETWEEN 10000000000 AND 99999999999 OR NOT regexp_full_match(email, '{_EMAIL}') THEN 'pattern'
+        WHEN user_acquisition_channel IS NOT NULL AND NOT EXISTS (
+            FROM travel_lookups WHERE table_name = 'channels' AND id = user_acquisition_channel) THEN 'reference'
+        END AS fault
+    FROM (SELECT DISTINCT * FROM traveller_edits WHERE traveller_id IS NOT NULL)),
+judged AS (
+    SELECT * REPLACE (coalesce(fault, CASE WHEN EXISTS (
+            FROM travellers t
+            WHERE t.traveller_id != e.traveller_id AND (t.phone = e.phone OR lower(t.email) = lower(e.email)))
+        OR EXISTS (
+            FROM checked o
+            WHERE o.fault IS NULL AND (o.edited_at, o.edit_id) < (e.edited_at, e.edit_id)
+                AND o.traveller_id != e.traveller_id AND (o.phone = e.phone OR lower(o.email) = lower(e.email)))
+        THEN 'unique' END) AS fault)
+    FROM checked e),
+outcomes AS (
+    SELECT edit_id, traveller_id, edited_at, updated_at, coalesce(fault, if(
+        details IS NOT DISTINCT FROM coalesce(
+            lag(details) OVER (PARTITION BY traveller_id, fault ORDER BY edited_at, edit_id), original),
+        'unchanged', 'applied')) AS outcome
+    FROM judged LEFT JOIN (SELECT traveller_id, updated_at, row({DETAILS}) AS original FROM travellers)
+    USING (traveller_id))
+SELECT edit_id, traveller_id, outcome,
+    coalesce(max(edited_at) FILTER (outcome = 'applied') OVER (PARTITION BY traveller_id), updated_at) AS updated_at
+FROM outcomes"""
+
+TRAVEL_ID_CHANGE_JOB = """
+WITH requests AS (SELECT DISTINCT * FROM travel_id_changes),
+ids(parent, id) AS (
+    SELECT table_name, id FROM travel_lookups WHERE table_name IN (
+        'channels', 'room_counts', 'cities', 'food_types', 'room_types', 'countries', 'airports', 'tours')
+    UNION SELECT 'travellers', traveller_id FROM travellers UNION SELECT 'hotels', hotel_id FROM hotels),
+followers(parent, id) AS (
+    SELECT 'channels', user_acquisition_channel FROM travellers
+    UNION ALL SELECT 'room_counts', number_of_rooms FROM travel_lookups WHERE table_name = 'room_types'
+    UNION ALL SELECT unnest(['cities', 'food_types', 'room_types']), unnest([city, food_type, room_types]) FROM hotels
+    UNION ALL SELECT unnest(['travellers', 'countries', 'airports', 'hotels', 'tours']),
+        unnest([client_id, id_countries, id_airport_name, hotel, name_travel]) FROM tickets),
+blockers(parent, id) AS (
+    SELECT 'travellers', id_client FROM travel_links WHERE table_name = 'group_members'
+    UNION SELECT unnest(['countries', 'airports']), unnest([id_countries, id_airport_name])
+        FROM travel_lookups WHERE table_name = 'country_airports'
+    UNION SELECT unnest(['countries', 'airports']), unnest([transfer_in_the_country, transfer_in_the_airport])
+        FROM travel_lookups WHERE table_name = 'transfers'),
+judged AS (
+    SELECT *, CASE
+        WHEN NOT EXISTS (FROM ids WHERE parent = table_name AND id = old_id) THEN 'unknown'
+        WHEN new_id IS NULL OR CASE
+            WHEN table_name IN ('channels', 'room_counts', 'cities', 'tours') THEN TRY_CAST(new_id AS INT) IS NULL
+            WHEN table_name IN ('food_types', 'room_types') THEN TRY_CAST(new_id AS UINTEGER) IS NULL
+            ELSE new_id < 0 END THEN 'range'
+        WHEN EXISTS (FROM ids WHERE parent = table_name AND id = new_id) THEN 'taken'
+        WHEN EXISTS (
+            FROM requests o WHERE o.table_name = r.table_name AND o.change_id < r.change_id
+                AND (o.old_id = r.old_id OR o.new_id = r.new_id)) THEN 'conflict'
+        WHEN EXISTS (FROM blockers WHERE parent = table_name AND id = old_id) THEN 'blocked'
+        ELSE 'changed' END AS outcome
+    FROM requests r)
+SELECT change_id, table_name, outcome,
+    (SELECT count(*) FROM followers WHERE outcome = 'changed' AND parent = table_name AND id = old_id) AS child_rows
+FROM judged"""

@@ -185,6 +185,48 @@ def top_accounts_by_year(orders: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def newest_first(rows: DataFrame) -> DataFrame:
+    """The rows by falling ``order_date``, with a ``position`` that is 1 plus the number of later rows.
+
+    Only the counts per day, which the calendar bounds, are ranked and broadcast.
+    """
+    latest = F.desc_nulls_last("day")
+    days = rows.groupBy(F.col("order_date").alias("day")).agg(F.count("*").alias("rows"))
+    positions = days.select("day", (F.sum("rows").over(Window.orderBy(latest)) - F.col("rows") + 1).alias("position"))
+    same_day = F.col("order_date").eqNullSafe(F.col("day"))
+    return rows.join(F.broadcast(positions), same_day).drop("day").orderBy("position")
+
+
+def revenue_bridge(orders: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Per year: how ``prior_revenue`` turns into ``revenue``, by what each kind of buyer added or took away.
+
+    A buyer's year books its own spend, and books as lost in the next year if they do not order then.
+    """
+    years = per_buyer_period(orders, "order_year", F.year("order_date"))
+    in_turn, year, spend = history_so_far("order_year"), F.col("order_year"), F.col("revenue")
+    linked = years.select(
+        year,
+        spend,
+        (year - F.lag(year).over(in_turn)).alias("years_away"),
+        (spend - F.lag(spend).over(in_turn)).alias("change"),
+        (F.lead(year).over(in_turn) - year).eqNullSafe(1).alias("stays"),
+    )
+    own, away, change = F.col("booked_in") == year, F.col("years_away"), F.col("change")
+    booked = linked.withColumn("booked_in", F.explode(F.array(year, year + 1)))
+    every_year = orders.sparkSession.range(first_year, last_year + 1, numPartitions=1).toDF("booked_in")
+    bridge = booked.unionByName(every_year, allowMissingColumns=True).groupBy("booked_in").agg(
+        money_sum(spend, ~own).alias("prior_revenue"),
+        money_sum(spend, own & away.isNull()).alias("new_revenue"),
+        money_sum(spend, own & (away > 1)).alias("won_back_revenue"),
+        money_sum(change, own & (away == 1) & (change > 0)).alias("expansion"),
+        money_sum(-change, own & (away == 1) & (change < 0)).alias("contraction"),
+        money_sum(spend, ~own & ~F.col("stays")).alias("lost_revenue"),
+        money_sum(spend, own).alias("revenue"),
+    )
+    wanted = bridge.where(F.col("booked_in").between(first_year, last_year))
+    return wanted.select(F.col("booked_in").cast("int").alias("order_year"), *bridge.columns[1:]).orderBy("order_year")
+
+
 def churn_summary(orders: DataFrame, year: int) -> DataFrame:
     """One row: how many buyers of ``year`` placed no order in the next, and their percent of all buyers."""
     order_year = F.year("order_date")
@@ -202,14 +244,9 @@ def churn_summary(orders: DataFrame, year: int) -> DataFrame:
 
 def spend_groups(orders: DataFrame, groups: int, name: str) -> DataFrame:
     """Buyers cut into equal groups by falling spend, with each group's revenue and the share so far."""
-    # Wide decimals sort slowly. As doubles they keep their order, and the exact value only settles ties.
-    spends = buyer_totals(orders).select("user_id", "spend", F.col("spend").cast("double").alias("roughly"))
-    grouped = equal_groups(spends, [F.desc("roughly"), F.desc("spend"), "user_id"], groups, name)
-    summary = grouped.groupBy(name).agg(
-        F.count("*").alias("users"),
-        F.min("spend").alias("min_spend"),
-        F.max("spend").alias("max_spend"),
-        money_sum("spend").alias("revenue"),
+    grouped = equal_groups(buyer_totals(orders), "spend", groups, descending=True)
+    summary = grouped.select("group", "rows", "lowest", "highest", "total").toDF(
+        name, "users", "min_spend", "max_spend", "revenue"
     )
     share = fraction(F.sum("revenue").over(Window.orderBy(name)), F.sum("revenue").over(whole_series()))
     return summary.withColumn("cumulative_share", share)

@@ -72,3 +72,40 @@ def first_crossings(accounts: DataFrame, transactions: DataFrame, above_pct: int
         .agg(first)
         .select("id_client", "first.id_transaction", "first.moment", "first.running_sum")
     )
+
+
+def _findings(**tests: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+
+
+def audit_accounts(accounts: DataFrame) -> DataFrame:
+    """Add each account's ``findings``, and whether it is ``rejected``, which it is for a negative id."""
+    negative = F.col("id_client") < 0
+    return accounts.withColumns({"findings": _findings(negative_id=negative), "rejected": negative})
+
+
+def audit_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each transaction's ``findings``, and whether it is ``rejected``.
+
+    A negative id or the lack of a sound account rejects it. An unreadable time, and a payment that was posted
+    before under a lower id, are only flagged.
+    """
+    details = ("id_client", "transaction_date", "transaction_time", "transaction_sum")
+    postings = transactions.withColumn("payment", F.struct(*details))
+    repeated = (
+        postings.dropna(subset=details)
+        .groupBy("payment")
+        .agg(F.min("id_transaction").alias("first_posting"), F.count("*").alias("postings"))
+        .where(F.col("postings") > 1)
+    )
+    sound = accounts.where(F.col("id_client") >= 0).select("id_client", F.lit(True).alias("has_account"))
+    rows = lookup_join(postings, repeated, "payment", "left")
+    rows = lookup_join(rows, sound, "id_client", "left", sample_from=transactions)
+    negative, orphaned = F.least("id_client", "id_transaction") < 0, F.col("has_account").isNull()
+    findings = _findings(
+        negative_id=negative,
+        no_account=orphaned,
+        bad_moment=parse_moment(F.col("transaction_date"), F.col("transaction_time")).isNull(),
+        double_posting=F.col("id_transaction") > F.col("first_posting"),
+    )
+    return rows.select(*transactions.columns, findings.alias("findings"), (negative | orphaned).alias("rejected"))

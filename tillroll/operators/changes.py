@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.ranking import Ordering
+from tillroll.operators.ranking import Ordering, number_rows
 from tillroll.operators.skew import filter_by_keys, lookup_join
 from tillroll.sources.literals import as_struct
 
-# The most rows that delete_top removes: their keys are gathered in one task and broadcast.
-MAX_TOP_ROWS = 10_000
-
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows for which the condition is true. Rows for which it is null stay."""
     return rows.where(~condition.eqNullSafe(True))
 
 
-def delete_top(rows: DataFrame, order: Ordering, count: int, key: Column) -> DataFrame:
-    """Remove exactly the first few rows of an ordering, without shuffling. ``key`` must be unique."""
-    if not 0 <= count <= MAX_TOP_ROWS:
-        raise ValueError(f"count must be between 0 and {MAX_TOP_ROWS}; use number_rows to remove more")
+def delete_top(rows: DataFrame, order: Ordering, count: int) -> DataFrame:
+    """Remove exactly the first ``count`` rows of an ordering, however many that is."""
+    return number_rows(rows, order, "_position").where(F.col("_position") > count).drop("_position")
+
+
+def delete_first(rows: DataFrame, order: Ordering, key: Column) -> DataFrame:
+    """Remove exactly the first row of an ordering, without shuffling. ``key`` must be unique."""
     keyed = rows.withColumn("_key", key)
-    doomed = keyed.orderBy(*order, "_key").limit(count).select("_key")
+    doomed = keyed.orderBy(*order, "_key").limit(1).select("_key")
     return keyed.join(F.broadcast(doomed), "_key", "left_anti").drop("_key")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import PRICE
 from tillroll.functions.parsing import ZERO_DATE, is_blank, parse_date, parse_price
-from tillroll.operators.changes import delete_in, delete_top, update_where
+from tillroll.operators.changes import delete_first, delete_in, update_where
 
 ORDER_COLUMNS = ("order_id", "user_id", "price", "order_date")
 ORDER_SCHEMA = f"order_id bigint, user_id bigint, price {PRICE}, order_date date"
@@ -102,9 +102,9 @@ def dearest_first() -> list[Column]:
     return [F.desc_nulls_last("price"), F.asc("order_id"), F.asc("user_id"), F.asc("order_date")]
 
 
-def drop_dearest(orders: DataFrame, key: Column, count: int = 1) -> DataFrame:
-    """Remove exactly ``count`` of the highest-priced rows. ``key`` must tell even copies apart."""
-    return delete_top(orders, dearest_first(), count, key)
+def drop_dearest(orders: DataFrame, key: Column) -> DataFrame:
+    """Remove the one highest-priced row. ``key`` must tell even copies apart."""
+    return delete_first(orders, dearest_first(), key)
 
 
 def bulk_accounts(orders: DataFrame, max_orders: int) -> DataFrame:

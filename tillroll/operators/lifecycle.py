@@ -77,6 +77,25 @@ def segment_snapshots(
     return buyers.select("as_of", "user_id", rules.segment(F.col("as_of")), *_TOTALS)
 
 
+def segment_counts(
+    orders: DataFrame,
+    dates: Sequence[date],
+    rules: LifecycleRules = STANDARD_RULES,
+    max_orders: int | None = None,
+) -> DataFrame:
+    """``users`` per date and segment, in a single shuffle that carries two small values per buyer and date."""
+    placed = {as_of: F.when(F.col("order_date") <= as_of, F.col("order_date")) for as_of in dates}
+    states = [
+        F.struct(F.lit(as_of).alias("as_of"), F.count(day).alias("orders"), F.max(day).alias("last_date"))
+        for as_of, day in placed.items()
+    ]
+    first = F.min(order_in_sequence())
+    firsts = first["order_date"].alias("first_date"), first["price"].alias("first_price")
+    buyers = per_buyer(orders, *firsts, F.array(states).alias("states"), max_orders=max_orders)
+    active = buyers.select("first_date", "first_price", F.inline("states")).where(F.col("orders") > 0)
+    return active.groupBy("as_of", rules.segment(F.col("as_of"))).agg(F.count("*").alias("users"))
+
+
 def segment_totals(snapshots: DataFrame) -> DataFrame:
     """``users`` and their ``revenue`` so far, per date and segment."""
     return snapshots.groupBy("as_of", "segment").agg(

@@ -9,6 +9,7 @@ any number of months to forecast.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,18 +86,53 @@ def mark_light_buyers(months: DataFrame, rules: ActivityRules = STANDARD_ACTIVIT
     return months.withColumns(history).withColumn("avg_price", mean_price).drop(*history)
 
 
+def _light_measures() -> list[Column]:
+    """Aggregates over buyers: the sum of the light ones' mean prices, and the days of their last orders."""
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("last_date") - 1)
+    # A month's distinct days fit in the bits of one integer, which spares a shuffle.
+    days = F.bit_count(F.bit_or(F.when(F.col("avg_price").isNotNull(), day_bit)))
+    return [F.sum("avg_price").alias("light_sum"), days.alias("light_days")]
+
+
+def inputs_for_month(
+    orders: DataFrame, month: date, rules: ActivityRules = STANDARD_ACTIVITY, max_orders: int | None = None
+) -> DataFrame:
+    """:func:`forecast_inputs` for one month, straight from the orders and in a single shuffle by buyer."""
+    since, until = history_span(month)
+    back = {n: month_of("order_date") == shift_month(month, -n) for n in (0, 1, 12, 13)}
+    buyers = per_buyer(
+        orders,
+        *total_measures(until, since=since),
+        *(money_sum("price", in_month).alias(f"revenue_{n}") for n, in_month in back.items()),
+        F.count_if(back[1]).alias("recent_orders"),
+        F.min("order_date").alias("first_ever"),
+        max_orders=max_orders,
+    )
+    first_day, recent_orders = F.lit(month.replace(day=1)), F.col("recent_orders")
+    active = rules.is_light(first_day, F.col("orders"), F.col("first_date"), F.col("last_date")) & (recent_orders > 0)
+    mean_price = F.when(active, F.try_divide("spend", "orders").cast(MEAN_PRICE))
+    return buyers.withColumn("avg_price", mean_price).agg(
+        first_day.alias("month_start"),
+        money_sum("revenue_0").alias("actual"),
+        *_light_measures(),
+        money_sum("revenue_1", recent_orders >= rules.frequent_orders).alias("frequent_revenue"),
+        *(money_sum(f"revenue_{n}").alias(f"revenue_{n}") for n in (12, 13)),
+        *(
+            money_sum(f"revenue_{n}", F.col("first_ever") >= shift_month(month, -n)).alias(f"new_revenue_{n}")
+            for n in (12, 13)
+        ),
+    )
+
+
 def forecast_inputs(
     marked: DataFrame, start: date, count: int = 1, rules: ActivityRules = STANDARD_ACTIVITY
 ) -> DataFrame:
     """From buyer months with light buyers marked: the exact sums behind the forecast of ``count`` months."""
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("last_date") - 1)
     monthly = marked.groupBy("month_start").agg(
         money_sum("revenue").alias("revenue"),
         money_sum("revenue", F.col("month_start") == F.col("first_month")).alias("new_revenue"),
         money_sum("revenue", F.col("orders") >= rules.frequent_orders).alias("frequent_revenue"),
-        F.sum("avg_price").alias("light_sum"),
-        # A month's distinct days fit in the bits of one integer, which spares a shuffle.
-        F.bit_count(F.bit_or(F.when(F.col("avg_price").isNotNull(), day_bit))).alias("light_days"),
+        *_light_measures(),
     )
     by_month = Window.orderBy("month_start")
     inputs = every_month(monthly, shift_month(start, -HISTORY_MONTHS), HISTORY_MONTHS + count).select(
@@ -108,11 +144,15 @@ def forecast_inputs(
     return inputs.where(F.col("month_start") >= start.replace(day=1))
 
 
-def rounded_forecast(inputs: DataFrame) -> DataFrame:
-    """The forecast as it is reported, with each part rounded before the next is worked out."""
+def rounded_forecast(inputs: DataFrame, uplift: Decimal | None = None) -> DataFrame:
+    """The forecast as it is reported, with each part rounded before the next is worked out.
+
+    A given ``uplift`` stands in for last year's share of new buyers.
+    """
     shares = [rounded_ratio(f"new_revenue_{n}", f"revenue_{n}", 2) for n in (12, 13)]
+    share = ((shares[0] + shares[1]) / 2).cast("decimal(4,3)") if uplift is None else F.lit(Decimal(str(uplift)))
     light = or_zero(rounded_ratio("light_sum", "light_days", 2)) * DAYS_PER_MONTH
-    parts = {"light_revenue": light.cast(MONEY), "uplift": ((shares[0] + shares[1]) / 2).cast("decimal(4,3)")}
+    parts = {"light_revenue": light.cast(MONEY), "uplift": share}
     forecast = ((F.col("light_revenue") + F.col("frequent_revenue")) * (1 + F.col("uplift"))).cast(MONEY)
     return inputs.withColumns(parts).select(
         "month_start",

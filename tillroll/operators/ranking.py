@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero
+from tillroll.functions.money import money_sum, or_zero
+from tillroll.operators.skew import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -27,34 +28,45 @@ def _sorted_slices(rows: DataFrame, order: Ordering) -> DataFrame:
     )
 
 
-def _indexed(rows: DataFrame, order: Ordering) -> DataFrame:
-    """The rows with ``_index``, their position from 0, and ``_total``, their number."""
+def number_rows(rows: DataFrame, order: Ordering, name: str, start: Column | int = 1) -> DataFrame:
+    """Add a column that numbers the rows in the given order, without gaps or ties."""
     sliced = _sorted_slices(rows, order)
-    by_slice = Window.orderBy("_slice")
-    all_slices = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
-    one_row_per_slice = sizes.select(
-        "_slice",
-        (F.sum("size").over(by_slice) - F.col("size") - F.col("first_row")).alias("_shift"),
-        F.sum("size").over(all_slices).alias("_total"),
-    )
-    index = (F.col("_row") + F.col("_shift")).alias("_index")
-    return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(*rows.columns, index, "_total")
+    shift = F.sum("size").over(Window.orderBy("_slice")) - F.col("size") - F.col("first_row")
+    one_row_per_slice = sizes.select("_slice", shift.alias("_shift"))
+    number = F.col("_row") + F.col("_shift") + start
+    shifted = sliced.join(F.broadcast(one_row_per_slice), "_slice")
+    return shifted.withColumn(name, number).drop("_slice", "_row", "_shift")
 
 
-def number_rows(rows: DataFrame, order: Ordering, name: str, start: Column | int = 1) -> DataFrame:
-    """Add a column that numbers the rows in the given order, without gaps or ties."""
-    return _indexed(rows, order).withColumn(name, F.col("_index") + start).drop("_index", "_total")
+def equal_groups(rows: DataFrame, amount: str, groups: int, descending: bool = False) -> DataFrame:
+    """Cut rows, ordered by an amount, into groups whose sizes differ by at most one, larger groups first.
 
-
-def equal_groups(rows: DataFrame, order: Ordering, groups: int, name: str) -> DataFrame:
-    """Add a column that cuts the ordered rows into groups 1 to ``groups``, larger groups first."""
-    index, total = F.col("_index"), F.col("_total")
-    small_size, large_groups = _quotient(total, F.lit(groups)), total % groups
-    group = F.when(index < large_groups * (small_size + 1), _quotient(index, small_size + 1)).otherwise(
-        _quotient(index - large_groups, F.greatest(small_size, F.lit(1)))
+    Returns each ``group``, from 1, with its ``rows`` and their ``total``, ``lowest`` and ``highest`` amount. Only
+    distinct amounts are sorted, and the count of one that lies on a boundary is split.
+    """
+    counts = rows.groupBy(F.col(amount).alias("amount")).agg(F.count("*").alias("rows"))
+    # Wide decimals sort slowly. As doubles they keep their order, and the exact value only settles ties.
+    order = [(F.desc if descending else F.asc)(value) for value in (F.col("amount").cast("double"), "amount")]
+    counted = running_total(counts.withColumn("all", F.lit(0)), "all", order, "rows", "last")
+    size = counted.agg(F.sum("rows")).scalar()
+
+    def rows_up_to(group: Column) -> Column:
+        return group * F.call_function("div", size, F.lit(groups)) + F.least(group, size % groups)
+
+    group, before = F.col("group"), F.col("last") - F.col("rows")
+    share = F.least("last", rows_up_to(group)) - F.greatest(before, rows_up_to(group - 1))
+    shares = counted.withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(groups)))).withColumn("rows", share)
+    return (
+        shares.where(F.col("rows") > 0)
+        .groupBy("group")
+        .agg(
+            F.sum("rows").alias("rows"),
+            money_sum(F.col("amount") * F.col("rows")).alias("total"),
+            F.min("amount").alias("lowest"),
+            F.max("amount").alias("highest"),
+        )
     )
-    return _indexed(rows, order).withColumn(name, (group + 1).cast("int")).drop("_index", "_total")
 
 
 def running_total(rows: DataFrame, key: str, order: Ordering, value: Column | str, name: str) -> DataFrame:
@@ -80,10 +92,6 @@ def expand_ranges(ranges: DataFrame, first: str, last: str, name: str) -> DataFr
     """
     block = F.ceil(F.sqrt(F.col(last) - F.col(first) + 1))
     blocks = ranges.withColumn("_from", F.explode(F.sequence(first, last, block)))
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(ranges.sparkSession)
     numbers = F.sequence("_from", F.least(F.col("_from") + block - 1, F.col(last)))
     return blocks.repartition(tasks, "_from").withColumn(name, F.explode(numbers)).drop("_from")
-
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

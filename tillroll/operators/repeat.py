@@ -1,6 +1,6 @@
 """Repeat purchases: how many buyers come back, and how soon.
 
-Everything starts from at most one row per buyer and day, so the calendar bounds what is held for any buyer.
+Everything starts from a buyer's first few orders, or from one row per buyer and day, so little is held for any buyer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,17 +23,26 @@ def _days_since_previous() -> Column:
     return F.datediff("order_date", F.lag("order_date").over(history_so_far("order_date")))
 
 
-def purchase_history(orders: DataFrame, min_orders: int = 2, max_orders: int = 10) -> DataFrame:
-    """For buyers with that many orders: their count and all their dates, ascending, as one text."""
-    days = buyer_days(orders).withColumn("all_orders", F.sum("orders").over(whole_history("order_date")))
-    dates = F.sort_array(F.flatten(F.collect_list(F.array_repeat("order_date", F.col("orders").cast("int")))))
+def _earliest_dates(orders: DataFrame, min_orders: int, max_orders: int) -> DataFrame:
+    """For buyers with that many ``orders``: all their ``dates``, ascending.
+
+    One order more than the limit is enough to rule a buyer out, and each task drops the rest before the shuffle.
+    """
+    numbered = orders.withColumn("order_no", F.row_number().over(history_so_far("order_date")))
     return (
-        days.where(F.col("all_orders").between(min_orders, max_orders))
+        numbered.where(F.col("order_no") <= max_orders + 1)
         .groupBy("user_id")
-        .agg(F.sum("orders").alias("orders"), F.array_join(dates.cast("array<string>"), ", ").alias("order_dates"))
+        .agg(F.count("*").alias("orders"), F.sort_array(F.collect_list("order_date")).alias("dates"))
+        .where(F.col("orders").between(min_orders, max_orders))
     )
 
 
+def purchase_history(orders: DataFrame, min_orders: int = 2, max_orders: int = 10) -> DataFrame:
+    """For buyers with that many orders: their count and all their dates, ascending, as one text."""
+    dates = F.array_join(F.col("dates").cast("array<string>"), ", ").alias("order_dates")
+    return _earliest_dates(orders, min_orders, max_orders).select("user_id", "orders", dates)
+
+
 def _first_gaps(orders: DataFrame) -> DataFrame:
     """Per buyer: ``orders`` and ``gap_days`` from the first to the second, null without a second."""
     so_far = history_so_far("order_date")
@@ -49,7 +58,8 @@ def _first_gaps(orders: DataFrame) -> DataFrame:
 
 def days_to_second_order(orders: DataFrame, max_orders: int = 49) -> DataFrame:
     """``gap_days`` from first to second order for buyers with two to ``max_orders``; 0 on the same day."""
-    return _first_gaps(orders).where(F.col("orders").between(2, max_orders)).select("user_id", "gap_days")
+    gap = F.datediff(F.col("dates")[1], F.col("dates")[0]).alias("gap_days")
+    return _earliest_dates(orders, 2, max_orders).select("user_id", gap)
 
 
 def gap_statistics(gaps: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 ``daily`` and ``monthly`` stand for the series that :func:`daily_sales` and :func:`monthly_sales` return.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tillroll.functions.money import (
     whole_ratio,
 )
 from tillroll.operators.buyers import buyer_months
-from tillroll.operators.periods import months_back
+from tillroll.operators.periods import every_month, months_back
 
 
 def sales_measures() -> list[Column]:
@@ -95,24 +97,41 @@ def monthly_revenue_report(monthly: DataFrame) -> DataFrame:
     ).orderBy("order_year", "order_month")
 
 
+def running_sales(daily: DataFrame, start: date, months: int, anchor_day: int = 31) -> DataFrame:
+    """Each month of a span with its sales, and all revenue ever up to its ``anchor_day`` or, if sooner, its end."""
+    in_span = F.col("order_date") >= start.replace(day=1)
+    monthly = daily.groupBy(F.greatest(month_of("order_date"), F.lit(start.replace(day=1))).alias("month_start")).agg(
+        count_sum("orders", in_span).alias("orders"),
+        money_sum("revenue", in_span).alias("revenue"),
+        money_sum("revenue").alias("with_earlier"),
+        money_sum("revenue", in_span & (F.dayofmonth("order_date") > anchor_day)).alias("after_anchor"),
+    )
+    so_far = F.sum("with_earlier").over(Window.orderBy("month_no")).cast(MONEY) - F.col("after_anchor")
+    series = every_month(monthly, start, months).withColumn("revenue_so_far", so_far.cast(MONEY))
+    return series.drop("with_earlier", "after_anchor")
+
+
 def yearly_kpis(orders: DataFrame) -> DataFrame:
     """Per year: volume, revenue per trading day and per order id, orders per buyer and the top buyer."""
     year = F.year("order_date").alias("order_year")
+    # A year's trading days fit in the bits of six integers, which spares a scan and two shuffles.
+    day = F.dayofyear("order_date")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day % 64)
+    day_sets = {f"days_{n}": F.when(F.floor(day / 64) == n, day_bit).otherwise(0) for n in range(6)}
     by_buyer = (
         orders.groupBy(year, "user_id")
-        .agg(*sales_measures())
+        .agg(*sales_measures(), *(F.bit_or(bits).alias(name) for name, bits in day_sets.items()))
         .groupBy("order_year")
         .agg(
             F.sum("orders").alias("orders"),
             F.count("*").alias("users"),
             whole(F.sum("revenue")).alias("revenue"),
             F.min_by("user_id", F.struct(-F.col("orders"), "user_id")).alias("top_user_id"),
+            sum(F.bit_count(F.bit_or(name)) for name in day_sets).alias("days"),
         )
     )
     ids = orders.groupBy(year).agg(F.count_distinct("order_id").alias("ids"))
-    days = orders.groupBy(year).agg(F.count_distinct("order_date").alias("days"))
-    yearly = by_buyer.join(ids, "order_year").join(days, "order_year")
-    return yearly.select(
+    return by_buyer.join(ids, "order_year").select(
         "order_year",
         "orders",
         "users",

@@ -21,6 +21,11 @@ def sign_ups(edits: DataFrame) -> DataFrame:
     return edits.where(F.col("traveller_id").isNull()).drop("traveller_id").distinct()
 
 
+def updates(edits: DataFrame) -> DataFrame:
+    """The edits that name a traveller."""
+    return edits.where(F.col("traveller_id").isNotNull())
+
+
 def numbered_sign_ups(edits: DataFrame, travellers: DataFrame) -> DataFrame:
     """The sign-ups with a ``traveller_id``, given out in time order after the largest one in use."""
     return assign_ids(sign_ups(edits), EDIT_ORDER, "traveller_id", travellers.select("traveller_id"))
@@ -28,7 +33,7 @@ def numbered_sign_ups(edits: DataFrame, travellers: DataFrame) -> DataFrame:
 
 def latest_details(edits: DataFrame) -> DataFrame:
     """The personal details from each traveller's last edit."""
-    latest = greatest_per_key("traveller_id", by=EDIT_ORDER)(edits.where(F.col("traveller_id").isNotNull()))
+    latest = greatest_per_key("traveller_id", by=EDIT_ORDER)(updates(edits))
     return latest.select("traveller_id", *PERSONAL_COLUMNS)
 
 

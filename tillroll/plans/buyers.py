@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.functions.dates import month_key, month_of
 from tillroll.functions.money import percent
-from tillroll.operators import buyers, cleaning, repeat
-from tillroll.sources.orders import RETAIL_MAX_ORDERS, archived_orders, logged_orders, retail_priced_orders
+from tillroll.functions.parsing import ZERO_DATE, parse_date
+from tillroll.operators import buyers, changes, cleaning, repeat
+from tillroll.sources.orders import RETAIL, archived_orders, logged_orders
+from tillroll.sources.tables import read_table
 
 
 def known_buyers(spark: SparkSession, data_dir: str, before: date = milestones.FORECAST_MONTH) -> DataFrame:
@@ -44,9 +46,33 @@ def top_accounts_by_year(spark: SparkSession, data_dir: str, count: int = 10) ->
     return buyers.top_accounts_by_year(archived_orders(spark, data_dir), count)
 
 
-def bulk_accounts(spark: SparkSession, data_dir: str, max_orders: int = RETAIL_MAX_ORDERS) -> DataFrame:
+def buyer_order_history(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """List one buyer's archive rows, newest first and with prices uncleaned; by default the most active buyer's.
+
+    Empty orders, which carry the zero date, are left out. Rows of one day share a ``position``, and rows without a
+    real date come last.
+    """
+    archive = read_table(spark, data_dir, "order_archive").where(F.col("user_id").isNotNull())
+    rows = changes.delete_where(archive, F.trim("o_date") == ZERO_DATE)
+    buyer = buyers.most_active(rows, 1).select("user_id").scalar() if user_id is None else F.lit(user_id)
+    order_date = parse_date("o_date").alias("order_date")
+    own = rows.where(F.col("user_id") == buyer).select("user_id", "id_o", "price", order_date)
+    return buyers.newest_first(own)
+
+
+def revenue_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = milestones.ARCHIVE_START.year,
+    last_year: int = milestones.ARCHIVE_END.year,
+) -> DataFrame:
+    """Explain each year's change in revenue by new, won-back, staying and lost buyers."""
+    return buyers.revenue_bridge(archived_orders(spark, data_dir), first_year, last_year)
+
+
+def bulk_accounts(spark: SparkSession, data_dir: str, max_orders: int = RETAIL.max_orders) -> DataFrame:
     """List the accounts that retail analyses leave out for having too many orders."""
-    return cleaning.bulk_accounts(retail_priced_orders(spark, data_dir), max_orders)
+    return cleaning.bulk_accounts(RETAIL.priced_orders(spark, data_dir), max_orders)
 
 
 def buyers_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reports on buyers in DuckDB SQL."""
 
-from tillroll.functions.fragments_sql import MONTH, YEAR, money, ratio
+from tillroll.functions.fragments_sql import MONTH, YEAR, date_of, money, ratio
 from tillroll.sources.orders_sql import ARCHIVED_ORDERS, LOGGED_ORDERS, RETAIL_PRICED_ORDERS
 
 KNOWN_BUYERS = f"SELECT user_id FROM {LOGGED_ORDERS} GROUP BY 1 HAVING min(order_date) < DATE '2017-05-01'"
@@ -28,6 +28,26 @@ SELECT user_id, {YEAR} AS order_year, position, count(*) AS orders, {money("sum(
     CAST(count(DISTINCT order_date) AS INT) AS active_days
 FROM o JOIN ranked USING (user_id) WHERE position <= 10 GROUP BY 1, 2, 3"""
 
+BUYER_ORDER_HISTORY = f"""
+WITH o AS (FROM order_archive WHERE user_id IS NOT NULL AND trim(o_date, ' ') IS DISTINCT FROM '00.00.0000')
+SELECT user_id, id_o, price, {date_of("o_date")} AS order_date,
+    rank() OVER (ORDER BY order_date DESC NULLS LAST) AS position
+FROM o WHERE user_id = (SELECT user_id FROM o GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1) ORDER BY position"""
+
+REVENUE_BRIDGE = f"""
+WITH years AS (SELECT CAST(range AS INT) AS order_year FROM range(2013, 2019)),
+spends AS (
+    SELECT order_year, sum(price) FILTER (year(order_date) = order_year) AS now,
+        sum(price) FILTER (year(order_date) = order_year - 1) AS earlier, min(year(order_date)) AS first_year
+    FROM years LEFT JOIN {ARCHIVED_ORDERS} ON year(order_date) <= order_year GROUP BY order_year, user_id)
+SELECT order_year, {money("sum(earlier)")} AS prior_revenue,
+    {money("sum(now) FILTER (first_year = order_year)")} AS new_revenue,
+    {money("sum(now) FILTER (first_year < order_year AND earlier IS NULL)")} AS won_back_revenue,
+    {money("sum(now - earlier) FILTER (now > earlier)")} AS expansion,
+    {money("sum(earlier - now) FILTER (now < earlier)")} AS contraction,
+    {money("sum(earlier) FILTER (now IS NULL)")} AS lost_revenue, {money("sum(now)")} AS revenue
+FROM spends GROUP BY 1 ORDER BY 1"""
+
 BULK_ACCOUNTS = f"SELECT user_id, count(*) AS orders FROM {RETAIL_PRICED_ORDERS} GROUP BY 1 HAVING count(*) > 2000"
 
 BUYERS_BY_ORDER_COUNT = f"SELECT orders, count(*) AS users FROM ({BUYER_TOTALS_VIEW}) GROUP BY 1"

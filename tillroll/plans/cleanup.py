@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import ZERO_DATE
 from tillroll.operators import annual, changes, cleaning, sales
 from tillroll.sources import orders
-from tillroll.sources.tables import read_table, row_address
+from tillroll.sources.tables import read_table
 
 
 def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_without_zero_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the archive's empty orders, which carry the zero date. Rows with no date at all stay."""
-    return changes.delete_where(read_table(spark, data_dir, "order_archive"), F.col("o_date") == ZERO_DATE)
+    return changes.delete_where(read_table(spark, data_dir, "order_archive"), F.trim("o_date") == ZERO_DATE)
 
 
 def archive_with_fixed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def archive_with_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_without_dearest(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
-    """Delete exactly the highest-priced order from the log, even if it has copies."""
-    return cleaning.drop_dearest(orders.logged_orders(spark, data_dir), row_address(), count)
+    """Delete exactly so many of the highest-priced orders from the log, even if they have copies."""
+    return changes.delete_top(orders.logged_orders(spark, data_dir), cleaning.dearest_first(), count)
 
 
-def log_without_bulk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the retail-priced orders of buyers who have no more than 2000 of them."""
-    return orders.retail_orders(spark, data_dir)
+def log_without_bulk_accounts(spark: SparkSession, data_dir: str, retail: orders.Retail = orders.RETAIL) -> DataFrame:
+    """Keep the retail-priced orders of buyers who have no more of them than a retail buyer would."""
+    return retail.orders(spark, data_dir)

@@ -16,7 +16,7 @@ SELECT * FROM (
     FROM order_export WHERE trim(order_export.price, ' ') NOT LIKE '0,%')
 WHERE {COMPLETE}"""
 
-ARCHIVE_WITHOUT_ZERO_DATES = "SELECT * FROM order_archive WHERE o_date IS DISTINCT FROM '00.00.0000'"
+ARCHIVE_WITHOUT_ZERO_DATES = "SELECT * FROM order_archive WHERE trim(o_date, ' ') IS DISTINCT FROM '00.00.0000'"
 
 ARCHIVE_WITH_FIXED_PRICES = f"SELECT * FROM {FIXED_ARCHIVE_ROWS}"
 

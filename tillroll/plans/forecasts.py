@@ -1,6 +1,7 @@
 """Revenue forecasts, and back-tests that show how far to trust them."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,48 +9,69 @@ from tillroll import milestones
 from tillroll.functions.dates import month_of
 from tillroll.operators import annual, annual_plan, next_month, sales, trend
 from tillroll.operators.buyers import buyer_months
-from tillroll.sources.orders import (
-    ARCHIVE_GAP,
-    RETAIL_MAX_ORDERS,
-    archived_orders,
-    corrected_archive,
-    retail_priced_orders,
-)
+from tillroll.sources.orders import ARCHIVE_GAP, RETAIL, Retail, archived_orders, corrected_archive
 from tillroll.sources.scratch import materialize
 
 
-def _next_month_inputs(spark: SparkSession, data_dir: str, first: date, count: int = 1) -> DataFrame:
-    months = buyer_months(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
-    return next_month.forecast_inputs(next_month.mark_light_buyers(months), first, count)
-
-
-def active_light_buyers(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
+def active_light_buyers(
+    spark: SparkSession,
+    data_dir: str,
+    month: date = milestones.FORECAST_MONTH,
+    rules: next_month.ActivityRules = next_month.STANDARD_ACTIVITY,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Select the buyers with one or two orders who still count as active before the forecast month."""
-    return next_month.light_buyers(retail_priced_orders(spark, data_dir), month, max_orders=RETAIL_MAX_ORDERS)
+    return next_month.light_buyers(retail.priced_orders(spark, data_dir), month, rules, retail.order_limit)
 
 
-def next_month_forecast(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
+def next_month_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    month: date = milestones.FORECAST_MONTH,
+    uplift: Decimal | None = None,
+    rules: next_month.ActivityRules = next_month.STANDARD_ACTIVITY,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Forecast a month's revenue from the buyers of the month before, beside its actual revenue."""
-    return next_month.rounded_forecast(_next_month_inputs(spark, data_dir, month)).drop("month_start")
+    inputs = next_month.inputs_for_month(retail.priced_orders(spark, data_dir), month, rules, retail.order_limit)
+    return next_month.rounded_forecast(inputs, uplift).drop("month_start")
 
 
-def segment_run_rate(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
+def segment_run_rate(
+    spark: SparkSession,
+    data_dir: str,
+    month: date = milestones.FORECAST_MONTH,
+    rules: next_month.ActivityRules = next_month.STANDARD_ACTIVITY,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Give the monthly revenue that light and frequent buyers were bringing just before a month."""
-    return next_month_forecast(spark, data_dir, month).select("light_revenue", "frequent_revenue")
+    return next_month_forecast(spark, data_dir, month, None, rules, retail).select("light_revenue", "frequent_revenue")
 
 
 def next_month_forecast_backtest(
-    spark: SparkSession, data_dir: str, start: date = milestones.FORECAST_MONTH, months: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.FORECAST_MONTH,
+    months: int = 8,
+    rules: next_month.ActivityRules = next_month.STANDARD_ACTIVITY,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Repeat the next-month forecast for consecutive months, to see how its error varies."""
-    return next_month.unrounded_forecast(_next_month_inputs(spark, data_dir, start, months))
+    history = buyer_months(retail.priced_orders(spark, data_dir), retail.order_limit)
+    inputs = next_month.forecast_inputs(next_month.mark_light_buyers(history, rules), start, months, rules)
+    return next_month.unrounded_forecast(inputs)
 
 
 def linear_trend_forecast(
-    spark: SparkSession, data_dir: str, start: date = milestones.LOG_START, months: int = 24, horizon: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LOG_START,
+    months: int = 24,
+    horizon: int = 12,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Fit a straight line through monthly retail revenue and extend it over the next year."""
-    monthly = sales.monthly_sales(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
+    monthly = sales.monthly_sales(retail.priced_orders(spark, data_dir), retail.order_limit)
     return trend.linear_forecast(monthly, start, months, horizon)
 
 

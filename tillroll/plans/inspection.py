@@ -64,7 +64,7 @@ def price_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export rows that only hold a place: those with a price below one or the zero date."""
     export = read_table(spark, data_dir, "order_export")
-    return export.where(F.col("price").like("0,%") | F.col("o_date").like(f"%{parsing.ZERO_DATE}%"))
+    return export.where(F.trim("price").like("0,%") | F.col("o_date").like(f"%{parsing.ZERO_DATE}%"))
 
 
 def incomplete_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,11 @@ def archive_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dearest_archive_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Report the archive's highest prices, before any of them is dropped."""
-    rows = cleaning.typed_orders(read_table(spark, data_dir, "order_archive"))
-    return rows.orderBy(cleaning.dearest_first()).limit(count)
+    """Report the archive's highest prices as they are stored, before any is dropped. NaN and null come last."""
+    top = read_table(spark, data_dir, "order_archive").select(
+        F.col("id_o").alias("order_id"), "user_id", "price", parsing.parse_date("o_date").alias("order_date")
+    )
+    return top.orderBy(F.desc_nulls_last(F.nanvl("price", F.lit(None))), *cleaning.dearest_first()).limit(count)
 
 
 def first_order_of_each_month(spark: SparkSession, data_dir: str) -> DataFrame:

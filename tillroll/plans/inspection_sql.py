@@ -24,7 +24,8 @@ SELECT CASE WHEN price > 150000 THEN 'large' WHEN price >= 100 THEN 'retail' WHE
     count(*) AS row_count, min(price) AS min_price, max(price) AS max_price
 FROM order_log GROUP BY 1"""
 
-PLACEHOLDER_EXPORT_ROWS = "SELECT * FROM order_export WHERE starts_with(price, '0,') OR contains(o_date, '00.00.0000')"
+PLACEHOLDER_EXPORT_ROWS = """
+SELECT * FROM order_export WHERE starts_with(ltrim(price, ' '), '0,') OR contains(o_date, '00.00.0000')"""
 
 INCOMPLETE_ARCHIVE_ROWS = """
 SELECT * FROM order_archive
@@ -33,8 +34,9 @@ WHERE id_o IS NULL OR user_id IS NULL OR price IS NULL OR coalesce(trim(o_date,
 ARCHIVE_LATEST_FIRST = f"SELECT * FROM {ARCHIVED_ORDERS} ORDER BY order_date DESC, price DESC, order_id, user_id"
 
 DEAREST_ARCHIVE_ROWS = f"""
-SELECT * FROM {ARCHIVE_ROWS}
-ORDER BY price DESC NULLS LAST, order_id NULLS FIRST, user_id NULLS FIRST, order_date NULLS FIRST LIMIT 100"""
+SELECT id_o AS order_id, user_id, price, {date_of("o_date")} AS order_date FROM order_archive
+ORDER BY isnan(price) NULLS LAST, price DESC, order_id NULLS FIRST, user_id NULLS FIRST, order_date NULLS FIRST
+LIMIT 100"""
 
 FIRST_ORDER_OF_EACH_MONTH = f"""
 SELECT {MONTH} AS month_start, order_date, order_id, user_id, price FROM {ARCHIVED_ORDERS}

@@ -8,13 +8,7 @@ from tillroll import milestones
 from tillroll.models import buyer_behaviour, clusters, daily_orders
 from tillroll.operators.sales import daily_sales
 from tillroll.plans.segments import rfm_scores
-from tillroll.sources.orders import (
-    ARCHIVE_GAP,
-    RETAIL_MAX_ORDERS,
-    archived_orders,
-    logged_orders,
-    retail_priced_orders,
-)
+from tillroll.sources.orders import ARCHIVE_GAP, RETAIL, Retail, archived_orders, logged_orders
 
 
 def churn_model(
@@ -30,10 +24,12 @@ def second_purchase_model(spark: SparkSession, data_dir: str, year: int = milest
     return buyer_behaviour.return_probabilities(logged_orders(spark, data_dir), learn_from, score)
 
 
-def future_spend_model(spark: SparkSession, data_dir: str, as_of: date = date(2017, 6, 30)) -> DataFrame:
+def future_spend_model(
+    spark: SparkSession, data_dir: str, as_of: date = date(2017, 6, 30), retail: Retail = RETAIL
+) -> DataFrame:
     """Predict what each existing retail buyer will spend in the next 90 days."""
-    orders = retail_priced_orders(spark, data_dir)
-    return buyer_behaviour.spend_predictions(orders, as_of, max_orders=RETAIL_MAX_ORDERS)
+    orders = retail.priced_orders(spark, data_dir)
+    return buyer_behaviour.spend_predictions(orders, as_of, max_orders=retail.order_limit)
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END, count: int = 5) -> DataFrame:

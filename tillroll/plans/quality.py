@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.functions.money import money_sum
 from tillroll.operators import cleaning, outliers, profiling, ranking, sales, sketches
-from tillroll.sources.orders import (
-    ARCHIVE_PRICES,
-    archived_orders,
-    logged_orders,
-    logged_rows,
-    retail_priced_orders,
-)
+from tillroll.sources.orders import ARCHIVE_PRICES, RETAIL, archived_orders, logged_orders, logged_rows
 from tillroll.sources.tables import ORDER_TABLES, read_table, read_tables
 
 # The quantiles that help to choose a price band: both tails and the quartiles.
@@ -101,5 +95,5 @@ def price_band_losses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("user_id").alias("users"), money_sum("price").alias("revenue")
         )
 
-    before, after = logged_orders(spark, data_dir), retail_priced_orders(spark, data_dir)
+    before, after = logged_orders(spark, data_dir), RETAIL.priced_orders(spark, data_dir)
     return profiling.reconcile(yearly(before), yearly(after), "order_year")

@@ -10,7 +10,7 @@ from tillroll.operators import buyers, new_buyers, repeat
 from tillroll.operators.skew import lookup_join
 from tillroll.plans.buyers import known_buyers
 from tillroll.plans.inspection import orders_of_month
-from tillroll.sources.orders import RETAIL_MAX_ORDERS, archived_orders, logged_orders, retail_priced_orders
+from tillroll.sources.orders import RETAIL, Retail, archived_orders, logged_orders
 
 
 def purchase_history(spark: SparkSession, data_dir: str, min_orders: int = 2, max_orders: int = 10) -> DataFrame:
@@ -51,9 +51,11 @@ def buying_spells(spark: SparkSession, data_dir: str, max_silence_days: int = 90
     return repeat.buying_spells(logged_orders(spark, data_dir), max_silence_days)
 
 
-def returning_orders(spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH) -> DataFrame:
+def returning_orders(
+    spark: SparkSession, data_dir: str, month: date = milestones.FORECAST_MONTH, retail: Retail = RETAIL
+) -> DataFrame:
     """Split one month's retail orders into those of returning and of new buyers."""
-    return new_buyers.mark_returning(retail_priced_orders(spark, data_dir), month, RETAIL_MAX_ORDERS)
+    return new_buyers.mark_returning(retail.priced_orders(spark, data_dir), month, retail.order_limit)
 
 
 def _month_against_known_buyers(spark: SparkSession, data_dir: str, month: date, how: str) -> DataFrame:

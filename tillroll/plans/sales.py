@@ -33,17 +33,16 @@ def price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the orders into four equal groups by rising price, with each group's price range and revenue."""
-    grouped = ranking.equal_groups(logged_orders(spark, data_dir).select("price"), ["price"], 4, "quartile")
-    return grouped.groupBy("quartile").agg(
-        *sales.sales_measures(), F.min("price").alias("min_price"), F.max("price").alias("max_price")
-    )
+    groups = ranking.equal_groups(logged_orders(spark, data_dir), "price", 4)
+    return groups.toDF("quartile", "orders", "revenue", "min_price", "max_price")
 
 
 def sales_above_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each month's orders and revenue from orders priced above the mean of the whole log."""
     orders = logged_orders(spark, data_dir)
-    mean_price = orders.agg(rounded_ratio(F.sum("price"), F.count("*"), 2)).scalar()
-    return sales.monthly_sales(orders.where(F.col("price") > mean_price))
+    overall = orders.agg(F.struct(*sales.sales_measures())).scalar()
+    above_mean = F.col("price") * overall["orders"].cast("decimal(19,0)") > overall["revenue"]
+    return sales.monthly_sales(orders.where(above_mean))
 
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +122,13 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_and_running_sales(
-    spark: SparkSession, data_dir: str, start: date = milestones.LOG_START, months: int = 36
+    spark: SparkSession, data_dir: str, start: date = milestones.LOG_START, months: int = 36, anchor_day: int = 31
 ) -> DataFrame:
-    """Report the log's sales for every month of a span, empty ones included, and the revenue so far."""
-    series = periods.every_month(sales.monthly_sales(logged_orders(spark, data_dir)), start, months)
-    return series.withColumn("revenue_so_far", F.sum("revenue").over(Window.orderBy("month_no")).cast(MONEY))
+    """Report the log's sales for every month of a span, empty ones included, and all revenue so far.
+
+    That is the revenue of every order up to the month's ``anchor_day``, or up to the end of a shorter month.
+    """
+    return sales.running_sales(sales.daily_sales(logged_orders(spark, data_dir)), start, months, anchor_day)
 
 
 def month_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ FROM (SELECT price, CAST(ntile(4) OVER (ORDER BY price) AS INT) AS quartile FROM
 
 SALES_ABOVE_MEAN_PRICE = f"""
 SELECT {MONTH} AS month_start, {SALES} FROM {LOGGED_ORDERS}
-WHERE price > (SELECT mean_price FROM ({PRICE_STATISTICS})) GROUP BY 1"""
+WHERE price * (SELECT orders FROM ({PRICE_STATISTICS})) > (SELECT revenue FROM ({PRICE_STATISTICS})) GROUP BY 1"""
 
 YEARLY_KPIS = yearly_kpis_of(LOGGED_ORDERS)
 
@@ -84,7 +84,7 @@ FROM {ARCHIVE_MONTHS} m WINDOW y AS (PARTITION BY year(month_start))"""
 
 MONTHLY_AND_RUNNING_SALES = f"""
 SELECT month_start, month_no, coalesce(m.orders, 0) AS orders, {money("m.revenue")} AS revenue,
-    {money("sum(m.revenue) OVER (ORDER BY month_no)")} AS revenue_so_far
+    {money(f"(SELECT sum(price) FROM {LOGGED_ORDERS} WHERE order_date <= last_day(month_start))")} AS revenue_so_far
 FROM {months("2016-01-01", 36)} LEFT JOIN {_LOG_MONTHS} m USING (month_start)"""
 
 MONTH_SHARE_OF_YEAR = f"""

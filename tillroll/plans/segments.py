@@ -9,48 +9,72 @@ from pyspark.sql import functions as F
 from tillroll import milestones
 from tillroll.functions.dates import month_end, month_ends, shift_month
 from tillroll.operators import buyers, cohorts, lifecycle, profiling, rfm, sketches
-from tillroll.sources.orders import RETAIL_MAX_ORDERS, archived_orders, retail_priced_orders
+from tillroll.sources.orders import RETAIL, Retail, archived_orders
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END) -> DataFrame:
+def rfm_scores(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = milestones.LOG_END,
+    bands: rfm.RfmBands = rfm.STANDARD_BANDS,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Give every buyer their recency, frequency, spend, three-digit code and status."""
-    return rfm.rfm_scores(retail_priced_orders(spark, data_dir), as_of, max_orders=RETAIL_MAX_ORDERS)
+    return rfm.rfm_scores(retail.priced_orders(spark, data_dir), as_of, bands, retail.order_limit)
 
 
-def rfm_summary(spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END) -> DataFrame:
+def rfm_summary(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = milestones.LOG_END,
+    bands: rfm.RfmBands = rfm.STANDARD_BANDS,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Report buyers and revenue, with their shares, per RFM code and status."""
-    return rfm.rfm_summary(rfm.code_totals(rfm_scores(spark, data_dir, as_of)))
+    return rfm.rfm_summary(rfm.code_totals(rfm_scores(spark, data_dir, as_of, bands, retail)))
 
 
-def rfm_migration(spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END) -> DataFrame:
+def rfm_migration(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = milestones.LOG_END,
+    bands: rfm.RfmBands = rfm.STANDARD_BANDS,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Show how buyers and their money moved between RFM statuses since the same month end a year ago."""
     earlier = month_end(shift_month(as_of, -12))
-    return rfm.status_migration(retail_priced_orders(spark, data_dir), earlier, as_of, max_orders=RETAIL_MAX_ORDERS)
+    return rfm.status_migration(retail.priced_orders(spark, data_dir), earlier, as_of, bands, retail.order_limit)
 
 
-def approx_rfm_thresholds(spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END) -> DataFrame:
+def approx_rfm_thresholds(
+    spark: SparkSession, data_dir: str, as_of: date = milestones.LOG_END, retail: Retail = RETAIL
+) -> DataFrame:
     """Propose RFM band limits that split buyers into thirds."""
-    totals = buyers.buyer_totals(retail_priced_orders(spark, data_dir), as_of, RETAIL_MAX_ORDERS)
+    totals = buyers.buyer_totals(retail.priced_orders(spark, data_dir), as_of, retail.order_limit)
     return sketches.rfm_thresholds(totals, as_of)
 
 
-def _cohort_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_cells(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
+def _cohort_cells(spark: SparkSession, data_dir: str, retail: Retail) -> DataFrame:
+    return cohorts.cohort_cells(retail.priced_orders(spark, data_dir), retail.order_limit)
 
 
-def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_revenue(spark: SparkSession, data_dir: str, retail: Retail = RETAIL) -> DataFrame:
     """Report the revenue that each first-order month's cohort brings in each month of its life."""
-    return cohorts.cohort_revenue(_cohort_cells(spark, data_dir))
+    return cohorts.cohort_revenue(_cohort_cells(spark, data_dir, retail))
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str, last_month: date = milestones.LOG_END) -> DataFrame:
+def cohort_matrix(
+    spark: SparkSession, data_dir: str, last_month: date = milestones.LOG_END, retail: Retail = RETAIL
+) -> DataFrame:
     """Lay out the cohort triangle: revenue in a cohort's first twelve months relative to its first."""
-    return cohorts.cohort_matrix(_cohort_cells(spark, data_dir), last_month)
+    return cohorts.cohort_matrix(_cohort_cells(spark, data_dir, retail), last_month)
 
 
-def cohort_age_coefficients(spark: SparkSession, data_dir: str, last_month: date = milestones.LOG_END) -> DataFrame:
+def cohort_age_coefficients(
+    spark: SparkSession, data_dir: str, last_month: date = milestones.LOG_END, retail: Retail = RETAIL
+) -> DataFrame:
     """Find the typical revenue coefficient for each of a cohort's first twelve months of life."""
-    return cohorts.age_coefficients(_cohort_cells(spark, data_dir), last_month)
+    return cohorts.age_coefficients(_cohort_cells(spark, data_dir, retail), last_month)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,36 +82,61 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(cohorts.cohort_cells(archived_orders(spark, data_dir)))
 
 
-def _snapshots(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> DataFrame:
-    return lifecycle.segment_snapshots(retail_priced_orders(spark, data_dir), dates, max_orders=RETAIL_MAX_ORDERS)
+def _snapshots(
+    spark: SparkSession, data_dir: str, dates: Sequence[date], rules: lifecycle.LifecycleRules, retail: Retail
+) -> DataFrame:
+    return lifecycle.segment_snapshots(retail.priced_orders(spark, data_dir), dates, rules, retail.order_limit)
 
 
-def lifecycle_segments(spark: SparkSession, data_dir: str, as_of: date = milestones.LIFECYCLE_END) -> DataFrame:
+def lifecycle_segments(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = milestones.LIFECYCLE_END,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
+) -> DataFrame:
     """Label each buyer new, regular, lost, vip or supervip as of a date."""
-    return lifecycle.segments_on(retail_priced_orders(spark, data_dir), as_of, max_orders=RETAIL_MAX_ORDERS)
+    return lifecycle.segments_on(retail.priced_orders(spark, data_dir), as_of, rules, retail.order_limit)
 
 
 def lifecycle_counts(
-    spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LIFECYCLE_START,
+    months: int = 6,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Count the buyers in each lifecycle segment at consecutive month ends."""
-    return lifecycle.segment_totals(_snapshots(spark, data_dir, month_ends(start, months))).drop("revenue")
+    orders = retail.priced_orders(spark, data_dir)
+    return lifecycle.segment_counts(orders, month_ends(start, months), rules, retail.order_limit)
 
 
 def lifecycle_trend(
-    spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LIFECYCLE_START,
+    months: int = 6,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Set each segment's month-end sizes side by side, with their mean monthly change."""
-    return lifecycle.segment_trend(lifecycle_counts(spark, data_dir, start, months), month_ends(start, months))
+    counts = lifecycle_counts(spark, data_dir, start, months, rules, retail)
+    return lifecycle.segment_trend(counts, month_ends(start, months))
 
 
 def lifecycle_reconciliation(
-    spark: SparkSession, data_dir: str, start: date = milestones.LOG_START, months: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LOG_START,
+    months: int = 24,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Check at every month end whether the five named segments hold all of the source's buyers and revenue."""
     dates = month_ends(start, months)
-    source = lifecycle.source_totals(retail_priced_orders(spark, data_dir), dates, RETAIL_MAX_ORDERS)
-    named = _snapshots(spark, data_dir, dates).where(F.col("segment") != lifecycle.UNCLASSIFIED)
+    source = lifecycle.source_totals(retail.priced_orders(spark, data_dir), dates, retail.order_limit)
+    named = _snapshots(spark, data_dir, dates, rules, retail).where(F.col("segment") != lifecycle.UNCLASSIFIED)
     segmented = named.groupBy("as_of").agg(F.count("*").alias("users"), F.sum("spend").alias("revenue"))
     rounded_up = (totals.withColumn("revenue", F.ceil("revenue").cast("bigint")) for totals in (source, segmented))
     return profiling.reconcile(*rounded_up, "as_of").withColumnsRenamed(
@@ -95,29 +144,47 @@ def lifecycle_reconciliation(
     )
 
 
-def _monthly_moves(spark: SparkSession, data_dir: str, start: date, months: int) -> DataFrame:
+def _monthly_moves(
+    spark: SparkSession, data_dir: str, start: date, months: int, rules: lifecycle.LifecycleRules, retail: Retail
+) -> DataFrame:
     dates = [shift_month(start, offset) for offset in range(months + 1)]
-    return lifecycle.buyer_moves(_snapshots(spark, data_dir, dates), dates[0])
+    return lifecycle.buyer_moves(_snapshots(spark, data_dir, dates, rules, retail), dates[0])
 
 
 def lifecycle_movers(
-    spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LIFECYCLE_START,
+    months: int = 2,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Name the buyers who changed lifecycle segment from the first of one month to the next."""
-    return _monthly_moves(spark, data_dir, start, months).where(F.col("from_segment") != F.col("to_segment"))
+    moves = _monthly_moves(spark, data_dir, start, months, rules, retail)
+    return moves.where(F.col("from_segment") != F.col("to_segment"))
 
 
 def lifecycle_transitions(
-    spark: SparkSession, data_dir: str, start: date = milestones.LIFECYCLE_START, months: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    start: date = milestones.LIFECYCLE_START,
+    months: int = 2,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Count who leaves and who enters each lifecycle segment from the first of one month to the next."""
-    return lifecycle.transitions(_monthly_moves(spark, data_dir, start, months))
+    return lifecycle.transitions(_monthly_moves(spark, data_dir, start, months, rules, retail))
 
 
 def lifecycle_projection(
-    spark: SparkSession, data_dir: str, month: date = milestones.LIFECYCLE_END, steps: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    month: date = milestones.LIFECYCLE_END,
+    steps: int = 12,
+    rules: lifecycle.LifecycleRules = lifecycle.STANDARD_RULES,
+    retail: Retail = RETAIL,
 ) -> DataFrame:
     """Project segment sizes months ahead by repeating one month's moves between segments."""
     dates = month_ends(shift_month(month, -1), 2)
-    moves = lifecycle.buyer_moves(_snapshots(spark, data_dir, dates), dates[0])
+    moves = lifecycle.buyer_moves(_snapshots(spark, data_dir, dates, rules, retail), dates[0])
     return lifecycle.project_segments(lifecycle.transitions(moves), steps)

@@ -1,14 +1,17 @@
 """The three order logs under common column names, each cleaned the way its reports expect."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.annual import Gap
 from tillroll.operators.cleaning import PriceBand
 from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import Warehouse
 
 # The shop's price limits, inclusive: for any real order, for retail analyses and for the archive.
 REAL_PRICES = PriceBand(50)
@@ -35,24 +38,51 @@ def logged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_prices(logged_rows(spark, data_dir), REAL_PRICES)
 
 
-def retail_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order log's complete rows within the retail price band.
+@dataclass(frozen=True)
+class Retail:
+    """Which orders the retail analyses cover, and where they are read.
 
-    Bulk accounts are still in. Operators that group by buyer drop them for free when given
-    ``max_orders=RETAIL_MAX_ORDERS``.
+    By default the raw log is cleaned on the way. To clean once for many reports, name the output folder of
+    ``order_log_cleanup_job`` as ``clean_dir``, or a catalog table, such as one bucketed by buyer, as ``clean_table``.
+    Those are taken as they are, and the limits do not apply.
     """
-    return cleaning.clean_prices(logged_rows(spark, data_dir), RETAIL_PRICES)
 
+    min_price: int = RETAIL_PRICES.lowest
+    max_price: int = RETAIL_PRICES.highest
+    max_orders: int = RETAIL_MAX_ORDERS
+    clean_dir: str | None = None
+    clean_table: str | None = None
 
-def retail_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retail-priced orders without those of bulk accounts."""
-    return cleaning.drop_bulk_accounts(retail_priced_orders(spark, data_dir), RETAIL_MAX_ORDERS)
+    @property
+    def order_limit(self) -> int | None:
+        """The ``max_orders`` with which operators that group by buyer drop bulk accounts for free."""
+        return None if self.clean_dir or self.clean_table else self.max_orders
+
+    def priced_orders(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The complete rows within the price band. Buyers above ``order_limit`` are still in."""
+        if self.clean_table:
+            return spark.table(self.clean_table)
+        if self.clean_dir:
+            return Warehouse(spark, self.clean_dir).read("clean_orders")
+        return cleaning.clean_prices(logged_rows(spark, data_dir), PriceBand(self.min_price, self.max_price))
+
+    def orders(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The priced orders without those of bulk accounts."""
+        priced = self.priced_orders(spark, data_dir)
+        return priced if self.order_limit is None else cleaning.drop_bulk_accounts(priced, self.order_limit)
+
+
+RETAIL = Retail()
 
 
 def archived_orders(spark: SparkSession, data_dir: str, fixes: Mapping[int, int] | None = None) -> DataFrame:
     """The archive's complete rows that have a real date and a plausible price."""
-    rows = cleaning.typed_orders(read_table(spark, data_dir, "order_archive"))
-    return cleaning.clean_prices(rows, ARCHIVE_PRICES, fixes)
+    # No filter passes the typing step, so Parquet gets a looser one first, which allows for rounding.
+    roughly_priced = F.col("price").between(ARCHIVE_PRICES.lowest - 1, ARCHIVE_PRICES.highest + 1)
+    present = F.col("id_o").isNotNull() & F.col("user_id").isNotNull() & F.col("o_date").isNotNull()
+    wanted = roughly_priced | F.col("id_o").isin(list(fixes)) if fixes else roughly_priced
+    rows = read_table(spark, data_dir, "order_archive").where(present & wanted)
+    return cleaning.clean_prices(cleaning.typed_orders(rows), ARCHIVE_PRICES, fixes)
 
 
 def corrected_archive(spark: SparkSession, data_dir: str) -> DataFrame:
