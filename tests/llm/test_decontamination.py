@@ -52,7 +52,8 @@ def test_a_fingerprint_follows_the_heavier_features():
 
 def test_matches_equal_trying_every_window(spark):
     dice = random.Random(1)
-    items = [(number, prose(number, dice.randint(5, 70))) for number in range(12)] + [(12, "to and fro " * 9), (13, "so short")]
+    items = [(number, prose(number, dice.randint(5, 70))) for number in range(12)]
+    items += [(12, "to and fro " * 9), (13, "so short")]
     texts = [f"{items[3][1]} {items[4][1]}", "to and fro " * 7, "to and fro " * 30, "So short!", "not so short"]
     for turn in range(150):
         words = dice.choice(items)[1].split()
@@ -65,7 +66,8 @@ def test_matches_equal_trying_every_window(spark):
     whole_space = decontamination.index_benchmark(benchmark, decontamination.Settings(radius=64), part_bytes=1000)
     found = tuples(decontamination.find_contamination(docs, whole_space))
     assert len(whole_space.parts) > 1 and [list(map(tuple, matches)) for *_, matches in found] == expected
-    flagged = [row[1] for row in tuples(decontamination.find_contamination(docs, decontamination.index_benchmark(benchmark)))]
+    standard = decontamination.index_benchmark(benchmark)
+    flagged = [row[1] for row in tuples(decontamination.find_contamination(docs, standard))]
     assert flagged == list(map(bool, expected))
 
 
@@ -73,7 +75,8 @@ def test_odd_rows_and_odd_items(spark):
     item = prose("item", 40)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!"), (5, prose("long item", 3000))]
     index = decontamination.index_benchmark(frame(spark, BENCHMARK, items))
-    leaks = [(90, f"“{item.upper().replace(' ', '!! ')}”"), (None, f"{prose(1, 20_000)} {item}"), (91, f"Q: {items[-1][1]}")]
+    shouted = f"“{item.upper().replace(' ', '!! ')}”"
+    leaks = [(90, shouted), (None, f"{prose(1, 20_000)} {item}"), (91, f"Q: {items[-1][1]}")]
     docs = documents(spark, odd_rows() + leaks)
     found = decontamination.find_contamination(docs, index).where("contaminated")
     assert tuples(found, "doc_id", "matches.item_id") == [(None, [1, None]), (90, [1, None]), (91, [5])]

@@ -31,13 +31,15 @@ def test_texts_that_differ_in_one_block_or_in_length_get_different_names(spark):
 
 def test_odd_rows(spark):
     long_text = odd_rows()[-1][1]
-    rows = [*odd_rows(), (90, long_text.replace(" ", "\r\n")), (91, long_text + "."), (92, "no break"), (93, "no break")]
+    rows = [*odd_rows(), (90, long_text.replace(" ", "\r\n")), (91, long_text + ".")]
+    rows += [(92, "no break"), (93, "no break")]
     assert tuples(exact_dedup.find_copies(documents(spark, rows), block_bytes=1 << 16)) == plain_verdicts(rows)
 
 
 def test_a_hot_text_is_named_alike_in_every_task(spark, cluster_like):
     number = F.col("id")
-    text = F.when(number % 3 == 0, "same head, same tail").when(number % 3 == 1, F.format_string("same head, %d", number))
+    own_tail = F.format_string("same head, %d", number)
+    text = F.when(number % 3 == 0, "same head, same tail").when(number % 3 == 1, own_tail)
     docs = spark.range(18_000, numPartitions=8).select(number.alias("doc_id"), text.alias("text"))
     assert tuples(exact_dedup.find_copies(docs, block_bytes=11)) == plain_verdicts(tuples(docs))
 

@@ -106,8 +106,9 @@ def test_report_learns_nothing_from_held_out_documents(spark, data_dir):
 
 @pytest.mark.parametrize(("shards", "count"), [(1, 0), (1, 5), (1, 5000), (7, 5000)])
 def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, shards, count):
-    hashes = np.unique(np.append(np.random.default_rng(2).integers(0, 1 << 64, 2 * count + 1, np.uint64), ~np.uint64(0)))
-    table, held = HashArrays(str(tmp_path / "table"), shards, 2), hashes[::-2][::-1][: count or 0]
+    drawn = np.random.default_rng(2).integers(0, 1 << 64, 2 * count + 1, np.uint64)
+    hashes = np.unique(np.append(drawn, ~np.uint64(0)))
+    table, held = HashArrays(str(tmp_path / "table"), shards, 2), hashes[::-2][:count][::-1]
     values = np.stack([held % 7 + 1, held % 70_000]).astype(np.int64)
     for shard in range(shards):
         table.write_shard(shard, held[table.shard_of(held) == shard], values[:, table.shard_of(held) == shard])
@@ -117,5 +118,6 @@ def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, shards, coun
 
 
 def test_packed_rows_round_trip():
-    first, second = np.array([[0, 0, 0], [255, 256, 2**63 - 1]]), np.array([[70_000], [0]])
-    assert packed_rows.unpack([packed_rows.pack(first), packed_rows.pack(second)], 2).tolist() == np.hstack([first, second]).tolist()
+    first, second = np.array([[2**63 - 1, 0, 0], [127, 128, 2**63 - 1]]), np.array([[70_000], [0]])
+    blocks = [packed_rows.pack(first), packed_rows.pack(second)]
+    assert packed_rows.unpack(blocks, 2).tolist() == np.hstack([first, second]).tolist()

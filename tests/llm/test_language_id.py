@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import CLASHING, documents, odd_rows, prose
-from tests.rows import mapping, tuples
+from tests.rows import tuples
 from tillroll.llm import language_id, reports
 from tillroll.llm.corpus import read_documents
 
@@ -51,11 +51,13 @@ def test_odd_texts(spark, model):
 
 
 def test_only_the_middle_of_a_mixture_is_ambiguous(spark, model):
-    mixtures = [(share, f"{prose(1, share, ALPHABETS['el'])} {prose(2, 200 - share, ALPHABETS['ru'])}") for share in range(201)]
+    greek, russian = ALPHABETS["el"], ALPHABETS["ru"]
+    mixtures = [(share, f"{prose(1, share, greek)} {prose(2, 200 - share, russian)}") for share in range(201)]
     docs = documents(spark, [*mixtures, (None, None)])
-    ambiguous = {share for share, flagged in mapping(language_id.identify(docs, model), "doc_id", "ambiguous").items() if flagged}
+    ambiguous = {share for (share,) in tuples(language_id.identify(docs, model).where("ambiguous"), "doc_id")}
     assert ambiguous and ambiguous < set(range(70, 130))
-    assert tuples(language_id.keep_languages(docs, model)) == [(*row, *CLASHING) for row in mixtures if row[0] not in ambiguous]
+    clear = [(*row, *CLASHING) for row in mixtures if row[0] not in ambiguous]
+    assert tuples(language_id.keep_languages(docs, model)) == clear
     assert min(tuples(language_id.keep_languages(docs, model, ["el"]), "doc_id"))[0] == max(ambiguous) + 1
 
 

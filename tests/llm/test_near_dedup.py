@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -66,12 +67,11 @@ def test_groups_around_the_threshold_and_odd_rows(spark):
 
 
 def test_a_large_family_takes_a_few_comparisons_per_member(spark, cluster_like, monkeypatch):
-    compared, confirmed = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    monkeypatch.setattr(near_dedup, "_confirmed", Mock(wraps=near_dedup._confirmed))
     family = prose("family", 100)
     rows = [(copy, edited(family, copy % 100, mark=f"e{copy}x")) for copy in range(4000)]
     rows += [(copy, family) for copy in range(4000, 8000)] + [rows[0], (9000, None), (9001, ""), (None, prose(1, 50))]
     docs = documents(spark, rows)
     kept = near_dedup.drop_near_copies(docs)
     assert tuples(kept) == [(*row, *CLASHING) for row in in_order(rows[-4:])] and kept.columns == docs.columns
-    assert sum(compared) < 6 * 4000
+    assert sum(call.args[0].count() for call in near_dedup._confirmed.call_args_list) < 6 * 4000

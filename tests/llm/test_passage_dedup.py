@@ -35,7 +35,8 @@ def hard_strings() -> list[bytes]:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
     jumbles = [bytes(dice.choices(b"\0a\xff"[: dice.randint(1, 3)], k=dice.randrange(40))) for _ in range(300)]
     regular = [b"a" * 1500, b"ab" * 700, bytes(range(256)) * 4, bytes(range(255, -1, -1)), fibonacci[-1]]
-    return [*jumbles, *regular, dice.randbytes(20_000), bytes(dice.choices(b"abc", k=20_000)), prose(1, 200).encode() * 3]
+    repeated = prose(1, 200).encode() * 3
+    return [*jumbles, *regular, dice.randbytes(20_000), bytes(dice.choices(b"abc", k=20_000)), repeated]
 
 
 def test_suffix_arrays_and_common_prefixes():

@@ -57,7 +57,7 @@ def test_no_other_cut_is_cheaper():
         (f"g{'a1' * 12}G {'b' * 23}", [("hex", "a1" * 12)]),
         ("the password is k#9Vw!2pQz.", [("password", "k#9Vw!2pQz")]),
         ("the password is incorrect, pwd: aaaaaaaaaaaaaaaa, pwd=qwertyuiop", []),
-        ("psql db://ann:Zx8%rT2m@host --pwd 'two Odd w0rdz'", [("password", "Zx8%rT2m"), ("password", "two Odd w0rdz")]),
+        ("db://ann:Zx8%rT2m@host --pwd 'two Odd w0rdz'", [("password", "Zx8%rT2m"), ("password", "two Odd w0rdz")]),
         ("secret=Jx7Qm2#u8Lq", [("assign", "secret=Jx7Qm2"), ("password", "Jx7Qm2#u8Lq")]),
         ("pwd=${DB_PASSWORD_9} pwd: <fill-this-in> pwd = vault.fetch(name)", []),
     ],

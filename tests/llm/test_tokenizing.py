@@ -119,7 +119,8 @@ def test_round_trip_report_on_the_sample(spark, data_dir):
 def test_any_range_of_packed_ids_is_read_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 9001)
     packed, block_offsets = bit_packing.pack(ids, bits)
-    assert int.from_bytes(packed[: 2 * bits], "little") == sum(int(id) << bits * place for place, id in enumerate(ids[:16]))
+    first_sixteen = sum(int(one) << bits * place for place, one in enumerate(ids[:16]))
+    assert int.from_bytes(packed[: 2 * bits], "little") == first_sixteen
     assert len(packed) == 1126 * bits
     for start, stop in [(0, 9001), (0, 0), (4095, 4097), (4096, 8192), (8999, 9001), (9001, 9001)]:
         assert bit_packing.unpack(packed, block_offsets, bits, start, stop).tolist() == ids[start:stop].tolist()
@@ -131,7 +132,9 @@ def test_ids_take_the_fewest_bits_and_must_fit_them():
         bit_packing.pack(np.array([8]), 3)
 
 
-@pytest.mark.parametrize(("name", "end_id", "bits"), [(reports.WORD_TOKENIZER, 1, 16), (reports.BYTE_TOKENIZER, 70_000, 17)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "bits"), [(reports.WORD_TOKENIZER, 1, 16), (reports.BYTE_TOKENIZER, 70_000, 17)]
+)
 def test_token_files_hold_odd_rows_in_id_order(spark, cluster_like, tmp_path, name, end_id, bits):
     rows = sorted(odd_rows(), key=lambda row: (row[0] is None, row[0], (row[1] or "").encode()))
     target = str(tmp_path / "token files")
@@ -139,7 +142,9 @@ def test_token_files_hold_odd_rows_in_id_order(spark, cluster_like, tmp_path, na
     ids = [[*row, end_id] for row in library_ids(name, [text for _, text in rows])]
     stored = tuples(token_files.read_token_files(spark, folder), "start", "doc_id", "n_tokens", "ids")
     starts = accumulate(map(len, ids), initial=0)
-    assert stored == [(start, row[0], len(own), np.array(own, "<u4").tobytes()) for start, row, own in zip(starts, rows, ids)]
+    assert stored == [
+        (start, row[0], len(own), np.array(own, "<u4").tobytes()) for start, row, own in zip(starts, rows, ids)
+    ]
 
     first = token_files.TokenFile(f"{folder}/{spark.read.parquet(f'{folder}/manifest').orderBy('start').first().file}")
     assert first.bits == bits and first.ids(5000, 5003).tolist() == ids[0][5000:5003]

@@ -158,12 +158,12 @@ class _Search:
 
     def _candidates(self, first: int, last: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The starts and stops of windows, each with one of the items ``first`` to ``last`` within the radius."""
-        part = self._part
+        part, radius = self._part, self._settings.radius
         starts, stops = self._windows(size, part["item_weights"][first:last].min())
         index = Ragged(part[f"entries{first}"], part[f"cells{first}"])
         for run in bounded_runs(np.minimum(np.diff(stops, prepend=0), size), _WINDOWS_AT_ONCE):
             prints = _fingerprints(self._hashes.values, self._weights, starts[run], stops[run])
-            for windows, items in simhash.within_radius(index, part["prints"][first:last], prints, self._settings.radius):
+            for windows, items in simhash.within_radius(index, part["prints"][first:last], prints, radius):
                 for some in bounded_runs(np.full(len(items), size), _SHINGLES_AT_ONCE):
                     yield starts[run][windows[some]], stops[run][windows[some]], items[some] + first
 
@@ -172,7 +172,8 @@ class _Search:
         places = starts[:, None] + np.arange(size)
         in_item = self._part["hashes"][self._part["offsets"][items][:, None] + np.arange(size)]
         hashes = np.hstack([self._hashes.values.take(places, mode="clip"), in_item])
-        weights = np.hstack([self._weights.take(places, mode="clip") * (places < stops[:, None]), np.zeros_like(places)])
+        in_window = self._weights.take(places, mode="clip") * (places < stops[:, None])
+        weights = np.hstack([in_window, np.zeros_like(places)])
         order = np.argsort(hashes, axis=1)
         hashes, weights = (np.take_along_axis(values, order, axis=1).ravel() for values in (hashes, weights))
         pairs = np.repeat(np.arange(len(items)), 2 * size)

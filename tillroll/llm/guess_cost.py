@@ -69,7 +69,8 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Part]:
         for start in range(len(value)):
             for stop in range(start + SHORTEST_WORD, min(start + LONGEST_WORD, len(value)) + 1):
                 if rank := ranks.get(spelling[start:stop]):
-                    variants = (value[start:stop] != lowered[start:stop]) + (lowered[start:stop] != spelling[start:stop])
+                    has_capitals = value[start:stop] != lowered[start:stop]
+                    variants = has_capitals + (lowered[start:stop] != spelling[start:stop])
                     yield Part(start, stop, "word", math.log10(rank) + variants * _VARIANT)
 
 

@@ -155,7 +155,8 @@ def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, folde
     right = (evidence * slopes + intercepts) * codewords[truth] > 0
     of_language = (truth == np.arange(len(languages))[:, None]).astype(float)
     accuracy = (of_language @ right + 1) / (of_language.sum(axis=1, keepdims=True) + 2)
-    return Model(tuple(languages), location, codewords, slopes, intercepts, accuracy / accuracy.sum(axis=1, keepdims=True))
+    weights = accuracy / accuracy.sum(axis=1, keepdims=True)
+    return Model(tuple(languages), location, codewords, slopes, intercepts, weights)
 
 
 def decode(model: Model, log_odds: np.ndarray) -> np.ndarray:

@@ -161,7 +161,8 @@ def _prefixes(sets: DataFrame, settings: Settings) -> DataFrame:
     elements = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     crossing = lookup_join(elements, _spanning_groups(elements, "shingle"), "shingle")
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")).cast("bigint")
-    reaching = crossing.withColumn("reach", reach).where(settings.reached(F.col("reach"), F.col("reach") + F.col("size")))
+    in_prefix = settings.reached(F.col("reach"), F.col("reach") + F.col("size"))
+    reaching = crossing.withColumn("reach", reach).where(in_prefix)
     return materialize(reaching.select("shingle", "node", "group", "size", "reach"))
 
 
@@ -216,7 +217,8 @@ def _verdicts(docs: DataFrame, settings: Settings) -> DataFrame:
     schema = "size bigint, digest binary, registers binary"
     sketched = materialize(map_texts(docs, partial(_sketches, settings), schema, document_key(), CACHED_BYTES))
     equal_sets = sketched.where(F.col("size") > 0).groupBy("digest", "size", "registers")
-    nodes = materialize(equal_sets.agg(first_document().alias("doc")).withColumn("node", F.monotonically_increasing_id()))
+    firsts = equal_sets.agg(first_document().alias("doc"))
+    nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
     groups = _groups(docs, nodes, settings)
     keepers = nodes.join(groups, "node").groupBy("group").agg(first_document().alias("keeper"))

@@ -66,7 +66,8 @@ def cut_segments(texts: Ragged, window: int, anchor: int) -> tuple[np.ndarray, .
     """The row, first window, number of windows, anchor and number of occurrences of the anchor, for each segment."""
     changes = [(np.zeros(0, np.int64),) * 3]
     for start in range(0, len(texts.values) - window + 1, _CHUNK_WINDOWS):
-        firsts, places, hashes = _anchor_changes(texts.values[start : start + _CHUNK_WINDOWS + window - 1], window, anchor)
+        chunk = texts.values[start : start + _CHUNK_WINDOWS + window - 1]
+        firsts, places, hashes = _anchor_changes(chunk, window, anchor)
         changes.append((firsts + start, places + start, hashes))
     firsts, places, hashes = map(np.concatenate, zip(*changes, strict=True))
     moved = run_offsets(places)[:-1]

@@ -109,10 +109,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = passage_dedup.MIN_BYTES) -> DataFrame:
     """How much of each document is repeated elsewhere, and a digest of what remains."""
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
     return passage_dedup.remove_repeats(read_documents(spark, data_dir), min_bytes).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("bigint"), lambda sum, span: sum + span.stop - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
     )

@@ -13,7 +13,8 @@ WINDOW same AS (PARTITION BY normalized)"""
 NEAR_COPIES = f"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda first: array_to_string(words[first:first + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 4, 1) + 1),
+        lambda first: array_to_string(words[first:first + 4], ' '))) AS shingle
     FROM (SELECT doc_id, {_WORDS} AS words FROM documents) WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (

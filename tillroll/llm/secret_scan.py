@@ -30,7 +30,11 @@ FIXED_FORMS = {
 }
 KINDS = (*FIXED_FORMS, "password")
 
-_NAME = r"(?i:pass(?:word|wd|phrase|code|wort)|\bpass\b|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?|mot de passe|contraseña)"
+# What a credential may be called.
+_NAME = (
+    r"(?i:password|passwd|passphrase|passcode|\bpass\b|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?"
+    r"|passwort|mot de passe|contraseña)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;]))"""
 # The places where a password may stand. The last group that takes part in a match is the value.
 CONTEXTS = (
@@ -54,7 +58,7 @@ _CONTEXTS = [re.compile(pattern, re.ASCII) for pattern in CONTEXTS]
 _ANY_FORM = "|".join([*(pattern for pattern, *_ in FIXED_FORMS.values()), *CONTEXTS])
 # Variables, template fields and calls, which name a secret without giving it away.
 _PLACEHOLDER = re.compile(r"\$[{(]|\$[A-Z_]+$|[<{]|%\w+%$|[A-Za-z_][\w.]*[\[(]")
-_SPANS = "spans array<struct<kind:string,start:int,end:int,value_start:int,guesses_log10:double,patterns:array<string>>>"
+_SPAN = "kind:string,start:int,end:int,value_start:int,guesses_log10:double,patterns:array<string>"
 
 
 def _word_counts(batches: Batches) -> Iterator[Sequence]:
@@ -105,4 +109,4 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] | None = None, min_c
         suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_FORM), texts, None).to_pylist()
         return [[secrets_in(text, ranks.value, min_cost) if text else [] for text in suspects]]
 
-    return map_texts(docs, spans, _SPANS)
+    return map_texts(docs, spans, f"spans array<struct<{_SPAN}>>")
