@@ -85,7 +85,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per function, with an option for each of its parameters."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -96,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in commands().items():
+    for name, function in offered.items():
         description = inspect.getdoc(function)
         command = subcommands.add_parser(
             name, parents=[common], help=description.splitlines()[0], description=description
@@ -107,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``offered`` commands, by default one of :func:`commands`."""
+    options = build_parser(offered or commands()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     arguments = {parameter.name: _argument(options, parameter) for parameter in _parameters(options.function)}
