@@ -1,7 +1,5 @@
 """The reports against SQL and on empty tables, and the pipeline from end to end."""
 
-import inspect
-
 import duckdb
 import pytest
 from tokenizers import Tokenizer
@@ -12,12 +10,6 @@ from tests.rows import tuples
 from tillroll.llm import reports, reports_sql
 from tillroll.llm.corpus import stored, tokenizer_file
 
-REPORTS = [
-    function
-    for _, function in inspect.getmembers(reports, inspect.isfunction)
-    if function.__module__ == reports.__name__ and "data_dir" in inspect.signature(function).parameters
-]
-
 
 @pytest.mark.parametrize(
     ("report", "sql"),
@@ -32,7 +24,7 @@ def test_matches_sql_on_the_sample(spark, data_dir, report, sql):
     assert found.schema.types == expected.schema.types and found.to_pylist() == expected.to_pylist()
 
 
-@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run], ids=lambda function: function.__name__)
+@pytest.mark.parametrize("report", [*reports.REPORTS, corpus_pipeline.run], ids=lambda function: function.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     result = report(spark, write_corpus(tmp_path, [], []))
     assert result.columns[0] == "doc_id" and result.collect() == []

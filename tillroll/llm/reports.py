@@ -147,3 +147,17 @@ def document_secrets(spark: SparkSession, data_dir: str, min_cost: float = secre
         listed(F.col("spans")).alias("spans"),
         F.array_max("spans.guesses_log10").alias("max_guesses_log10"),
     )
+
+
+REPORTS = (
+    document_languages,
+    exact_copies,
+    near_copies,
+    repeated_passages,
+    benchmark_contamination,
+    document_secrets,
+    language_model_scores,
+    bpe_round_trip,
+    token_budgets,
+    packed_tokens,
+)
