@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, exact and near deduplication, decontamination and BPE.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the rows that they keep with all their columns. The rules for odd rows are those of ``tillroll.llm``.
+return the rows that they keep with all their columns. Every stage reads whole texts of any length, carries null ids
+through, ignores further columns whatever their names, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +16,41 @@ from tillroll.llm.reports import BYTE_TOKENIZER
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labels, and drop texts that have no letter or no clear language.
 
+    Null and empty texts go. A row without a label is judged like any other, and repeated rows alike.
     Without any label there is no language to be in, and nothing is kept.
     """
     return language_id.keep_languages(docs, language_id.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
+    """Keep the document with the smallest id of each group of equal texts.
+
+    Null and empty texts are one group. A null id comes last, and one of several repeated rows stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts are like no other and stay. A null id comes last, and one of several repeated rows stays.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Null and wordless texts stay, null and wordless items drop nothing, and repeated rows are judged alike.
+    """
     return decontamination.drop_contaminated(docs, decontamination.index_benchmark(read_benchmark(spark, sf_dir)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``ids``, and the ``text`` decoded from them."""
+    """Each document's ``doc_id``, ``n_tokens`` and ``ids``, and the ``text`` decoded from them.
+
+    A null or empty text has no ids, and repeated rows are all encoded.
+    """
     lexicon = bpe.compile_lexicon(docs, tokenizer_file(BYTE_TOKENIZER))
     decoded = bpe.decode(bpe.encode(docs, lexicon), lexicon.tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "text")

@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.texts import CLASHING, documents, edited, prose, write_corpus
+from tests.llm.texts import CLASHING, documents, edited, odd_rows, prose, write_corpus
 from tests.rows import tuples
 from tillroll.llm import reports, reports_sql
 from tillroll.llm.corpus import stored, tokenizer_file
@@ -30,6 +30,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert result.columns[0] == "doc_id" and result.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("exact_dedup", 3), ("near_dedup", 1), ("decontamination", 0), ("bpe", 0)]
+)
+def test_later_stages_take_odd_rows_on_their_own(spark, tmp_path, name, dropped):
+    stage, folder = dict(corpus_pipeline.STAGES)[name], write_corpus(tmp_path, [], [(None, None), (1, prose(1, 30))])
+    assert len(stage(spark, documents(spark, odd_rows()), folder).collect()) == len(odd_rows()) - dropped
+
+
 def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     item = prose("item", 30)
     clean = [(number, prose(number, 100), "la") for number in range(20)]

@@ -84,7 +84,10 @@ def compile_lexicon(
 
 
 def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``ids``, the tokens of the whole text."""
+    """``doc_id`` and ``ids``, the tokens of the whole text, however long.
+
+    Each row gives one row, repeated rows and null ids too. Other columns are ignored, and no rows give none.
+    """
     return map_texts(docs, lambda texts: [lexicon.encode(texts).to_lists()], "ids array<int>", batch_bytes=BATCH_BYTES)
 
 

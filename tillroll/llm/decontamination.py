@@ -212,7 +212,9 @@ def best_matches(index: BenchmarkIndex, texts: pa.Array) -> list[list[tuple]]:
 def find_contamination(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
-    A match is an ``item_id``, the window's ``first_word``, counted from 0, and its ``similarity``.
+    A match is an ``item_id``, the window's ``first_word``, counted from 0, and its ``similarity``. Texts of any
+    length are searched whole. Repeated rows and null ids each give a row, and a repeated item counts once. Other
+    columns are ignored. No rows give none, and an empty benchmark flags nothing.
     """
     found = map_texts(docs, lambda texts: [best_matches(index, texts)], _MATCHES, batch_bytes=_BATCH_BYTES)
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")

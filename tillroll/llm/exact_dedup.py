@@ -97,7 +97,9 @@ def find_copies(docs: DataFrame, *columns: Column, block_bytes: int = BLOCK_BYTE
     """For each row: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``, then any further ``columns`` of ``docs``.
 
     Texts are equal if they differ only in their runs of white space; null and empty texts form one group. The
-    document with the smallest id stays. Every row counts in ``group_size``, repeated ones too.
+    document with the smallest id stays, a null id last, and of equal ids the one with the lower hash of its raw text.
+    Repeated rows all count in ``group_size`` and get the same answer. Texts of any length are compared whole.
+    Other columns are ignored, and no rows give none.
     """
     return per_row(docs, _verdicts(docs, block_bytes), *columns)
 

@@ -179,7 +179,11 @@ def _predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """For each row: ``doc_id``, ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``."""
+    """For each row: ``doc_id``, ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
+
+    Texts of any length count whole. Repeated rows and null ids each give a row. Other columns, ``lang`` among them,
+    are ignored, and no rows give none.
+    """
     return map_texts(docs, partial(_predict, model), "lang_pred string, score double, ambiguous boolean")
 
 

@@ -14,7 +14,8 @@ No bucket is expanded into all its pairs:
    prefix filter on the shingles that cross groups, which proposes every pair that could still be linked. See Xiao,
    Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008.
 
-With the default settings, a pair exactly at the threshold shares no band about five times in a million.
+With the default settings, a pair exactly at the threshold shares no band about five times in a million. The
+last step is slow only for many texts that are all nearly, but not quite, similar enough, each in a different way.
 """
 
 from collections.abc import Iterator, Sequence
@@ -230,7 +231,11 @@ def _verdicts(docs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def find_near_copies(docs: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id of its group, and ``kept``."""
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id of its group, and ``kept``.
+
+    A null id comes last, and of equal ids the text with the lower hash is kept. Repeated rows get the same answer.
+    Texts of any length are compared whole. Other columns are ignored, and no rows give none.
+    """
     return _verdicts(docs, settings).select(
         "doc.doc_id",
         F.col("size").alias("n_shingles"),

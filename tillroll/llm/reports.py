@@ -88,15 +88,15 @@ def near_copies(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFr
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the one that it matches best."""
+    """Whether each document holds benchmark items, the best similarity, and each item as ``id:first_word``."""
     index = decontamination.index_benchmark(read_benchmark(spark, data_dir), decontamination.Settings(percent))
-    best = F.get("matches", 0)
+    listed = F.transform("matches", lambda match: F.format_string("%s:%s", match.item_id, match.first_word))
     return decontamination.find_contamination(read_documents(spark, data_dir), index).select(
         "doc_id",
         "contaminated",
         F.size("matches").cast("bigint").alias("n_items"),
-        best["item_id"].alias("best_item"),
-        F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(listed, ",").alias("items"),
     )
 
 

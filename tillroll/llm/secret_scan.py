@@ -101,6 +101,8 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] | None = None, min_c
     """For each row: ``doc_id`` and its ``spans``, each with the guess cost and the patterns of its value.
 
     ``dictionary`` lists lower-case words, commonest first, and is broadcast. By default it is ``ranked_words``.
+    Texts and values of any length are read whole. Repeated rows and null ids each give a row. Other columns are
+    ignored, and no rows give none.
     """
     words = ranked_words(docs) if dictionary is None else dictionary
     ranks = docs.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(words, start=1)})

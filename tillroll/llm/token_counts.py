@@ -167,7 +167,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row: ``doc_id``, the ``n_bytes`` of its text, its NFC ``text`` and that text's ``prefix_tokens``.
 
     Item ``i`` of ``prefix_tokens``, counted from 1, is the number of tokens in the first ``i`` characters. The
-    tokenizer must be one that marks word ends and drops white space.
+    tokenizer must be one that marks word ends and drops white space. Texts of any length are counted whole.
+    Repeated rows and null ids each give a row. Other columns are ignored, and no rows give none.
     """
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
     if not tokenizer.part(Splitter).drops_space:

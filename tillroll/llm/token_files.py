@@ -6,7 +6,8 @@ of each block, and the id and offset of each document. The Parquet table ``manif
 ``start`` in the stream. Spark commits it last, so files left by a failed task are never read.
 
 A null or empty text is stored as the end id alone. Null ids come last, and rows with equal ids are ordered by
-their text. Repeated rows are all stored.
+their text. Repeated rows are all stored, and a long text is never divided between files. Other columns are
+ignored, and no rows give an empty manifest.
 """
 
 import codecs
