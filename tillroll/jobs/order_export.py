@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import milestones
-from tillroll.jobs.text_files import lay_out_as_text, load_text
+from tillroll.jobs.text_files import lay_out_as_text
 from tillroll.operators import buyers, cleaning, profiling, repeat, sales
+from tillroll.sources.delimited import UNFIT_LINE, read_delimited
 from tillroll.sources.orders import REAL_PRICES
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import read_table, row_address
+from tillroll.sources.tables import SCHEMAS, read_table, row_address
 from tillroll.sources.warehouse import Warehouse
 from tillroll.steps import concurrently, expect_equal
 
@@ -33,15 +34,19 @@ def ingest_export_files(
     Writes ``export_rejected``, ``export_typed`` and ``export_orders``, and returns the last.
     """
     warehouse = Warehouse(spark, output_dir)
-    loaded = load_text(warehouse, text_path, "order_export", multiline)
-    accepted, rejected = cleaning.split_export(loaded)
-    typed, rejected_rows, loaded_rows = concurrently(
+    judged = cleaning.judge_export(read_delimited(spark, text_path, SCHEMAS["order_export"], multiline))
+    fits, counted = F.col(UNFIT_LINE).isNull(), Observation()
+    accepted = fits & F.col("rejected").isNull()
+    judged = judged.observe(counted, F.count_if(accepted).alias("accepted"))
+    others = warehouse.replace_sifting("export_typed", judged, accepted, cleaning.ORDER_COLUMNS)
+    typed = warehouse.read("export_typed")
+    typed_rows, *_ = concurrently(
         spark,
-        lambda: warehouse.replace("export_typed", accepted),
-        lambda: warehouse.replace("export_rejected", rejected).count(),
-        loaded.count,
+        typed.count,
+        lambda: warehouse.replace("export_rejected", others.where(fits).select("rejected.*")),
+        lambda: warehouse.replace("order_export_unfit_lines", others.where(~fits).select(UNFIT_LINE)),
     )
-    expect_equal("typed rows against rows without a fault", typed.count(), loaded_rows - rejected_rows)
+    expect_equal("typed rows against rows without a fault", typed_rows, counted.get["accepted"])
     return warehouse.replace("export_orders", _without_outliers(typed))
 
 

@@ -15,6 +15,7 @@ from tillroll.functions.money import PRICE
 from tillroll.functions.parsing import ZERO_DATE, is_blank, parse_date, parse_price
 from tillroll.operators.changes import delete_first, delete_in, update_where
 
+RAW_COLUMNS = ("id_o", "user_id", "price", "o_date")
 ORDER_COLUMNS = ("order_id", "user_id", "price", "order_date")
 ORDER_SCHEMA = f"order_id bigint, user_id bigint, price {PRICE}, order_date date"
 
@@ -47,8 +48,11 @@ def _is_below_one() -> Column:
     return F.trim("price").startswith("0,")
 
 
-def export_fault() -> Column:
-    """The first reason why a row of a text export cannot be loaded; null if it can."""
+def export_fault(price: Column | None = None, day: Column | None = None) -> Column:
+    """The first reason why a row of a text export cannot be loaded; null if it can.
+
+    Pass the typed ``price`` and ``day`` if the texts have been parsed already.
+    """
     return (
         F.when(F.col("id_o").isNull(), "missing_id")
         .when(F.col("user_id").isNull(), "missing_user")
@@ -56,18 +60,30 @@ def export_fault() -> Column:
         .when(is_blank("o_date"), "missing_date")
         .when(F.trim("o_date") == ZERO_DATE, "zero_date")
         .when(_is_below_one(), "price_below_one")
-        .when(parse_price("price").isNull(), "bad_price")
-        .when(parse_date("o_date").isNull(), "bad_date")
+        .when(F.isnull(parse_price("price") if price is None else price), "bad_price")
+        .when(F.isnull(parse_date("o_date") if day is None else day), "bad_date")
     )
 
 
+def judge_export(raw: DataFrame, band: PriceBand | None = None) -> DataFrame:
+    """Each row of a text export as a typed order, with ``rejected``: null, or the raw row and its ``reason``.
+
+    Each text is parsed once. Any further columns are passed on.
+    """
+    parsed = F.struct(parse_price("price").alias("amount"), parse_date("o_date").alias("order_date"))
+    fault = export_fault(F.col("amount"), F.col("order_date"))
+    if band is not None:
+        fault = fault.when(~band.holds(F.col("amount")), "price_out_of_band")
+    judged = raw.select("*", F.inline(F.array(parsed))).withColumn("reason", fault)
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*RAW_COLUMNS, "reason")).alias("rejected")
+    typed = F.col("id_o").alias("order_id"), "user_id", F.col("amount").alias("price"), "order_date"
+    return judged.select(*typed, rejected, *raw.drop(*RAW_COLUMNS).columns)
+
+
 def split_export(raw: DataFrame, band: PriceBand | None = None) -> tuple[DataFrame, DataFrame]:
     """A text export's loadable rows as typed orders, and the others, unchanged, with a ``reason``."""
-    fault, loadable = export_fault(), is_complete()
-    if band is not None:
-        fault, loadable = fault.when(~band.holds(parse_price("price")), "price_out_of_band"), is_order(band)
-    accepted = typed_orders(raw.where(~_is_below_one())).where(loadable)
-    return accepted, raw.withColumn("reason", fault).where(F.col("reason").isNotNull())
+    judged, loadable = judge_export(raw, band), F.col("rejected").isNull()
+    return judged.where(loadable).select(*ORDER_COLUMNS), judged.where(~loadable).select("rejected.*")
 
 
 def has_blank(rows: DataFrame) -> Column:

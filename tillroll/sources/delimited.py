@@ -28,19 +28,23 @@ def write_delimited(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def load_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Load text files under a declared schema, as the rows that fit it and the lines that don't.
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+    """Text files under a declared schema, with each line that does not fit it in ``unfit_line``.
 
-    Empty text loads as null. The files are parsed once, whole: Spark notices an unfit line only in the
-    columns that a query reads. ``multiline`` allows line breaks inside values, at the price that
-    tasks can no longer share a file.
+    Empty text loads as null. Store the result whole: Spark notices an unfit line only in the columns that a
+    query reads. ``multiline`` allows line breaks inside values, at the price that tasks can no longer share a file.
     """
     with_unfit_line = StructType([*as_struct(schema), StructField(UNFIT_LINE, StringType())])
     reader = spark.read.schema(with_unfit_line).options(
         **FORMAT, multiLine=multiline, mode="PERMISSIVE", columnNameOfCorruptRecord=UNFIT_LINE
     )
-    lines = materialize(reader.csv(path))
+    return reader.csv(path)
+
+
+def load_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Parse text files once, into the rows that fit a declared schema and the lines that don't."""
+    lines = materialize(read_delimited(spark, path, schema, multiline))
     fits = F.col(UNFIT_LINE).isNull()
     return lines.where(fits).drop(UNFIT_LINE), lines.where(~fits).select(UNFIT_LINE)

@@ -151,6 +151,18 @@ class Warehouse:
         self._publish(name, folder, after)
         return self.scan(name, after)
 
+    def replace_sifting(self, name: str, rows: DataFrame, wanted: Column, columns: Sequence[str]) -> DataFrame:
+        """Publish some columns of the ``wanted`` rows as the whole table, and return the other rows, in one write."""
+        before = replace(self.version(name), batches=())
+        folder = before.next_folder()
+        rows.withColumn("wanted", wanted.eqNullSafe(True)).write.parquet(self._path(name, folder), partitionBy="wanted")
+        kept, others = f"{folder}/wanted=true", f"{folder}/wanted=false"
+        for part in (kept, others):
+            self._files.make_folder(self._path(name, part))
+        schema = rows.select(*columns).schema.jsonValue()
+        self._publish(name, folder, before.after(None, schema=schema, folders=[kept], sorted_files={}))
+        return self.spark.read.schema(rows.schema).parquet(self._path(name, others))
+
     def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a table by a changed form of itself."""
         return self.replace(name, change(self.read(name)))
@@ -202,7 +214,7 @@ class Warehouse:
     def superseded(self, name: str) -> list[str]:
         """The folders of a table's earlier versions and failed writes, which it no longer needs."""
         version = self._published(name)
-        in_use = {*version.folders, *(file.split("/")[0] for file in version.sorted_files)}
+        in_use = {part.split("/")[0] for part in (*version.folders, *version.sorted_files)}
         folders = self._files.names(self._path(name, "[0-9]*-*"))
         earlier = (folder for folder in folders if int(folder.split("-")[0]) < version.number)
         return [self._path(name, folder) for folder in earlier if folder not in in_use]

@@ -34,9 +34,8 @@ class ExportIngest(Upkeep):
     inputs = ("order_export",)
 
     def transform(self, export: DataFrame) -> DataFrame:
-        accepted, rejected = cleaning.split_export(export, REAL_PRICES)
-        quarantined = rejected.select(F.struct("*").alias("row"), F.lit("quarantined").alias("outcome"))
-        return accepted.withColumn("outcome", F.lit("accepted")).unionByName(quarantined, allowMissingColumns=True)
+        outcome = F.when(F.col("rejected").isNull(), "accepted").otherwise("quarantined")
+        return cleaning.judge_export(export, REAL_PRICES).withColumn("outcome", outcome)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("outcome").option("path", self._folder)
@@ -46,7 +45,7 @@ class ExportIngest(Upkeep):
 
     def quarantined(self) -> DataFrame:
         """The rows that were refused, unchanged, each with its ``reason``."""
-        return self._stored("quarantined").select("row.*")
+        return self._stored("quarantined").select("rejected.*")
 
     @property
     def _folder(self) -> str:
