@@ -198,15 +198,15 @@ def test_deleting_a_suite_size_reaches_tickets_through_three_tables(spark, wareh
     assert tuples(journal.where("operation != 'load' OR outcome != 'accepted'")) == [
         ("change_ids", "countries", "changed", 1),
         ("delete", "Hotels", "unknown", 1),
-        ("delete_room_counts", "hotels", "deleted", 1),
-        ("delete_room_counts", "hotels", "kept", 1),
-        ("delete_room_counts", "room_counts", "blocked", 1),
-        ("delete_room_counts", "room_counts", "deleted", 1),
-        ("delete_room_counts", "room_counts", "unknown", 1),
-        ("delete_room_counts", "room_types", "deleted", 1),
-        ("delete_room_counts", "room_types", "kept", 1),
-        ("delete_room_counts", "tickets", "blocking", 1),
-        ("delete_room_counts", "tickets", "deleted", 1),
+        ("delete", "hotels", "deleted", 1),
+        ("delete", "hotels", "kept", 1),
+        ("delete", "room_counts", "blocked", 1),
+        ("delete", "room_counts", "deleted", 1),
+        ("delete", "room_counts", "unknown", 1),
+        ("delete", "room_types", "deleted", 1),
+        ("delete", "room_types", "kept", 1),
+        ("delete", "tickets", "blocking", 1),
+        ("delete", "tickets", "deleted", 1),
         ("insert", "travellers", "phone:unique", 1),
         ("load", "room_types", "id:range", 1),
         ("load", "tickets", "hotel:foreign_key", 1),

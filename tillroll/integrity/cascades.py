@@ -1,9 +1,10 @@
 """Carrying deletes and changed ids along foreign keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
@@ -13,6 +14,7 @@ from tillroll.operators.changes import delete_where
 from tillroll.operators.profiling import stack
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
+from tillroll.steps import concurrently
 
 
 @dataclass(frozen=True)
@@ -30,64 +32,82 @@ class Deletion:
 
 
 def plan_delete(schema: Schema, tables: Tables, root: str, condition: Column) -> Deletion:
-    """Work out deleting each matching row of ``root`` on its own, with everything that cascades from it.
+    """:func:`plan_deletes` for the rows of one table that match a condition."""
+    return plan_deletes(schema, tables, {root: condition})
+
+
+def plan_deletes(schema: Schema, tables: Tables, conditions: Mapping[str, Column]) -> Deletion:
+    """Work out deleting each matching row of some tables on its own, with everything that cascades from it.
 
     If a foreign key without cascade points at anything that a row's delete would remove, that row and all
-    its dependents stay. The tables come back parents first.
+    its dependents stay. All rows are judged against the tables as they stand. The tables come back parents first.
     """
-    root_id = F.col(schema[root].id)
-    asked = tables[root].where(condition).select(root_id.alias("row_id"), root_id.alias("root_id"))
-    reached = {root: asked.distinct()}
-    holders: list[tuple[str, ForeignKey, DataFrame]] = []
+    spark = tables[next(iter(conditions))].sparkSession
+    reached: dict[str, DataFrame] = {}
+    holding: dict[tuple[str, ForeignKey], DataFrame] = {}
     for table in (table for generation in generations(schema) for table in generation):
-        followed = []
+        row_id, followed = F.col(table.id).alias("row_id"), []
         for key in (key for key in table.foreign_keys if key.parent in reached):
-            rows = lookup_join(tables[table.name], reached[key.parent].toDF(key.column, "root_id"), key.column)
+            rows = lookup_join(tables[table.name], reached[key.parent].toDF(key.column, "root"), key.column)
             if key.cascade:
-                followed.append(rows.select(F.col(table.id).alias("row_id"), "root_id"))
+                followed.append(rows.select(row_id, "root"))
             else:
-                holders.append((table.name, key, materialize(rows)))
+                holding[table.name, key] = rows
+        if table.name in conditions:
+            root = _table_and_id(F.lit(table.name), table.id).alias("root")
+            followed.append(tables[table.name].where(conditions[table.name]).select(row_id, root))
         if followed:
             reached[table.name] = materialize(stack(followed).distinct())
 
-    blocked = stack([asked.select("root_id").limit(0), *(rows.select("root_id") for _, _, rows in holders)])
+    holders = _materialized(spark, holding)
+    blocked = stack(rows.select("root") for rows in [next(iter(reached.values())).limit(0), *holders.values()])
     outcomes = {}
     for name, ids in reached.items():
-        held = [rows.select(F.col(key.column).alias("row_id")) for _, key, rows in holders if key.parent == name]
-        outcomes[name] = materialize(_outcomes(ids, blocked, held, is_root=name == root))
+        held = [rows.select(key.column).toDF("row_id") for (_, key), rows in holders.items() if key.parent == name]
+        outcomes[name] = _outcomes(name, ids, blocked, held)
+    outcomes = _materialized(spark, outcomes)
 
     blocking_rows = {
-        name: stack(rows.drop("root_id") for holder, _, rows in holders if holder == name)
-        for name, _, _ in holders
+        name: stack(rows.drop("root") for (holder, _), rows in holders.items() if holder == name) for name, _ in holders
     }
-    return Deletion(outcomes, _remaining(schema, tables, root, condition, outcomes), blocking_rows)
+    return Deletion(outcomes, _remaining(schema, tables, conditions, outcomes), blocking_rows)
+
 
+def _materialized(spark: SparkSession, results: dict) -> dict:
+    copies = concurrently(spark, *(partial(materialize, rows) for rows in results.values()))
+    return dict(zip(results, copies, strict=True))
 
-def _outcomes(reached: DataFrame, blocked: DataFrame, held: list[DataFrame], is_root: bool) -> DataFrame:
+
+def _outcomes(name: str, reached: DataFrame, blocked: DataFrame, held: list[DataFrame]) -> DataFrame:
     """A row goes if any row whose delete reaches it is not blocked."""
-    marked = lookup_join(reached, blocked.distinct().withColumn("blocked", F.lit(True)), "root_id", "left")
-    rows = marked.groupBy("row_id").agg(F.bool_or(F.col("blocked").isNull()).alias("deleted"))
-    staying = F.lit("blocked" if is_root else "kept")
-    if held and not is_root:
+    marked = lookup_join(reached, blocked.distinct().withColumn("blocked", F.lit(True)), "root", "left")
+    rows = marked.groupBy("row_id").agg(
+        F.bool_or(F.col("blocked").isNull()).alias("deleted"),
+        F.bool_or(F.col("root.table_name") == name).alias("asked"),
+    )
+    outcome = F.when(F.col("deleted"), "deleted").when(F.col("asked"), "blocked")
+    if held:
         rows = rows.join(stack(held).distinct().withColumn("held", F.lit(True)), "row_id", "left")
-        staying = F.when(F.col("held"), "blocking").otherwise(staying)
-    return rows.select("row_id", F.when(F.col("deleted"), "deleted").otherwise(staying).alias("outcome"))
+        outcome = outcome.when(F.col("held"), "blocking")
+    return rows.select("row_id", outcome.otherwise("kept").alias("outcome"))
 
 
 def _remaining(
-    schema: Schema, tables: Tables, root: str, condition: Column, outcomes: dict[str, DataFrame]
+    schema: Schema, tables: Tables, conditions: Mapping[str, Column], outcomes: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
     def ids(name: str, outcome: str, column: str) -> DataFrame:
         return outcomes[name].where(F.col("outcome") == outcome).select(F.col("row_id").alias(column))
 
-    root_id = schema[root].id
-    spared = lookup_join(tables[root].where(condition), ids(root, "blocked", root_id), root_id, "left_semi")
-    remaining = {root: delete_where(tables[root], condition).unionByName(spared)}
-    for name in (name for name in outcomes if name != root):
-        remaining[name] = tables[name]
+    remaining = {}
+    for name in outcomes:
+        rows, own_id = tables[name], schema[name].id
+        if name in conditions:
+            spared = lookup_join(rows.where(conditions[name]), ids(name, "blocked", own_id), own_id, "left_semi")
+            rows = delete_where(rows, conditions[name]).unionByName(spared)
         for key in (key for key in schema[name].foreign_keys if key.cascade and key.parent in outcomes):
             gone = ids(key.parent, "deleted", key.column)
-            remaining[name] = lookup_join(remaining[name], gone, key.column, "left_anti")
+            rows = lookup_join(rows, gone, key.column, "left_anti", sample_from=tables[name])
+        remaining[name] = rows
     return remaining
 
 

@@ -120,11 +120,15 @@ class Database(Mapping[str, DataFrame]):
         """Delete the matching rows that nothing blocks. Children go first, so a stop leaves no orphan."""
         return self._delete(cascades.plan_delete(self.schema, self, name, condition))
 
-    def delete_ids(self, name: str, ids: DataFrame) -> cascades.Deletion:
-        """:meth:`delete` the rows whose ids stand in the only column of another table."""
-        key = self.schema[name].id
-        marked = lookup_join(self[name], ids.toDF(key).distinct().withColumn("_asked", F.lit(True)), key, "left")
-        return self._delete(cascades.plan_delete(self.schema, ChainMap({name: marked}, self), name, F.col("_asked")))
+    def delete_ids(self, ids: Mapping[str, DataFrame]) -> cascades.Deletion:
+        """:meth:`delete` rows of several tables at once, given for each table as one column of ids."""
+        marked = {}
+        for name, asked in ids.items():
+            key = self.schema[name].id
+            listed = asked.toDF(key).distinct().withColumn("_asked", F.lit(True))
+            marked[name] = lookup_join(self[name], listed, key, "left")
+        conditions = dict.fromkeys(ids, F.col("_asked"))
+        return self._delete(cascades.plan_deletes(self.schema, ChainMap(marked, self), conditions))
 
     def audit(self) -> DataFrame:
         """Every rule that the stored rows break: none, unless they were written some other way."""
@@ -136,8 +140,9 @@ class Database(Mapping[str, DataFrame]):
         self.warehouse.declare(f"{table.name}_rejected", with_verdict, f"Rows refused by {table.name}")
 
     def _delete(self, deletion: cascades.Deletion) -> cascades.Deletion:
-        for name, rows in reversed(deletion.remaining.items()):
-            self._replace(name, rows)
+        for generation in reversed(list(generations(self.schema))):
+            changed = [(t.name, deletion.remaining[t.name]) for t in generation if t.name in deletion.remaining]
+            concurrently(self.warehouse.spark, *(partial(self._replace, *change) for change in changed))
         return deletion
 
     def _screen(self, table: Table, rows: DataFrame) -> DataFrame:

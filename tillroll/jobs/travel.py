@@ -12,7 +12,7 @@ from tillroll.integrity import cascades, checks, generated
 from tillroll.integrity.admission import VERDICT
 from tillroll.integrity.database import ID_CHANGES, Database
 from tillroll.integrity.edits import apply_judged, is_refused, judge_edits
-from tillroll.integrity.schema import Field, Rule, children_of, generations, schema_of
+from tillroll.integrity.schema import Field, Rule, children_of, schema_of
 from tillroll.integrity.travel_schema import BOOKINGS_SCHEMA, PERSONAL_COLUMNS, TRAVEL_SCHEMA, TRAVELLERS
 from tillroll.operators import changes, profiling, travel
 from tillroll.operators.skew import lookup_join
@@ -63,8 +63,8 @@ def enforce_travel_schema(
     """Create all 22 travel tables and put batches of changes through every one of their rules.
 
     In turn: the ``initial`` rows are loaded, the sign-ups among the ``edits`` inserted and every other edit
-    judged, the requested rows deleted, parents first, and the requested ids changed. Returns ``row_count`` per
-    operation, table and outcome.
+    judged, the requested rows deleted and the requested ids changed. Returns ``row_count`` per operation,
+    table and outcome.
     """
     database = Database(warehouse, TRAVEL_SCHEMA, now)
     journal = []
@@ -80,17 +80,15 @@ def enforce_travel_schema(
     record("insert", "travellers", database.insert("travellers", travel.sign_ups(edits), travel.EDIT_ORDER), verdict)
     record("update", "travellers", database.update("travellers", travel.updates(edits), travel.EDIT_ORDER), outcome)
 
-    requested = deletes.select("table_name", "row_id").distinct()
-    named = requested.where(F.col("table_name").isin(*TRAVEL_SCHEMA)).select("table_name").distinct().collect()
-    roots = [table.name for tables in generations(TRAVEL_SCHEMA) for table in tables if (table.name,) in named]
-    for root in roots:
-        ids = requested.where(F.col("table_name") == root).select("row_id")
-        absent = ids.join(checks.ids_of(database[root], "row_id"), "row_id", "left_anti")
-        record(f"delete_{root}", root, absent, F.lit("unknown"))
-        for table, outcomes in database.delete_ids(root, ids).outcomes.items():
-            record(f"delete_{root}", table, outcomes, outcome)
-    misnamed = changes.delete_where(requested, F.col("table_name").isin(*TRAVEL_SCHEMA))
-    record("delete", F.col("table_name"), misnamed, F.lit("unknown"))
+    requested, is_table = deletes.select("table_name", "row_id").distinct(), F.col("table_name").isin(*TRAVEL_SCHEMA)
+    record("delete", F.col("table_name"), changes.delete_where(requested, is_table), F.lit("unknown"))
+    names = requested.where(is_table).select("table_name").distinct().collect()
+    asked = {name: requested.where(F.col("table_name") == name).select("row_id") for (name,) in names}
+    for table, ids in asked.items():
+        absent = ids.join(checks.ids_of(database[table], "row_id"), "row_id", "left_anti")
+        record("delete", table, absent, F.lit("unknown"))
+    for table, outcomes in database.delete_ids(asked).outcomes.items() if asked else ():
+        record("delete", table, outcomes, outcome)
 
     record("change_ids", F.col("table_name"), database.change_ids(id_changes, "first"), outcome)
     return profiling.stack(journal).groupBy("operation", "table_name", "outcome").agg(F.count("*").alias("row_count"))

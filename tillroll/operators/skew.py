@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
@@ -20,16 +22,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def _frequent(sample: DataFrame, key: Column) -> list:
+    counts = sample.groupBy(key).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(F.col("_rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    return [value for value, _ in frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of a column, null included, estimated from a sample. Runs a Spark job."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    frequent = counts.where(F.col("_rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]
+    return _frequent(rows.select(key).sample(SAMPLE_FRACTION, seed=0), F.col(key))
+
 
+def hot_hashes(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[int]:
+    """The ``xxhash64`` of each hot value of a column, which stands for keys of any type and size.
 
-def hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The ``xxhash64`` of each hot value of a column, which stands for keys of any type and size."""
-    return hot_keys(rows.select(F.xxhash64(key).alias(key)), key)
+    Where the column is costly, ``derive`` makes it from the sampled rows alone.
+    """
+    return _frequent(derive(rows.sample(SAMPLE_FRACTION, seed=0)), F.xxhash64(key))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
