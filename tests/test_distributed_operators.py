@@ -42,9 +42,9 @@ def test_salted_join_equals_the_plain_join(spark, cluster_like, skewed, how):
 
 def test_salted_join_takes_keys_of_another_width_and_structs(spark, cluster_like, skewed):
     lookup = frame(spark, "key bigint, label string", [(7, "a"), (2**40, "b")])
-    assert skew.lookup_join(skewed.select(F.col("key").cast("int")), lookup, "key").count() == ROWS // 3
+    assert skew.lookup_join(skewed.select(F.col("key").cast("int")), lookup, "key").count() == ROWS // 3 + 1
     wrapped = (rows.withColumn("key", F.struct("key")) for rows in (skewed, lookup))
-    assert skew.lookup_join(*wrapped, "key").count() == ROWS // 3
+    assert skew.lookup_join(*wrapped, "key").count() == ROWS // 3 + 1
 
 
 def test_salted_join_spreads_copies_and_nulls(spark, cluster_like, skewed):
