@@ -1,6 +1,5 @@
 """Scratch space in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
@@ -38,14 +39,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark drops each query's shuffle files as soon as the query ends.
 
-    Its cleaner waits for a garbage collection on the driver, and by default asks for one every half hour.
-    Until then, a job that shuffles a large table several times holds every copy on disk.
+    Otherwise its cleaner waits for a garbage collection on the driver, which may take half an hour, and a job that
+    shuffles a large table several times holds every copy on disk.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
