@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import materialize, release_shuffles
+from tillroll.sources.scratch import materialize, releasing_shuffles
 from tillroll.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -48,9 +48,8 @@ def first_document() -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the result of a heavy step to the shared folder, and free the shuffles that led to it."""
-    copy = materialize(rows)
-    release_shuffles(rows.sparkSession)
-    return copy
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def per_row(docs: DataFrame, verdicts: DataFrame, *columns: Column) -> DataFrame:

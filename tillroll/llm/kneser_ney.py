@@ -28,7 +28,7 @@ from tillroll.llm.corpus import stored, whole_text
 from tillroll.llm.hash_arrays import HashArrays
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, run_offsets
 from tillroll.llm.words import hash_rows, spaced_words
-from tillroll.sources.scratch import release_shuffles
+from tillroll.sources.scratch import releasing_shuffles
 
 ORDER = 3
 # There is a shard for so many training tokens, which bounds what one task holds.
@@ -89,8 +89,8 @@ def _per_shard(blocks: DataFrame, shards: int, function: partial) -> DataFrame:
 
 
 def _run(job: DataFrame) -> None:
-    job.write.format("noop").mode("append").save()
-    release_shuffles(job.sparkSession)
+    with releasing_shuffles(job.sparkSession):
+        job.write.format("noop").mode("append").save()
 
 
 def _word_counts(batches: Batches) -> Iterator[Sequence]:

@@ -31,7 +31,7 @@ from tillroll.llm.merges import BYTE_LETTERS
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
 from tillroll.llm.tokenizer import BATCH_BYTES, TokenizerFile
 from tillroll.operators.skew import shuffle_partitions
-from tillroll.sources.scratch import release_shuffles
+from tillroll.sources.scratch import releasing_shuffles
 
 # A file is closed at the first batch boundary after this many ids.
 FILE_IDS = 1 << 22
@@ -137,8 +137,8 @@ def write_token_files(
     # This window holds one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("turn")) - F.col("n_tokens")
     manifest = files.withColumn("turn", F.monotonically_increasing_id()).withColumn("start", start)
-    manifest.select("file", "start", "n_tokens", "n_documents").write.parquet(f"{folder}/manifest")
-    release_shuffles(spark)
+    with releasing_shuffles(spark):
+        manifest.select("file", "start", "n_tokens", "n_documents").write.parquet(f"{folder}/manifest")
     return folder
 
 
