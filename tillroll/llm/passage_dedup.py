@@ -34,9 +34,8 @@ from tillroll.sources.scratch import materialize
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 20
 
-# Anchors are found for so many windows at once, and no segment or piece holds more than the next two figures.
+# Anchors are found for so many windows at once, and a piece holds about so many at most.
 _CHUNK_WINDOWS = 1 << 15
-_SEGMENT_WINDOWS = 1 << 10
 _PIECE_WINDOWS = 1 << 16
 
 
@@ -78,7 +77,8 @@ def cut_segments(texts: Ragged, window: int, anchor: int) -> tuple[np.ndarray, .
     counts = np.minimum(np.append(starts[1:], len(texts.values)), texts.offsets[rows + 1] - window + 1) - starts
     starts, rows, counts = starts[counts > 0], rows[counts > 0], counts[counts > 0]
     anchors, starts = hashes[np.searchsorted(firsts, starts, "right") - 1], starts - texts.offsets[rows]
-    bounds = run_offsets(rows, anchors, starts // _SEGMENT_WINDOWS)
+    # Periodic text keeps one anchor throughout. Cut short, its segments come in few different forms.
+    bounds = run_offsets(rows, anchors, starts // (window - anchor + 1))
     heads = bounds[:-1]
     return rows[heads], starts[heads], Ragged(counts, bounds).sums(), anchors[heads], np.diff(bounds)
 
@@ -89,20 +89,20 @@ def _segments(window: int, anchor: int, batches: Batches) -> Iterator[Sequence]:
         yield batch["doc"].take(rows), *columns
 
 
-def _routes(segments: DataFrame, window: int, shard_bytes: int, last_round: bool) -> DataFrame:
+def _routes(segments: DataFrame, window: int, anchor: int, shard_bytes: int, last_round: bool) -> DataFrame:
     """For each anchor that occurs twice, a ``route`` that it shares with its neighbours, or null if it is hot.
 
-    Neighbours are anchors that first occur in the same stretch of a text. The more occurrences, the shorter the
-    stretch, so that the text on one route stays about within a shard.
+    Neighbours are anchors that first occur in the same stretch of a text. The more text an anchor has, the shorter
+    the stretch, so that a route stays about within a shard even if none of its segments join up.
     """
     origin = F.shiftleft(F.xxhash64("doc"), 32) + F.col("first")
     anchors = segments.groupBy("anchor").agg(
         F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("segments"),
         F.sum(F.col("windows") + window).alias("bytes"),
         F.min(origin).alias("origin"),
     )
-    stretch_bits = F.greatest(F.floor(F.log2(shard_bytes / F.col("segments"))), F.lit(0)).cast("int")
+    spacing = (window - anchor + 2) / 2
+    stretch_bits = F.greatest(F.floor(F.log2(spacing * shard_bytes / F.col("bytes"))), F.lit(0)).cast("int")
     route = F.xxhash64(F.call_function("shiftright", F.col("origin"), stretch_bits), stretch_bits)
     fits = (F.col("bytes") <= shard_bytes) | F.lit(last_round)
     return anchors.where(F.col("occurrences") > 1).select("anchor", F.when(fits, route).alias("route"))
@@ -170,7 +170,8 @@ def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], shard_bytes:
     runs = f"{ddl(texts, 'doc')}, first int, windows int"
     cut = partial(_segments, window, anchors[0])
     segments = materialize(map_batches(texts, cut, f"{runs}, anchor bigint, occurrences int"))
-    routed = stored(lookup_join(segments, _routes(segments, window, shard_bytes, len(anchors) == 1), "anchor"))
+    routes = _routes(segments, window, anchors[0], shard_bytes, last_round=len(anchors) == 1)
+    routed = stored(lookup_join(segments, routes, "anchor"))
     pieces = stored(_pieces(texts, routed, window, hot))
 
     tasks = shuffle_partitions(texts.sparkSession)
@@ -209,7 +210,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     if min_bytes < 1:
         raise ValueError("a repeated passage has at least one byte")
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    anchors = (-(-min_bytes // 3), min_bytes - min_bytes // 16, min_bytes)
+    # After a round with whole windows as anchors, two copies are left of each hot window for the last one.
+    anchors = (-(-min_bytes // 3), min_bytes - min_bytes // 16, min_bytes, min_bytes)
     hot = hot_hashes(texts, "doc")
     spans = stored(_spans(_repeats(texts, min_bytes, anchors, shard_bytes, hot), min_bytes))
     rows = lookup_join(texts, spans, "doc", "left", hot=hot).withColumn("spans", F.coalesce("spans", F.array()))
