@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import CLASHING, documents, in_order, odd_rows
 from tests.rows import tuples
 from tillroll.llm import exact_dedup
+from tillroll.llm.corpus import read_documents
 
 
 def plain_verdicts(rows: list[tuple]) -> list[tuple]:
@@ -51,6 +53,14 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert tuples(kept) == [(*row, *CLASHING) for row in [(None, "c"), (3, "a  b"), (5, None)]]
 
 
+@pytest.mark.parametrize("hot", [[], [1]])
+def test_blocks_are_shuffled_once(spark, data_dir, monkeypatch, hot):
+    monkeypatch.setattr(exact_dedup, "materialize", Mock(wraps=lambda rows: rows))
+    exact_dedup._named(exact_dedup._blocks(read_documents(spark, data_dir), 8), hot)
+    (written,) = exact_dedup.materialize.call_args.args
+    assert written._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_blocks_cannot_be_empty(spark):
     with pytest.raises(ValueError, match="at least one byte"):
         exact_dedup.find_copies(documents(spark, []), block_bytes=0)

@@ -43,18 +43,19 @@ def _pairs(named: DataFrame) -> DataFrame:
     return named.groupBy("doc", *halved).agg(F.struct(*halves).alias("value"))
 
 
-def _named(values: DataFrame) -> DataFrame:
+def _named(values: DataFrame, hot: list[int]) -> DataFrame:
     """Replace each ``value`` by a ``name`` that exactly the equal values share.
 
     A name is the sorting task's number and the value's first place in that task. The copies of a hot value are
     spread over many tasks, and take the smallest of the names that those give.
     """
-    hot = hot_hashes(values, "value")
     is_hot = F.xxhash64("value").isin(hot)
     salt = F.when(is_hot, F.spark_partition_id() % shuffle_partitions(values.sparkSession)).otherwise(-1)
-    ordered = values.withColumn("salt", salt).repartition("value", "salt").sortWithinPartitions("value", "salt")
+    # Spark would drop a constant salt from the window but not from the shuffle, and then shuffle again.
+    keys = ["value", "salt"] if hot else ["value"]
+    ordered = values.withColumn("salt", salt).repartition(*keys).sortWithinPartitions(*keys)
     ranked = ordered.withColumn("rank", F.monotonically_increasing_id())
-    ranked = ranked.withColumn("name", F.min("rank").over(Window.partitionBy("value", "salt")))
+    ranked = ranked.withColumn("name", F.min("rank").over(Window.partitionBy(*keys)))
     split_value = F.when((F.col("salt") >= 0) & (F.col("rank") == F.col("name")), F.col("value"))
     named = materialize(ranked.select("doc", "last", "place", "name", split_value.alias("split_value")))
     if not hot:
@@ -68,8 +69,11 @@ def _named(values: DataFrame) -> DataFrame:
     return renamed.select("doc", "last", "place", F.coalesce("agreed", "name").alias("name"))
 
 
-def _identities(blocks: DataFrame) -> DataFrame:
-    """Each ``doc`` and its ``identity``: the round in which one name was left of it, and that name."""
+def _identities(blocks: DataFrame, any_hot: bool) -> DataFrame:
+    """Each ``doc`` and its ``identity``: the round in which one name was left of it, and that name.
+
+    A pair is never more frequent than its blocks, so hot pairs are looked for only if a block was hot.
+    """
     named, finished = blocks, []
     for round_number in count():
         identity = F.struct(F.lit(round_number).alias("round"), "name").alias("identity")
@@ -77,16 +81,18 @@ def _identities(blocks: DataFrame) -> DataFrame:
         unfinished = named.where(F.col("last") > 0)
         if unfinished.isEmpty():
             break
-        named = _named(_pairs(unfinished))
+        pairs = _pairs(unfinished)
+        named = _named(pairs, hot_hashes(pairs, "value") if any_hot else [])
     return reduce(DataFrame.union, finished).distinct()
 
 
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     if block_bytes < 1:
         raise ValueError("a block holds at least one byte")
-    blocks = _named(_blocks(docs, block_bytes))
+    hot = hot_hashes(docs, "value", lambda sample: _blocks(sample, block_bytes))
+    blocks = _named(_blocks(docs, block_bytes), hot)
     repeats = blocks.where(F.col("place") == 0).groupBy("doc").agg(F.count("*").alias("rows"))
-    identities = stored(_identities(blocks).join(repeats, "doc"))
+    identities = stored(_identities(blocks, bool(hot)).join(repeats, "doc"))
     groups = identities.groupBy("identity").agg(first_document().alias("keeper"), F.sum("rows").alias("group_size"))
     return lookup_join(identities, groups, "identity").select(
         "doc", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("doc") == F.col("keeper")).alias("kept")
