@@ -69,6 +69,8 @@ def test_cleaning_the_clean_table_changes_nothing(spark, run, warehouse, tmp_pat
     report = run(order_log.order_log_cleanup_job)
     assert [tuple(map(int, row.values())) for row in exported(warehouse, "monthly_report")] == report
     assert all("" in row.values() for row in exported(warehouse, "rows_with_nulls"))
+    (audit,) = tuples(profiling.key_uniqueness(warehouse.read("clean_orders"), "order_id"))
+    assert list(exported(warehouse, "order_id_audit")[0].values()) == [str(value).lower() for value in audit]
     clean = warehouse.read("clean_orders").toDF("id_o", "user_id", "price", "o_date")
     clean.write.parquet(f"{tmp_path}/again/order_log.parquet")
     assert tuples(order_log.order_log_cleanup_job(spark, f"{tmp_path}/again")) == report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of, shift_month
 from tillroll.functions.money import MONEY
-from tillroll.operators import buyers, cleaning, outliers, profiling, sales, sketches
+from tillroll.operators import buyers, cleaning, outliers, sales, sketches
 from tillroll.operators.merging import MergedTable, greatest_per_key
 from tillroll.sources.bucketed import save_bucketed
 from tillroll.sources.deliveries import write_deliveries
@@ -30,11 +30,9 @@ def order_log_cleanup_job(
         lambda: warehouse.replace("clean_orders", retail.orders(spark, data_dir)),
         lambda: warehouse.export("rows_with_nulls", logged_rows(spark, data_dir).where(~cleaning.is_complete())),
     )
-    report = warehouse.replace("monthly_report", sales.monthly_order_report(orders))
-    warehouse.export_all(
-        order_id_audit=profiling.key_uniqueness(orders, "order_id"),
-        monthly_report=report.orderBy("order_year", "order_month"),
-    )
+    monthly = warehouse.replace("monthly_sales", sales.monthly_sales_and_ids(orders))
+    report = sales.monthly_order_report(monthly)
+    warehouse.export_all(order_id_audit=sales.id_uniqueness(monthly), monthly_report=report)
     return report
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.sales import monthly_order_report
+from tillroll.operators.sales import monthly_order_report, monthly_sales_and_ids
 from tillroll.sources.delimited import load_delimited
 from tillroll.sources.orders import logged_orders
 from tillroll.sources.tables import SCHEMAS, read_table
@@ -37,6 +37,6 @@ def archive_file_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 def export_monthly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the order log's monthly figures for a spreadsheet, and return what the files hold."""
-    report = monthly_order_report(logged_orders(spark, data_dir))
+    report = monthly_order_report(monthly_sales_and_ids(logged_orders(spark, data_dir)))
     rows, _ = load_delimited(spark, Warehouse(spark, output_dir).export("monthly_report", report), report.schema)
     return rows

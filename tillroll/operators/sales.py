@@ -72,11 +72,25 @@ def headline_figures(rows: DataFrame, is_order: Column) -> DataFrame:
     )
 
 
-def monthly_order_report(orders: DataFrame) -> DataFrame:
-    """Per month: orders, distinct order ids, and the mean order and revenue in whole units."""
-    monthly = orders.groupBy(month_of("order_date")).agg(
-        *sales_measures(), F.count_distinct("order_id").alias("distinct_ids")
+def monthly_sales_and_ids(orders: DataFrame) -> DataFrame:
+    """Per month: sales, ``distinct_ids``, and ``first_ids``, which no earlier month has. Ids are shuffled once."""
+    by_id = orders.groupBy("order_id").agg(F.sort_array(F.collect_set(month_of("order_date"))).alias("months"))
+    ids = (
+        by_id.select(F.posexplode("months").alias("turn", "month_start"))
+        .groupBy("month_start")
+        .agg(F.count("*").alias("distinct_ids"), F.count_if(F.col("turn") == 0).alias("first_ids"))
     )
+    return monthly_sales(orders).join(F.broadcast(ids), "month_start")
+
+
+def id_uniqueness(monthly: DataFrame) -> DataFrame:
+    """From :func:`monthly_sales_and_ids`, one row: all orders, all distinct ids and whether they are as many."""
+    totals = monthly.agg(count_sum("orders").alias("row_count"), count_sum("first_ids").alias("distinct_ids"))
+    return totals.withColumn("ids_unique", F.col("row_count") == F.col("distinct_ids"))
+
+
+def monthly_order_report(monthly: DataFrame) -> DataFrame:
+    """From :func:`monthly_sales_and_ids`: orders, distinct ids, and the mean order and revenue in whole units."""
     return monthly.select(
         *year_and_month(),
         "orders",
