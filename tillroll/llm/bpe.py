@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm import array_files, transducer
 from tillroll.llm.batches import Batches, bounded, ddl, map_batches, map_texts
-from tillroll.llm.corpus import whole_text
+from tillroll.llm.corpus import most_frequent, whole_text
 from tillroll.llm.merges import LONG_WORD_BYTES, Merges
 from tillroll.llm.pretokens import Splitter
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
@@ -74,8 +73,7 @@ def compile_lexicon(
     merges = tokenizer.part(Merges)
     texts = docs.select(whole_text().alias("text"))
     counts = map_batches(texts, partial(_word_counts, tokenizer), "word binary, uses bigint")
-    frequent = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(max_words)
-    words = sorted(frequent.toArrow()["word"].to_pylist())
+    words = sorted(most_frequent(counts, max_words))
     ids = merges.encode(Ragged.of_lists(words, np.uint8))
 
     location = f"{array_files.make_folder(docs.sparkSession, 'lexicon', folder)}/transducer.arrays"

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import lookup_join
@@ -52,6 +52,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def most_frequent(counts: DataFrame, limit: int, min_uses: int = 1) -> list:
+    """From partial counts of ``word`` and ``uses``: at most ``limit`` words, commonest first and ties by spelling.
+
+    A plain top-k would send the best of every partition to one task. Here a histogram of the totals, which has fewer
+    rows than the square root of twice the corpus's words, first tells how frequent a word must be.
+    """
+    totals = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_uses))
+    histogram = totals.groupBy("uses").count()
+    reached = histogram.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+    (needed,) = reached.where(F.col("words") >= limit).agg(F.max("uses")).first()
+    frequent = totals.where(F.col("uses") >= (needed or 0))
+    return frequent.orderBy(F.desc("uses"), "word").limit(limit).toArrow()["word"].to_pylist()
+
+
 def per_row(docs: DataFrame, verdicts: DataFrame, *columns: Column) -> DataFrame:
     """For each row of ``docs``: its id, the verdict on its ``doc`` key, if any, and further columns of its own."""
     rows = docs.select(document_key(), *columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import guess_cost
 from tillroll.llm.batches import Batches, bounded, map_batches, map_texts
-from tillroll.llm.corpus import whole_text
+from tillroll.llm.corpus import most_frequent, whole_text
 from tillroll.llm.words import distinct_bare_words
 
 # Each fixed form: its pattern, the group that holds the value, and the least length of that value.
@@ -71,10 +71,8 @@ def ranked_words(docs: DataFrame, max_words: int = DICTIONARY_WORDS) -> list[str
     """The common passwords, then the ``max_words`` most frequent words of all documents. Ties go by spelling."""
     counts = map_batches(docs.select(whole_text().alias("text")), _word_counts, "word string, uses bigint")
     usable = counts.where(F.length("word").between(guess_cost.SHORTEST_WORD, guess_cost.LONGEST_WORD))
-    totals = usable.groupBy("word").agg(F.sum("uses").alias("uses"))
     # A word that stands once or twice may be the very secret.
-    frequent = totals.where(F.col("uses") > 2).orderBy(F.desc("uses"), "word").limit(max_words)
-    return list(dict.fromkeys([*COMMON_PASSWORDS, *frequent.toArrow()["word"].to_pylist()]))
+    return list(dict.fromkeys([*COMMON_PASSWORDS, *most_frequent(usable, max_words, min_uses=3)]))
 
 
 def secrets_in(text: str, ranks: Mapping[str, int], min_cost: float = MIN_COST) -> list[tuple]:
