@@ -52,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no ids, and repeated rows are all encoded.
     """
     lexicon = bpe.compile_lexicon(docs, tokenizer_file(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(docs, lexicon), lexicon.tokenizer)
+    decoded = bpe.round_trip(docs, lexicon)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "text")
 
 

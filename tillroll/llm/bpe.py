@@ -7,7 +7,7 @@ the ids are those of the tokenizers library whatever the lexicon holds.
 A null or empty text has no ids. The strings of special tokens become their ids, and none is added.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillroll.llm import array_files, transducer
-from tillroll.llm.batches import Batches, bounded, ddl, map_batches, map_texts
+from tillroll.llm.batches import Batches, bounded, ddl, map_batches
 from tillroll.llm.corpus import most_frequent, whole_text
 from tillroll.llm.merges import LONG_WORD_BYTES, Merges
 from tillroll.llm.pretokens import Splitter
@@ -26,7 +26,7 @@ from tillroll.llm.tokenizer import BATCH_BYTES, TokenizerFile
 
 LEXICON_WORDS = 200_000
 
-_BATCH_IDS = 1 << 19
+_BATCH_IDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -81,12 +81,30 @@ def compile_lexicon(
     return Lexicon(tokenizer, location)
 
 
+def map_encoded(docs: DataFrame, lexicon: Lexicon, function: Callable[[Ragged], Sequence], schema: str) -> DataFrame:
+    """For each row: ``doc_id``, and the columns that ``function`` makes of the ids of some texts, in the same task."""
+
+    def columns(batches: Batches) -> Iterator[Sequence]:
+        for batch in bounded(batches, BATCH_BYTES):
+            ids = lexicon.encode(batch["text"])
+            for run in bounded_runs(ids.lengths, _BATCH_IDS):
+                yield batch["doc_id"][run], *function(ids.between(run))
+
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    return map_batches(rows, columns, f"{ddl(rows, 'doc_id')}, {schema}")
+
+
 def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and ``ids``, the tokens of the whole text, however long.
 
     Each row gives one row, repeated rows and null ids too. Other columns are ignored, and no rows give none.
     """
-    return map_texts(docs, lambda texts: [lexicon.encode(texts).to_lists()], "ids array<int>", batch_bytes=BATCH_BYTES)
+    return map_encoded(docs, lexicon, lambda ids: [ids.to_lists()], "ids array<int>")
+
+
+def round_trip(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one pass."""
+    return map_encoded(docs, lexicon, lambda ids: [ids.to_lists(), lexicon.decode(ids)], "ids array<int>, text string")
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:

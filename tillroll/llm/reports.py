@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from functools import cache, partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +20,9 @@ from tillroll.llm import (
     token_counts,
     token_files,
 )
-from tillroll.llm.batches import map_texts
 from tillroll.llm.corpus import read_benchmark, read_documents, tokenizer_file
 from tillroll.llm.merges import Merges
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.tokenizer import BATCH_BYTES
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,8 +38,7 @@ def _decimals(count: int) -> Ragged:
     return Ragged.of_lists([b"%d," % number for number in range(count)], np.uint8)
 
 
-def _round_trip(lexicon: bpe.Lexicon, texts: pa.Array) -> Sequence:
-    ids = lexicon.encode(texts)
+def _digests(lexicon: bpe.Lexicon, ids: Ragged) -> Sequence:
     written = _decimals(lexicon.tokenizer.part(Merges).size).to_binary().take(ids.values)
     id_digests = [hashlib.sha256(row[:-1]).hexdigest() for row in Ragged.of_bytes(written).joined(ids.offsets)]
     return ids.lengths, id_digests, [hashlib.sha256(text.encode()).hexdigest() for text in lexicon.decode(ids)]
@@ -53,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     docs = read_documents(spark, data_dir)
     lexicon = bpe.compile_lexicon(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs, partial(_round_trip, lexicon), schema, batch_bytes=BATCH_BYTES)
+    return bpe.map_encoded(docs, lexicon, partial(_digests, lexicon), schema)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
