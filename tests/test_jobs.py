@@ -223,7 +223,11 @@ def test_card_job_exports_alerts_and_reports_unknown_accounts(run, warehouse, od
     assert len(run(cards.card_report_job)) == len(exported(warehouse, "account_summary"))
     alerts = run_sql(cards_sql.LIMIT_UTILIZATION, odd_data_dir)["id_client"].to_pylist()
     assert sorted(int(row["id_client"]) for row in exported(warehouse, "accounts_near_limit")) == sorted(alerts)
-    assert [row["rule"] for row in exported(warehouse, "key_audit")] == ["foreign_key"]
+    assert sorted((row["column"], row["rule"]) for row in exported(warehouse, "key_audit")) == [
+        ("card_accounts.id_client", "range"),
+        ("card_transactions.id_client", "foreign_key"),
+        ("card_transactions.id_transaction", "range"),
+    ]
 
 
 SOUND_TRANSACTIONS = """
