@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """A block in which Spark drops each query's shuffle files as soon as the query ends.
 
-    Otherwise its cleaner waits for a garbage collection on the driver, which may take half an hour, and a job that
+    Otherwise its cleaner waits for a garbage collection, which may be half an hour away, and a job that
     shuffles a large table several times holds every copy on disk.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
