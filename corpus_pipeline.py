@@ -17,7 +17,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labels, and drop texts that have no letter or no clear language.
 
     Null and empty texts go. A row without a label is judged like any other, and repeated rows alike.
-    Without any label there is no language to be in, and nothing is kept.
+    If no row has a label, every text with a letter stays.
     """
     return language_id.keep_languages(docs, language_id.train(docs))
 

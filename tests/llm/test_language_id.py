@@ -63,8 +63,10 @@ def test_only_the_middle_of_a_mixture_is_ambiguous(spark, model):
 
 @pytest.mark.parametrize(("label", "expected"), [(None, ("und", 0.0)), ("en", ("en", 1.0))])
 def test_no_language_or_one(spark, label, expected):
-    docs = documents(spark, [(1, "some words", label)], LABELLED)
-    assert tuples(language_id.identify(docs, language_id.train(docs)), "lang_pred", "score") == [expected]
+    docs = documents(spark, [(1, "some words", label), (2, "42", label)], LABELLED)
+    model = language_id.train(docs)
+    assert tuples(language_id.identify(docs, model), "lang_pred", "score") == [expected, ("und", 0.0)]
+    assert tuples(language_id.keep_languages(docs, model), "doc_id") == [(1,)]
 
 
 def test_many_languages_in_one_script(spark):

@@ -67,7 +67,7 @@ def compile_lexicon(
 ) -> Lexicon:
     """Count the words of all documents, and store the transducer of the ``max_words`` most frequent.
 
-    Ties go to the word that sorts first. The driver holds those words only, each of at most 64 bytes.
+    Ties go to the word that sorts first. Only those words are collected, each of at most 64 bytes.
     """
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
     merges = tokenizer.part(Merges)

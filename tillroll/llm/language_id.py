@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 # The scale of the classifiers and the decoding weights are fitted on at most so many documents per language.
 SAMPLE_PER_LANGUAGE = 2000
-# The driver holds a count for each language and feature, and refuses more labels than this.
+# Training collects a count for each language and feature, and refuses more labels than this.
 MAX_LANGUAGES = 256
 # A text is ambiguous unless its language is this many times as likely as the next.
 CLEAR_ODDS = 1.5
@@ -168,10 +168,14 @@ def decode(model: Model, log_odds: np.ndarray) -> np.ndarray:
     return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not model.languages:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts), bool)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    has_letter = _has_letter(texts)
     likelihoods = decode(model, _evidence(model.location, texts) * model.slopes + model.intercepts)
     second, best = np.sort(np.pad(likelihoods, ((0, 0), (1, 0))), axis=1)[:, -2:].T
     language = np.where(has_letter, np.array(model.languages, object)[likelihoods.argmax(axis=1)], UNDETERMINED)
@@ -190,7 +194,12 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: Model, languages: Sequence[str] | None = None, keep_ambiguous: bool = False
 ) -> DataFrame:
-    """The rows, unchanged, that are clearly in one of the given languages, by default in any that was learned."""
+    """The rows, unchanged, that are clearly in one of the given languages, by default in any that was learned.
+
+    If no language is given and none was learned, only the texts without a letter go.
+    """
+    if languages is None and not model.languages:
+        return filter_texts(docs, _has_letter)
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
 
     def passes(texts: pa.Array) -> np.ndarray:

@@ -21,7 +21,7 @@ _built_parts: dict[tuple[str, Callable], object] = {}
 
 
 class TokenizerFile:
-    """A ``.json`` file of the tokenizers library. Only the driver reads it; its few megabytes are broadcast."""
+    """A ``.json`` file of the tokenizers library. It is read once, and its few megabytes are broadcast."""
 
     def __init__(self, spark: SparkSession, path: str):
         content = Path(path).read_bytes()
