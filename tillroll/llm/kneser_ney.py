@@ -128,7 +128,7 @@ def _added_up(ngrams: np.ndarray, sums: np.ndarray, order: np.ndarray, hashes: n
 def _deal_ngrams(table: HashArrays, ngrams: np.ndarray, sums: np.ndarray) -> Sequence:
     """Add up equal n-grams and deal them to their shards. Sorting by the first word makes blocks smaller."""
     hashes = hash_rows(ngrams)
-    by_shard = table.shard_of(hashes) << 36 | np.minimum(ngrams[0], 0xFFFF) << 20 | hashes.view(np.int64) & 0xFFFFF
+    by_shard = table.shard_of(hashes) << 38 | np.minimum(ngrams[0], 0x3FFFFF) << 16 | hashes.view(np.int64) & 0xFFFF
     hashes, ngrams, sums = _added_up(ngrams, sums, np.argsort(by_shard), hashes)
     return _dealt(table.shard_of(hashes), np.concatenate([ngrams, sums]))
 

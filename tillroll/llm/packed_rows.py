@@ -1,30 +1,44 @@
-"""Rows of small non-negative integers packed into blocks, so that a shuffle moves a few bytes per row."""
+"""Rows of small non-negative integers packed into blocks, so that a shuffle moves a few bytes per row.
+
+A column is written seven bits at a time: the lowest of all its values, then the next of those that have more, and
+so on. Each such plane is compressed on its own. The first column is written as differences, which are small if the
+rows are sorted by it.
+"""
 
 import numpy as np
 import zstandard
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """A block with the given columns. Each byte of each column is compressed on its own; most are nearly constant."""
-    widths = [-(-int(largest).bit_length() // 8) for largest in columns.max(axis=1, initial=0)]
+    """A block with the given 64-bit columns."""
+    steps = np.diff(columns[0], prepend=0)
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [columns.shape[1].to_bytes(4, "little"), bytes(widths)]
-    for column, width in zip(columns, widths, strict=True):
-        for byte in range(width):
-            parts.append(compressor.compress((column >> 8 * byte).astype(np.uint8)))
+    parts = [columns.shape[1].to_bytes(4, "little")]
+    for column in (steps << 1 ^ steps >> 63, *columns[1:]):
+        values = column.view(np.uint64)
+        while len(values):
+            more = values > 0x7F
+            parts.append(compressor.compress(values.astype(np.uint8) | more.view(np.uint8) * np.uint8(0x80)))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            values = values.compress(more) >> 7
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(blocks: list[bytes], width: int) -> np.ndarray:
     """The ``width`` columns of some blocks, one block after the other."""
     sizes = [int.from_bytes(block[:4], "little") for block in blocks]
-    columns, start = np.zeros((width, sum(sizes)), "<i8"), 0
-    as_bytes = columns.view(np.uint8).reshape(width, -1, 8)
+    columns, start = np.zeros((width, sum(sizes)), np.uint64), 0
     for block, size in zip(blocks, sizes, strict=True):
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(block[4 + width :])
-        places = [(column, byte) for column in range(width) for byte in range(block[4 + column])]
-        for (column, byte), plane in zip(places, np.frombuffer(content, np.uint8).reshape(-1, size), strict=True):
-            as_bytes[column, start : start + size, byte] = plane
+        content = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(block[4:]), np.uint8)
+        for values in columns[:, start : start + size]:
+            plane, content = content[:size], content[size:]
+            values[:] = plane & 0x7F
+            rows, shift = np.flatnonzero(plane > 0x7F), 7
+            while len(rows):
+                plane, content = content[: len(rows)], content[len(rows) :]
+                values[rows] |= (plane & 0x7F).astype(np.uint64) << shift
+                rows, shift = rows.compress(plane > 0x7F), shift + 7
+        first = columns[0, start : start + size]
+        np.cumsum(first >> 1 ^ -(first & 1), out=first)
         start += size
-    return columns
+    return columns.view(np.int64)
