@@ -77,6 +77,12 @@ def test_scores_follow_the_formulas_across_shards(spark, order):
     assert_scores(found, rows, PlainModel([text for _, text in rows[:-50]], order))
 
 
+def test_a_model_too_large_for_one_worker_gives_the_same_scores(spark, cluster_like):
+    rows = odd_rows() + skewed_rows(300)
+    docs, model = documents(spark, rows), kneser_ney.train(documents(spark, rows[5:-50]), shard_tokens=12_000)
+    assert tuples(kneser_ney.score(docs, model, max_mapped_tokens=0)) == tuples(kneser_ney.score(docs, model))
+
+
 @pytest.mark.parametrize("context", [(START, START), (START, "w0"), ("w0", "w1"), ("new", "w2"), ("new", "new")])
 def test_the_formulas_give_a_distribution(context):
     plain = PlainModel([text for _, text in skewed_rows(300)], 3)

@@ -63,6 +63,11 @@ def bounded(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
             yield batch[run]
 
 
+def each_row(batches: Batches) -> Iterator[dict]:
+    """The rows one at a time, for rows that each stand for a file, a block or many texts."""
+    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[pa.Array], Sequence],

@@ -5,14 +5,18 @@ a bucket of about sixteen entries, so only the bits after them are stored. With
 for a present one less than once in 200 million lookups. Each distinct row of values is stored once per shard.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.llm import array_files
+from tillroll.llm import array_files, packed_rows
+from tillroll.llm.batches import Batches, each_row, map_batches
 from tillroll.llm.ragged import offsets_of, run_offsets
 from tillroll.llm.words import hash_rows
 
@@ -84,3 +88,45 @@ class HashArrays:
             found = np.flatnonzero((arrays["tails"][low] == tails) & (low < end))
             values[:, start + found] = arrays["palette"].take(arrays["codes"][low[found]], axis=1)
         return values, numbers
+
+
+class Excerpt:
+    """Some entries of a table, as :func:`with_excerpts` delivers them. Any other hash is absent."""
+
+    def __init__(self, table: HashArrays, answers: list[dict]):
+        blocks = [answer["block"] for answer in answers if answer["table"] == table.prefix]
+        columns = packed_rows.unpack(blocks, 1 + table.width)
+        self._hashes, self._values = pd.Index(columns[0]), np.pad(columns[1:], ((0, 0), (0, 1)))
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._values, self._hashes.get_indexer(hashes.view(np.int64))
+
+
+def with_excerpts(
+    rows: DataFrame, tables: Sequence[HashArrays], wanted: Callable[[dict], Sequence[np.ndarray]], name: str
+) -> DataFrame:
+    """Add a column with the entries that each row wants of each table, for tables too large for one worker.
+
+    Rows have a unique ``bundle`` number. Their hashes travel to the shards, so a task maps only its own.
+    """
+    by_prefix = {table.prefix: table for table in tables}
+
+    def ask(batches: Batches) -> Iterator[Sequence]:
+        for row in each_row(batches):
+            for table, hashes in zip(tables, map(np.unique, wanted(row)), strict=True):
+                shards, blocks = packed_rows.pack_by_shard(table.shard_of(hashes), hashes.view(np.int64)[None])
+                yield [row["bundle"]] * len(shards), [table.prefix] * len(shards), shards, blocks
+
+    def answer(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            blocks = []
+            for prefix, block in zip(batch["table"].to_pylist(), batch["block"].to_pylist(), strict=True):
+                (hashes,) = packed_rows.unpack([block], 1)
+                values, numbers = by_prefix[prefix].look_up(hashes.view(np.uint64))
+                blocks.append(packed_rows.pack(np.vstack([hashes, values[:, numbers]])))
+            yield batch["bundle"], batch["table"], blocks
+
+    requests = map_batches(rows, ask, "bundle bigint, table string, shard int, block binary")
+    by_shard = requests.repartition("table", "shard").sortWithinPartitions("table", "shard")
+    answers = map_batches(by_shard, answer, "bundle bigint, table string, block binary")
+    return rows.join(answers.groupBy("bundle").agg(F.collect_list(F.struct("table", "block")).alias(name)), "bundle")

@@ -5,17 +5,16 @@ See Chen and Goodman, "An empirical study of smoothing techniques for language m
 Training counts the words, and then takes one shuffle per order, from the highest down. Each n-gram hands two sums
 to the order below: it continues its suffix, and it follows its context. Rows are added up before every shuffle and
 dealt by the hash of the whole n-gram, so neither a frequent n-gram nor a frequent context gathers in one task. The
-task that completes a shard of counts writes it to the shared folder as sorted hash arrays. Scoring shuffles
-nothing: workers map those arrays. The driver sees six numbers per order.
+task that completes a shard of counts writes it to the shared folder as sorted hash arrays, which the workers
+that score then map. Only six numbers per order are collected.
 
 The tokens of a text are its words between ASCII white space, with A to Z in lower case, and then an end mark. A
 null or empty text is that mark alone. Start marks fill the context of the first words. All unknown words are one.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import array_files, packed_rows
-from tillroll.llm.batches import Batches, bounded, map_batches, map_texts
+from tillroll.llm.batches import Batches, bounded, ddl, each_row, map_batches, map_texts
 from tillroll.llm.corpus import stored, whole_text
-from tillroll.llm.hash_arrays import HashArrays
+from tillroll.llm.hash_arrays import Excerpt, HashArrays, with_excerpts
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, run_offsets
 from tillroll.llm.words import hash_rows, spaced_words
 from tillroll.sources.scratch import releasing_shuffles
@@ -33,6 +32,8 @@ from tillroll.sources.scratch import releasing_shuffles
 ORDER = 3
 # There is a shard for so many training tokens, which bounds what one task holds.
 SHARD_TOKENS = 1_000_000
+# A trigram model takes about 6 bytes per training token, so this is some 24 GB in an executor's page cache.
+MAX_MAPPED_TOKENS = 4_000_000_000
 # For n-grams seen once, twice and more often, where the counts are too few to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -41,6 +42,7 @@ _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
 _BATCH_BYTES = 6 << 20
 _SCORING_BYTES = 3 << 20
 _BLOCKS = "shard int, block binary"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 # The sums of an n-gram below the highest order: its own count; as a context, the total count of what follows it;
 # and how many different words follow it once, twice and more often.
 _SUMS = 5
@@ -50,8 +52,8 @@ _SUMS = 5
 class Model:
     """Where the tables of a model lie, lowest order first, and the few figures that apply to all entries."""
 
-    vocabulary: HashArrays
-    tables: tuple[HashArrays, ...]
+    vocabulary: HashArrays | Excerpt
+    tables: tuple[HashArrays | Excerpt, ...]
     discounts: tuple[tuple[float, float, float], ...]
     empty_context: tuple[int, ...]
     train_tokens: int
@@ -64,23 +66,23 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(np.insert(words.values, words.offsets[1:], _END_HASH), offsets_of(words.lengths + 1))
 
 
+def _ids(vocabulary: HashArrays | Excerpt, texts: pa.Array) -> Ragged:
+    tokens = _tokens(texts)
+    (ids, _), numbers = vocabulary.look_up(tokens.values)
+    return Ragged(ids[numbers], tokens.offsets)
+
+
 def _padded(ids: Ragged, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with start marks before each text, and where the real ones stand."""
     padded = np.insert(ids.values, np.repeat(ids.starts, order - 1), _START_ID)
     return padded, np.flatnonzero(padded != _START_ID)
 
 
-def _dealt(shards: np.ndarray, columns: np.ndarray) -> Sequence:
-    """Rows that are sorted by their shard, as one block per shard."""
-    bounds = run_offsets(shards)
-    return shards[bounds[:-1]], [packed_rows.pack(columns[:, start:stop]) for start, stop in pairwise(bounds)]
-
-
 def _per_shard(blocks: DataFrame, shards: int, function: partial) -> DataFrame:
     """Call ``function(shard, blocks)`` in a task of its own for every shard, even one without blocks."""
 
     def run(batches: Batches) -> Iterator[Sequence]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows = list(each_row(batches))
         for shard in {row["shard"] for row in rows}:
             yield from function(shard, [row["block"] for row in rows if row["shard"] == shard and row["block"]])
 
@@ -104,7 +106,7 @@ def _deal_words(vocabulary: HashArrays, batches: Batches) -> Iterator[Sequence]:
         hashes = batch["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         columns = np.stack([(hashes >> 1).view(np.int64), batch["uses"].to_numpy()])
-        yield _dealt(vocabulary.shard_of(hashes[order]), columns[:, order])
+        yield packed_rows.pack_by_shard(vocabulary.shard_of(hashes[order]), columns[:, order])
 
 
 def _write_words(vocabulary: HashArrays, shard: int, blocks: list[bytes]) -> Sequence:
@@ -130,14 +132,12 @@ def _deal_ngrams(table: HashArrays, ngrams: np.ndarray, sums: np.ndarray) -> Seq
     hashes = hash_rows(ngrams)
     by_shard = table.shard_of(hashes) << 38 | np.minimum(ngrams[0], 0x3FFFFF) << 16 | hashes.view(np.int64) & 0xFFFF
     hashes, ngrams, sums = _added_up(ngrams, sums, np.argsort(by_shard), hashes)
-    return _dealt(table.shard_of(hashes), np.concatenate([ngrams, sums]))
+    return packed_rows.pack_by_shard(table.shard_of(hashes), np.concatenate([ngrams, sums]))
 
 
 def _count_ngrams(vocabulary: HashArrays, table: HashArrays, order: int, batches: Batches) -> Iterator[Sequence]:
     for batch in bounded(batches, _BATCH_BYTES):
-        tokens = _tokens(batch["text"])
-        (ids, _), numbers = vocabulary.look_up(tokens.values)
-        padded, places = _padded(Ragged(ids[numbers], tokens.offsets), order)
+        padded, places = _padded(_ids(vocabulary, batch["text"]), order)
         ngrams = np.stack([padded[places - back] for back in reversed(range(order))])
         yield _deal_ngrams(table, ngrams, np.ones((1, len(places)), np.int8))
 
@@ -211,13 +211,17 @@ def _as_context(sums: np.ndarray, discounts: Sequence[float]) -> tuple[np.ndarra
     return per_count, set_aside * per_count + (sums[0] == 0)
 
 
+def _ngram_hashes(padded: np.ndarray, n: int) -> np.ndarray:
+    return hash_rows([np.roll(padded, back) for back in reversed(range(n))])
+
+
 def token_probabilities(model: Model, ids: Ragged) -> np.ndarray:
     """The probability of each token after those before it, built up from the uniform one, order by order."""
     padded, places = _padded(ids, len(model.tables))
     probabilities = np.full(len(places), 1 / (model.distinct_tokens + 1))
     context_sums, contexts = np.array(model.empty_context)[:, None], np.zeros(len(places), np.intp)
     for n, (table, discounts) in enumerate(zip(model.tables, model.discounts, strict=True), start=1):
-        sums, numbers = table.look_up(hash_rows([np.roll(padded, back) for back in reversed(range(n))]))
+        sums, numbers = table.look_up(_ngram_hashes(padded, n))
         discounted = sums[0] - np.array([0, *discounts])[np.minimum(sums[0], 3)]
         per_count, left_over = _as_context(context_sums, discounts)
         probabilities = discounted[numbers[places]] * per_count[contexts] + left_over[contexts] * probabilities
@@ -234,12 +238,46 @@ def _scores(model: Model, texts: pa.Array) -> Sequence:
     return tokens.lengths, *(Ragged(values, tokens.offsets).sums() for values in per_token)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def _scores_by_exchange(docs: DataFrame, model: Model) -> DataFrame:
+    """Score bundles of texts, each against an excerpt of the model that is fetched for it: words, then n-grams."""
+    order = len(model.tables)
+
+    def bundle(batches: Batches) -> Iterator[Sequence]:
+        return ([[column.to_pylist()] for column in batch.columns] for batch in bounded(batches))
+
+    def texts_of(row: dict) -> pa.Array:
+        return pa.array(row["texts"], pa.string())
+
+    def ngrams_of(row: dict) -> list[np.ndarray]:
+        padded, _ = _padded(_ids(Excerpt(model.vocabulary, row["words"]), texts_of(row)), order)
+        return [_ngram_hashes(padded, n) for n in range(1, order + 1)]
+
+    def scores(batches: Batches) -> Iterator[Sequence]:
+        for row in each_row(batches):
+            tables = tuple(Excerpt(table, row["ngrams"]) for table in model.tables)
+            excerpt = replace(model, vocabulary=Excerpt(model.vocabulary, row["words"]), tables=tables)
+            yield row["doc_ids"], *_scores(excerpt, texts_of(row))
+
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    bundles = map_batches(rows, bundle, f"doc_ids array<{rows.dtypes[0][1]}>, texts array<string>")
+    bundles = stored(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+    bundles = with_excerpts(bundles, [model.vocabulary], lambda row: [_tokens(texts_of(row)).values], "words")
+    bundles = with_excerpts(bundles, model.tables, ngrams_of, "ngrams")
+    return map_batches(bundles, scores, f"{ddl(rows, 'doc_id')}, {_SCORES}")
+
+
+def score(docs: DataFrame, model: Model, max_mapped_tokens: int = MAX_MAPPED_TOKENS) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
-    ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one word frequencies.
-    A model that has seen nothing gives every token, being unknown, the probability 1.
+    ``score`` is the log10 probability of the whole text, however long, and ``base_score`` that under add-one word
+    frequencies. A model that has seen nothing gives every token, being unknown, the probability 1. Repeated rows
+    and null ids each give a row. Other columns are ignored, and no rows give none.
+
+    Every worker maps a model of up to ``max_mapped_tokens`` training tokens whole, and nothing is shuffled. With a
+    larger one, the lookups are shuffled to its shards. The scores are the same.
     """
-    schema = "n_tokens bigint, n_known bigint, base_score double, score double"
-    scores = map_texts(docs, partial(_scores, model), schema, batch_bytes=_SCORING_BYTES)
+    if model.train_tokens <= max_mapped_tokens:
+        scores = map_texts(docs, partial(_scores, model), _SCORES, batch_bytes=_SCORING_BYTES)
+    else:
+        scores = _scores_by_exchange(docs, model)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

@@ -5,9 +5,13 @@ so on. Each such plane is compressed on its own. The first column is written as
 rows are sorted by it.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import zstandard
 
+from tillroll.llm.ragged import run_offsets
+
 
 def pack(columns: np.ndarray) -> bytes:
     """A block with the given 64-bit columns."""
@@ -24,6 +28,12 @@ def pack(columns: np.ndarray) -> bytes:
     return b"".join([*parts, compressor.flush()])
 
 
+def pack_by_shard(shards: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The shards of rows that are sorted by them, and a block with the rows of each."""
+    bounds = run_offsets(shards)
+    return shards[bounds[:-1]], [pack(columns[:, start:stop]) for start, stop in pairwise(bounds)]
+
+
 def unpack(blocks: list[bytes], width: int) -> np.ndarray:
     """The ``width`` columns of some blocks, one block after the other."""
     sizes = [int.from_bytes(block[:4], "little") for block in blocks]

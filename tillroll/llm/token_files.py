@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import array_files, bit_packing
-from tillroll.llm.batches import Batches, bounded, map_batches
+from tillroll.llm.batches import Batches, bounded, each_row, map_batches
 from tillroll.llm.corpus import whole_text
 from tillroll.llm.merges import BYTE_LETTERS
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of
@@ -149,7 +149,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def documents(batches: Batches) -> Iterator[Sequence]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for entry in each_row(batches):
             file = TokenFile(f"{folder}/{entry['file']}")
             for run in bounded_runs(np.diff(file.offsets), _BATCH_IDS):
                 ids = file.documents(run)
