@@ -168,7 +168,7 @@ def test_token_reports_on_the_sample(spark, data_dir):
 def test_every_prefix_has_the_count_of_its_own_encoding(spark):
     tokenizer = TokenizerFile(spark, tokenizer_file(reports.WORD_TOKENIZER))
     texts = [*jumbles(1500), *AWKWARD_TEXTS[1:], prose(5, 60), prose(6, 90).replace(" ", "")]
-    counted = token_counts.count_prefixes(tokenizer, pa.array(texts))
+    counted = Ragged.concatenate([counts for _, counts in token_counts.count_prefixes(tokenizer, pa.array(texts))])
     composed = ["".join(tokenizer.part(Splitter).parts(text)) for text in texts]
     prefixes = [text[:stop] for text in composed for stop in range(1, len(text) + 1)]
     assert counted.lengths.tolist() == list(map(len, composed))
@@ -181,6 +181,9 @@ def test_token_totals_of_odd_rows(spark):
     ids = library_ids(reports.WORD_TOKENIZER, [text for _, text in rows])
     expected = [(doc_id, len((text or "").encode()), len(own)) for (doc_id, text), own in zip(rows, ids)]
     assert tuples(counted.select("doc_id", "n_bytes", token_counts.total_tokens())) == in_order(expected)
+    answers = counted.select("doc_id", "n_bytes", token_counts.total_tokens(), token_counts.characters_within(7))
+    at_once = token_counts.fit_budget(documents(spark, rows), tokenizer_file(reports.WORD_TOKENIZER), 7)
+    assert tuples(at_once) == tuples(answers.toDF(*at_once.columns))
 
 
 @pytest.mark.parametrize("budget", [0, 1, 3, 99])

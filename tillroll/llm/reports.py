@@ -118,12 +118,12 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = passa
 def token_budgets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
     """Each document's number of tokens, whether that is over a limit, and how many characters fit within it."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return token_counts.prefix_token_counts(read_documents(spark, data_dir), tokenizer).select(
+    return token_counts.fit_budget(read_documents(spark, data_dir), tokenizer, limit).select(
         "doc_id",
         "n_bytes",
-        token_counts.total_tokens().alias("n_tokens"),
-        (token_counts.total_tokens() > limit).alias("over_limit"),
-        token_counts.characters_within(limit).alias("chars_within_limit"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        F.col("characters").alias("chars_within_limit"),
     )
 
 

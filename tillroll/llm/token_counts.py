@@ -9,6 +9,7 @@ Once the counts are stored, truncation and budget questions are array lookups in
 characters of the text's NFC form, which has the same tokens. A null or empty text has no prefix and no token.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_texts
+from tillroll.llm.batches import Batches, bounded, ddl, map_batches
+from tillroll.llm.corpus import whole_text
 from tillroll.llm.merges import Merges
 from tillroll.llm.pretokens import CONTRACTIONS, SPACE, Normalized, Splitter
 from tillroll.llm.ragged import Ragged, bounded_runs, offsets_of, ranges
@@ -154,13 +156,30 @@ def _running_counts(text: Normalized, word_steps: Ragged) -> Ragged:
     return Ragged(np.delete(counts, text.added - 1) if len(text.added) else counts, offsets)
 
 
-def count_prefixes(tokenizer: TokenizerFile, texts: pa.Array) -> Ragged:
-    """For each character of each text, the number of tokens up to and including it."""
+def count_prefixes(tokenizer: TokenizerFile, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+    """For some of the texts at a time: the number of tokens up to and including each of their characters."""
     words = tokenizer.part(Splitter).split(texts, whole_specials=False)
     steps = _word_steps(words.distinct, tokenizer.part(PrefixCounter))
-    return Ragged.concatenate(
-        [_running_counts(text, steps.take(words.numbers.between(run).values)) for run, text in words.portions]
-    )
+    for run, text in words.portions:
+        yield run, _running_counts(text, steps.take(words.numbers.between(run).values))
+
+
+def _map_counts(
+    docs: DataFrame, tokenizer_path: str, function: Callable[[Splitter, pa.Array, Ragged], Sequence], schema: str
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_bytes``, and the columns that ``function`` makes of texts and their counts."""
+    tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
+    if not tokenizer.part(Splitter).drops_space:
+        raise ValueError("prefix counts need a tokenizer that marks word ends and drops white space")
+
+    def columns(batches: Batches) -> Iterator[Sequence]:
+        for batch in bounded(batches, BATCH_BYTES):
+            for run, counts in count_prefixes(tokenizer, batch["text"]):
+                doc_ids, texts = batch[run].columns
+                yield doc_ids, Ragged.of_bytes(texts).lengths, *function(tokenizer.part(Splitter), texts, counts)
+
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    return map_batches(rows, columns, f"{ddl(rows, 'doc_id')}, n_bytes bigint, {schema}")
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -170,15 +189,27 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer must be one that marks word ends and drops white space. Texts of any length are counted whole.
     Repeated rows and null ids each give a row. Other columns are ignored, and no rows give none.
     """
-    tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
-    if not tokenizer.part(Splitter).drops_space:
-        raise ValueError("prefix counts need a tokenizer that marks word ends and drops white space")
 
-    def columns(texts: pa.Array) -> tuple:
-        composed = ["".join(tokenizer.part(Splitter).parts(text)) for text in texts.to_pylist()]
-        return Ragged.of_bytes(texts).lengths, composed, count_prefixes(tokenizer, texts).to_lists()
+    def table(splitter: Splitter, texts: pa.Array, counts: Ragged) -> Sequence:
+        return ["".join(splitter.parts(text)) for text in texts.to_pylist()], counts.to_lists()
+
+    return _map_counts(docs, tokenizer_path, table, "text string, prefix_tokens array<int>")
+
+
+def fit_budget(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame:
+    """For each row: ``doc_id``, ``n_bytes``, ``n_tokens`` and the ``characters`` that fit within a budget.
+
+    These are :func:`total_tokens` and :func:`characters_within` of :func:`prefix_token_counts`, read off in the task
+    that counts. Use it for a single budget, as the counts take four bytes per character to hand to Spark.
+    """
+
+    def answers(splitter: Splitter, texts: pa.Array, counts: Ragged) -> Sequence:
+        totals = np.append(0, counts.values)[counts.offsets[1:]] * (counts.lengths > 0)
+        fitting_ends = np.append(0, np.flatnonzero(counts.values <= budget) + 1)
+        last_ends = fitting_ends[np.searchsorted(fitting_ends, counts.offsets[1:], "right") - 1]
+        return totals, np.maximum(last_ends - counts.starts, 0)
 
-    return map_texts(docs, columns, "n_bytes bigint, text string, prefix_tokens array<int>", batch_bytes=BATCH_BYTES)
+    return _map_counts(docs, tokenizer_path, answers, "n_tokens bigint, characters int")
 
 
 def tokens_in_prefix(characters: Column | int) -> Column:
