@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import CLASHING, documents, in_order, odd_rows
 from tests.rows import tuples
 from tillroll.llm import exact_dedup
-from tillroll.llm.corpus import read_documents
+from tillroll.llm.corpus import document_key, keep_documents, read_documents, stored
 
 
 def plain_verdicts(rows: list[tuple]) -> list[tuple]:
@@ -61,6 +61,13 @@ def test_blocks_are_shuffled_once(spark, data_dir, monkeypatch, hot):
     assert written._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_kept_rows_are_shuffled_once(spark, data_dir, cluster_like):
+    docs = read_documents(spark, data_dir)
+    kept = keep_documents(docs, stored(docs.select(document_key())))
+    # One exchange for the rows, and one for the keys.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_blocks_cannot_be_empty(spark):
     with pytest.raises(ValueError, match="at least one byte"):
         exact_dedup.find_copies(documents(spark, []), block_bytes=0)

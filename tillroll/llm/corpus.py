@@ -38,7 +38,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """``doc``: the id, and a mark of the text that tells apart rows whose ids are equal or null."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("mark")).alias("doc")
+    # A key read from Parquet has nullable fields. Joining it with another type would cast, and so shuffle again.
+    nullable_mark = F.try_add(F.xxhash64(whole_text()), F.lit(0))
+    return F.struct(F.col("doc_id"), nullable_mark.alias("mark")).alias("doc")
 
 
 def first_document() -> Column:
