@@ -152,6 +152,18 @@ def test_token_files_hold_odd_rows_in_id_order(spark, cluster_like, tmp_path, na
         token_files.write_token_files(documents(spark, rows), tokenizer_file(name), end_id, target)
 
 
+def test_token_files_spread_a_repeated_row_and_rows_without_ids(spark, cluster_like):
+    rows = [(7, "again")] * 600 + [(None, f"The same long opening, then {number}") for number in range(600)]
+    streams = []
+    for docs in (documents(spark, rows).repartition(12), documents(spark, rows[::-1]).repartition(9)):
+        folder = token_files.write_token_files(docs, tokenizer_file(reports.WORD_TOKENIZER), 1)
+        assert max(tuples(spark.read.parquet(f"{folder}/manifest"), "n_documents")) < (300,)
+        streams.append(tuples(token_files.read_token_files(spark, folder), "start", "doc_id", "ids"))
+    assert streams[0] == streams[1]
+    assert [doc_id for _, doc_id, _ in streams[0]] == [doc_id for doc_id, _ in rows]
+    assert len({ids for *_, ids in streams[0]}) == 601
+
+
 def test_token_reports_on_the_sample(spark, data_dir):
     rows = sorted(sample_rows(data_dir))
     ids = library_ids(reports.WORD_TOKENIZER, [text for _, text in rows])

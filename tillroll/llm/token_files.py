@@ -6,8 +6,8 @@ of each block, and the id and offset of each document. The Parquet table ``manif
 ``start`` in the stream. Spark commits it last, so files left by a failed task are never read.
 
 A null or empty text is stored as the end id alone. Null ids come last, and rows with equal ids are ordered by
-their text. Repeated rows are all stored, and a long text is never divided between files. Other columns are
-ignored, and no rows give an empty manifest.
+the first 16 characters of their text, then by its hash. Repeated rows are all stored, and a long text is never
+divided between files. Other columns are ignored, and no rows give an empty manifest.
 """
 
 import codecs
@@ -121,6 +121,17 @@ def _write_files(
             doc_ids, parts = [], []
 
 
+def _in_stream_order(docs: DataFrame) -> DataFrame:
+    """The ids and texts, sorted across partitions by keys that are short enough for Spark to sample.
+
+    Sorting last by the source partition lets the copies of a repeated row span several tasks.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    keys = (F.asc_nulls_last("doc_id"), F.left("text", F.lit(16)), F.xxhash64("text"))
+    ranged = texts.withColumn("source", F.spark_partition_id()).repartitionByRange(*keys, "source")
+    return ranged.sortWithinPartitions(*keys).drop("source")
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None, file_ids: int = FILE_IDS
 ) -> str:
@@ -128,11 +139,8 @@ def write_token_files(
     spark = docs.sparkSession
     tokenizer = TokenizerFile(spark, tokenizer_path)
     folder = array_files.make_folder(spark, "tokens", folder)
-    by_id = F.asc_nulls_last("doc_id")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(by_id, F.left("text", F.lit(16))).sortWithinPartitions(by_id, "text")
     write = partial(_write_files, tokenizer, folder, end_id, file_ids)
-    files = map_batches(ordered, write, "file string, n_tokens bigint, n_documents bigint")
+    files = map_batches(_in_stream_order(docs), write, "file string, n_tokens bigint, n_documents bigint")
 
     # This window holds one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("turn")) - F.col("n_tokens")
