@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructField, StructType, YearMonthIntervalType
 
 import tillroll
 from tillroll.llm.corpus import whole_text
@@ -85,18 +86,35 @@ def map_texts(
     return map_batches(rows, columns, f"{ddl(rows, rows.columns[0])}, {schema}")
 
 
+def _portable(kind: DataType) -> DataType:
+    """The type with integers in place of year-month intervals, which PySpark cannot hand to Arrow."""
+    match kind:
+        case YearMonthIntervalType():
+            return IntegerType()
+        case ArrayType():
+            return ArrayType(_portable(kind.elementType), kind.containsNull)
+        case MapType():
+            return MapType(_portable(kind.keyType), _portable(kind.valueType), kind.valueContainsNull)
+        case StructType():
+            return StructType([StructField(f.name, _portable(f.dataType), f.nullable, f.metadata) for f in kind])
+    return kind
+
+
 def filter_texts(
     docs: DataFrame, passes: Callable[[pa.Array], np.ndarray], batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, whose text ``passes``. Shuffles nothing."""
     numbered = [f"column_{number}" for number in range(len(docs.columns))]
     rows = docs.select("*", whole_text()).toDF(*numbered, "text")
+    recast = {field.name: field.dataType for field in rows.schema if _portable(field.dataType) != field.dataType}
+    rows = rows.withColumns({name: F.col(name).cast(_portable(kind)) for name, kind in recast.items()})
 
     def columns(batches: Batches) -> Iterator[Sequence]:
         for batch in bounded(batches, batch_bytes):
             yield batch.select(numbered).filter(passes(batch["text"])).columns
 
-    return map_batches(rows, columns, rows.select(numbered).schema).toDF(*docs.columns)
+    kept = map_batches(rows, columns, rows.select(numbered).schema)
+    return kept.withColumns({name: F.col(name).cast(kind) for name, kind in recast.items()}).toDF(*docs.columns)
 
 
 def ddl(rows: DataFrame, name: str) -> str:
