@@ -50,6 +50,16 @@ def test_a_fingerprint_follows_the_heavier_features():
     assert simhash.fingerprints(hashes, weights, np.array([0, 0, 2]), np.array([2, 3, 3])).tolist() == [6, 6, 12]
 
 
+@pytest.mark.parametrize(("changed", "most_missed"), [(5, 0.008), (3, 0.0005), (1, 0)])
+def test_similar_windows_seldom_lie_outside_the_radius(changed, most_missed):
+    """Of 35 shingles, 5 changed ones leave a similarity of about 75%, 3 of 84% and 1 of 94%."""
+    dice, pairs, size = np.random.default_rng(changed), 10_000, 35
+    hashes = dice.integers(0, 1 << 64, pairs * (size + changed), np.uint64)
+    weights, starts = dice.integers(15, 45, len(hashes)), np.arange(pairs) * (size + changed)
+    items, windows = (simhash.fingerprints(hashes, weights, at, at + size) for at in (starts, starts + changed))
+    assert np.mean(np.bitwise_count(items ^ windows) > decontamination.STANDARD.radius) <= most_missed
+
+
 def test_matches_equal_trying_every_window(spark):
     dice = random.Random(1)
     items = [(number, prose(number, dice.randint(5, 70))) for number in range(12)]
