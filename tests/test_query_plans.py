@@ -6,9 +6,10 @@ import pytest
 
 from tillroll.jobs.order_log import publish_orders_by_buyer, publish_orders_by_month
 from tillroll.milestones import LIFECYCLE_END, LOG_END
-from tillroll.operators import cleaning, cohorts, lifecycle, repeat, rfm
+from tillroll.operators import cleaning, cohorts, components, lifecycle, ranking, repeat, rfm
 from tillroll.plans import buyers, cards, forecasts, inspection, quality, repeat_purchases, sales, segments
 from tillroll.sources.orders import Retail, logged_orders
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import row_address
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -23,6 +24,20 @@ def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """The tables that rankings and connected components write to the scratch space, in order."""
+    tables = []
+
+    def store(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    for module in (ranking, components):
+        monkeypatch.setattr(module, "materialize", store)
+    return tables
+
+
 @pytest.mark.parametrize(
     "report, scans, buyer_shuffles",
     [
@@ -93,6 +108,21 @@ def test_dropping_the_dearest_order_shuffles_nothing(spark, data_dir):
     assert (nodes(plan, "TakeOrderedAndProject"), nodes(plan, "Exchange")) == (1, 0)
 
 
+@pytest.mark.parametrize("report", [sales.price_quartiles, buyers.spend_deciles])
+def test_equal_groups_sort_and_store_only_the_distinct_amounts(spark, data_dir, stored_tables, report):
+    result = report(spark, data_dir)
+    (counts,) = stored_tables
+    assert counts.count() == counts.select("amount").distinct().count() < sum(row[1] for row in result.collect())
+    assert "order_log" not in plan_of(result)
+
+
+def test_components_are_put_together_from_the_stored_leaders_of_each_pass(spark, stored_tables):
+    result = components.connected_components(spark.range(12).selectExpr("id", "id + 1"))
+    leaders = [table for table in stored_tables if "leader" in table.columns]
+    assert 1 < len(leaders) == nodes(plan_of(result), "Scan parquet") and len(stored_tables) == 2 * len(leaders) + 1
+    assert "Aggregate" not in plan_of(result)
+
+
 def test_a_table_stored_by_month_is_pruned(spark, odd_data_dir):
     may = publish_orders_by_month(spark, odd_data_dir).where("month_start = DATE '2017-05-01'")
     assert re.search(r"PartitionFilters: .*month_start#\d+ = 2017-05-01", plan_of(may))
