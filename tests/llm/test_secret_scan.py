@@ -9,6 +9,7 @@ import pytest
 from tests.llm.texts import documents, odd_rows, prose, write_corpus
 from tests.rows import tuples
 from tillroll.llm import guess_cost, reports, secret_scan
+from tillroll.llm.batches import BATCH_BYTES
 
 RANKS = {word: rank for rank, word in enumerate([*secret_scan.COMMON_PASSWORDS, "horse", "incorrect"], start=1)}
 
@@ -78,6 +79,32 @@ def test_odd_rows_long_values_and_the_words_of_the_corpus(spark):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 3, 1000])
+def test_a_password_is_reported_in_every_copy_of_its_document(spark, copies):
+    # These credentials are made up for the test.
+    leaks = [
+        ("pwd: wqpzvkrnx", "password"),
+        ("😀 the password is Jxmqbvzhl.", "password"),
+        ("run --password fzkwpxmbq", "password"),
+        ("db://ann:vhqz7xlbm@host", "password"),
+        ("pwd: gxpqmzvkw and then type gxpqmzvkw again", "password"),
+        ("token=bqlxhzmwp", "assign"),
+    ]
+    rows = [(number, f"{text} (copy {copy})") for number, (text, _) in enumerate(leaks) for copy in range(copies)]
+    rows += [(90, "Das Passwort ist erforderlich."), (91, "erforderlich, ERFORDERLICH")] * copies
+    reported = secret_scan.find_secrets(documents(spark, rows)).where("size(spans) > 0")
+    counted = tuples(reported.groupBy("doc_id", "spans.kind", "spans.guesses_log10").count())
+    assert counted == [(number, [kind], [9.0], copies) for number, (_, kind) in enumerate(leaks)]
+
+
+def test_every_slice_of_a_large_batch_is_scanned(spark):
+    # The password is made up for the test.
+    filler = "é " * (BATCH_BYTES // 8)
+    docs = documents(spark, [(number, f"{filler}pwd: wqpzvkrnx") for number in range(6)]).coalesce(1)
+    spans = tuples(secret_scan.find_secrets(docs, dictionary=[]), "doc_id", "spans.start")
+    assert spans == [(number, [len(filler) + 5]) for number in range(6)]
+
+
 def test_report_lists_spans_by_start(spark, tmp_path):
     docs = [{"doc_id": 1, "text": f"é pwd: k#9Vw!2pQz token = \"{'0a' * 12}\""}, {"doc_id": 2}]
     report = reports.document_secrets(spark, write_corpus(tmp_path, docs, [])).drop("max_guesses_log10")

@@ -61,18 +61,55 @@ _PLACEHOLDER = re.compile(r"\$[{(]|\$[A-Z_]+$|[<{]|%\w+%$|[A-Za-z_][\w.]*[\[(]")
 _SPAN = "kind:string,start:int,end:int,value_start:int,guesses_log10:double,patterns:array<string>"
 
 
+def _suspects(texts: pa.Array) -> list[str | None]:
+    """The texts that have a fixed form or a place for a password, and None for each of the others."""
+    # Arrow's if_else with a null gives wrong bytes for a slice of a batch.
+    matching = pc.match_substring_regex(texts, _ANY_FORM).to_pylist()
+    return [texts[row].as_py() if matches else None for row, matches in enumerate(matching)]
+
+
+def _candidates(text: str) -> list[tuple[str, int, int, int]]:
+    """The kind, start, start of the value and end of each fixed form, and of each value that may be a password."""
+    fixed = [
+        (kind, match.start(), *match.span(group))
+        for kind, (pattern, group, least) in _FIXED.items()
+        for match in pattern.finditer(text)
+        if len(match[group]) >= least
+    ]
+    values = {match.span(match.lastindex) for pattern in _CONTEXTS for match in pattern.finditer(text)}
+    values -= {(value_start, end) for _, _, value_start, end in fixed}
+    return fixed + [("password", start, start, end) for start, end in values if not _PLACEHOLDER.match(text[start:end])]
+
+
 def _word_counts(batches: Batches) -> Iterator[Sequence]:
+    """Each word, its uses in the texts where it is in no candidate's value, and whether any text has it in one."""
     for batch in bounded(batches, 8 << 20):
-        spelled, words = distinct_bare_words(batch["text"])
-        yield spelled.to_binary(), np.bincount(words.values)
+        texts, rows = batch["text"], len(batch)
+        values = [
+            " ".join(text[start:end] for _, _, start, end in _candidates(text)) if text else ""
+            for text in _suspects(texts)
+        ]
+        spelled, words = distinct_bare_words(pa.concat_arrays([texts, pa.array(values, texts.type)]))
+        of_texts, of_values = words.between(slice(0, rows)), words.between(slice(rows, 2 * rows))
+        in_value = np.bincount(of_values.values, minlength=len(spelled)) > 0
+        places = np.flatnonzero(in_value[of_texts.values])
+        pairs = of_texts.values[places] * rows + of_texts.row_at(places)
+        own = places[np.isin(pairs, of_values.values * rows + of_values.row_numbers())]
+        yield spelled.to_binary(), np.bincount(np.delete(of_texts.values, own), minlength=len(spelled)), in_value
 
 
 def ranked_words(docs: DataFrame, max_words: int = DICTIONARY_WORDS) -> list[str]:
-    """The common passwords, then the ``max_words`` most frequent words of all documents. Ties go by spelling."""
-    counts = map_batches(docs.select(whole_text().alias("text")), _word_counts, "word string, uses bigint")
+    """The common passwords, then the ``max_words`` most frequent words of all documents. Ties go by spelling.
+
+    All documents that have a word in a possible credential count as one use of it between them, so a secret does not
+    become an easy guess by being repeated or copied.
+    """
+    texts = docs.select(whole_text().alias("text"))
+    counts = map_batches(texts, _word_counts, "word string, uses bigint, in_value boolean")
     usable = counts.where(F.length("word").between(guess_cost.SHORTEST_WORD, guess_cost.LONGEST_WORD))
+    totals = usable.groupBy("word").agg((F.sum("uses") + F.max("in_value").cast("bigint")).alias("uses"))
     # A word that stands once or twice may be the very secret.
-    return list(dict.fromkeys([*COMMON_PASSWORDS, *most_frequent(usable, max_words, min_uses=3)]))
+    return list(dict.fromkeys([*COMMON_PASSWORDS, *most_frequent(totals, max_words, min_uses=3)]))
 
 
 def secrets_in(text: str, ranks: Mapping[str, int], min_cost: float = MIN_COST) -> list[tuple]:
@@ -82,16 +119,8 @@ def secrets_in(text: str, ranks: Mapping[str, int], min_cost: float = MIN_COST)
         cost, parts = guess_cost.cheapest_cut(text[value_start:end], ranks)
         return kind, start, end, value_start, cost, [part.pattern for part in parts]
 
-    spans = [
-        rated(kind, match.start(), *match.span(group))
-        for kind, (pattern, group, least) in _FIXED.items()
-        for match in pattern.finditer(text)
-        if len(match[group]) >= least
-    ]
-    values = {match.span(match.lastindex) for pattern in _CONTEXTS for match in pattern.finditer(text)}
-    values -= {(value_start, end) for _, _, end, value_start, *_ in spans}
-    guessed = (rated("password", start, start, end) for start, end in values if not _PLACEHOLDER.match(text[start:end]))
-    spans += [span for span in guessed if span[4] >= min_cost]
+    candidates = (rated(*candidate) for candidate in _candidates(text))
+    spans = [span for span in candidates if span[0] in FIXED_FORMS or span[4] >= min_cost]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -106,7 +135,6 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] | None = None, min_c
     ranks = docs.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(words, start=1)})
 
     def spans(texts: pa.Array) -> Sequence:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_FORM), texts, None).to_pylist()
-        return [[secrets_in(text, ranks.value, min_cost) if text else [] for text in suspects]]
+        return [[secrets_in(text, ranks.value, min_cost) if text else [] for text in _suspects(texts)]]
 
     return map_texts(docs, spans, f"spans array<struct<{_SPAN}>>")
