@@ -13,9 +13,9 @@ from tillroll.llm import decontamination, reports, simhash
 from tillroll.llm.corpus import BENCHMARK
 
 
-def shingles(text: str | None) -> list[tuple]:
+def shingles(text: str | None, width: int = 5) -> list[tuple]:
     words = re.findall(r"\w+", (text or "").lower())
-    return [tuple(words[first : first + 5]) for first in range(max(len(words) - 4, bool(words)))]
+    return [tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))]
 
 
 def weight(bag: Counter) -> int:
@@ -23,8 +23,9 @@ def weight(bag: Counter) -> int:
 
 
 def plain_matches(text: str, items: list[tuple]) -> list[tuple]:
-    own, found = shingles(text), []
+    found = []
     for item_id, item in items:
+        own = shingles(text, width=len(shingles(item)[0]))
         wanted, size = Counter(shingles(item)), len(shingles(item))
         windows = [Counter(own[first : first + size]) for first in range(max(len(own) - size, 0) + 1)]
         similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
@@ -81,6 +82,23 @@ def test_matches_equal_trying_every_window(spark):
     assert flagged == list(map(bool, expected))
 
 
+@pytest.mark.parametrize("part_bytes", [40, decontamination.PART_BYTES])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, part_bytes):
+    items = [(words, " ".join(f"item{words}word{place}" for place in range(words))) for words in range(1, 7)]
+    index = decontamination.index_benchmark(frame(spark, BENCHMARK, items), part_bytes=part_bytes)
+    leaks = [(words, f"{prose(1, 20)} {item.upper()}! {prose(2, 9)}") for words, item in items]
+    leaks += [(7, f"{items[1][1]} {items[5][1]} {items[2][1]}"), (8, items[3][1])]
+    clean = [(20, "item2word1 item2word0"), (21, f"{prose(3, 9)} {edited(items[3][1], 2)}"), (22, "item3word0")]
+    docs = documents(spark, leaks + clean)
+    found = decontamination.find_contamination(docs, index).where("contaminated")
+    assert tuples(found, "doc_id", "matches.item_id", "matches.first_word", "matches.similarity") == [
+        *((words, [words], [20], [1.0]) for words, _ in items),
+        (7, [2, 6, 3], [0, 2, 8], [1.0] * 3),
+        (8, [4], [0], [1.0]),
+    ]
+    assert tuples(decontamination.drop_contaminated(docs, index), "doc_id", "text") == clean
+
+
 def test_odd_rows_and_odd_items(spark):
     item = prose("item", 40)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!"), (5, prose("long item", 3000))]

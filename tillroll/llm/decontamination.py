@@ -9,13 +9,15 @@ A window cannot match unless that share of its weight is on shingles that some i
 a clean corpus, are passed over without loss. Executors index the benchmark in parts of bounded size, in the shared
 folder, and workers map those. So the corpus is read once and not shuffled, and nothing is broadcast.
 
-A text with fewer than five words is one shingle: so short an item matches only documents that say nothing else.
+An item with fewer than five words is one shingle, and matches wherever its words stand in a row: documents are also
+shingled at each smaller width that some item has.
 A document shorter than an item is one window. Null, blank and wordless texts match nothing.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +56,9 @@ STANDARD = Settings()
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The files of an indexed benchmark, and the settings that they were made with."""
+    """The files of an indexed benchmark, each after the width of its shingles, and the settings that made them."""
 
-    parts: tuple[str, ...]
+    parts: tuple[tuple[int, str], ...]
     settings: Settings
 
 
@@ -74,14 +76,10 @@ def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & len(table) - 1
 
 
-def _write_part(folder: str, settings: Settings, batches: Batches) -> Iterator[Sequence]:
-    """Index the items of a task, ordered by their number of shingles, with a multi-index for each such size."""
-    rows = [batch for batch in batches if len(batch)]
-    if not rows:
-        return
-    items = pa.concat_batches(rows)
-    hashes, weights = _weighted_shingles(items["text"], settings.shingle_words)
-    order = np.argsort(hashes.lengths, kind="stable")[np.count_nonzero(hashes.lengths == 0) :]
+def _index_part(items: pa.RecordBatch, width: int, radius: int) -> Arrays:
+    """Index items that have words, ordered by their number of shingles, with a multi-index for each such size."""
+    hashes, weights = _weighted_shingles(items["text"], width)
+    order = np.argsort(hashes.lengths, kind="stable")
     hashes, weights = hashes.take(order), Ragged(weights, hashes.offsets).take(order).values
     present = np.zeros(1 << (16 * len(weights)).bit_length(), bool)
     present[_slots(hashes.values, present)] = True
@@ -101,11 +99,22 @@ def _write_part(folder: str, settings: Settings, batches: Batches) -> Iterator[S
         "size_offsets": size_offsets,
     }
     for first, of_size in zip(size_offsets, Ragged(prints, size_offsets)):
-        index = simhash.build_index(of_size, settings.radius)
+        index = simhash.build_index(of_size, radius)
         part |= {f"entries{first}": index.values, f"cells{first}": index.offsets}
-    location = f"{folder}/items-{TaskContext.get().partitionId():05}.arrays"
-    array_files.save(location, part)
-    yield [[location]]
+    return part
+
+
+def _write_parts(folder: str, settings: Settings, batches: Batches) -> Iterator[Sequence]:
+    """Index the items of a task, in a part for each width of shingle. No shingle is wider than its item."""
+    rows = [batch for batch in batches if len(batch)]
+    if not rows:
+        return
+    items = pa.concat_batches(rows)
+    widths = np.minimum(np.diff(bare_words(items["text"]).offsets), settings.shingle_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        location = f"{folder}/items-{TaskContext.get().partitionId():05}-{width}.arrays"
+        array_files.save(location, _index_part(items.filter(widths == width), width, settings.radius))
+        yield [width], [location]
 
 
 def index_benchmark(
@@ -114,9 +123,9 @@ def index_benchmark(
     """Index the ``item_id`` and ``text`` of a benchmark in a new folder, by default in the scratch space."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    write = partial(_write_part, array_files.make_folder(benchmark.sparkSession, "benchmark", folder), settings)
-    written = map_batches(items.repartition(parts), write, "location string")
-    return BenchmarkIndex(tuple(row.location for row in written.collect()), settings)
+    write = partial(_write_parts, array_files.make_folder(benchmark.sparkSession, "benchmark", folder), settings)
+    written = map_batches(items.repartition(parts), write, "width int, location string")
+    return BenchmarkIndex(tuple(sorted((row.width, row.location) for row in written.collect())), settings)
 
 
 def _fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -199,13 +208,14 @@ class _Search:
 
 def best_matches(index: BenchmarkIndex, texts: pa.Array) -> list[list[tuple]]:
     """For each text, the best window of each item in it, the earliest of equal ones. The best item comes first."""
-    hashes, weights = _weighted_shingles(texts, index.settings.shingle_words)
     best: list[dict] = [{} for _ in range(len(texts))]
-    for location in index.parts:
-        search = _Search(hashes, weights, array_files.mapped(location), index.settings)
-        for row, item_id, first_word, similarity in search.matches():
-            rank = (-similarity, first_word, item_id is None, item_id)
-            best[row][item_id] = min(rank, best[row].get(item_id, rank))
+    for width, parts in groupby(index.parts, key=lambda part: part[0]):
+        hashes, weights = _weighted_shingles(texts, width)
+        for _, location in parts:
+            search = _Search(hashes, weights, array_files.mapped(location), index.settings)
+            for row, item_id, first_word, similarity in search.matches():
+                rank = (-similarity, first_word, item_id is None, item_id)
+                best[row][item_id] = min(rank, best[row].get(item_id, rank))
     return [[(item, word, -negated) for negated, word, _, item in sorted(found.values())] for found in best]
 
 
