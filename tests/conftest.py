@@ -5,6 +5,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.rows import write_tables
+from tillroll.operators import sizing
 from tillroll.session import build_session
 from tillroll.sources.warehouse import Warehouse
 
@@ -102,3 +103,10 @@ def cluster_like(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Size tasks for so few rows that small inputs need more of them than the session has partitions."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 1000)
+    return sizing.TASK_ROWS

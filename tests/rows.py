@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import ORDER_SCHEMA
 from tillroll.sources.tables import SCHEMAS
@@ -63,3 +64,8 @@ def mapping(result: DataFrame, key: str, value: str) -> dict:
     pairs = tuples(result, key, value)
     assert len(dict(pairs)) == len(pairs)
     return dict(pairs)
+
+
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task produces."""
+    return max((row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()), default=0)

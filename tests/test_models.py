@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import run_sql
-from tests.rows import mapping, orders_of, tuples
+from tests.rows import largest_task, mapping, orders_of, tuples
 from tillroll.models import buyer_behaviour, clusters, daily_orders
 from tillroll.operators import rfm, sales
 from tillroll.plans import predictions
@@ -148,3 +148,29 @@ def test_equal_buyers_share_a_cluster(spark, prices, expected):
     orders = orders_of(spark, *((user, price, "2017-01-01") for user, price in enumerate(prices)))
     clustered = clusters.cluster_buyers(rfm.rfm_scores(orders, MID_2017))
     assert list(mapping(clustered, "user_id", "cluster_no").values()) == expected
+
+
+@pytest.fixture
+def profile_tasks(monkeypatch):
+    """The most buyer profiles that one task builds, for each table of them that is stored."""
+    largest, store = [], buyer_behaviour.materialize
+
+    def measure_and_store(rows):
+        largest.append(largest_task(rows))
+        return store(rows)
+
+    monkeypatch.setattr(buyer_behaviour, "materialize", measure_and_store)
+    return largest
+
+
+def crowd_and_bulk_account(spark):
+    """6,000 buyers, of whom the even ones come back in July 2017, and account 0 with 6,000 orders."""
+    first = [(user, 100, "2016-01-15") for user in range(1, 6001)]
+    again = [(user, user, "2017-07-15") for user in range(2, 6001, 2)]
+    return orders_of(spark, *first, *again, *[(0, 100, "2016-01-15")] * 6000)
+
+
+def test_spend_profiles_are_built_in_tasks_of_bounded_size(spark, task_rows, profile_tasks):
+    scored = buyer_behaviour.spend_predictions(crowd_and_bulk_account(spark), MID_2017, max_orders=2000)
+    assert mapping(scored, "user_id", "actual_spend") == {user: 0 if user % 2 else user for user in range(1, 6001)}
+    assert 0 < max(profile_tasks) <= task_rows

@@ -6,6 +6,7 @@ The true outcome is returned beside the score, as far as the orders show it, so
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import count_sum, money_sum
 from tillroll.models import linear
 from tillroll.operators.buyers import buyer_days, history_so_far
+from tillroll.operators.sizing import reduce_by_key, task_count
 from tillroll.sources.scratch import materialize
 
 RECENT_DAYS = 90
@@ -23,6 +25,11 @@ def _profiles(orders: DataFrame, dates: Sequence[date], horizon_days: int, max_o
 
     A visit is a day with orders. The result is stored, since both learning and scoring read it.
     """
+    summarize = partial(_summarize_buyers, dates=dates, horizon_days=horizon_days, max_orders=max_orders)
+    return materialize(reduce_by_key(orders, "user_id", summarize, task_count(orders, fan_out=len(dates))))
+
+
+def _summarize_buyers(orders: DataFrame, dates: Sequence[date], horizon_days: int, max_orders: int | None) -> DataFrame:
     days = buyer_days(orders, max_orders).withColumn("as_of", F.explode(F.lit(list(dates))))
     age = F.datediff("as_of", "order_date")
     past, future = age >= 0, age < 0
@@ -37,7 +44,7 @@ def _profiles(orders: DataFrame, dates: Sequence[date], horizon_days: int, max_o
         F.count_if(future).alias("future_visits"),
         money_sum("revenue", future).alias("future_spend"),
     )
-    return materialize(profiles.where(F.col("visits") > 0))
+    return profiles.where(F.col("visits") > 0)
 
 
 def _history_features() -> linear.Features:
