@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.rows import frame, mapping, tuples
+from tests.rows import frame, largest_task, mapping, tuples
 from tillroll.operators.merging import MergedTable, sum_per_key
 
 SCHEMA = "key bigint, n bigint"
@@ -43,3 +43,12 @@ def test_a_key_spread_over_files_and_pending_batches_is_folded_whole(spark, ware
     rows = sorted((*key, count) for key, count in expected.items())
     assert tuples(table.read()) == rows
     assert tuples(table.read_keys(frame(spark, "key bigint", [(7,)]))) == [row for row in rows if row[0] == 7]
+
+
+def test_many_keys_are_read_in_tasks_of_bounded_size(spark, warehouse, task_rows):
+    table = MergedTable(warehouse, "sums", SCHEMA, sum_per_key("key"), sorted_by="key", max_pending=1)
+    for batch_no in range(2):
+        table.merge(frame(spark, SCHEMA, [(key, 1) for key in range(10_000)]), batch_no)
+    found = table.read_keys(frame(spark, "key bigint", [(key,) for key in [*range(5, 10_005), *[7] * 4000, None]]))
+    assert mapping(found, "key", "n") == dict.fromkeys(range(5, 10_000), 2)
+    assert largest_task(found) <= task_rows

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import arrow_table, day, frame, tuples
+from tests.rows import arrow_table, day, frame, largest_task, tuples
+from tillroll.operators import buyers
 from tillroll.session import STATE_STORE
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.warehouse import Warehouse
@@ -141,3 +142,21 @@ def test_appended_changes_are_folded_into_the_table_in_time(spark, warehouse):
     table.upsert(frame(spark, "key int, n int", [(5, 5)]), 3)
     assert {n for _, n in tuples(table.read())} == {PENDING_BATCHES, PENDING_BATCHES + 1}
     assert warehouse.read("latest").count() == 2
+
+
+def test_first_months_are_revised_in_tasks_of_bounded_size(warehouse, inbox, task_rows, monkeypatch):
+    largest, with_first_month = [], buyers.with_first_month
+
+    def measured(months):
+        largest.append(largest_task(months))
+        return with_first_month(months)
+
+    monkeypatch.setattr(buyers, "with_first_month", measured)
+    job, march = NewBuyerMonths(warehouse), [(user, user, 100, "2016-03-05") for user in range(6000)]
+    inbox.feed(job, order_log=march + march[:1] * 4000)
+    assert inbox.feed(job, order_log=[(user, user, 50, "2016-01-05") for user in range(1000, 7000)]) == [
+        (day("2016-01-01"), 6000, 300_000, 6000, 300_000, 6000),
+        (day("2016-03-01"), 10_000, 1_000_000, 5000, 500_000, 1000),
+    ]
+    # Hashing deals buyers only about evenly.
+    assert 0 < max(largest) <= 1.25 * task_rows

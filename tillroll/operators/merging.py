@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import deal, reduce_by_key, task_count
 from tillroll.sources.warehouse import Batch, Version, Warehouse
 
 # The most rows in a file of a merged table. A batch rewrites the files that it touches, whole.
@@ -97,8 +98,14 @@ class MergedTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows for the values of ``sorted_by`` that occur in ``keys``, from the files that can hold them."""
         version = self._pruned(self.warehouse.version(self.name), keys)
-        wanted = keys.select(self.sorted_by).distinct()
-        return self._folded(self.warehouse.scan(self.name, version).join(wanted, self.sorted_by, "left_semi"), version)
+        stored, key = self.warehouse.scan(self.name, version), self.sorted_by
+        if not version.folders and not version.sorted_files:
+            return stored
+        tasks = task_count(stored, keys)
+        wanted = reduce_by_key(keys.select(key), key, lambda rows: rows.distinct(), tasks)
+        # The join takes its tasks from the keys, so what it finds is shuffled again only after a broadcast.
+        found = stored.join(deal(wanted, key, tasks), key, "left_semi")
+        return self._folded(deal(found, key, tasks), version)
 
     def _folded(self, rows: DataFrame, version: Version) -> DataFrame:
         return self.fold(rows) if self.sorted_by and version.folders else rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import Files
-from tillroll.sources.scratch import new_folder
+from tillroll.sources.scratch import new_folder, setting
 
 DELIVERIES = 3
 
@@ -16,7 +16,9 @@ def write_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[str]:
     """
     root = new_folder(rows.sparkSession, "deliveries")
     dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(count)))
-    dealt.write.partitionBy("delivery").parquet(root)
+    # A task sorts all of its rows by delivery, unless it may open more files than there are deliveries.
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(count + 1)):
+        dealt.write.partitionBy("delivery").parquet(root)
     files = Files(rows.sparkSession)
     folders = [f"{root}/delivery={number}" for number in range(count)]
     for folder in folders:

@@ -11,6 +11,7 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.money import MONEY, whole_ratio
 from tillroll.operators import buyers, cleaning, new_buyers, repeat, rfm, sales
 from tillroll.operators.merging import MergedTable, sum_per_key
+from tillroll.operators.sizing import deal, reduce_by_key, task_count
 from tillroll.sources.files import Files
 from tillroll.sources.literals import empty_table
 from tillroll.sources.orders import REAL_PRICES
@@ -24,6 +25,10 @@ def _orders(log: DataFrame) -> DataFrame:
     return cleaning.clean_prices(cleaning.typed_orders(log), REAL_PRICES)
 
 
+def _buyer_months(orders: DataFrame) -> DataFrame:
+    return buyers.per_buyer_period(orders, "month_start", month_of("order_date"))
+
+
 class ExportIngest(Upkeep):
     """Types arriving export rows, appending good ones to a stored table and quarantining the rest.
 
@@ -141,11 +146,15 @@ class NewBuyerMonths(MergingUpkeep):
         return _orders(log)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with held(buyers.per_buyer_period(rows, "month_start", month_of("order_date"))) as arrived:
-            known = self._buyers.read_keys(arrived)
+        with (
+            held(reduce_by_key(rows, "user_id", _buyer_months)) as arrived,
+            held(self._buyers.read_keys(arrived)) as known,
+        ):
+            tasks = task_count(known, arrived)
+            merged = self._buyers.fold(deal(known.unionByName(arrived), "user_id", tasks))
             before, after = (
                 new_buyers.new_buyer_months(buyers.with_first_month(months))
-                for months in (known, self._buyers.fold(known.unionByName(arrived)))
+                for months in (deal(known, "user_id", tasks), merged)
             )
             withdrawn = before.withColumns({name: -F.col(name) for name in before.columns[1:]})
             # The buyers are stored last: until then, a repeat of the batch works out the same change.
