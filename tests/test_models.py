@@ -174,3 +174,9 @@ def test_spend_profiles_are_built_in_tasks_of_bounded_size(spark, task_rows, pro
     scored = buyer_behaviour.spend_predictions(crowd_and_bulk_account(spark), MID_2017, max_orders=2000)
     assert mapping(scored, "user_id", "actual_spend") == {user: 0 if user % 2 else user for user in range(1, 6001)}
     assert 0 < max(profile_tasks) <= task_rows
+
+
+def test_churn_profiles_are_built_in_tasks_of_bounded_size(spark, task_rows, profile_tasks):
+    scored = buyer_behaviour.churn_probabilities(crowd_and_bulk_account(spark), date(2016, 12, 31), MID_2017)
+    assert mapping(scored, "user_id", "churned") == {user: user % 2 == 1 or user == 0 for user in range(6001)}
+    assert 0 < max(profile_tasks) <= task_rows
