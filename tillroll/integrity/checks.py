@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.integrity.schema import ForeignKey, Schema, Table, Unique
 from tillroll.operators.profiling import stack
+from tillroll.operators.sizing import reduce_by_key
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.literals import empty_table
 
@@ -64,10 +65,17 @@ def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return lookup_join(child.where(F.col(column).isNotNull()), ids_of(parent, column), column, "left_anti")
 
 
+def _without_parent(keys: DataFrame) -> DataFrame:
+    counted = keys.groupBy("missing_key").agg(F.count("*").alias("child_rows"), F.bool_or("of_parent").alias("known"))
+    return counted.where(~F.col("known"))
+
+
 def missing_keys(tables: Tables, child: str, key: ForeignKey) -> DataFrame:
     """Every non-null value of a foreign key that its parent lacks, with the number of rows that hold it."""
-    used = tables[child].groupBy(F.col(key.column).alias("missing_key")).agg(F.count("*").alias("child_rows"))
-    missing = used.dropna().join(ids_of(tables[key.parent], "missing_key"), "missing_key", "left_anti")
+    parent = tables[key.parent]
+    used = tables[child].select(F.col(key.column).alias("missing_key"), F.lit(False).alias("of_parent"))
+    keys = used.union(parent.select(parent.columns[0], F.lit(True))).dropna()
+    missing = reduce_by_key(keys, "missing_key", _without_parent)
     return missing.select(
         F.lit(f"{child}.{key.column}").alias("child_column"), F.col("missing_key").cast("bigint"), "child_rows"
     )
