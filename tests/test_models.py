@@ -180,3 +180,10 @@ def test_churn_profiles_are_built_in_tasks_of_bounded_size(spark, task_rows, pro
     scored = buyer_behaviour.churn_probabilities(crowd_and_bulk_account(spark), date(2016, 12, 31), MID_2017)
     assert mapping(scored, "user_id", "churned") == {user: user % 2 == 1 or user == 0 for user in range(6001)}
     assert 0 < max(profile_tasks) <= task_rows
+
+
+def test_first_days_are_found_in_tasks_of_bounded_size(spark, task_rows, profile_tasks):
+    learn_from, score = ((date(year, 1, 1), date(year, 1, 31)) for year in (2014, 2016))
+    scored = buyer_behaviour.return_probabilities(crowd_and_bulk_account(spark), learn_from, score, within_days=600)
+    assert mapping(scored, "user_id", "came_back") == {user: user % 2 == 0 and user > 0 for user in range(6001)}
+    assert 0 < max(profile_tasks) <= task_rows

@@ -91,19 +91,25 @@ def spend_predictions(
     )
 
 
+def _first_days(orders: DataFrame, within_days: int) -> DataFrame:
+    """Each buyer's first day with orders, and whether they ``came_back`` on another ``within_days``."""
+    in_turn = history_so_far("order_date")
+    wait = F.datediff(F.lead("order_date").over(in_turn), "order_date")
+    days = buyer_days(orders).withColumns(
+        {"came_back": (wait <= within_days).eqNullSafe(True), "day_no": F.row_number().over(in_turn)}
+    )
+    return days.where(F.col("day_no") == 1)
+
+
 def return_probabilities(
     orders: DataFrame, learn_from: tuple[date, date], score: tuple[date, date], within_days: int = 90
 ) -> DataFrame:
     """For buyers whose first day lies in the ``score`` span: the probability of another ``within_days``."""
     if learn_from[1] + timedelta(days=within_days) >= score[0]:
         raise ValueError("the outcome to learn from must be known before the first scored day")
-    in_turn = history_so_far("order_date")
-    wait = F.datediff(F.lead("order_date").over(in_turn), "order_date")
-    days = buyer_days(orders).withColumns(
-        {"came_back": (wait <= within_days).eqNullSafe(True), "day_no": F.row_number().over(in_turn)}
-    )
     learned, scored = (F.col("order_date").between(*span) for span in (learn_from, score))
-    first_days = materialize(days.where((F.col("day_no") == 1) & (learned | scored)))
+    buyers = reduce_by_key(orders, "user_id", partial(_first_days, within_days=within_days))
+    first_days = materialize(buyers.where(learned | scored))
 
     features = {"log_spend": F.log("revenue"), "ordered_twice": F.col("orders") > 1}
     model = linear.fit(first_days.where(learned), features, F.col("came_back"), "binomial", ridge=1e-2)
