@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, largest_task, mapping, tuples
@@ -52,3 +53,13 @@ def test_many_keys_are_read_in_tasks_of_bounded_size(spark, warehouse, task_rows
     found = table.read_keys(frame(spark, "key bigint", [(key,) for key in [*range(5, 10_005), *[7] * 4000, None]]))
     assert mapping(found, "key", "n") == dict.fromkeys(range(5, 10_000), 2)
     assert largest_task(found) <= task_rows
+
+
+@pytest.mark.parametrize("few_per_key", [False, True])
+def test_files_and_pending_batches_are_looked_up_in_one_join(spark, warehouse, few_per_key):
+    table = MergedTable(warehouse, "sums", SCHEMA, sum_per_key("key"), sorted_by="key", max_pending=2)
+    for batch_no in range(3):
+        table.merge(frame(spark, SCHEMA, [(1, 1), (2, 1), (3, 1)]), batch_no)
+    found = table.read_keys(frame(spark, "key bigint", [(1,), (1,), (3,), (4,), (None,)]), few_per_key)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
+    assert tuples(found) == [(1, 3), (3, 3)]

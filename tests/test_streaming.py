@@ -36,6 +36,13 @@ class Inbox:
         job.catch_up(self.path)
         return tuples(job.result())
 
+    def rows_read(self, job, **tables: list) -> int:
+        """Feed a job, and count each delivered row as often as it is read from its file."""
+        self.deliver(**tables)
+        query = job.start(self.path, availableNow=True)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -111,6 +118,30 @@ def test_lines_may_come_before_and_after_their_order(spark, warehouse, inbox, fe
     assert inbox.feed(job, basket_lines=[(1, 1, 1, -1, 0.0)]) == []
 
 
+def test_orders_and_lines_are_read_once(spark, warehouse, inbox):
+    job = HeavyOrders(warehouse, frame(spark, "product_values", [(1, 1, 1, "5")]))
+    for order in (1, 2):
+        assert inbox.rows_read(job, order_log=[(order, 9, None, None)], basket_lines=[(1, order, 1, 2, 0.0)]) == 2
+    assert tuples(job.result()) == [(1, 9, 10), (2, 9, 10)]
+
+
+def test_flags_follow_repeated_incomplete_and_negative_lines(spark, warehouse, inbox, cluster_like, task_rows):
+    # The second product's weight is faulty for the test.
+    job = HeavyOrders(warehouse, frame(spark, "product_values", [(1, 1, 1, "5"), (2, 2, 1, "-5")]))
+
+    def lines(*rows: tuple) -> list[tuple]:
+        return [(1, *row, 0.0) for row in rows]
+
+    owners = [(1, 7), (1, 8), (2, 7), (3, 7), (4, None), (None, 7), *[(5, 7)] * 4000]
+    first = lines((1, 1, 1), (1, 1, 1), (2, 1, 3), (3, 1, 2), (4, 1, 2), (None, 1, 2), (5, 1, None), (5, None, 2))
+    flags = inbox.feed(job, order_log=[(*owner, None, None) for owner in owners], basket_lines=first)
+    assert flags == [(1, 7, 10), (1, 8, 10), (2, 7, 15), (3, 7, 10)]
+    later = lines((1, 1, -2), (1, 1, 1), (2, 1, -1), (3, 2, 4), (None, 1, -2), *[(5, 1, -1)] * 4000)
+    assert inbox.feed(job, order_log=[(1, 9, None, None)], basket_lines=later) == [(2, 7, 10), (3, 7, 10)]
+    flags = inbox.feed(job, order_log=[(4, 7, None, None)], basket_lines=lines((1, 1, 2), (2, 1, -1), (5, 1, 4002)))
+    assert flags == [(1, 7, 15), (1, 8, 15), (1, 9, 15), (3, 7, 10), (4, 7, 10), (5, 7, 10)]
+
+
 def test_following_a_folder_resumes_from_the_last_run(spark, warehouse, inbox):
     for expected in ("312", "323"):
         inbox.deliver(order_log=[(1, 1, 15_000, "2017-12-01"), (2, 1, 100, "2018-01-01")])

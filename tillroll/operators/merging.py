@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import deal, reduce_by_key, task_count
@@ -50,6 +50,13 @@ def _bounds_reached(key: Column, bounds: Sequence[int]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _without_repeats(keys: DataFrame) -> DataFrame:
+    """The distinct values of one column, found by a sort that a join can share in place of two hash tables."""
+    (key,) = keys.columns
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return keys.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A warehouse table into which each batch is merged exactly once.
@@ -95,14 +102,18 @@ class MergedTable:
         version = self.warehouse.version(self.name)
         return self._folded(self.warehouse.scan(self.name, version), version)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows for the values of ``sorted_by`` that occur in ``keys``, from the files that can hold them."""
+    def read_keys(self, keys: DataFrame, few_per_key: bool = False) -> DataFrame:
+        """The rows for the values of ``sorted_by`` that occur in ``keys``, from the files that can hold them.
+
+        ``few_per_key`` says that no value occurs often in ``keys``, which spares finding and removing repeats.
+        """
         version = self._pruned(self.warehouse.version(self.name), keys)
-        stored, key = self.warehouse.scan(self.name, version), self.sorted_by
         if not version.folders and not version.sorted_files:
-            return stored
-        tasks = task_count(stored, keys)
-        wanted = reduce_by_key(keys.select(key), key, lambda rows: rows.distinct(), tasks)
+            return self.warehouse.scan(self.name, version)
+        stored, key = self.warehouse.scan_unpartitioned(self.name, version), self.sorted_by
+        tasks, wanted = task_count(stored, keys), keys.select(key)
+        if not few_per_key:
+            wanted = reduce_by_key(wanted, key, _without_repeats, tasks)
         # The join takes its tasks from the keys, so what it finds is shuffled again only after a broadcast.
         found = stored.join(deal(wanted, key, tasks), key, "left_semi")
         return self._folded(deal(found, key, tasks), version)

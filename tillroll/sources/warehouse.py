@@ -107,6 +107,14 @@ class Warehouse:
         rows = self.spark.read.schema(schema).parquet(first)
         return rows.unionByName(self.spark.read.schema(schema).parquet(*others)) if others else rows
 
+    def scan_unpartitioned(self, name: str, version: Version) -> DataFrame:
+        """The rows of a version that lists files, or folders without partitions, as one source.
+
+        Spark repeats a semi join for each source in a union, such as :meth:`scan` returns.
+        """
+        paths = (self._path(name, part) for part in (*version.folders, *version.sorted_files))
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
     def register(self, name: str, view: str) -> DataFrame:
         """Offer the table, as published now, to SQL as a view in the catalog, and return that view."""
         version, columns = self._published(name), self.read(name).dtypes

@@ -70,17 +70,29 @@ class HeavyOrders(MergingUpkeep):
         return owners.unionByName(lines.select("id_o", "id_prod", "q"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        concurrently(
-            self.warehouse.spark,
-            lambda: self._owners.merge(baskets.order_owners(rows), batch_no),
-            lambda: self._weights.merge(baskets.known_weights(rows, self._product_weights), batch_no),
-        )
-        touched = rows.select(F.coalesce("order_id", "id_o").alias("order_id"))
-        flags = self._flags.read_keys(touched).where(self._is_heavy)
-        flagged = flags.groupBy("order_id").agg(F.count("*").alias("flags"))
-        weights = self._weights.read_keys(touched).join(flagged, "order_id", "left")
-        with held(weights.where(self._is_heavy | F.col("flags").isNotNull()).drop("flags")) as concerned:
-            self._flags.upsert(lookup_join(self._owners.read_keys(concerned), concerned, "order_id"), batch_no)
+        # Unless it is held, every use of a batch reads all columns of both inputs' files again.
+        with held(rows) as batch:
+            concurrently(
+                self.warehouse.spark,
+                lambda: self._owners.merge(baskets.order_owners(batch), batch_no),
+                lambda: self._weights.merge(baskets.known_weights(batch, self._product_weights), batch_no),
+            )
+            with (
+                held(self._concerned(batch)) as concerned,
+                held(self._owners.read_keys(concerned, few_per_key=True)) as owners,
+            ):
+                # An order's owners come from one task and would all get one salt, so no hot orders are sought.
+                self._flags.upsert(lookup_join(owners, concerned, "order_id", hot=[]), batch_no)
 
     def result(self) -> DataFrame:
         return self._flags.read().where(self._is_heavy)
+
+    def _concerned(self, batch: DataFrame) -> DataFrame:
+        """The stored weight of each of a batch's orders that is heavy or has to lose its flag."""
+        touched = batch.select(F.coalesce("order_id", "id_o").alias("order_id"))
+        # No product weighs less than nothing, so only a negative quantity can take a flag back.
+        lightened = batch.where(F.col("q") < 0).select(F.col("id_o").alias("order_id"))
+        flags = self._flags.read_keys(lightened).where(self._is_heavy)
+        flagged = flags.groupBy("order_id").agg(F.count("*").alias("flags"))
+        weights = self._weights.read_keys(touched).join(flagged, "order_id", "left")
+        return weights.where(self._is_heavy | F.col("flags").isNotNull()).drop("flags")
