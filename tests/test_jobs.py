@@ -111,6 +111,37 @@ def test_other_orders_for_an_applied_span_are_refused(spark, warehouse, tmp_path
         order_log.add_to_user_totals(spark, late, warehouse.root)
 
 
+def test_an_increment_reads_its_orders_once_and_keeps_no_copy(spark, warehouse, tmp_path, monkeypatch):
+    read, logged_orders = spark.sparkContext.accumulator(0), order_log.logged_orders
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(order_log, "logged_orders", lambda *at: logged_orders(*at).mapInArrow(counted, ORDER_SCHEMA))
+    folder = write_tables(tmp_path / "log", order_log=[(1, 5, 900, "2017-01-31"), (2, 5, 100, "2017-02-01")])
+    order_log.add_to_user_totals(spark, folder, warehouse.root, end=date(2017, 1, 31))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for _ in range(2):
+        read.value = 0
+        totals = order_log.add_to_user_totals(spark, folder, warehouse.root, start=date(2017, 2, 1))
+        assert tuples(totals, "user_id", "orders", "spend") == [(5, 2, 1000)] and read.value == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_totals_count_repeated_orders_and_skip_incomplete_ones_and_empty_spans(spark, warehouse, tmp_path):
+    base, late = (1, 5, 900, "2017-09-30"), (2, 6, 50, "2017-12-01")
+    october = "2017-10-01"
+    incomplete = [(None, 5, 900, october), (3, None, 900, october), (4, 5, None, october), (5, 5, 900, None)]
+    folder = write_tables(tmp_path / "log", order_log=[base, base, late, late, (1, 5, 60, "2017-11-30"), *incomplete])
+    assert tuples(order_log.incremental_user_totals(spark, folder, warehouse.root)) == [
+        (5, 3, 1860, date(2017, 9, 30), date(2017, 11, 30)),
+        (6, 2, 100, date(2017, 12, 1), date(2017, 12, 1)),
+    ]
+    assert len(warehouse.version("user_totals").batches) == 4
+
+
 def test_gap_job_exports_the_statistics_of_its_gaps(run, warehouse):
     gaps = [days for _, days in run(order_export.second_order_gap_job)]
     (statistics,) = exported(warehouse, "second_order_statistics")

@@ -63,3 +63,17 @@ def test_files_and_pending_batches_are_looked_up_in_one_join(spark, warehouse, f
     found = table.read_keys(frame(spark, "key bigint", [(1,), (1,), (3,), (4,), (None,)]), few_per_key)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
     assert tuples(found) == [(1, 3), (3, 3)]
+
+
+def test_folded_rows_are_folded_again_only_with_stored_ones(spark, warehouse):
+    folds = []
+
+    def fold(rows):
+        folds.append(rows)
+        return sum_per_key("key")(rows)
+
+    table = MergedTable(warehouse, "sums", SCHEMA, fold, sorted_by="key")
+    for batch_no, (keys, folds_so_far) in enumerate([([1, 3], 0), ([7], 0), ([3, 9], 1)]):
+        table.merge(frame(spark, SCHEMA, [(key, 1) for key in keys]), batch_no, folded=True)
+        assert len(folds) == folds_so_far
+    assert mapping(table.read(), "key", "n") == {1: 1, 3: 2, 7: 1, 9: 1}

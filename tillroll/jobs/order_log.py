@@ -97,6 +97,12 @@ def order_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.read("current_orders")
 
 
+def _span(increment: str) -> tuple[date, date]:
+    """The first and last day of a recorded increment."""
+    first, last = map(date.fromisoformat, increment.split()[0].split(".."))
+    return first, last
+
+
 def add_to_user_totals(
     spark: SparkSession, data_dir: str, output_dir: str, start: date = date.min, end: date = date.max
 ) -> DataFrame:
@@ -110,15 +116,25 @@ def add_to_user_totals(
         orders = orders.where(F.col("order_date") >= start)
     if end < date.max:
         orders = orders.where(F.col("order_date") <= end)
-    (checksum,) = orders.agg(F.sum(F.xxhash64(*cleaning.ORDER_COLUMNS).cast("decimal(38,0)"))).first()
-
-    warehouse, increment = Warehouse(spark, output_dir), f"{start}..{end} {checksum}"
-    for applied in warehouse.version("user_totals").batches:
-        first, last = map(date.fromisoformat, applied.split()[0].split(".."))
-        if applied != increment and first <= end and start <= last:
-            raise CheckFailed(f"{start}..{end} meets {first}..{last}, which was added with other orders or dates")
-    table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals, sorted_by="user_id")
-    table.merge(buyers.buyer_totals(orders), increment)
+
+    warehouse = Warehouse(spark, output_dir)
+    applied = warehouse.version("user_totals").batches
+    met = [batch for batch in applied if _span(batch)[0] <= end and start <= _span(batch)[1]]
+    # A later span is used three times, and finding it can take a pass over the whole log. The first one may be
+    # most of the log, so it is read twice rather than kept, and one that meets another is only compared.
+    if applied and not met:
+        orders.persist()
+    try:
+        (checksum,) = orders.agg(F.sum(F.xxhash64(*cleaning.ORDER_COLUMNS).cast("decimal(38,0)"))).first()
+        increment = f"{start}..{end} {checksum}"
+        for batch in met:
+            if batch != increment:
+                first, last = _span(batch)
+                raise CheckFailed(f"{start}..{end} meets {first}..{last}, which was added with other orders or dates")
+        table = MergedTable(warehouse, "user_totals", TOTALS_SCHEMA, buyers.combine_totals, sorted_by="user_id")
+        table.merge(buyers.buyer_totals(orders), increment, folded=True, keys=orders)
+    finally:
+        orders.unpersist()
     return table.read()
 
 

incremental_user_totals: read each increment from the log once

Symptom: Each increment scanned the order log three times and summed its buyers twice, and the first totals were aggregated again before they were written.
Evidence: A log of 3.2 million rows was scanned 12 times, for checksums, for finding the stored files to rewrite and for the merge. The needless second aggregation was the task with the most memory.
Fix: Keep an increment's orders while it is merged, find the files to rewrite from its buyer ids, and write totals as they are when they meet no stored rows. The first span is not kept, as it may be most of the log. Recorded checksums are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 994 -> 927 s, shuffle 2.25 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4551 -> 4018 s, shuffle 13.59 -> 13.40 GB, spill 0.15 -> 0.29 GB, read 26.25 -> 17.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1030 -> 893 s, shuffle 2.25 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.92 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -80,8 +80,12 @@ class MergedTable:
     def __post_init__(self) -> None:
         self.warehouse.ensure(self.name, self.schema)
 
-    def merge(self, rows: DataFrame, batch: Batch) -> None:
-        """Take in a batch and record it in one step, unless it is recorded already."""
+    def merge(self, rows: DataFrame, batch: Batch, folded: bool = False, keys: DataFrame | None = None) -> None:
+        """Take in a batch and record it in one step, unless it is recorded already.
+
+        ``folded`` says that the rows are one per key, so they need no fold unless they meet stored ones. Pass
+        ``keys`` when their values of ``sorted_by`` are cheaper to read from an earlier form of the rows.
+        """
         version = self.warehouse.version(self.name)
         if version.has(batch):
             return
@@ -91,9 +95,12 @@ class MergedTable:
             self.warehouse.append(self.name, rows, batch)
         else:
             pending = self.warehouse.scan(self.name, replace(version, sorted_files={}))
-            touched = self._pruned(version, pending.unionByName(rows))
+            arriving = (rows if keys is None else keys).select(self.sorted_by)
+            touched = self._pruned(version, pending.select(self.sorted_by).unionByName(arriving))
             kept = [file for file in version.sorted_files if file not in touched.sorted_files]
-            merged = self.fold(self.warehouse.scan(self.name, touched).unionByName(rows))
+            merged = self.warehouse.scan(self.name, touched).unionByName(rows)
+            if touched.folders or touched.sorted_files or not folded:
+                merged = self.fold(merged)
             write = partial(self._write_sorted, merged, sorted(version.sorted_files[file][0] for file in kept))
             self.warehouse.replace_sorted(self.name, write, kept, batch)
 
