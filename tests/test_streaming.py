@@ -98,6 +98,24 @@ def test_a_late_order_moves_the_first_month(warehouse, inbox, feed_with_a_stop,
     assert revised == [(day("2017-01-01"), 1, 70, 1, 70, 1), (day("2017-06-01"), 1, 100, 0, 0, 0)]
 
 
+def test_orders_are_read_once_for_the_monthly_figures(warehouse, inbox, task_rows):
+    job, orders = NewBuyerMonths(warehouse), [(1, user, 100, "2017-06-05") for user in [*range(2000), *[7] * 4000]]
+    for _ in range(2):
+        assert inbox.rows_read(job, order_log=orders) == len(orders)
+    assert tuples(job.result()) == [(day("2017-06-01"), 12_000, 1_200_000, 12_000, 1_200_000, 2000)]
+
+
+def test_later_months_keep_their_figures_among_repeated_and_incomplete_orders(warehouse, inbox):
+    job, (january, march, june) = NewBuyerMonths(warehouse), (day(f"2017-0{month}-01") for month in (1, 3, 6))
+    incomplete = [(None, 1, 100, january), (9, None, 100, january), (9, 1, None, january), (9, 1, 100, None)]
+    assert inbox.feed(job, order_log=[*incomplete, (9, 1, 49, january)]) == []
+    inbox.feed(job, order_log=[(1, 1, 100, march), (2, 1, 200, june), (3, 2, 50, june)])
+    figures = inbox.feed(job, order_log=[(1, 1, 100, march), (2, 1, 200, june), (2, 1, 200, june), *incomplete])
+    assert figures == [(march, 2, 200, 2, 200, 1), (june, 4, 650, 1, 50, 1)]
+    figures = inbox.feed(job, order_log=[(4, 1, 60, january), (5, 2, 70, march)])
+    assert figures == [(january, 1, 60, 1, 60, 1), (march, 3, 270, 1, 70, 1), (june, 4, 650, 0, 0, 0)]
+
+
 def test_a_late_order_joins_two_spells(warehouse, inbox, feed_with_a_stop):
     job, (first, middle, last) = BuyingSpells(warehouse), (day("2017-01-01", n) for n in (0, 90, 180))
     assert len(inbox.feed(job, order_log=[(1, 1, 100, first), (2, 1, 100, last)])) == 2

@@ -15,11 +15,17 @@ from tillroll.operators.skew import estimated_bytes, hot_hashes
 TASK_ROWS = 500_000
 
 
+def _row_count(rows: DataFrame) -> int:
+    """The number of rows. Spark has it without a job once they are cached."""
+    counted = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(counted.get()) if rows.is_cached and counted.isDefined() else rows.count()
+
+
 def task_count(*tables: DataFrame, fan_out: int = 1) -> int:
     """The tasks needed for the rows of some tables, if each row becomes ``fan_out``. Counts all but tiny tables."""
     if sum(map(estimated_bytes, tables)) * fan_out <= TASK_ROWS:
         return 1
-    needed = -(-sum(rows.count() for rows in tables) * fan_out // TASK_ROWS)
+    needed = -(-sum(map(_row_count, tables)) * fan_out // TASK_ROWS)
     return max(needed, tables[0].sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
 
 

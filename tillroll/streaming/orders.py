@@ -120,7 +120,8 @@ class RfmScores(MergingUpkeep):
 class NewBuyerMonths(MergingUpkeep):
     """Keeps monthly figures of all and of new buyers, revising them when a late order moves a first month.
 
-    A batch replaces what its own buyers contribute, so other buyers are never aggregated again.
+    A batch replaces what its own buyers contribute, so other buyers are never aggregated again. Nor are its buyers'
+    stored months after their first: no order can make one of those a first month, so they count as they did.
     """
 
     name = "new_buyer_months"
@@ -147,23 +148,26 @@ class NewBuyerMonths(MergingUpkeep):
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         with (
-            held(reduce_by_key(rows, "user_id", _buyer_months)) as arrived,
-            held(self._buyers.read_keys(arrived)) as known,
+            held(rows.drop("order_id")) as orders,
+            held(reduce_by_key(orders, "user_id", _buyer_months)) as arrived,
+            held(self._first_months(arrived)) as known,
         ):
             tasks = task_count(known, arrived)
-            merged = self._buyers.fold(deal(known.unionByName(arrived), "user_id", tasks))
-            before, after = (
-                new_buyers.new_buyer_months(buyers.with_first_month(months))
-                for months in (deal(known, "user_id", tasks), merged)
-            )
+            merged = self._buyers.fold(deal(known.drop("first_month").unionByName(arrived), "user_id", tasks))
+            before, after = map(new_buyers.new_buyer_months, (known, buyers.with_first_month(merged)))
             withdrawn = before.withColumns({name: -F.col(name) for name in before.columns[1:]})
             # The buyers are stored last: until then, a repeat of the batch works out the same change.
             self._months.merge(after.unionByName(withdrawn), batch_no)
-            self._buyers.merge(arrived, batch_no)
+            self._buyers.merge(arrived, batch_no, folded=True)
 
     def result(self) -> DataFrame:
         return self._months.read()
 
+    def _first_months(self, arrived: DataFrame) -> DataFrame:
+        """The stored first month of each buyer in a batch."""
+        months = buyers.with_first_month(self._buyers.read_keys(arrived, few_per_key=True))
+        return months.where(F.col("month_start") == F.col("first_month"))
+
 
 class BuyingSpells(MergingUpkeep):
     """Keeps each buyer's spells of activity. A late order can lengthen a spell or join two.
