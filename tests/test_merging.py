@@ -60,9 +60,11 @@ def test_files_and_pending_batches_are_looked_up_in_one_join(spark, warehouse, f
     table = MergedTable(warehouse, "sums", SCHEMA, sum_per_key("key"), sorted_by="key", max_pending=2)
     for batch_no in range(3):
         table.merge(frame(spark, SCHEMA, [(1, 1), (2, 1), (3, 1)]), batch_no)
-    found = table.read_keys(frame(spark, "key bigint", [(1,), (1,), (3,), (4,), (None,)]), few_per_key)
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
-    assert tuples(found) == [(1, 3), (3, 3)]
+    keys = frame(spark, "key bigint", [(1,), (1,), (3,), (4,), (None,)])
+    for one_join, joins in ((True, 1), (False, 2)):
+        found = table.read_keys(keys, few_per_key, one_join)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == joins
+        assert tuples(found) == [(1, 3), (3, 3)]
 
 
 def test_folded_rows_are_folded_again_only_with_stored_ones(spark, warehouse):

@@ -109,15 +109,18 @@ class MergedTable:
         version = self.warehouse.version(self.name)
         return self._folded(self.warehouse.scan(self.name, version), version)
 
-    def read_keys(self, keys: DataFrame, few_per_key: bool = False) -> DataFrame:
+    def read_keys(self, keys: DataFrame, few_per_key: bool = False, one_join: bool = False) -> DataFrame:
         """The rows for the values of ``sorted_by`` that occur in ``keys``, from the files that can hold them.
 
         ``few_per_key`` says that no value occurs often in ``keys``, which spares finding and removing repeats.
+        ``one_join`` spares a join and a shuffle, but sorts all stored rows of a key in one task. It suits a table
+        in which no key has many.
         """
         version = self._pruned(self.warehouse.version(self.name), keys)
         if not version.folders and not version.sorted_files:
             return self.warehouse.scan(self.name, version)
-        stored, key = self.warehouse.scan_unpartitioned(self.name, version), self.sorted_by
+        scan = self.warehouse.scan_unpartitioned if one_join else self.warehouse.scan
+        stored, key = scan(self.name, version), self.sorted_by
         tasks, wanted = task_count(stored, keys), keys.select(key)
         if not few_per_key:
             wanted = reduce_by_key(wanted, key, _without_repeats, tasks)

@@ -94,5 +94,5 @@ class HeavyOrders(MergingUpkeep):
         lightened = batch.where(F.col("q") < 0).select(F.col("id_o").alias("order_id"))
         flags = self._flags.read_keys(lightened).where(self._is_heavy)
         flagged = flags.groupBy("order_id").agg(F.count("*").alias("flags"))
-        weights = self._weights.read_keys(touched).join(flagged, "order_id", "left")
+        weights = self._weights.read_keys(touched, one_join=True).join(flagged, "order_id", "left")
         return weights.where(self._is_heavy | F.col("flags").isNotNull()).drop("flags")

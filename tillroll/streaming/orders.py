@@ -165,7 +165,7 @@ class NewBuyerMonths(MergingUpkeep):
 
     def _first_months(self, arrived: DataFrame) -> DataFrame:
         """The stored first month of each buyer in a batch."""
-        months = buyers.with_first_month(self._buyers.read_keys(arrived, few_per_key=True))
+        months = buyers.with_first_month(self._buyers.read_keys(arrived, few_per_key=True, one_join=True))
         return months.where(F.col("month_start") == F.col("first_month"))
 
 
